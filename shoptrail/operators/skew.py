@@ -6,30 +6,50 @@ in a small sample and spread them over many tasks. The sample only decides where
 are exact, and equal those of the plain window or join.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
 
-# The number of rows of one key that a task may process. Larger keys are split.
+# The number of rows of one key that a task should process. Larger keys are split.
 TASK_ROWS_SETTING = "spark.shoptrail.maxKeyRowsPerTask"
-DEFAULT_TASK_ROWS = 200_000
+DEFAULT_TASK_ROWS = 500_000
 
-SAMPLES_PER_TASK = 8
-# Bounds everything that is broadcast here. A key with a third of the rows still gets thousands of slices.
-MAX_SAMPLE_ROWS = 2**15 - 1
+# How often a key of exactly that size is expected in the sample.
+SAMPLES_PER_TASK = 16
 
+# These bound all that is collected or broadcast here. A key that is not among the hottest 10,000 has less
+# than a ten-thousandth of the rows, and takes the plain window or join.
+MAX_HOT_KEYS = 10_000
+MAX_PIECES = 50_000
 
-def _sample(rows: DataFrame, *columns: Column) -> DataFrame | None:
-    """A stored, bounded sample of `columns`, or None if there are too few rows for any key to be hot."""
-    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    row_count = rows.count()
-    if row_count <= task_rows:
-        return None
-    fraction = min(SAMPLES_PER_TASK / task_rows, MAX_SAMPLE_ROWS / 2 / row_count, 1.0)
-    return materialize(rows.select(*columns).sample(fraction, seed=0).limit(MAX_SAMPLE_ROWS))
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """Into how many `pieces` each oversized key is cut, by the hash of its `columns`."""
+
+    columns: Sequence[str]
+    pieces: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "_HotKeys":
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        fraction = min(SAMPLES_PER_TASK / task_rows, 1.0)
+        per_task = fraction * task_rows
+        sampled = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns)).count()
+        hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(columns, {key_hash: min(math.ceil(seen / per_task), MAX_PIECES) for key_hash, seen in hottest})
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add `_pieces` to the rows: that of their key, or null if it is not hot."""
+        table = pa.table({"_key_hash": list(self.pieces), "_pieces": list(self.pieces.values())})
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.columns))
+        return hashed.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_key_hash", "left").drop("_key_hash")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,35 +60,57 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sample = _sample(rows, key_hash)
-    if sample is None:
+    hot = _HotKeys.of(rows, keys)
+    if not hot.pieces:
         return rows.join(lookup, list(keys), how)
-    hot_keys = sample.groupBy("_key_hash").agg(F.count("*").alias("_salts")).where("_salts > 1")
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_pieces", F.lit(1))
+    # The salt derives from the row, not from chance, so a retried task deals its rows out the same way.
+    dealt = hot.marked(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = hot.marked(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_pieces")
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The salt derives from the row, not from chance, so a retried task deals its rows out the same way.
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class _Scan:
+    """Running aggregates that can also be computed piece by piece."""
 
+    sums: Mapping[str, Column]
+    latest: Mapping[str, Column]
+    descending: bool
 
-def _with_slice(rows: DataFrame, sample: DataFrame, key_hash: Column, position: Column) -> DataFrame:
-    """Cut each hot key at its sampled positions and number the pieces in `_slice`; null for other keys."""
-    hot_keys = sample.groupBy("_key_hash").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    hot_keys = hot_keys.where("size(_cuts) > 1")
-    searched = rows.select("*", key_hash, position).join(F.broadcast(hot_keys), "_key_hash", "left")
-    searched = searched.withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, 0)"))
-    # A binary search for the number of cuts at or before the row.
-    for bit in reversed(range(MAX_SAMPLE_ROWS.bit_length())):
-        step = 2**bit
-        further = F.expr(f"if(get(_cuts, _slice + {step - 1}) <= _position, _slice + {step}, _slice)")
-        searched = searched.withColumn("_slice", further)
-    return searched.drop("_key_hash", "_cuts")
+    def ordering(self, columns: Sequence[str]) -> list[Column]:
+        return [F.desc(name) if self.descending else F.asc(name) for name in columns]
+
+    def run(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(*self.ordering(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in self.sums.items()}
+            | {name: F.last(value, ignorenulls=True).over(before) for name, value in self.latest.items()}
+        )
+
+    def run_in_slices(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Scan each `_slice` of a key on its own, then add what the slices before it carry over."""
+        at_end = F.min_by if self.descending else F.max_by
+        slice_totals = sliced.groupBy(*keys, "_slice").agg(
+            *(F.sum(value).alias(name) for name, value in self.sums.items()),
+            *(
+                at_end(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
+                for name, value in self.latest.items()
+            ),
+        )
+        over_totals = _Scan(
+            {name: F.col(name) for name in self.sums}, {name: F.col(name) for name in self.latest}, descending=False
+        )
+        slice_id = F.struct(*keys, "_slice").alias("_slice_id")
+        carried = over_totals.run(slice_totals, keys, ["_slice"]).select(
+            slice_id, F.struct(*self.sums, *self.latest).alias("_carried")
+        )
+        within = self.run(sliced, [*keys, "_slice"], order).select("*", slice_id)
+        # `carried` has at most MAX_PIECES + MAX_HOT_KEYS rows.
+        return within.join(F.broadcast(carried), "_slice_id", "left").withColumns(
+            {name: F.expr(f"{name} + _carried.{name}") for name in self.sums}
+            | {name: F.coalesce(name, f"_carried.{name}") for name in self.latest}
+        )
 
 
 def with_preceding(
@@ -85,51 +127,20 @@ def with_preceding(
     Each entry of `sums` adds the sum of an expression, 0 on the first row. Each entry of `latest` adds the
     last non-null value of an expression. Rows that tie in `order` come in any order.
 
-    A hot key is cut into consecutive slices that are scanned in parallel. Each slice then gets the totals
-    of the slices before it, from a table with one row per slice.
+    Ordinary keys take one window. Hot keys are cut into consecutive slices by a range partitioning.
     """
-    sums, latest = sums or {}, latest or {}
+    scan = _Scan(sums or {}, latest or {}, descending)
+    # Row numbers and slice numbers are stored, so they stay the same when a lost task is run again.
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    order = [*order, "_row"]
-    direction, at_end = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
-
-    def before(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        ordered = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-    def scan(table: DataFrame, frame: WindowSpec, values: Mapping[str, Column]) -> DataFrame:
-        return table.withColumns(
-            {name: F.coalesce(F.sum(values[name]).over(frame), F.lit(0)) for name in sums}
-            | {name: F.last(values[name], ignorenulls=True).over(frame) for name in latest}
-        )
-
-    key_hash, position = F.xxhash64(*keys).alias("_key_hash"), F.struct(*order).alias("_position")
-    sample = _sample(stored, key_hash, position)
-    if sample is None:
-        return scan(stored, before(keys, order), {**sums, **latest}).drop("_row")
-
-    names = [*sums, *latest]
-    sliced = _with_slice(stored, sample, key_hash, position)
-    slice_totals = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(
-                at_end(value, F.when(value.isNotNull(), F.col("_position"))).alias(name)
-                for name, value in latest.items()
-            ),
-        )
-        .where("_slice IS NOT NULL")
-    )
-    slice_id = F.struct(*keys, "_slice").alias("_slice_id")
-    carried = scan(slice_totals, before(keys, ["_slice"]), {name: F.col(name) for name in names})
-    carried = carried.select(slice_id, F.struct(*names).alias("_carried"))
-    within = scan(sliced, before([*keys, "_slice"], order), {**sums, **latest}).select("*", slice_id)
-    return within.join(F.broadcast(carried), "_slice_id", "left").select(
-        *rows.columns,
-        *(F.expr(f"{name} + coalesce(_carried.{name}, 0) AS {name}") for name in sums),
-        *(F.expr(f"coalesce({name}, _carried.{name}) AS {name}") for name in latest),
-    )
+    order, columns = [*order, "_row"], [*rows.columns, *scan.sums, *scan.latest]
+    hot = _HotKeys.of(stored, keys)
+    if not hot.pieces:
+        return scan.run(stored, keys, order).select(*columns)
+    marked, slices = hot.marked(stored), min(sum(hot.pieces.values()), MAX_PIECES)
+    spread = marked.where("_pieces IS NOT NULL").repartitionByRange(slices, *keys, *scan.ordering(order))
+    sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
+    ordinary = scan.run(marked.where("_pieces IS NULL"), keys, order)
+    return ordinary.select(*columns).union(scan.run_in_slices(sliced, keys, order).select(*columns))
 
 
 def as_of_join(

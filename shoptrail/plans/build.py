@@ -11,7 +11,11 @@ from shoptrail.operators.profiling import SOURCE_PROFILES
 from shoptrail.operators.quality import publish_gate
 from shoptrail.plans.report import report_all
 from shoptrail.plans.tables import ShopTables
-from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, Warehouse
+from shoptrail.sources import files
+from shoptrail.sources.inputs import EVENT_SCHEMA
+from shoptrail.sources.scratch import empty_table
+from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, MissingTable, Warehouse
+from shoptrail.window import DateWindow
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +49,10 @@ FINDINGS = (
 )
 
 
+def _window_file(warehouse: Warehouse) -> str:
+    return f"{warehouse.location}/_window.json"
+
+
 def store_tables(tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
     """Replace the named warehouse tables step by step, stopping at the first error.
 
@@ -53,6 +61,7 @@ def store_tables(tables: ShopTables, warehouse: Warehouse, names: Sequence[str]
     if warehouse.exists(AUDIT):
         # If this build is stopped, the previous audit must not vouch for half-replaced tables.
         warehouse.truncate(AUDIT)
+    files.write_json(tables.spark, _window_file(warehouse), [str(tables.window.start), str(tables.window.end)])
     for step in (STAGING, *MODEL_STEPS):
         wanted = [name for name in step if name in names]
         tables.store(warehouse, *wanted)
@@ -72,6 +81,17 @@ def build_warehouse(tables: ShopTables, warehouse: Warehouse) -> None:
     report_all({"audit": audit, **tables.named(FINDINGS)})
 
 
+def load_warehouse(warehouse: Warehouse) -> ShopTables:
+    """The tables of a finished build, from which every finding derives without the raw events."""
+    window = files.read_json(warehouse.spark, _window_file(warehouse))
+    if window is None:
+        raise MissingTable(f"no warehouse has been built at {warehouse.location}")
+    tables = ShopTables(empty_table(warehouse.spark, EVENT_SCHEMA), DateWindow.parse(*window))
+    tables.load(warehouse, *WAREHOUSE_TABLES)
+    tables.governed_orders = tables.fct_orders
+    return tables
+
+
 def _stacked(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(
         DataFrame.union, (frame.select(F.lit(name).alias("table_name"), "*") for name, frame in frames.items())

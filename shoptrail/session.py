@@ -15,13 +15,26 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A build generates more than the 100 classes that Spark keeps by default, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("shoptrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List the folders of a partitioned table in one wave of tasks, unless the session says otherwise.
+
+    By default Spark starts a task per folder, which takes far longer than listing it.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.measures import total
+from shoptrail.sources import files
 
 # A file with quoted line breaks cannot be split, so this bounds what one task reads or hashes.
 MAX_ROWS_PER_FILE = 250_000
@@ -40,13 +41,7 @@ class EmptyExtract(ExtractError):
 
 
 def csv_writer(rows: DataFrame, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrameWriter:
-    """A writer in the dialect of the extracts, which replaces all that its folder held."""
-    return rows.write.mode("overwrite").options(
-        **_DIALECT,
-        timestampFormat=_TIMESTAMP_FORMAT,
-        maxRecordsPerFile=max_rows_per_file,
-        partitionOverwriteMode="static",
-    )
+    return rows.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, maxRecordsPerFile=max_rows_per_file)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -57,10 +52,11 @@ def write_extract(
     rows: DataFrame, path: str, order: Sequence[str] = (), max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> None:
     """Replace the extract at `path` with `rows`, ascending by the SQL expressions in `order`."""
+    files.require_replaceable(rows.sparkSession, path)
     if order:
         # Breaking ties by a hash lets the sort spread a very common value over many tasks.
         rows = rows.orderBy(*map(F.expr, order), F.xxhash64(*rows.columns))
-    csv_writer(rows, max_rows_per_file).csv(path)
+    csv_writer(rows, max_rows_per_file).csv(path, mode="overwrite")
 
 
 def read_extract(

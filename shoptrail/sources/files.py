@@ -1,11 +1,15 @@
 """Small metadata files on whatever file system a path names: local, HDFS or an object store."""
 
 import json
+import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The names that Spark gives to data files, partition folders and its own bookkeeping.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for a path."""
@@ -34,6 +38,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's own output, so that a mistyped target loses no files."""
+    file_system, location = resolve(spark, path)
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = entry.getPath().getName()
+        if not _SPARK_OUTPUT.match(name):
+            raise FileExistsError(f"{path} is not replaced, because {name} there is not part of a table or extract")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import shard_date
+from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files
 from shoptrail.sources.inputs import EVENT_SCHEMA
 from shoptrail.sources.scratch import materialize
@@ -24,6 +25,7 @@ def write_shards(events: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    limit_listing_tasks(spark)
     declared = StructType.fromDDL(schema)
     return spark.read.schema(declared).parquet(path).select(*declared.names)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files, scratch
 
 
@@ -64,6 +65,7 @@ class Warehouse:
         self.spark = spark
         self.namespace = checked_name(namespace)
         self.layouts = dict(layouts or {})
+        limit_listing_tasks(spark)
         create = f"CREATE DATABASE IF NOT EXISTS `{namespace}`"
         if location is None:
             spark.sql(create)
@@ -99,6 +101,7 @@ class Warehouse:
 
         The table only counts as complete once as many rows can be read back as were written.
         """
+        files.require_replaceable(self.spark, self.path(name))
         written = Observation()
         counted = self._arranged(name, rows).observe(written, F.count("*").alias("rows"))
         writer = self._writer(name, counted).options(path=self.path(name), partitionOverwriteMode="static")

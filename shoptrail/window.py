@@ -18,6 +18,11 @@ class DateWindow:
         if self.start > self.end:
             raise ValueError(f"the date window starts on {self.start}, after its end on {self.end}")
 
+    @classmethod
+    def parse(cls, start: str, end: str) -> "DateWindow":
+        """The window between two dates in ISO form."""
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @property
     def day_after(self) -> date:
         return self.end + timedelta(days=1)
