@@ -9,6 +9,11 @@ def session_key() -> Column:
     return F.expr("concat(user_pseudo_id, '.', ga_session_id)")
 
 
+def session_id_of_key() -> Column:
+    """The session id that a `session_key` ends in."""
+    return F.expr("bigint(substring_index(session_key, '.', -1))")
+
+
 def transaction_order_key() -> Column:
     """Users can share a transaction id, so the key includes the user."""
     return F.expr("concat(user_pseudo_id, '|tx|', transaction_id)")

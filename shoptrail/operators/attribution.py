@@ -12,8 +12,15 @@ from shoptrail.functions.times import HOUR, micros_between
 from shoptrail.operators.chains import MAX_DIRECT_STATES, solve_chain, success_probabilities
 from shoptrail.operators.channels import classify_channel
 from shoptrail.operators.performance import session_kpis
-from shoptrail.operators.sessions import SESSION, describe_sessions, summarize_sessions
+from shoptrail.operators.sessions import (
+    ORIGIN_AND_DEVICE,
+    SESSION,
+    describe_sessions,
+    session_order_totals,
+    summarize_sessions,
+)
 from shoptrail.operators.skew import as_of_join, salted_join, with_preceding
+from shoptrail.operators.staging import in_sessions
 from shoptrail.sources.scratch import materialize
 
 ORIGIN_PARAMS: ParamSpec = {"source": string_param, "medium": string_param}
@@ -27,7 +34,7 @@ def session_channels(events: DataFrame) -> DataFrame:
     The origin is that of the earliest event with a source. `events` must be staged with `ORIGIN_PARAMS`.
     """
     origin = F.expr("min(if(source != '', struct(event_ts, source, medium), NULL)) AS origin")
-    sessions = describe_sessions(summarize_sessions(events, origin))
+    sessions = describe_sessions(summarize_sessions(events, origin, first_touch=ORIGIN_AND_DEVICE))
     fields = {"source": "origin.source", "medium": "origin.medium"}
     classified = classify_channel(sessions, fields=fields, name="session_channel")
     return classified.withColumn("session_channel", F.nvl2("origin", "session_channel", F.lit(DIRECT)))
@@ -110,15 +117,13 @@ def _removal_effects(starts: np.ndarray, moves: np.ndarray, conversions: np.ndar
     return effects
 
 
-def landing_page_performance(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def landing_page_performance(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Engagement and conversion per first page of a session and acquisition channel."""
-    landings = (
-        events.where("event_name = 'page_view' AND session_key IS NOT NULL")
-        .groupBy(*SESSION)
-        .agg(F.expr("min(nvl2(page_location, struct(event_ts, page_location), NULL)) AS first_view"))
-        .select(*SESSION, page_of("first_view.page_location").alias("landing_page"))
-    )
-    landed = sessions.join(landings, SESSION, "left").withColumn("landing_page", or_not_set("landing_page"))
+    is_view = F.expr("event_name = 'page_view' AND page_location IS NOT NULL")
+    first_view = F.min(F.when(is_view, F.struct("event_ts", "page_location")))
+    landing_page = page_of(first_view["page_location"]).alias("landing_page")
+    sessions = describe_sessions(summarize_sessions(events, landing_page, first_touch=ORIGIN_AND_DEVICE))
+    landed = session_order_totals(sessions, orders).withColumn("landing_page", or_not_set("landing_page"))
     measures = ("sessions", "engaged_sessions", "purchase_sessions", "revenue_usd")
     kpis = (*measures, "engagement_rate", "session_conversion_rate")
     return session_kpis(landed, ["landing_page", "acquisition_channel"], kpis)
@@ -130,7 +135,7 @@ def page_moves(events: DataFrame) -> DataFrame:
     A null `previous_page` is the start of a session, and a null `page` is the purchase.
     """
     is_purchase = F.col("event_name") == "purchase"
-    steps = events.where("event_name IN ('page_view', 'purchase') AND session_key IS NOT NULL").select(
+    steps = in_sessions(events.where("event_name IN ('page_view', 'purchase')")).select(
         "session_key",
         "event_ts",
         is_purchase.alias("is_purchase"),

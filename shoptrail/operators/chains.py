@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import HotKeys, salted_join
 from shoptrail.sources.scratch import materialize
 
 # A chain up to this size is solved directly, as a matrix of at most 50 MB. A larger one is iterated on Spark.
@@ -68,10 +68,10 @@ def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
     steps = _skip_forced_steps(_as_steps(numbered, moves))
     ends = steps.where("target IS NULL").select("id", "won", "lost")
     onward = steps.where("target IS NOT NULL").select("id", "target", "share")
-    settled = materialize(ends)
+    popular, settled = HotKeys.of(onward, ["target"]), materialize(ends)
     while not settled.where(f"1 - won - lost > {TOLERANCE}").isEmpty():
         for _ in range(_STEPS_PER_CHECKPOINT):
-            ahead = salted_join(onward, settled.withColumnRenamed("id", "target"), ["target"])
+            ahead = popular.join(onward, settled.withColumnRenamed("id", "target"))
             via_moves = ahead.selectExpr("id", "share * won AS won", "share * lost AS lost")
             settled = _added_up(ends.unionByName(via_moves), ["id"])
         settled = materialize(settled)

@@ -14,6 +14,8 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 DRILL_DIMENSIONS = ("week_start", "acquisition_channel", "device_category", "country", "user_type")
 
+TREND_MEASURES = ("sessions", "purchase_sessions", "revenue_usd")
+
 # The list in a saved filter that restricts each session column.
 _SESSION_FILTERS = {
     "acquisition_channel": "channels",
@@ -89,11 +91,14 @@ def kpi_weekly_change(weekly: DataFrame) -> DataFrame:
 
 
 def daily_trend(daily: DataFrame) -> DataFrame:
-    """Revenue and conversion per day of the daily mart, with their levels over seven calendar days."""
+    """Revenue and conversion per day, with their levels over seven calendar days.
+
+    `daily` is the daily mart, or any other table with `session_date` and the `TREND_MEASURES`.
+    """
     # The window sees one row per day.
     last_week = Window.orderBy(F.unix_date("session_date")).rangeBetween(-6, 0)
     conversion = F.sum("purchase_sessions").over(last_week) / F.sum("sessions").over(last_week)
-    days = daily.groupBy("session_date").agg(*_sums("sessions", "purchase_sessions", "revenue_usd"))
+    days = daily.groupBy("session_date").agg(*_sums(*TREND_MEASURES))
     return days.select(
         "*",
         session_rate("session_conversion_rate"),

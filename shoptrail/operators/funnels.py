@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, MINUTE, SECOND, micros_between
 from shoptrail.operators.skew import lower_median
+from shoptrail.operators.staging import in_sessions
 from shoptrail.sources.scratch import materialize
 
 
@@ -96,7 +97,7 @@ def _trace(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def funnel_paths(events: DataFrame, stages: Sequence[Stage] = PURCHASE_FUNNEL) -> DataFrame:
     """Per session that enters the funnel, the time at which it reaches each stage."""
-    staged = stage_events(events.where("session_key IS NOT NULL"), stages)
+    staged = stage_events(in_sessions(events), stages)
     return _trace(staged, ["session_key"]).select("session_key", *time_columns(stages))
 
 
@@ -130,7 +131,7 @@ def ordered_funnel(events: DataFrame, stages: Sequence[Stage] = PURCHASE_FUNNEL)
 def custom_funnels(events: DataFrame, specs: DataFrame) -> DataFrame:
     """Stage counts and step losses of every funnel in `specs`, all in one pass over the events."""
     stages = specs.select("funnel_name", F.posexplode("stages").alias("stage", "event_name"))
-    staged = events.where("session_key IS NOT NULL").join(stages, "event_name")
+    staged = in_sessions(events).join(stages, "event_name")
     ended = (
         _trace(staged, ["funnel_name", "session_key"])
         .groupBy("funnel_name", (F.size("times") - 1).alias("stage"))

@@ -1,11 +1,14 @@
 """The order fact. Browsers send a purchase more than once, and not always with the same amounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import order_key, order_key_source
 from shoptrail.operators.sessions import FIRST_TOUCH
 from shoptrail.operators.skew import salted_join, with_preceding
+from shoptrail.operators.staging import in_sessions
 
 _AMOUNTS = ("order_revenue_usd", "item_quantity", "unique_items")
 
@@ -35,7 +38,7 @@ def merge_orders(versions: DataFrame) -> DataFrame:
 
 def govern_orders(events: DataFrame) -> DataFrame:
     """Merge the staged purchases that have a session into one row per order."""
-    purchases = events.where("event_name = 'purchase' AND session_key IS NOT NULL")
+    purchases = in_sessions(events.where("event_name = 'purchase'"))
     versions = purchases.withColumn("order_key", order_key()).withColumnsRenamed(
         {
             "event_ts": "order_ts",
@@ -64,7 +67,7 @@ def sequence_orders(governed: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+def fct_orders(orders: DataFrame, sessions: DataFrame, attributes: Sequence[str] = SESSION_ATTRIBUTES) -> DataFrame:
     """The result of `sequence_orders`, with the origin, device, place and user type of the owning session."""
-    owners = sessions.where("has_purchase = 1").selectExpr("session_key", *SESSION_ATTRIBUTES)
-    return salted_join(orders, owners, ["session_key"], "left").selectExpr(*orders.columns, *SESSION_ATTRIBUTES)
+    owners = sessions.where("has_purchase = 1").selectExpr("session_key", *attributes)
+    return salted_join(orders, owners, ["session_key"], "left").selectExpr(*orders.columns, *attributes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import SESSION_RATES, relative_change, session_measure, session_rate
 from shoptrail.functions.times import week_start
 from shoptrail.operators.customers import median_days_to_second_purchase
+from shoptrail.operators.frames import side_by_side
 
 DAILY_DIMENSIONS = (
     "session_date",
@@ -95,14 +96,6 @@ def mart_weekly_executive(sessions: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(*totals: DataFrame) -> DataFrame:
-    """Put the columns of several one-row tables into one row, without a join."""
-    stacked = totals[0]
-    for more in totals[1:]:
-        stacked = stacked.unionByName(more, allowMissingColumns=True)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
-
-
 def mart_executive_scorecard(sessions: DataFrame, customers: DataFrame) -> DataFrame:
     """One row of totals and rates for all sessions and purchasers."""
     measures = (

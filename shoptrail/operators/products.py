@@ -115,8 +115,23 @@ def category_performance(governed_items: DataFrame) -> DataFrame:
     return activity.select(*grain, *_SESSIONS.values(), "purchasing_users", *_SALES)
 
 
+def product_sales(items: DataFrame) -> DataFrame:
+    """The rows and the sales columns of the product mart. Only purchases need their session looked up."""
+    grain = ("event_date", *PRODUCT)
+    sightings = items.where("NOT event_name <=> 'purchase'").select(*grain)
+    rows = with_placeholders(purchase_lines(items).unionByName(sightings, allowMissingColumns=True))
+    return rows.groupBy(*grain).agg(
+        F.count_distinct("session_key").alias("purchase_sessions"),
+        total("quantity").alias("units_purchased"),
+        total("item_revenue_in_usd").alias("item_revenue_usd"),
+    )
+
+
 def top_products(products: DataFrame, n: int = 25) -> DataFrame:
-    """The `n` products of the product mart with the most revenue, by tidied name, with the latest category."""
+    """The `n` products with the most revenue, by tidied name, with the latest category.
+
+    `products` is the product mart, or just `product_sales`.
+    """
     latest = F.max(F.struct("event_date", squeeze_space("item_category").alias("category")))
     return (
         products.groupBy(squeeze_space("item_name").alias("item_name"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import order_key
-from shoptrail.operators.performance import side_by_side
+from shoptrail.operators.frames import side_by_side
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 ONE_CENT = 0.01

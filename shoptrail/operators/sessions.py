@@ -5,22 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.keys import session_id_of_key, session_key
 from shoptrail.functions.text import or_not_set
 from shoptrail.operators.channels import STANDARD_RULES, ChannelRule, classify_channel
+from shoptrail.operators.staging import in_sessions
 
-# The key determines the user. Grouping and joining on both lets joins reuse the aggregate's partitioning.
 SESSION = ["session_key", "user_pseudo_id"]
 
-FIRST_TOUCH = (
-    "acquisition_source",
-    "acquisition_medium",
-    "acquisition_campaign",
-    "device_category",
-    "operating_system",
-    "browser",
-    "country",
-    "region",
-)
+# The two parts of the key. Events are grouped by these, because a leading number sorts faster than text,
+# and joins on them reuse that aggregate's partitioning.
+SESSION_ID = ["ga_session_id", "user_pseudo_id"]
+
+ORIGIN_AND_DEVICE = ("acquisition_source", "acquisition_medium", "acquisition_campaign", "device_category")
+FIRST_TOUCH = (*ORIGIN_AND_DEVICE, "operating_system", "browser", "country", "region")
 
 EVENT_FLAGS = {
     "has_session_start": "session_start",
@@ -51,7 +48,7 @@ _SUMMARY = {
     "is_engaged_session": ("max", "if(session_engaged = 1, 1L, 0L)"),
     **{flag: ("max", f"if(event_name = '{event}', 1L, 0L)") for flag, event in EVENT_FLAGS.items()},
     **{count: ("sum", f"if(event_name = '{event}', 1, 0)") for count, event in EVENT_COUNTS.items()},
-    "first_event": ("min", f"struct(event_ts, event_bundle_sequence_id, {', '.join(FIRST_TOUCH)})"),
+    "first_event": ("min", "touch"),
 }
 
 ROLLUP_COLUMNS = (
@@ -68,20 +65,33 @@ ROLLUP_COLUMNS = (
 )
 
 
-def summarize_sessions(events: DataFrame, *more: Column) -> DataFrame:
-    """One mergeable summary row per session, with any further aggregates given in `more`."""
+def _per_session(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    return rows.groupBy(*SESSION_ID).agg(session_key().alias("session_key"), *aggregates)
+
+
+def summarize_sessions(events: DataFrame, *more: Column, first_touch: Sequence[str] = FIRST_TOUCH) -> DataFrame:
+    """One mergeable summary row per session, with any further aggregates given in `more`.
+
+    `first_touch` may stop short of the full list, to leave the rest unread. Later fields only break ties
+    between events that agree in all earlier ones, so those come out the same.
+    """
+    touch = F.expr(f"struct(event_ts, event_bundle_sequence_id, {', '.join(first_touch)})")
     aggregates = (F.expr(f"{combine}({value}) AS {name}") for name, (combine, value) in _SUMMARY.items())
-    return events.where("session_key IS NOT NULL").groupBy(*SESSION).agg(*aggregates, *more)
+    return _per_session(in_sessions(events, "ga_session_id").withColumn("touch", touch), *aggregates, *more)
 
 
 def merge_session_summaries(summaries: DataFrame) -> DataFrame:
     """Combine summaries of separate sets of events into the summaries of all those events."""
     aggregates = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _SUMMARY.items())
-    return summaries.groupBy(*SESSION).agg(*aggregates)
+    return _per_session(summaries, *aggregates)
+
+
+def _first_touch_of(summaries: DataFrame) -> list[str]:
+    return [name for name in summaries.schema["first_event"].dataType.names if name in FIRST_TOUCH]
 
 
 def _unpack(summaries: DataFrame) -> DataFrame:
-    first_touch = {name: or_not_set(f"first_event.{name}") for name in FIRST_TOUCH}
+    first_touch = {name: or_not_set(f"first_event.{name}") for name in _first_touch_of(summaries)}
     return summaries.withColumns({"engagement_time_seconds": F.col("engagement_time_msec") / 1000} | first_touch)
 
 
@@ -90,12 +100,12 @@ def session_rollup(events: DataFrame) -> DataFrame:
     return _unpack(summarize_sessions(events)).selectExpr(*ROLLUP_COLUMNS)
 
 
-def session_first_touch(events: DataFrame) -> DataFrame:
+def session_first_touch(events: DataFrame, fields: Sequence[str] = FIRST_TOUCH) -> DataFrame:
     """Per session: origin, device and place, all from its earliest event and never filled from later ones.
 
     Events at the same time are ordered by upload, then by the values themselves.
     """
-    return _unpack(summarize_sessions(events)).selectExpr("session_key", *FIRST_TOUCH)
+    return _unpack(summarize_sessions(events, first_touch=fields)).selectExpr("session_key", *fields)
 
 
 def classify_user_type(sessions: DataFrame) -> DataFrame:
@@ -111,11 +121,11 @@ def describe_sessions(summaries: DataFrame, rules: Sequence[ChannelRule] = STAND
 
 
 def session_order_totals(sessions: DataFrame, governed: DataFrame) -> DataFrame:
-    """Add the number and revenue of the deduplicated orders that each session owns."""
-    totals = governed.groupBy(*SESSION).agg(
+    """Add to session summaries the number and revenue of the deduplicated orders that each owns."""
+    totals = governed.groupBy(session_id_of_key().alias("ga_session_id"), "user_pseudo_id").agg(
         F.count("*").alias("transaction_count"), F.sum("order_revenue_usd").alias("session_revenue_usd")
     )
-    return sessions.join(totals, SESSION, "left").fillna(0, ["transaction_count", "session_revenue_usd"])
+    return sessions.join(totals, SESSION_ID, "left").fillna(0, ["transaction_count", "session_revenue_usd"])
 
 
 def fct_sessions(
@@ -131,6 +141,6 @@ def fct_sessions(
         "transaction_count",
         "session_revenue_usd",
         "user_type",
-        *FIRST_TOUCH,
+        *_first_touch_of(summaries),
         "acquisition_channel",
     )

@@ -30,14 +30,14 @@ MAX_PIECES = 50_000
 
 
 @dataclass(frozen=True)
-class _HotKeys:
-    """Into how many `pieces` each oversized key is cut, by the hash of its `columns`."""
+class HotKeys:
+    """The oversized keys of a table: into how many `pieces` each is cut, by the hash of its `columns`."""
 
     columns: Sequence[str]
     pieces: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "_HotKeys":
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
         task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
         fraction = min(SAMPLES_PER_TASK / task_rows, 1.0)
         per_task = fraction * task_rows
@@ -51,6 +51,18 @@ class _HotKeys:
         hashed = rows.withColumn("_key_hash", F.xxhash64(*self.columns))
         return hashed.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "_key_hash", "left").drop("_key_hash")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """`salted_join` on these keys, for callers that join one table many times."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
+        if not self.pieces:
+            return rows.join(lookup, list(self.columns), how)
+        salts = F.coalesce("_pieces", F.lit(1))
+        # The salt derives from the row, not from chance, so a retried task deals its rows out the same way.
+        dealt = self.marked(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        copied = self.marked(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*self.columns, "_salt"], how).drop("_salt", "_pieces")
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, as an inner, left, semi or anti join.
@@ -58,16 +70,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The rows of a hot key, null included, are dealt over several salts, and only that key's lookup rows are
     copied to each. `rows` is read more than once, so it should be a stored table.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    hot = _HotKeys.of(rows, keys)
-    if not hot.pieces:
-        return rows.join(lookup, list(keys), how)
-    salts = F.coalesce("_pieces", F.lit(1))
-    # The salt derives from the row, not from chance, so a retried task deals its rows out the same way.
-    dealt = hot.marked(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = hot.marked(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_pieces")
+    return HotKeys.of(rows, keys).join(rows, lookup, how)
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ def with_preceding(
     # Row numbers and slice numbers are stored, so they stay the same when a lost task is run again.
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     order, columns = [*order, "_row"], [*rows.columns, *scan.sums, *scan.latest]
-    hot = _HotKeys.of(stored, keys)
+    hot = HotKeys.of(stored, keys)
     if not hot.pieces:
         return scan.run(stored, keys, order).select(*columns)
     marked, slices = hot.marked(stored), min(sum(hot.pieces.values()), MAX_PIECES)

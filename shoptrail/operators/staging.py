@@ -20,21 +20,29 @@ STANDARD_PARAMS: ParamSpec = {
     "page_referrer": string_param,
 }
 
+ITEM_FIELDS = (
+    "item_id",
+    "item_name",
+    "item_brand",
+    "item_variant",
+    "item_category",
+    *(f"item_category{level}" for level in range(2, 6)),
+    "price_in_usd",
+    "price",
+    "quantity",
+    "item_revenue_in_usd",
+    "item_revenue",
+)
+
 
 def extract_params(raw: DataFrame, spec: ParamSpec = STANDARD_PARAMS) -> DataFrame:
     """Add one typed column for each parameter that `spec` names."""
     return raw.withColumns({key: lookup(key) for key, lookup in spec.items()})
 
 
-def _evaluated_once(value: Column) -> Column:
-    # Spark would copy a costly expression into each filter on its result, but not through a generator.
-    # Filters on all other columns still reach the scan.
-    return F.explode(F.array(value))
-
-
 def _with_context(raw: DataFrame, spec: ParamSpec) -> DataFrame:
     """Add what events and their items have in common: times, session and transaction."""
-    typed = extract_params(raw, spec).withColumns(
+    return extract_params(raw, spec).withColumns(
         {
             "event_date": shard_date("event_date"),
             "event_ts": F.timestamp_micros("event_timestamp"),
@@ -42,7 +50,6 @@ def _with_context(raw: DataFrame, spec: ParamSpec) -> DataFrame:
             "session_key": session_key(),
         }
     )
-    return typed.withColumn("session_key", _evaluated_once(F.col("session_key")))
 
 
 def flatten_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,28 +101,21 @@ def stg_events(
 
 def stg_item_events(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """One row per event of the window and position in its item list. A missing quantity counts as 1."""
-    with_items = raw.where(window.contains_shard() & (F.array_size("items") > 0))
-    events = _with_context(with_items, {"ga_session_id": int_param})
-    return events.selectExpr("*", "posexplode(items) AS (item_offset, item)").selectExpr(
-        "event_date",
-        "event_ts",
-        "event_name",
-        "user_pseudo_id",
-        "session_key",
-        "transaction_id",
-        "bigint(item_offset) AS item_offset",
-        "item.item_id",
-        "item.item_name",
-        "item.item_brand",
-        "item.item_variant",
-        "item.item_category",
-        "item.item_category2",
-        "item.item_category3",
-        "item.item_category4",
-        "item.item_category5",
-        "item.price_in_usd",
-        "item.price",
-        "coalesce(item.quantity, 1) AS quantity",
-        "item.item_revenue_in_usd",
-        "item.item_revenue",
+    context = ("event_date", "event_ts", "event_name", "user_pseudo_id", "session_key", "transaction_id")
+    with_items = raw.where(window.contains_shard() & (F.array_size("items.quantity") > 0))
+    # Exploding the items themselves would read all their fields. As separate lists, unused ones are pruned.
+    lists = _with_context(with_items, {"ga_session_id": int_param}).selectExpr(
+        *context, *(f"items.{field}" for field in ITEM_FIELDS)
     )
+    items = lists.selectExpr("*", "posexplode(quantity) AS (item_offset, _)").selectExpr(
+        *context, "bigint(item_offset)", *(f"{field}[item_offset] AS {field}" for field in ITEM_FIELDS)
+    )
+    return items.fillna(1, ["quantity"])
+
+
+def in_sessions(events: DataFrame, identifier: str = "session_key") -> DataFrame:
+    """The staged events that have a session, told by their `session_key` or their `ga_session_id`."""
+    # A plain filter would be pushed below the parameter lookup, which would then run twice for every event.
+    # Filters on other columns still pass this generator and reach the scan.
+    looked_up = events.where("user_pseudo_id IS NOT NULL").withColumn(identifier, F.explode(F.array(identifier)))
+    return looked_up.where(F.col(identifier).isNotNull())

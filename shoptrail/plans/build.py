@@ -1,12 +1,12 @@
 """Rebuild the reporting warehouse from raw events: staging, facts, marts, audit, gate and findings."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.frames import stacked
 from shoptrail.operators.profiling import SOURCE_PROFILES
 from shoptrail.operators.quality import publish_gate
 from shoptrail.plans.report import report_all
@@ -92,12 +92,6 @@ def load_warehouse(warehouse: Warehouse) -> ShopTables:
     return tables
 
 
-def _stacked(frames: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(
-        DataFrame.union, (frame.select(F.lit(name).alias("table_name"), "*") for name, frame in frames.items())
-    )
-
-
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """The size of each stored table as read back, and whether the stored audit passes the gate."""
     stored = {name: warehouse.read(name) for name in WAREHOUSE_TABLES}
@@ -106,7 +100,7 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
         name: table.selectExpr("count(*) AS row_count", f"{len(table.columns)}L AS column_count")
         for name, table in stored.items()
     }
-    return _stacked(sizes).withColumn("gate_passed", F.lit(passed))
+    return stacked("table_name", sizes).withColumn("gate_passed", F.lit(passed))
 
 
 def store_partitioned(tables: ShopTables, warehouse: Warehouse) -> DataFrame:
@@ -117,4 +111,4 @@ def store_partitioned(tables: ShopTables, warehouse: Warehouse) -> DataFrame:
         name: table.select(F.col(PRODUCTION_LAYOUTS[name].partition_by).alias("partition_date"))
         for name, table in tables.named(PRODUCTION_LAYOUTS).items()
     }
-    return _stacked(dates).groupBy("table_name", "partition_date").agg(F.count("*").alias("row_count"))
+    return stacked("table_name", dates).groupBy("table_name", "partition_date").agg(F.count("*").alias("row_count"))

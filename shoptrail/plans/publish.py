@@ -4,12 +4,12 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import dashboard
+from shoptrail.operators.frames import stacked
 from shoptrail.operators.quality import publish_gate, tables_of
 from shoptrail.operators.reconciliation import RELEASE_CHECKS, reconcile_snapshots
 from shoptrail.plans.parallel import run_each
@@ -81,14 +81,13 @@ def describe_extracts(results: Mapping[str, DataFrame], root: str) -> DataFrame:
         written = extracts.read_extract(spark, f"{root}/{name}", results[name].schema, allow_empty=True)
         revenue = next((column for column in _REVENUE_COLUMNS if column in written.columns), None)
         return extracts.inspect_extract(written, EXTRACTS[name], revenue).select(
-            F.lit(name).alias("extract_name"),
             "row_count",
             F.lit(len(written.columns)).cast("long").alias("column_count"),
             F.col("amount").alias("revenue_usd"),
             "out_of_order_rows",
         )
 
-    return reduce(DataFrame.union, run_each(spark, describe, results).values())
+    return stacked("extract_name", run_each(spark, describe, results))
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, allow_empty: bool = False) -> DataFrame:

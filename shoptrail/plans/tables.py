@@ -60,6 +60,10 @@ class ShopTables:
         self.keep("session_summaries", "governed_orders", *more)
         return self.keep("fct_sessions", "mart_customer_summary")
 
+    def _has(self, name: str) -> bool:
+        """Whether a table is in use already, so that others do well to share it."""
+        return name in vars(self)
+
     @cached_property
     def source_events(self) -> DataFrame:
         return self.raw.where(self.window.contains_shard())
@@ -96,9 +100,18 @@ class ShopTables:
     def fct_sessions(self) -> DataFrame:
         return sessions.fct_sessions(self.session_summaries, self.governed_orders)
 
+    @cached_property
+    def slim_sessions(self) -> DataFrame:
+        """The session fact for reports by channel and device, which spares them reading browsers and places."""
+        if self._has("fct_sessions") or self._has("session_summaries"):
+            return self.fct_sessions
+        summaries = sessions.summarize_sessions(self.stg_events, first_touch=sessions.ORIGIN_AND_DEVICE)
+        return sessions.fct_sessions(summaries, self.governed_orders)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return orders.fct_orders(self.sequenced_orders, self.fct_sessions)
+        owners = self.fct_sessions if self._has("fct_sessions") else sessions.describe_sessions(self.session_summaries)
+        return orders.fct_orders(self.sequenced_orders, owners)
 
     @cached_property
     def mart_daily_performance(self) -> DataFrame:
@@ -126,7 +139,7 @@ class ShopTables:
 
     @cached_property
     def mart_conversion_comparisons(self) -> DataFrame:
-        return comparisons.mart_conversion_comparisons(self.fct_sessions)
+        return comparisons.mart_conversion_comparisons(self.slim_sessions)
 
     @cached_property
     def dq_results(self) -> DataFrame:
@@ -139,11 +152,11 @@ class ShopTables:
 
     @cached_property
     def channel_performance(self) -> DataFrame:
-        return performance.channel_performance(self.fct_sessions)
+        return performance.channel_performance(self.slim_sessions)
 
     @cached_property
     def device_performance(self) -> DataFrame:
-        return performance.device_performance(self.fct_sessions)
+        return performance.device_performance(self.slim_sessions)
 
     @cached_property
     def user_type_performance(self) -> DataFrame:
@@ -151,7 +164,9 @@ class ShopTables:
 
     @cached_property
     def top_products(self) -> DataFrame:
-        return products.top_products(self.mart_product_performance)
+        if self._has("mart_product_performance"):
+            return products.top_products(self.mart_product_performance)
+        return products.top_products(products.product_sales(self.stg_item_events))
 
     @cached_property
     def customer_segments(self) -> DataFrame:

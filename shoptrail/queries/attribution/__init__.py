@@ -26,7 +26,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str, window: DateW
 def landing_page_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """How well each landing page engages and converts the traffic of each channel."""
     tables = shop(spark, data_dir, window)
-    return attribution.landing_page_performance(tables.stg_events, tables.fct_sessions)
+    return attribution.landing_page_performance(tables.stg_events, tables.governed_orders)
 
 
 def page_purchase_probability(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

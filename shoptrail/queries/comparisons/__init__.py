@@ -16,14 +16,14 @@ def clustered_conversion_comparisons(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The comparisons with intervals that allow for several sessions of one user."""
-    return comparisons.clustered_conversion_comparisons(shop(spark, data_dir, window).fct_sessions)
+    return comparisons.clustered_conversion_comparisons(shop(spark, data_dir, window).slim_sessions)
 
 
 def bootstrap_conversion_intervals(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The comparisons with intervals from 1,000 resamples of whole users."""
-    return comparisons.bootstrap_conversion_intervals(shop(spark, data_dir, window).fct_sessions)
+    return comparisons.bootstrap_conversion_intervals(shop(spark, data_dir, window).slim_sessions)
 
 
 def experiment_readout(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import dashboard
+from shoptrail.operators import dashboard, performance
 from shoptrail.plans import publish
 from shoptrail.queries.inputs import shop
 from shoptrail.sources import scratch
@@ -44,13 +44,14 @@ def kpi_weekly_change(spark: SparkSession, data_dir: str, window: DateWindow = D
 
 def daily_trend(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily revenue and conversion with their seven-day levels."""
-    return dashboard.daily_trend(shop(spark, data_dir, window).mart_daily_performance)
+    sessions = shop(spark, data_dir, window).fct_sessions
+    return dashboard.daily_trend(performance.session_kpis(sessions, ["session_date"], dashboard.TREND_MEASURES))
 
 
 def segment_shares(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each segment's share of sessions or purchasers, of orders and of revenue."""
     tables = shop(spark, data_dir, window).keep("governed_orders")
-    return dashboard.segment_shares(tables.fct_sessions, tables.mart_customer_summary)
+    return dashboard.segment_shares(tables.slim_sessions, tables.mart_customer_summary)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

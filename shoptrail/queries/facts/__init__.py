@@ -40,16 +40,20 @@ def classify_user_type(spark: SparkSession, data_dir: str, window: DateWindow =
     return typed.select("session_key", "session_number", "user_type")
 
 
+def _origins(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
+    return sessions.session_first_touch(shop(spark, data_dir, window).stg_events, sessions.ORIGIN_AND_DEVICE)
+
+
 def classify_channel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each session's standard acquisition channel, with the source and medium that decide it."""
-    classified = channels.classify_channel(session_first_touch(spark, data_dir, window))
+    classified = channels.classify_channel(_origins(spark, data_dir, window))
     return classified.select("session_key", "acquisition_source", "acquisition_medium", "acquisition_channel")
 
 
 def classify_channel_by_rules(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each session's channel under the analyst's own rule table, with the rule that won."""
     rules = read_input(spark, data_dir, "channel_rules")
-    return channels.classify_channel_by_rules(session_first_touch(spark, data_dir, window), rules)
+    return channels.classify_channel_by_rules(_origins(spark, data_dir, window), rules)
 
 
 def govern_orders(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

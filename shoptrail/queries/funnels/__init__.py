@@ -27,7 +27,7 @@ def custom_funnels(spark: SparkSession, data_dir: str, window: DateWindow = DEFA
 def funnel_by_segment(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The weakest funnel step and the median time to purchase, per channel and device."""
     tables = shop(spark, data_dir, window)
-    return funnels.funnel_by_segment(funnels.funnel_paths(tables.stg_events), tables.fct_sessions)
+    return funnels.funnel_by_segment(funnels.funnel_paths(tables.stg_events), tables.slim_sessions)
 
 
 def cross_session_funnel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -50,10 +50,10 @@ def weekly_trend(spark: SparkSession, data_dir: str, window: DateWindow = DEFAUL
 
 def traffic_up_conversion_down(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The weeks in which a channel and device gained sessions but lost conversion."""
-    return performance.traffic_up_conversion_down(shop(spark, data_dir, window).fct_sessions)
+    return performance.traffic_up_conversion_down(shop(spark, data_dir, window).slim_sessions)
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily, weekly and four-week active users per channel, estimated from stored daily sketches alone."""
-    sketches = audience.daily_user_sketches(shop(spark, data_dir, window).fct_sessions)
+    sketches = audience.daily_user_sketches(shop(spark, data_dir, window).slim_sessions)
     return audience.approx_distinct_users(Warehouse.temporary(spark).replace("daily_user_sketches", sketches))

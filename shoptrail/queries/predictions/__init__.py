@@ -36,6 +36,6 @@ def rfm_clusters(spark: SparkSession, data_dir: str, window: DateWindow = DEFAUL
 
 def daily_forecast(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each channel's sessions and revenue in the window's last two weeks, forecast from the days before."""
-    forecasts = scratch.materialize(forecast.daily_forecast(shop(spark, data_dir, window).fct_sessions, window))
+    forecasts = scratch.materialize(forecast.daily_forecast(shop(spark, data_dir, window).slim_sessions, window))
     report("mean absolute errors on the holdout", forecast.forecast_errors(forecasts))
     return forecasts.drop("baseline_sessions", "baseline_revenue_usd")

@@ -3,11 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators import quality
+from shoptrail.operators.frames import stacked
 from shoptrail.plans import build, publish
-from shoptrail.plans.tables import ShopTables
+from shoptrail.plans.parallel import run_each
 from shoptrail.queries.inputs import shop, shop_with_late
 from shoptrail.sources import extracts, manifest, scratch
 from shoptrail.sources.warehouse import Warehouse
@@ -23,19 +23,20 @@ MERCHANDISING_COLUMNS = """
 
 def publish_gate(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Audit the export, and then the export with its late events. Each is released only if it passes."""
-    destination = scratch.new_folder(spark, "published")
+    builds = {"export": shop(spark, data_dir, window), "with_late": shop_with_late(spark, data_dir, window)}
 
-    def gated(build_name: str, tables: ShopTables) -> DataFrame:
+    def audit(name: str) -> str:
         warehouse = Warehouse.temporary(spark)
-        tables.keep_shared().store(warehouse, build.AUDIT)
+        builds[name].keep_shared().store(warehouse, build.AUDIT)
+        return f"{warehouse.namespace}.{build.AUDIT}"
+
+    destination = scratch.new_folder(spark, "published")
+    for name, audit_table in run_each(spark, audit, builds).items():
         try:
-            publish.publish(tables, destination, publish.RECONCILED, f"{warehouse.namespace}.{build.AUDIT}")
+            publish.publish(builds[name], destination, publish.RECONCILED, audit_table)
         except quality.GateFailed as blocked:
-            logger.error("build %s: %s", build_name, blocked)
-        return quality.rank_audit(tables.dq_results).select(F.lit(build_name).alias("build_name"), "*")
-
-    export = gated("export", shop(spark, data_dir, window))
-    return export.union(gated("with_late", shop_with_late(spark, data_dir, window)))
+            logger.error("build %s: %s", name, blocked)
+    return stacked("build_name", {name: quality.rank_audit(tables.dq_results) for name, tables in builds.items()})
 
 
 def export_extracts(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

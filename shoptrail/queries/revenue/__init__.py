@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import products, revenue
+from shoptrail.operators import orders, products, revenue
 from shoptrail.plans.report import report
 from shoptrail.queries.inputs import shop
 from shoptrail.sources.inputs import read_input
@@ -33,5 +33,6 @@ def reconcile_order_ledger(spark: SparkSession, data_dir: str, window: DateWindo
 
 def channel_spend_return(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly return on ad spend and cost per new purchaser, by channel."""
-    ad_spend = read_input(spark, data_dir, "ad_spend")
-    return revenue.channel_spend_return(shop(spark, data_dir, window).fct_orders, ad_spend, window)
+    tables = shop(spark, data_dir, window)
+    placed = orders.fct_orders(tables.sequenced_orders, tables.slim_sessions, ["acquisition_channel"])
+    return revenue.channel_spend_return(placed, read_input(spark, data_dir, "ad_spend"), window)

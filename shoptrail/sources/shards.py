@@ -1,13 +1,12 @@
 """The raw event store: nested events in one Parquet folder per `event_date`."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import shard_date
+from shoptrail.operators.frames import stacked
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files
 from shoptrail.sources.inputs import EVENT_SCHEMA
@@ -78,6 +77,5 @@ def merge_late_events(late: DataFrame, path: str) -> DataFrame:
 
 def rows_per_day(**tables: DataFrame) -> DataFrame:
     """Per `event_date` in any of the tables, one column per table with its number of rows."""
-    labelled = (table.select("event_date", F.lit(name).alias("table")) for name, table in tables.items())
-    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
-    return reduce(DataFrame.union, labelled).groupBy("event_date").agg(*counts)
+    days = stacked("table", {name: table.select("event_date") for name, table in tables.items()})
+    return days.groupBy("event_date").agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))

@@ -87,7 +87,7 @@ def track_funnel_paths(
         dated = paths.withColumn("utc_day", utc_date(stages[0].time_column))
         warehouse.upsert(FUNNEL_PATHS, materialize(dated), "session_key")
 
-    events = staging.stg_events(raw, target.window).where("session_key IS NOT NULL")
+    events = staging.in_sessions(staging.stg_events(raw, target.window))
     return target.on_changes(FUNNEL_PATHS, funnels.minute_marks(funnels.stage_events(events, stages), key), retrace)
 
 
