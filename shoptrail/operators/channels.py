@@ -56,7 +56,7 @@ def _with_first_match(
     rows: DataFrame, name: str, outcomes: Sequence[tuple[ChannelRule, Column]], fields: Mapping[str, str]
 ) -> DataFrame:
     """Add the column `name` with the outcome of the first rule that matches, or null."""
-    lowered = {f"_{field}": F.lower(column) for field, column in fields.items()}
+    lowered = {f"_{rule.field}": F.lower(fields[rule.field]) for rule, _ in outcomes}
     winner = F.when(F.lit(False), None)
     for rule, outcome in outcomes:
         value, matches = F.col(f"_{rule.field}"), MATCHERS[rule.kind]

@@ -10,7 +10,13 @@ MANIFEST_SCHEMA = """
     path STRING, extract STRING, row_count BIGINT, sha256 STRING, source_query STRING,
     window_start DATE, window_end DATE"""
 
-_DATA_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_DATA_FILES = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.csv",
+    # On a mounted disk, Hadoop's own checksums would fail the job on an edited file that should be reported.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class StaleManifest(RuntimeError):
