@@ -114,7 +114,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = all_queries()[args.name]
-    options = {"window": args.window} if "window" in inspect.signature(query).parameters else {}
+    offered = {"window": args.window, "warehouse": _warehouse(spark, args) if args.namespace or args.location else None}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(spark, _existing(spark, args.data), **options)
     if args.output:
         result.write.parquet(args.output)
@@ -173,6 +174,8 @@ def _parser() -> ArgumentParser:
     querying.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
     querying.add_argument("--data", required=True, help="folder with web_events.parquet and the other inputs")
     querying.add_argument("--output", help="a new folder for the result as Parquet, instead of showing it")
+    querying.add_argument("--namespace", help="where a query that stores a table keeps it")
+    querying.add_argument("--location", help="folder of that table; with neither option, it is temporary")
     return parser
 
 

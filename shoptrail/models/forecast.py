@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from shoptrail.operators.performance import session_kpis
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
-# The age in days at which an observation counts half.
-LEVEL_HALF_LIFE = 7
-SHARE_HALF_LIFE = 42
+# An observation counts half once the shop has seen this many further sessions. So a busy shop, whose days
+# are not noisy, follows its latest ones, and a quiet shop averages over weeks.
+LEVEL_HALF_LIFE = 700
+SHARE_HALF_LIFE = 10_000
+MIN_HALF_LIFE_DAYS = 3
 
 
 def _daily_series(sessions: DataFrame, window: DateWindow) -> DataFrame:
@@ -50,13 +52,15 @@ def daily_forecast(sessions: DataFrame, window: DateWindow = DEFAULT_WINDOW, hor
     channel_weekday = Window.partitionBy("acquisition_channel", F.weekday("day"))
 
     def recent_sum(value: Column, half_life: int) -> Column:
-        return F.sum(F.when(age >= 0, value * F.pow(0.5, age / half_life)))
+        days = F.greatest(F.try_divide(F.lit(half_life), "daily_sessions"), F.lit(MIN_HALF_LIFE_DAYS))
+        return F.sum(F.when(age >= 0, value * F.pow(0.5, age / days)))
 
     visits, revenue, rhythm = F.col("sessions"), F.col("revenue_usd"), F.col("rhythm")
     training_mean = F.avg(F.when(age >= 0, visits))
     series = _daily_series(sessions, window).withColumns(
         {
             "rhythm": F.try_divide(training_mean.over(weekday), training_mean.over(shop)),
+            "daily_sessions": training_mean.over(shop) * F.count("*").over(shop) / len(window.days()),
             "is_known": training_mean.over(channel) > 0,
         }
     )

@@ -10,64 +10,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import SECOND
-from shoptrail.operators.sessions import describe_sessions, summarize_sessions
+from shoptrail.operators.sessions import SESSION, describe_sessions, summarize_sessions
 from shoptrail.operators.skew import with_preceding
 from shoptrail.sources import files
+from shoptrail.sources.scratch import materialize
 
 _TRAITS = ("acquisition_channel", "device_category", "operating_system", "browser", "country")
 
-# The kinds of event that are counted, both in the session's opening and in the user's history before it.
+# The kinds of event whose first time in each session is noted.
 _SIGNALS = {
-    "events": "true",
-    "session_starts": "event_name = 'session_start'",
-    "product_views": "event_name = 'view_item'",
-    "searches": "event_name = 'view_search_results'",
-    "cart_additions": "event_name = 'add_to_cart'",
-    "cart_views": "event_name = 'view_cart'",
-    "checkouts": "event_name = 'begin_checkout'",
-    "purchases": "event_name = 'purchase'",
-    "returning_events": "ga_session_number > 1",
+    "start": "true",
+    "returning": "ga_session_number > 1",
+    "engaged": "session_engaged = 1",
+    "scroll": "event_name = 'scroll'",
+    "search": "event_name = 'view_search_results'",
+    "product_view": "event_name = 'view_item'",
+    "cart": "event_name = 'add_to_cart'",
+    "cart_view": "event_name = 'view_cart'",
+    "checkout": "event_name = 'begin_checkout'",
+    "purchase": "event_name = 'purchase'",
 }
-_COUNTS = tuple(f"{period}_{signal}" for period in ("opening", "past") for signal in _SIGNALS)
+
+# Features that tell whether a signal came before the decision time.
+_OPENING = {f"opening_{signal}": signal for signal in _SIGNALS if signal not in ("start", "purchase")}
+
+# Features that count the user's sessions which had shown a signal by the time that this one started.
+_HISTORY = {"past_sessions": "start", "past_cart_sessions": "cart", "past_purchase_sessions": "purchase"}
 
 
 def decision_examples(events: DataFrame, decision_seconds: int = 60) -> DataFrame:
     """One row per session that has not purchased by its decision time, with its features and `has_purchase`.
 
-    Features are the session's first touch, and counts of the user's events strictly before that time. Those
-    are read off one running count per user, so no later event can leak in.
+    Events are reduced to the first time of each signal per session, in one pass. Features only ask whether
+    such a time lies before the decision, so nothing later can leak in, not even from overlapping sessions.
     """
-    first_purchase = F.expr("min(if(event_name = 'purchase', unix_micros(event_ts), NULL)) AS purchased_at")
-    candidates = (
-        describe_sessions(summarize_sessions(events, first_purchase))
-        .withColumn("started_at", F.unix_micros("session_start_ts"))
-        .withColumn("decided_at", F.col("started_at") + decision_seconds * SECOND)
-        .where("purchased_at IS NULL OR purchased_at >= decided_at")
-    )
-    session = ("session_key", "session_date", "has_purchase", *_TRAITS)
-    readings = candidates.selectExpr(
-        "user_pseudo_id", "explode(array(started_at, decided_at)) AS at", "false AS is_event", *session
-    )
-    signals = events.where("user_pseudo_id IS NOT NULL").selectExpr(
-        "user_pseudo_id",
-        "unix_micros(event_ts) AS at",
-        "true AS is_event",
-        *(f"int({condition}) AS is_{signal}" for signal, condition in _SIGNALS.items()),
+    firsts = (F.expr(f"min(if({rule}, unix_micros(event_ts), NULL)) AS {name}_at") for name, rule in _SIGNALS.items())
+    sessions = describe_sessions(summarize_sessions(events, *firsts))
+
+    def is_early(signal: str) -> Column:
+        return F.expr(f"({signal}_at < start_at + {decision_seconds * SECOND}) IS TRUE")
+
+    opening = (is_early(signal).cast("long").alias(name) for name, signal in _OPENING.items())
+    example = F.struct("session_date", "has_purchase", *_TRAITS, *opening)
+    # Each user's timeline has a mark per session and signal of the history. The mark of a start comes first
+    # among equal times, and carries the session's example.
+    marks = (
+        sessions.select("*", F.posexplode(F.array(*(f"{name}_at" for name in _HISTORY.values()))).alias("kind", "at"))
+        .where("at IS NOT NULL")
+        .withColumn("example", F.when((F.col("kind") == 0) & ~is_early("purchase"), example))
     )
     timeline = with_preceding(
-        readings.unionByName(signals, allowMissingColumns=True),
+        marks.select(*SESSION, "at", "kind", "example"),
         ["user_pseudo_id"],
-        ["at", "is_event"],
-        sums={signal: F.col(f"is_{signal}") for signal in _SIGNALS},
-    )
-    return (
-        timeline.where("NOT is_event")
-        .groupBy(*session)
-        .agg(
-            *(F.expr(f"max({signal}) - min({signal}) AS opening_{signal}") for signal in _SIGNALS),
-            *(F.expr(f"min({signal}) AS past_{signal}") for signal in _SIGNALS),
-        )
+        ["at", "kind", "session_key"],
+        sums={name: (F.col("kind") == kind).cast("int") for kind, name in enumerate(_HISTORY)},
     )
+    return timeline.where("example IS NOT NULL").select("session_key", "example.*", *_HISTORY)
 
 
 def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
@@ -78,13 +76,14 @@ def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame,
 
 def _features(trait_values: Sequence[Sequence[str]]) -> list[Column]:
     # n / (n + 1) levels off, so a robot's enormous counts carry no more weight than a regular's.
-    levels = [F.expr(f"{name} / ({name} + 1)") for name in _COUNTS]
-    return levels + [F.equal_null(trait, F.lit(value)).cast("double") for trait, value in trait_values]
+    history = (F.expr(f"{name} / ({name} + 1)") for name in _HISTORY)
+    traits = (F.equal_null(trait, F.lit(value)).cast("double") for trait, value in trait_values)
+    return [*map(F.col, _OPENING), *history, *traits]
 
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A logistic regression on the counts and on the most common pairs of trait and value.
+    """A logistic regression on the opening, the history and the most common pairs of trait and value.
 
     `base_rate` is the share of training examples that purchased. If they all had one outcome, there are no
     weights and every score is that rate.
@@ -97,16 +96,20 @@ class PropensityModel:
 
     @classmethod
     def fit(cls, training: DataFrame, prior_strength: float = 4.0, max_trait_values: int = 30) -> "PropensityModel":
-        """Fit on `decision_examples`. The ridge penalty is fixed in total, so it fades as data grows."""
-        size, base_rate = training.agg(F.count("*"), F.zeroifnull(F.avg("has_purchase"))).first()
+        """Fit on `decision_examples`. The ridge penalty is fixed in total, so it fades as data grows.
+
+        Equal examples become one weighted row, so the optimiser's passes hardly grow with the data.
+        """
+        cases = materialize(training.groupBy("has_purchase", *_TRAITS, *_OPENING, *_HISTORY).count())
+        size, base_rate = cases.selectExpr("sum(count)", "zeroifnull(sum(count * has_purchase) / sum(count))").first()
         if base_rate in (0, 1):
             return cls(base_rate)
-        frequencies = training.unpivot([], list(_TRAITS), "trait", "value").groupBy("trait", "value").count()
-        common = frequencies.orderBy(F.desc("count"), "trait", "value").take(max_trait_values)
-        trait_values = [[row.trait, row.value] for row in common]
-        vectors = training.select(array_to_vector(F.array(*_features(trait_values))).alias("features"), "has_purchase")
+        values = cases.unpivot("count", list(_TRAITS), "trait", "value").groupBy("trait", "value")
+        common = values.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "trait", "value")
+        trait_values = [[row.trait, row.value] for row in common.take(max_trait_values)]
+        vectors = cases.withColumn("features", array_to_vector(F.array(*_features(trait_values))))
         regression = LogisticRegression(
-            labelCol="has_purchase", regParam=prior_strength / size, standardization=False, tol=1e-4
+            labelCol="has_purchase", weightCol="count", regParam=prior_strength / size, standardization=False, tol=1e-4
         ).fit(vectors)
         return cls(base_rate, trait_values, regression.coefficients.toArray().tolist(), regression.intercept)
 

@@ -93,6 +93,26 @@ def customer_segments(customers: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(customers: DataFrame, last_day: date) -> DataFrame:
+    """The share of purchasers who order again within each number of days: a Kaplan-Meier estimate.
+
+    A plain repeat rate is too low, because late first purchasers have had little time to return. Here each
+    purchaser only counts for the days up to `last_day` on which a second order could have been seen.
+    """
+    watched = F.datediff(F.lit(last_day), "first_observed_purchase_date")
+    days = F.coalesce("days_to_second_observed_purchase", watched).alias("days_since_first_purchase")
+    exits = customers.groupBy(days).agg(
+        F.count("*").alias("leaving"), F.count_if("is_repeat_purchaser").alias("second_purchases")
+    )
+    # The windows see at most one row per day.
+    by_day = Window.orderBy("days_since_first_purchase")
+    waiting = F.sum("leaving").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    not_back = F.product(1 - F.col("second_purchases") / F.col("waiting_purchasers")).over(by_day)
+    return exits.withColumn("waiting_purchasers", waiting).select(
+        "days_since_first_purchase", "waiting_purchasers", "second_purchases", (1 - not_back).alias("repeat_rate")
+    )
+
+
 def approx_customer_quantiles(
     customers: DataFrame, percent_points: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import relative_change, session_rate
 from shoptrail.operators.performance import HEADLINE_KPIS, session_kpis
 from shoptrail.operators.products import USERS, shopping_rows
+from shoptrail.operators.skew import lookup_join
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 DRILL_DIMENSIONS = ("week_start", "acquisition_channel", "device_category", "country", "user_type")
@@ -172,7 +173,7 @@ def _under_filters(
     filter_days = filters.withColumn(date_column, F.explode(window.calendar())).where(
         f"({date_column} < start_date OR {date_column} > end_date) IS NOT TRUE"
     )
-    passing = rows.join(filter_days, date_column)
+    passing = lookup_join(rows, filter_days.select("filter_id", date_column, *lists.values()), [date_column])
     for column, values in lists.items():
         passing = passing.where(f"{values} IS NULL OR size({values}) = 0 OR array_contains({values}, {column})")
     return passing

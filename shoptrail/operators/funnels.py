@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, MINUTE, SECOND, micros_between
-from shoptrail.operators.skew import lower_median
+from shoptrail.operators.skew import lookup_join, lower_median
 from shoptrail.operators.staging import in_sessions
 from shoptrail.sources.scratch import materialize
 
@@ -131,7 +131,7 @@ def ordered_funnel(events: DataFrame, stages: Sequence[Stage] = PURCHASE_FUNNEL)
 def custom_funnels(events: DataFrame, specs: DataFrame) -> DataFrame:
     """Stage counts and step losses of every funnel in `specs`, all in one pass over the events."""
     stages = specs.select("funnel_name", F.posexplode("stages").alias("stage", "event_name"))
-    staged = in_sessions(events).join(stages, "event_name")
+    staged = lookup_join(in_sessions(events).select("session_key", "event_ts", "event_name"), stages, ["event_name"])
     ended = (
         _trace(staged, ["funnel_name", "session_key"])
         .groupBy("funnel_name", (F.size("times") - 1).alias("stage"))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptrail.functions.intervals import Z_95, interval, unpooled_standard_error
 from shoptrail.functions.measures import SESSION_RATES, relative_change, session_measure, session_rate
 from shoptrail.functions.times import week_start
 from shoptrail.operators.customers import median_days_to_second_purchase
@@ -179,12 +180,16 @@ def weekly_trend(weekly: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _week_before(segment: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*segment).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+
+
 def traffic_up_conversion_down(
     sessions: DataFrame, segment: Sequence[str] = ("acquisition_channel", "device_category")
 ) -> DataFrame:
     """The weeks in which a segment had more sessions but converted worse than in the calendar week before."""
     weeks = session_kpis(sessions, ["week_start", *segment], ("sessions", "session_conversion_rate"))
-    week_before = Window.partitionBy(*segment).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    week_before = _week_before(segment)
     return weeks.select(
         "week_start",
         *segment,
@@ -193,3 +198,26 @@ def traffic_up_conversion_down(
         "session_conversion_rate",
         F.max("session_conversion_rate").over(week_before).alias("previous_conversion_rate"),
     ).where("sessions > previous_sessions AND session_conversion_rate < previous_conversion_rate")
+
+
+def weekly_conversion_alerts(
+    sessions: DataFrame, segment: Sequence[str] = ("acquisition_channel",), z: float = Z_95, min_outcomes: int = 5
+) -> DataFrame:
+    """Each segment's conversion against the calendar week before, and whether the change exceeds chance.
+
+    The interval is only trusted if both weeks have `min_outcomes` sessions with and without a purchase.
+    """
+    weeks = session_kpis(sessions, ["week_start", *segment], ("sessions", "purchase_sessions"))
+    previous = F.max(F.struct("sessions", "purchase_sessions")).over(_week_before(segment))
+    size, buyers = F.col("sessions"), F.col("purchase_sessions")
+    size_before, buyers_before = F.col("previous.sessions"), F.col("previous.purchase_sessions")
+    rate, rate_before = buyers / size, buyers_before / size_before
+    lower, upper = interval(rate - rate_before, unpooled_standard_error(rate, size, rate_before, size_before), z)
+    verdict = (
+        F.when(F.least(buyers, size - buyers, buyers_before, size_before - buyers_before) < min_outcomes, "too_few")
+        .when(lower > 0, "rose")
+        .when(upper < 0, "fell")
+        .otherwise("steady")
+    )
+    changes = {"conversion_change": rate - rate_before, "lower_95": lower, "upper_95": upper, "verdict": verdict}
+    return weeks.withColumn("previous", previous).where("previous IS NOT NULL").withColumns(changes).drop("previous")

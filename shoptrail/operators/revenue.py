@@ -84,6 +84,25 @@ def unmatched_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     return refunds.join(orders, _OWNED_ORDER, "left_anti").drop("order_key")
 
 
+def refund_coverage(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Tracked refunds by whether they can be set against an order, and if not, why."""
+    outcome = (
+        F.when(F.isnull("user_pseudo_id"), "no_user")
+        .when(F.isnull("transaction_id"), "no_transaction_id")
+        .when(F.isnull("order_ts"), "unknown_order")
+        .when(F.col("refunded_usd") - F.zeroifnull("order_revenue_usd") > ONE_CENT / 2, "exceeds_order")
+        .otherwise("matched")
+    )
+    # Refunds without a key can match nothing, and would all meet in one task of the join.
+    keyed, unkeyed = refunds.where("order_key IS NOT NULL"), refunds.where("order_key IS NULL")
+    paired = keyed.join(orders.select("order_key", "order_ts", "order_revenue_usd"), "order_key", "left")
+    return (
+        paired.unionByName(unkeyed, allowMissingColumns=True)
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.sum("refund_count").alias("refund_count"), F.sum("refunded_usd").alias("refunded_usd"))
+    )
+
+
 def current_ledger_orders(ledger: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The latest state of each order in the change log whose first entry lies in the window."""
     state = F.struct("changed_at", "entry_id", *_TRANSACTION, "order_status", "amount_usd", "refunded_usd")

@@ -18,16 +18,21 @@ from shoptrail.sources.scratch import materialize
 
 # The number of rows of one key that a task should process. Larger keys are split.
 TASK_ROWS_SETTING = "spark.shoptrail.maxKeyRowsPerTask"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 200_000
 
 # How often a key of exactly that size is expected in the sample.
 SAMPLES_PER_TASK = 16
 
-# These bound all that is collected or broadcast here. A key that is not among the hottest 10,000 has less
-# than a ten-thousandth of the rows, and takes the plain window or join.
+# The window's shuffle deals slices out by hash, so they are cut finer to even out the tasks.
+SLICES_PER_PIECE = 4
+
+# These bound what is collected or broadcast about hot keys. A key that is not among the hottest 10,000 has
+# less than a ten-thousandth of the rows, and takes the plain window or join.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 50_000
 
+MAX_LOOKUP_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -73,6 +78,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys.of(rows, keys).join(rows, lookup, how)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = MAX_LOOKUP_BYTES
+) -> DataFrame:
+    """An inner join on keys with few values: by broadcast if `lookup` measures small enough, else salted."""
+    size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    return rows.join(F.broadcast(lookup), list(keys)) if size <= max_bytes else salted_join(rows, lookup, keys)
+
+
 @dataclass(frozen=True)
 class _Scan:
     """Running aggregates that can also be computed piece by piece."""
@@ -139,7 +152,7 @@ def with_preceding(
     hot = HotKeys.of(stored, keys)
     if not hot.pieces:
         return scan.run(stored, keys, order).select(*columns)
-    marked, slices = hot.marked(stored), min(sum(hot.pieces.values()), MAX_PIECES)
+    marked, slices = hot.marked(stored), min(SLICES_PER_PIECE * sum(hot.pieces.values()), MAX_PIECES)
     spread = marked.where("_pieces IS NOT NULL").repartitionByRange(slices, *keys, *scan.ordering(order))
     sliced = materialize(spread.withColumn("_slice", F.spark_partition_id()))
     ordinary = scan.run(marked.where("_pieces IS NULL"), keys, order)

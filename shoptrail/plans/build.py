@@ -20,6 +20,7 @@ from shoptrail.window import DateWindow
 logger = logging.getLogger(__name__)
 
 AUDIT = "dq_results"
+DELIVERY_LOG = "delivery_log"
 
 STAGING = ("stg_events", "stg_item_events")
 
@@ -53,19 +54,23 @@ def _window_file(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/_window.json"
 
 
+def withdraw_records(warehouse: Warehouse) -> None:
+    """Empty the audit and the delivery log, so that neither vouches for tables that are about to be replaced."""
+    for name in filter(warehouse.exists, (AUDIT, DELIVERY_LOG)):
+        warehouse.truncate(name)
+
+
 def store_tables(tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
     """Replace the named warehouse tables step by step, stopping at the first error.
 
     Every table is replaced whole, so a rerun after a stop at any point gives the same warehouse.
     """
-    if warehouse.exists(AUDIT):
-        # If this build is stopped, the previous audit must not vouch for half-replaced tables.
-        warehouse.truncate(AUDIT)
+    withdraw_records(warehouse)
     files.write_json(tables.spark, _window_file(warehouse), [str(tables.window.start), str(tables.window.end)])
     for step in (STAGING, *MODEL_STEPS):
         wanted = [name for name in step if name in names]
         tables.store(warehouse, *wanted)
-        logger.info("stored in %s: %s", warehouse.namespace, ", ".join(wanted))
+        logger.info("stored in %s: %s", warehouse.location, ", ".join(wanted))
         if step is STAGING:
             tables.keep("governed_orders")
 
@@ -77,7 +82,7 @@ def build_warehouse(tables: ShopTables, warehouse: Warehouse) -> None:
     """
     report_all({profile.__name__: profile(tables.raw, tables.window) for profile in SOURCE_PROFILES})
     store_tables(tables, warehouse)
-    audit = publish_gate(tables.dq_results, see=f"{warehouse.namespace}.{AUDIT}")
+    audit = publish_gate(tables.dq_results, see=warehouse.address(AUDIT))
     report_all({"audit": audit, **tables.named(FINDINGS)})
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ def run_each(spark: SparkSession, job: Callable[[str], Result], names: Iterable[
     """Run `job` for each name. After an error, jobs that have not begun are dropped and the error is raised."""
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        futures = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,7 +1,6 @@
 """Publish the warehouse as CSV extracts: gate, export, manifest, reconcile, and only then release."""
 
 import logging
-import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
@@ -64,6 +63,9 @@ REQUIRED_COLUMNS = {
         upper_95_ci_absolute_difference DOUBLE""",
 }
 
+# The last file of a release to be written. A folder without it is unfinished or was refused.
+_RELEASED = "_released.json"
+
 _REVENUE_COLUMNS = ("revenue_usd", "session_revenue_usd", "item_revenue_usd", "observed_revenue_usd")
 
 
@@ -116,22 +118,21 @@ def publish(
     """
     spark = tables.spark
     publish_gate(tables.dq_results, see=audit_table)
-    release = f"release-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    root = f"{destination}/{release}"
+    root = f"{destination}/release-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     export_extracts(tables.named(names), root)
     manifest.write_manifest(spark, root, tables.window)
     publish_gate(reconcile_release(spark, root), see=f"the snapshots in {root}")
-    files.write_json(spark, f"{destination}/current.json", {"release": release})
+    files.write_json(spark, f"{root}/{_RELEASED}", {"released_at": datetime.now(UTC).isoformat()})
     logger.info("published %s", root)
     return root
 
 
 def current_release(spark: SparkSession, destination: str) -> str:
     """The folder of the latest release that passed all checks."""
-    current = files.read_json(spark, f"{destination}/current.json")
-    if current is None:
+    released = files.matching(spark, f"{destination}/release-*/{_RELEASED}")
+    if not released:
         raise extracts.MissingExtract(f"nothing has been published to {destination}")
-    return f"{destination}/{current['release']}"
+    return f"{destination}/{released[-1].split('/')[-2]}"
 
 
 def published_cards(spark: SparkSession, root: str) -> DataFrame:

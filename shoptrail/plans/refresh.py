@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import orders, performance, quality, sessions
 from shoptrail.operators.skew import salted_join
+from shoptrail.plans.build import DELIVERY_LOG, withdraw_records
 from shoptrail.plans.parallel import run_each
 from shoptrail.plans.tables import ShopTables
 from shoptrail.sources.scratch import materialize
@@ -27,7 +28,7 @@ from shoptrail.window import DateWindow
 logger = logging.getLogger(__name__)
 
 SESSIONS, ORDERS, DAILY_MART = REFRESHABLE = ("fct_sessions", "fct_orders", "mart_daily_performance")
-SESSION_PARTS, ORDER_PARTS, DELIVERY_LOG = "session_parts", "order_parts", "delivery_log"
+SESSION_PARTS, ORDER_PARTS = "session_parts", "order_parts"
 
 _LAYOUTS = {
     **{name: PRODUCTION_LAYOUTS[name] for name in REFRESHABLE},
@@ -66,7 +67,7 @@ def _log(warehouse: Warehouse, delivery: Delivery, state: str) -> None:
         F.current_timestamp().alias("logged_at"),
     )
     warehouse.append(DELIVERY_LOG, entry)
-    logger.info("delivery %d %s in %s", delivery.number, state, warehouse.namespace)
+    logger.info("delivery %d %s in %s", delivery.number, state, warehouse.location)
 
 
 def _last_delivery(warehouse: Warehouse) -> tuple[Delivery, bool]:
@@ -76,7 +77,7 @@ def _last_delivery(warehouse: Warehouse) -> tuple[Delivery, bool]:
     )
     last = entries.orderBy(F.desc("delivery"), F.col("state") != "applied").first()
     if last is None:
-        raise MissingTable(f"{warehouse.namespace} is not set up for refreshes")
+        raise MissingTable(f"{warehouse.location} is not set up for refreshes")
     window = DateWindow(last.window_start, last.window_end)
     return Delivery(last.delivery, last.since, last.before, window), last.state == "applied"
 
@@ -91,8 +92,7 @@ def start_refreshable(tables: ShopTables, warehouse: Warehouse, names: Sequence[
     if DAILY_MART in names and SESSIONS not in names:
         raise ValueError(f"{DAILY_MART} is restated from {SESSIONS}, so both must be refreshed")
     warehouse = warehouse.with_layouts(_LAYOUTS)
-    if warehouse.exists(DELIVERY_LOG):
-        warehouse.truncate(DELIVERY_LOG)
+    withdraw_records(warehouse)
     export = Delivery(0, None, None, tables.window)
     parts = _parts(tables, export)
     stored = run_each(tables.spark, lambda name: warehouse.replace(name, parts[name]).drop("delivery"), parts)

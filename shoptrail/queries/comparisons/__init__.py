@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import comparisons, staging
 from shoptrail.queries.inputs import shop, stored
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def mart_conversion_comparisons(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_conversion_comparisons(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the standard conversion comparisons, with their differences, ratios and 95% intervals."""
-    return stored(shop(spark, data_dir, window), "mart_conversion_comparisons")
+    return stored(shop(spark, data_dir, window), "mart_conversion_comparisons", warehouse)
 
 
 def clustered_conversion_comparisons(

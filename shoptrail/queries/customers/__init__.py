@@ -5,17 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import customers, identity
 from shoptrail.queries.inputs import shop, stored
 from shoptrail.sources.inputs import read_input
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def mart_customer_summary(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_customer_summary(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each purchaser's first, second and last purchase, revenue and segment."""
-    return stored(shop(spark, data_dir, window), "mart_customer_summary")
+    return stored(shop(spark, data_dir, window), "mart_customer_summary", warehouse)
 
 
-def mart_purchase_cohorts(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_purchase_cohorts(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store retention, orders and revenue by month of first purchase and months since."""
-    return stored(shop(spark, data_dir, window), "mart_purchase_cohorts")
+    return stored(shop(spark, data_dir, window), "mart_purchase_cohorts", warehouse)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -23,6 +28,11 @@ def customer_segments(spark: SparkSession, data_dir: str, window: DateWindow = D
     return shop(spark, data_dir, window).customer_segments
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """How many purchasers order again within each number of days, allowing for the end of the window."""
+    return customers.repeat_purchase_curve(shop(spark, data_dir, window).mart_customer_summary, window.end)
+
+
 def approx_customer_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Approximate percentiles of revenue and of time to a second purchase, per segment and overall."""
     return customers.approx_customer_quantiles(shop(spark, data_dir, window).mart_customer_summary)

@@ -5,17 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import channels, sessions
 from shoptrail.queries.inputs import shop, stored
 from shoptrail.sources.inputs import read_input
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def fct_sessions(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def fct_sessions(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the session fact: timing, funnel flags, orders, first touch, user type and channel."""
-    return stored(shop(spark, data_dir, window), "fct_sessions")
+    return stored(shop(spark, data_dir, window), "fct_sessions", warehouse)
 
 
-def fct_orders(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def fct_orders(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the order fact: deduplicated orders, numbered per user, with their session's attributes."""
-    return stored(shop(spark, data_dir, window), "fct_orders")
+    return stored(shop(spark, data_dir, window), "fct_orders", warehouse)
 
 
 def session_rollup(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.plans.build import withdraw_records
 from shoptrail.plans.tables import ShopTables
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.warehouse import Warehouse
@@ -19,6 +20,8 @@ def shop_with_late(spark: SparkSession, data_dir: str, window: DateWindow = DEFA
     return ShopTables(read_input(spark, data_dir, "web_events").unionByName(late), window)
 
 
-def stored(tables: ShopTables, name: str) -> DataFrame:
-    """Replace one table in a temporary warehouse, and return it as read back."""
-    return getattr(tables.store(Warehouse.temporary(tables.spark), name), name)
+def stored(tables: ShopTables, name: str, warehouse: Warehouse | None) -> DataFrame:
+    """Replace one table in the warehouse, or in a temporary one, and return it as read back."""
+    warehouse = warehouse or Warehouse.temporary(tables.spark)
+    withdraw_records(warehouse)
+    return warehouse.replace(name, getattr(tables, name))

@@ -8,9 +8,11 @@ from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def mart_daily_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_daily_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every KPI per day, origin, device, country and user type."""
-    return stored(shop(spark, data_dir, window), "mart_daily_performance")
+    return stored(shop(spark, data_dir, window), "mart_daily_performance", warehouse)
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -18,14 +20,18 @@ def weekly_rollup(spark: SparkSession, data_dir: str, window: DateWindow = DEFAU
     return performance.weekly_rollup(shop(spark, data_dir, window).fct_sessions)
 
 
-def mart_weekly_executive(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_weekly_executive(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the weekly totals with week-over-week changes and a four-week average of revenue."""
-    return stored(shop(spark, data_dir, window), "mart_weekly_executive")
+    return stored(shop(spark, data_dir, window), "mart_weekly_executive", warehouse)
 
 
-def mart_executive_scorecard(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_executive_scorecard(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one row of headline totals and rates for the whole window."""
-    return stored(shop(spark, data_dir, window).keep("governed_orders"), "mart_executive_scorecard")
+    return stored(shop(spark, data_dir, window).keep("governed_orders"), "mart_executive_scorecard", warehouse)
 
 
 def channel_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -53,6 +59,11 @@ def traffic_up_conversion_down(spark: SparkSession, data_dir: str, window: DateW
     return performance.traffic_up_conversion_down(shop(spark, data_dir, window).slim_sessions)
 
 
+def weekly_conversion_alerts(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Which weekly changes in a channel's conversion are large enough to follow up."""
+    return performance.weekly_conversion_alerts(shop(spark, data_dir, window).slim_sessions)
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily, weekly and four-week active users per channel, estimated from stored daily sketches alone."""
     sketches = audience.daily_user_sketches(shop(spark, data_dir, window).slim_sessions)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import products
 from shoptrail.queries.inputs import shop, stored
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
@@ -12,9 +13,11 @@ def govern_item_purchases(spark: SparkSession, data_dir: str, window: DateWindow
     return shop(spark, data_dir, window).governed_items
 
 
-def mart_product_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_product_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each product's daily views, carts and purchases, with units, revenue and rates."""
-    return stored(shop(spark, data_dir, window), "mart_product_performance")
+    return stored(shop(spark, data_dir, window), "mart_product_performance", warehouse)
 
 
 def top_products(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -28,7 +28,7 @@ def publish_gate(spark: SparkSession, data_dir: str, window: DateWindow = DEFAUL
     def audit(name: str) -> str:
         warehouse = Warehouse.temporary(spark)
         builds[name].keep_shared().store(warehouse, build.AUDIT)
-        return f"{warehouse.namespace}.{build.AUDIT}"
+        return warehouse.address(build.AUDIT)
 
     destination = scratch.new_folder(spark, "published")
     for name, audit_table in run_each(spark, audit, builds).items():

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import monitoring, quality
 from shoptrail.queries.inputs import shop, stored
 from shoptrail.sources.inputs import read_input
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def dq_results(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def dq_results(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the audit: ten blocking checks and five warnings over the warehouse tables."""
-    return stored(shop(spark, data_dir, window).keep("session_summaries", "governed_orders"), "dq_results")
+    return stored(shop(spark, data_dir, window).keep("session_summaries", "governed_orders"), "dq_results", warehouse)
 
 
 def dq_warning_checks(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

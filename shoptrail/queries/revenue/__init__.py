@@ -21,10 +21,16 @@ def net_revenue_after_refunds(spark: SparkSession, data_dir: str, window: DateWi
     tables, warehouse = shop(spark, data_dir, window).keep("governed_orders", "refunds"), Warehouse.temporary(spark)
     strays = warehouse.replace("unmatched_refunds", revenue.unmatched_refunds(tables.governed_orders, tables.refunds))
     totals = strays.selectExpr("sum(refund_count) AS refund_count", "sum(refunded_usd) AS refunded_usd")
-    report(f"refunds without an order, listed in {warehouse.namespace}.unmatched_refunds", totals)
+    report(f"refunds without an order, listed in {warehouse.address('unmatched_refunds')}", totals)
     return revenue.net_revenue_after_refunds(tables.governed_orders, tables.refunds)
 
 
+def refund_coverage(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """How much of the tracked refunds can be set against an order, to be read before trusting net revenue."""
+    tables = shop(spark, data_dir, window).keep("refunds")
+    return revenue.refund_coverage(tables.governed_orders, tables.refunds)
+
+
 def reconcile_order_ledger(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Tracked orders and refunds against the current state of the order-management system."""
     tables, ledger = shop(spark, data_dir, window), read_input(spark, data_dir, "order_ledger")

@@ -16,9 +16,11 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 logger = logging.getLogger(__name__)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Build all twelve tables, and return their sizes with the gate's verdict, whichever it is."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark, in_catalog=True)
     try:
         build.build_warehouse(shop(spark, data_dir, window), warehouse)
     except GateFailed as blocked:
@@ -27,10 +29,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, window: DateWindow = DEF
 
 
 def materialize_partitioned_tables(
-    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the six large tables by date, clustered on common filters, and count each partition's rows."""
-    return build.store_partitioned(shop(spark, data_dir, window), Warehouse.temporary(spark))
+    warehouse = warehouse or Warehouse.temporary(spark, in_catalog=True)
+    return build.store_partitioned(shop(spark, data_dir, window), warehouse)
 
 
 def scan_event_shards(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -40,14 +43,18 @@ def scan_event_shards(spark: SparkSession, data_dir: str, window: DateWindow = D
     return shards.shard_summary(shards.scan_events(spark, path, window))
 
 
-def stg_events(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def stg_events(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one flat, typed row per event."""
-    return stored(shop(spark, data_dir, window), "stg_events")
+    return stored(shop(spark, data_dir, window), "stg_events", warehouse)
 
 
-def stg_item_events(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def stg_item_events(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store one row per event and position in its item list."""
-    return stored(shop(spark, data_dir, window), "stg_item_events")
+    return stored(shop(spark, data_dir, window), "stg_item_events", warehouse)
 
 
 def extract_params(spark: SparkSession, data_dir: str) -> DataFrame:

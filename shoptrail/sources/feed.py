@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import shard_date
 from shoptrail.sources import files
-from shoptrail.sources.inputs import EVENT_SCHEMA
+from shoptrail.sources.inputs import EVENT_SCHEMA, leaves_cores_idle
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.shards import read_shards, shards_for, write_shards
+from shoptrail.sources.shards import append_to_shards, read_shards, shards_for
 
 ACCEPTED = "accepted"
 
@@ -65,12 +65,15 @@ def ingest_feed(lines: DataFrame, shards_path: str, quarantine_path: str) -> Fee
     Lines that are stored already are skipped, so the load can be repeated, or restarted after a stop.
     """
     spark = lines.sparkSession
+    if leaves_cores_idle(lines):
+        # Parsing a line costs far more than moving it.
+        lines = lines.repartition(spark.sparkContext.defaultParallelism, "line_id")
     is_accepted = F.col("status") == ACCEPTED
     judged = materialize(parse_feed(lines).withColumn("payload", F.when(~is_accepted, F.col("payload"))))
 
     events = judged.where(is_accepted).select(*_LINE, "event.*")
     loaded = shards_for(events, shards_path, _LOADED_SCHEMA)
-    write_shards(events.join(loaded, _LINE, "left_anti"), shards_path, mode="append")
+    append_to_shards(events.join(loaded, _LINE, "left_anti"), shards_path)
 
     quarantine = spark.read.schema(_QUARANTINE_SCHEMA)
     files.make_folder(spark, quarantine_path)

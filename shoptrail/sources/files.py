@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order of name."""
+    file_system, location = resolve(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)

@@ -58,3 +58,8 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, table), table)
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table is read by fewer tasks than there are cores. If so, it is also cheap to shuffle."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from shoptrail.functions.times import shard_date
 from shoptrail.operators.frames import stacked
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files
-from shoptrail.sources.inputs import EVENT_SCHEMA
+from shoptrail.sources.inputs import EVENT_SCHEMA, leaves_cores_idle
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.warehouse import distinct_values
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
@@ -18,9 +18,18 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 EVENT_IDENTITY = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id")
 
 
-def write_shards(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store nested events by day. A day that is too large for one task is written by several."""
-    events.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path, mode=mode)
+def write_shards(export: DataFrame, path: str) -> None:
+    """Lay an export out by day in a new folder.
+
+    Exports come roughly in time order, so each task meets only a few days and a large one needs no shuffle.
+    """
+    arranged = export.hint("rebalance", "event_date") if leaves_cores_idle(export) else export
+    arranged.write.partitionBy("event_date").parquet(path)
+
+
+def append_to_shards(events: DataFrame, path: str) -> None:
+    """Add scattered events, gathered by day. A day that is too large for one task is written by several."""
+    events.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path, mode="append")
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -70,7 +79,7 @@ def merge_late_events(late: DataFrame, path: str) -> DataFrame:
     event = F.struct(*StructType.fromDDL(EVENT_SCHEMA).names)
     first_deliveries = late.groupBy(identity).agg(F.min_by(event, "delivered_at").alias("event"))
     unseen = materialize(first_deliveries.join(known, "identity", "left_anti").select("event.*"))
-    write_shards(unseen, path, mode="append")
+    append_to_shards(unseen, path)
     counts = rows_per_day(delivered_rows=late, inserted_rows=unseen)
     return counts.selectExpr("event_date", "inserted_rows", "delivered_rows - inserted_rows AS skipped_rows")
 

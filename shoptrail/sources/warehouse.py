@@ -48,36 +48,37 @@ def checked_name(name: str) -> str:
 
 
 class Warehouse:
-    """Tables in one catalog namespace, each in a folder of its name under `location`.
+    """Tables in folders of their names under `location`, and in the catalog if there is a `namespace`.
 
-    The namespace is created if it is absent. Each folder also records its table's schema, so the tables
-    can be read by a later application even if the catalog is only held in memory. Tables without an entry
-    in `layouts` are not partitioned. A table may have one writer at a time.
+    The namespace is created if it is absent, and its own folder is the default location. Each folder also
+    records its table's schema, so a later application can read the tables even if the catalog is only held
+    in memory. Tables without an entry in `layouts` are not partitioned. A table may have one writer at a time.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        namespace: str,
+        namespace: str | None = None,
         location: str | None = None,
         layouts: Mapping[str, Layout] | None = None,
     ) -> None:
+        if not (namespace or location):
+            raise ValueError("a warehouse needs a namespace or a location")
+        location = location and files.qualified(spark, location)
+        if namespace:
+            create = f"CREATE DATABASE IF NOT EXISTS `{checked_name(namespace)}`"
+            spark.sql(create + (" LOCATION {location}" if location else ""), location=location)
+        limit_listing_tasks(spark)
         self.spark = spark
-        self.namespace = checked_name(namespace)
+        self.namespace = namespace
+        self.location = location or spark.catalog.getDatabase(namespace).locationUri
         self.layouts = dict(layouts or {})
-        limit_listing_tasks(spark)
-        create = f"CREATE DATABASE IF NOT EXISTS `{namespace}`"
-        if location is None:
-            spark.sql(create)
-            self.location = spark.catalog.getDatabase(namespace).locationUri
-        else:
-            self.location = files.qualified(spark, location)
-            spark.sql(create + " LOCATION {location}", location=self.location)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, layouts: Mapping[str, Layout] | None = None) -> "Warehouse":
-        """A new namespace in a scratch folder, which lasts as long as the application."""
-        return cls(spark, f"shoptrail_{uuid.uuid4().hex[:12]}", scratch.new_folder(spark, "warehouse"), layouts)
+    def temporary(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+        """A new warehouse in a scratch folder, which lasts as long as the application."""
+        namespace = f"shoptrail_{uuid.uuid4().hex[:12]}" if in_catalog else None
+        return cls(spark, namespace, scratch.new_folder(spark, "warehouse"))
 
     def with_layouts(self, layouts: Mapping[str, Layout]) -> "Warehouse":
         """The same tables, with these layouts in addition to its own."""
@@ -86,6 +87,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{checked_name(name)}"
 
+    def address(self, name: str) -> str:
+        """Where a person finds the table."""
+        return f"{self.namespace}.{name}" if self.namespace else self.path(name)
+
     def exists(self, name: str) -> bool:
         return files.read_json(self.spark, self._schema_file(name)) is not None
 
@@ -93,7 +98,7 @@ class Warehouse:
         """The table as it is now, with its columns in the order in which they were written."""
         recorded = files.read_json(self.spark, self._schema_file(name))
         if recorded is None:
-            raise MissingTable(f"there is no complete table {self.namespace}.{name} at {self.path(name)}")
+            raise MissingTable(f"there is no complete table at {self.path(name)}")
         return self._scan(name, StructType.fromJson(recorded))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -104,8 +109,11 @@ class Warehouse:
         files.require_replaceable(self.spark, self.path(name))
         written = Observation()
         counted = self._arranged(name, rows).observe(written, F.count("*").alias("rows"))
-        writer = self._writer(name, counted).options(path=self.path(name), partitionOverwriteMode="static")
-        writer.saveAsTable(self._catalog_name(name), mode="overwrite")
+        writer = self._writer(name, counted).mode("overwrite").option("partitionOverwriteMode", "static")
+        if self.namespace:
+            writer.saveAsTable(self._catalog_name(name), path=self.path(name))
+        else:
+            writer.save(self.path(name))
         stored = self._scan(name, rows.schema)
         expected, found = written.get["rows"], stored.count()
         if found != expected:
@@ -203,7 +211,7 @@ class Warehouse:
 
     def _refresh_catalog(self, name: str) -> None:
         catalog, table = self.spark.catalog, self._catalog_name(name)
-        if catalog.tableExists(table):
+        if self.namespace and catalog.tableExists(table):
             if name in self.layouts:
                 catalog.recoverPartitions(table)
             catalog.refreshTable(table)

@@ -11,6 +11,9 @@ from shoptrail.sources.inputs import EVENT_SCHEMA
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
+# A backlog is worked off in batches of this size, so that a stop repeats only the last of them.
+MAX_BYTES_PER_BATCH = 2**39
+
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Raw events from the Parquet files that appear in a folder or in its daily shards, or from one file."""
@@ -19,6 +22,8 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_batch: int |
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     if files.is_file(spark, path):
         # A stream needs a folder or a pattern; this pattern matches just the file.
         folder, _, name = files.qualified(spark, path).rpartition("/")
@@ -41,7 +46,7 @@ class StreamTarget:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         timing = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**timing).start(
-            queryName=f"{self.warehouse.namespace}_{name}",
+            queryName=self.warehouse.address(name),
             checkpointLocation=f"{self.warehouse.location}/_checkpoints/{name}",
         )
 

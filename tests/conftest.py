@@ -47,7 +47,7 @@ def shop_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_shop_dir() -> str:
-    """Enough data to judge the accuracy of estimates and models."""
+    """Enough data to measure the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -67,14 +67,18 @@ def test_a_refresh_stops_at_its_cut_off(spark, tmp_path):
     late = [delivered(purchase("T1", revenue), day * DAY) for day, revenue in ((1, 20.0), (3, 30.0))]
     data_dir = write_inputs(tmp_path, web_events=[purchase("T1", 10.0)], late_events=late)
     assert run("start-refresh", events=input_path(data_dir, "web_events"), namespace="fresh") == 0
-    assert run("refresh", late=input_path(data_dir, "late_events"), namespace="fresh", delivered_before="2020-11-04") == 0
+    deliveries = input_path(data_dir, "late_events")
+    assert run("refresh", late=deliveries, namespace="fresh", delivered_before="2020-11-04") == 0
     assert rows_of(spark.table("fresh.mart_daily_performance"), "revenue_usd") == [20.0]
 
 
-def test_a_query_runs_on_the_chosen_window(spark, tmp_path):
+def test_a_query_runs_on_the_chosen_window_and_replaces_its_table(spark, tmp_path):
     data_dir = write_inputs(tmp_path, web_events=[event(), event(at=DAY)])
     assert run("query", "profile_coverage", data=data_dir, start="2020-11-03", output=tmp_path / "result") == 0
     assert rows_of(pq.read_table(tmp_path / "result"), "event_count") == [1]
+    for start, events in (("2020-11-02", 2), ("2020-11-03", 1)):
+        assert run("query", "stg_events", data=data_dir, start=start, namespace="kept") == 0
+        assert spark.table("kept.stg_events").count() == events
 
 
 def test_missing_inputs_are_refused_in_one_line(spark, tmp_path, caplog):

@@ -93,7 +93,8 @@ def test_percentiles_are_actual_values_within_a_point_of_rank(spark, data_dir):
                 values[customer["customer_segment"], metric].append(round(customer[metric], 6))
                 values["All", metric].append(round(customer[metric], 6))
     found = sorted(rows_of(approx_customer_quantiles(spark, data_dir)))
-    assert [row[:3] for row in found] == sorted((*group, point) for group in values for point in (10, 25, 50, 75, 90, 99))
+    points = (10, 25, 50, 75, 90, 99)
+    assert [row[:3] for row in found] == sorted((*group, point) for group in values for point in points)
     for segment, metric, point, count, value in found:
         ordered = sorted(values[segment, metric])
         below, at_or_below = bisect_left(ordered, round(value, 6)), bisect_right(ordered, round(value, 6))

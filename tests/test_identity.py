@@ -22,8 +22,8 @@ def test_long_chains_and_hubs_that_span_many_batches(spark):
     edges = [*chain, *hub, *scattered, *scattered[:9], (5000, 5000), (2**63 - 1, -(2**63))]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    found = defaultdict(set)
-    for node, label in by_key(connected_components(frame(session, "a LONG, b LONG", edges)), "node", "component").items():
+    labelled, found = connected_components(frame(session, "a LONG, b LONG", edges)), defaultdict(set)
+    for node, label in by_key(labelled, "node", "component").items():
         found[label].add(node)
     assert set(map(frozenset, found.values())) == brute_force_components(edges)
 

@@ -1,6 +1,6 @@
 from datetime import date
 
-from shoptrail.operators import customers, dashboard, products
+from shoptrail.operators import customers, dashboard, performance, products
 from shoptrail.queries.inputs import shop
 from tests.builders import DAY, HOUR, MINUTE, by_key, event, frame, item, purchase, rows_of, shop_of
 from tests.compare import assert_same_rows
@@ -26,7 +26,8 @@ def test_revenue_follows_the_session_but_order_counts_follow_the_order(spark):
 
 
 def test_the_daily_trend_averages_over_calendar_days(spark):
-    sales = (purchase(f"T{day}", revenue, at=day * DAY, session=day) for day, revenue in ((0, 10.0), (6, 20.0), (7, 60.0)))
+    revenues = {0: 10.0, 6: 20.0, 7: 60.0}
+    sales = (purchase(f"T{day}", revenue, at=day * DAY, session=day) for day, revenue in revenues.items())
     trend = dashboard.daily_trend(shop_of(spark, *sales).mart_daily_performance)
     assert rows_of(trend, "revenue_seven_day_average") == [10.0, 15.0, 40.0]
 
@@ -50,6 +51,21 @@ def test_cohorts_count_calendar_months(spark):
     assert retention == {0: 1.0, 1: 0.5}
 
 
+def test_a_purchaser_without_time_to_return_does_not_lower_the_repeat_curve(spark):
+    firsts = purchase("T1"), purchase("T1", user="gone"), purchase("T1", at=89 * DAY, user="newcomer")
+    tables = shop_of(spark, *firsts, purchase("T2", at=10 * DAY))
+    curve = customers.repeat_purchase_curve(tables.mart_customer_summary, date(2021, 1, 31))
+    assert rows_of(curve) == [(1, 3, 0, 0.0), (10, 2, 1, 0.5), (90, 1, 0, 0.5)]
+
+
+def test_only_changes_beyond_chance_raise_an_alert(spark):
+    buyers = {date(2020, 11, 2): 10, date(2020, 11, 9): 40, date(2020, 11, 16): 35, date(2020, 11, 23): 9}
+    buyers |= {date(2020, 11, 30): 0, date(2020, 12, 14): 50}
+    visits = [(day, "Email", int(number < count)) for day, count in buyers.items() for number in range(100)]
+    sessions = frame(spark, "session_date DATE, acquisition_channel STRING, has_purchase LONG", visits)
+    assert rows_of(performance.weekly_conversion_alerts(sessions), "verdict") == ["rose", "steady", "fell", "too_few"]
+
+
 def test_purchasers_with_equal_cents_get_equal_scores(spark):
     spent = {"a": 1.0, "b": 5.001, "c": 4.999, "d": 5.0, "e": 9.0}
     tables = shop_of(spark, *(purchase("T1", revenue, user=user) for user, revenue in spent.items()))

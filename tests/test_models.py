@@ -1,6 +1,6 @@
 """The fitted models are judged on held-out data, and may never see it beforehand."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from shoptrail.queries import predictions
 from shoptrail.queries.catalog import expand, statement
 from shoptrail.queries.inputs import shop
 from shoptrail.sources.scratch import materialize
-from tests.builders import DAY, by_key, event, frame, purchase, rows_of, shop_of
+from tests.builders import DAY, HOUR, by_key, event, frame, instant, purchase, rows_of, shop_of
 from tests.compare import assert_same_rows, run_sql
 
 CANDIDATES = expand("""
@@ -52,12 +52,24 @@ def test_propensity_scores_every_held_out_candidate(skewed_spark, data_dir):
 
 
 def test_features_stop_just_before_the_decision_time(spark):
-    history = purchase("T1", at=-DAY, session=0)
-    opening = event("view_item", 0), event("view_item", 59.999999, session=None)
-    later = event("view_item", 60), purchase("T2", at=60)
-    examples = propensity.decision_examples(shop_of(spark, history, *opening, *later).stg_events)
-    features = ("has_purchase", "opening_product_views", "opening_purchases", "past_purchases")
-    assert by_key(examples, "session_key", *features) == {"u1.1": (1, 2, 0, 1)}
+    history = purchase("T1", at=-DAY, session=0), event("add_to_cart", 60, session=0)
+    opening = event(at=0), event("view_item", 59.999999)
+    later = event("add_to_cart", 60), purchase("T2", at=60)
+    examples = propensity.decision_examples(shop_of(spark, *history, *opening, *later).stg_events)
+    features = ("has_purchase", "opening_product_view", "opening_cart", "past_purchase_sessions", "past_cart_sessions")
+    assert by_key(examples, "session_key", *features) == {"u1.1": (1, 1, 0, 1, 0)}
+
+
+def test_no_feature_changes_when_the_future_is_cut_off(spark, messy_dir):
+    tables, now = shop(spark, messy_dir).keep("stg_events"), instant(28 * DAY + 12 * HOUR)
+    decided = tables.session_summaries.where(F.col("session_start_ts") <= now - timedelta(seconds=60))
+    not_features = ("session_date", "has_purchase")
+    in_hindsight, at_the_time = (
+        propensity.decision_examples(events).join(decided, "session_key", "left_semi").drop(*not_features)
+        for events in (tables.stg_events, tables.stg_events.where(F.col("event_ts") < now))
+    )
+    assert not at_the_time.isEmpty()
+    assert_same_rows(in_hindsight, at_the_time)
 
 
 def test_a_stored_model_scores_alike_and_its_quality_is_exact(spark, messy_dir, tmp_path):
@@ -95,18 +107,24 @@ def test_clusters_are_tight_and_numbered_by_revenue(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("revenues", "expected"),
-    [([], []), ([5.0, 5.0], [1, 1]), ([-3.0, 0.0, 9.0], [2, 2, 1]), ([1.0] * 40 + [1.01, 50, 900, 9e4], [4] * 41 + [3, 2, 1])],
-    ids=["nobody", "one point", "negative counts as zero", "one point dominates"],
+    [
+        pytest.param([], [], id="nobody"),
+        pytest.param([5.0, 5.0], [1, 1], id="one point"),
+        pytest.param([-3.0, 0.0, 9.0], [2, 2, 1], id="negative counts as zero"),
+        pytest.param([1.0] * 40 + [1.01, 50, 900, 9e4], [4] * 41 + [3, 2, 1], id="one point dominates"),
+    ],
 )
 def test_clusters_of_few_distinct_points(spark, revenues, expected):
     purchasers = frame(spark, RFM_SCHEMA, [(f"{number:02}", 3, 1, revenue) for number, revenue in enumerate(revenues)])
     assert rows_of(clusters.rfm_clusters(purchasers).orderBy("user_pseudo_id"), "cluster_id") == expected
 
 
-def test_the_forecast_holds_up_against_repeating_last_week(spark, large_shop_dir):
-    sessions = run_sql(statement("fct_sessions"), large_shop_dir).to_pandas()
+@pytest.mark.parametrize("data_dir", ["shop", "large_shop"], indirect=True)
+def test_the_forecast_holds_up_against_repeating_last_week(spark, data_dir):
+    """Revenue is judged from 1,000 orders on. With fewer, most days have none, which no mean can predict."""
+    sessions = run_sql(statement("fct_sessions"), data_dir).to_pandas()
     daily = sessions.groupby(["acquisition_channel", "session_date"]).session_revenue_usd
-    found = predictions.daily_forecast(spark, large_shop_dir).toArrow().to_pandas()
+    found = predictions.daily_forecast(spark, data_dir).toArrow().to_pandas()
     days = list(zip(found.acquisition_channel, found.forecast_date))
     channels = sorted(set(sessions.acquisition_channel[sessions.session_date <= date(2021, 1, 17)]))
     assert sorted(days) == [(channel, date(2021, 1, day)) for channel in channels for day in range(18, 32)]
@@ -114,7 +132,8 @@ def test_the_forecast_holds_up_against_repeating_last_week(spark, large_shop_dir
         actual = np.array([series.get(day, 0) for day in days])
         baseline = np.array([series.get((channel, date(2021, 1, 11 + day.weekday())), 0) for channel, day in days])
         assert found[f"actual_{measure}"].to_numpy() == pytest.approx(actual)
-        assert abs(found[f"forecast_{measure}"] - actual).mean() < allowance * abs(baseline - actual).mean()
+        if measure == "sessions" or sessions.transaction_count.sum() >= 1000:
+            assert abs(found[f"forecast_{measure}"] - actual).mean() < allowance * abs(baseline - actual).mean()
 
 
 @pytest.mark.parametrize("data_dir", ["messy", "empty"], indirect=True)

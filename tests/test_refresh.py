@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail.plans import refresh
 from shoptrail.queries.catalog import expand
+from shoptrail.queries.facts import fct_sessions
 from shoptrail.queries.inputs import shop
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.warehouse import MissingTable, Warehouse
@@ -69,6 +70,7 @@ def test_a_run_that_is_stopped_again_and_again_counts_nothing_twice(spark, wareh
     assert_equals_a_rebuild(warehouse, data_dir)
 
 
-def test_a_warehouse_must_be_set_up_before_it_is_refreshed(spark):
-    with pytest.raises(MissingTable):
-        refresh.apply_deliveries(Warehouse.temporary(spark), frame(spark, "late_events", LATE))
+def test_a_warehouse_must_be_set_up_again_after_a_table_was_rebuilt(spark, warehouse, data_dir):
+    fct_sessions(spark, data_dir, warehouse=warehouse)
+    with pytest.raises(MissingTable, match="not set up for refreshes"):
+        refresh.apply_deliveries(warehouse, frame(spark, "late_events", LATE))

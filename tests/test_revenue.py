@@ -33,7 +33,8 @@ def test_each_outcome_of_the_ledger_check(spark):
         for entry, (order, status, amount, refunded) in enumerate(states)
     ]
     ledger = frame(spark, "order_ledger", entries * 2)
-    assert by_key(revenue.reconcile_order_ledger(tables.governed_orders, tables.refunds, ledger), "order_id", "outcome") == {
+    paired = revenue.reconcile_order_ledger(tables.governed_orders, tables.refunds, ledger)
+    assert by_key(paired, "order_id", "outcome") == {
         1: "matched",
         2: "cancelled",
         3: "amount_differs",
@@ -45,7 +46,8 @@ def test_each_outcome_of_the_ledger_check(spark):
 
 def test_only_the_latest_cost_report_counts(spark):
     ad = {"ad_id": 1, "spend_date": date(2020, 11, 2), "ad_medium": "cpc"}
-    reports = [ad | {"cost_usd": Decimal(cost), "reported_at": instant(at)} for at, cost in enumerate(("90.00", "5.00"))]
+    costs = {instant(0): Decimal("90.00"), instant(DAY): Decimal("5.00")}
+    reports = [ad | {"reported_at": reported_at, "cost_usd": cost} for reported_at, cost in costs.items()]
     orders = shop_of(spark, purchase("T1", 20.0, traffic_source={"medium": "cpc"})).fct_orders
     months = revenue.channel_spend_return(orders, frame(spark, "ad_spend", reports * 2))
     assert rows_of(months) == [(date(2020, 11, 1), "Paid Search", 5.0, 1, 20.0, 1, 4.0, 5.0)]

@@ -68,6 +68,12 @@ def test_a_salted_join_equals_the_plain_join(skewed_spark, how):
     assert_same_rows(skew.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_a_lookup_of_any_size_joins_alike(skewed_spark, max_bytes):
+    rows, lookup = frame(skewed_spark, SCHEMA, lopsided_rows(300)), frame(skewed_spark, "key STRING", [("hot",)] * 2)
+    assert_same_rows(skew.lookup_join(rows, lookup, ["key"], max_bytes), rows.join(lookup, "key"))
+
+
 def test_a_full_join_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="unmatched lookup rows"):
         skew.salted_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -34,7 +34,8 @@ def test_events_without_a_user_or_session_are_staged_but_in_no_session(spark):
 def test_the_window_goes_by_valid_shard_names_and_not_by_timestamps(spark):
     names = ("20201031", "20201101", "20201131", "2020-11-02", "202011020", "20210131", "20210201")
     staged = shop_of(spark, *(event(event_date=name) for name in names)).stg_events
-    assert rows_of(staged, "event_date", "event_ts") == [(date(2020, 11, 1), instant(0)), (date(2021, 1, 31), instant(0))]
+    assert rows_of(staged, "event_date") == [date(2020, 11, 1), date(2021, 1, 31)]
+    assert rows_of(staged, "event_ts") == [instant(0), instant(0)]
 
 
 def test_another_window_can_be_chosen(spark):

@@ -30,7 +30,7 @@ class LiveTable:
     def __init__(self, spark, folder, table):
         self.table, self.folder, self.numbers = table, folder / table, count()
         (self.folder / "arrivals").mkdir(parents=True)
-        self.warehouse = Warehouse(spark, f"{folder.name}_{table}", str(self.folder / "tables"))
+        self.warehouse = Warehouse(spark, location=str(self.folder / "tables"))
 
     def catch_up(self):
         raw = read_event_stream(self.warehouse.spark, str(self.folder / "arrivals"))

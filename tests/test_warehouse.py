@@ -14,7 +14,7 @@ MON, TUE, WED = (date(2020, 11, day) for day in (2, 3, 4))
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.temporary(spark, {"visits": Layout("day", ("key",))})
+    return Warehouse.temporary(spark, in_catalog=True).with_layouts({"visits": Layout("day", ("key",))})
 
 
 def visits(spark, **days):
@@ -29,7 +29,7 @@ def assert_visits(warehouse, **days):
 def test_replacing_leaves_no_stale_partition_even_in_a_session_that_overwrites_dynamically(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    warehouse = Warehouse.temporary(session, {"visits": Layout("day")})
+    warehouse = Warehouse.temporary(session, in_catalog=True).with_layouts({"visits": Layout("day")})
     warehouse.replace("visits", visits(session, a=MON, b=TUE))
     assert warehouse.replace("visits", visits(session, c=TUE)).columns == ["day", "key"]
     assert_visits(warehouse, c=TUE)
