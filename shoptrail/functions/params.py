@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.tuning import in_own_method
+
 ParamSpec = Mapping[str, Callable[[str], Column]]
 
 
@@ -21,13 +23,15 @@ def _greatest_value(key: str, field: str) -> Column:
 
 
 def int_param(key: str) -> Column:
-    return _greatest_value(key, "int_value")
+    return in_own_method(_greatest_value(key, "int_value"))
 
 
 def string_param(key: str) -> Column:
-    return _greatest_value(key, "string_value")
+    return in_own_method(_greatest_value(key, "string_value"))
 
 
 def int_or_digits_param(key: str) -> Column:
     """An integer that some clients send as text. Text that is not a whole number gives null."""
-    return F.coalesce(int_param(key), string_param(key).try_cast("long"))
+    number, digits = int_param(key), string_param(key).try_cast("long")
+    # Unlike in a coalesce, both lookups always run here, which lets them share their sorts with the others.
+    return F.when(digits.isNull() | number.isNotNull(), number).otherwise(digits)

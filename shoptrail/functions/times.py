@@ -12,7 +12,10 @@ DAY = 24 * HOUR
 
 def shard_date(name: Column | str) -> Column:
     """The date that a `yyyyMMdd` shard name stands for, or null if it is not one."""
-    return F.when(F.octet_length(name) == 8, F.try_to_date(name, "yyyyMMdd"))
+    # A cast is several times faster than parsing by pattern, but would overlook text after the day.
+    ends_in_digit = (F.octet_length(name) == 8) & F.substring(name, 8, 1).between("0", "9")
+    year, month, day = F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2)
+    return F.when(ends_in_digit, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def week_start(day: Column | str) -> Column:

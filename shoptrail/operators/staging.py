@@ -9,6 +9,7 @@ from shoptrail.functions.keys import session_key
 from shoptrail.functions.params import ParamSpec, int_or_digits_param, int_param, string_param
 from shoptrail.functions.text import if_set
 from shoptrail.functions.times import shard_date
+from shoptrail.functions.tuning import computed_once, in_own_method
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 STANDARD_PARAMS: ParamSpec = {
@@ -44,7 +45,7 @@ def _with_context(raw: DataFrame, spec: ParamSpec) -> DataFrame:
     """Add what events and their items have in common: times, session and transaction."""
     return extract_params(raw, spec).withColumns(
         {
-            "event_date": shard_date("event_date"),
+            "event_date": in_own_method(shard_date("event_date")),
             "event_ts": F.timestamp_micros("event_timestamp"),
             "transaction_id": if_set("ecommerce.transaction_id"),
             "session_key": session_key(),
@@ -115,7 +116,5 @@ def stg_item_events(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> Data
 
 def in_sessions(events: DataFrame, identifier: str = "session_key") -> DataFrame:
     """The staged events that have a session, told by their `session_key` or their `ga_session_id`."""
-    # A plain filter would be pushed below the parameter lookup, which would then run twice for every event.
-    # Filters on other columns still pass this generator and reach the scan.
-    looked_up = events.where("user_pseudo_id IS NOT NULL").withColumn(identifier, F.explode(F.array(identifier)))
+    looked_up = events.where("user_pseudo_id IS NOT NULL").withColumn(identifier, computed_once(identifier))
     return looked_up.where(F.col(identifier).isNotNull())

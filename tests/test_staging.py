@@ -4,8 +4,9 @@ import pytest
 
 from shoptrail import DateWindow
 from shoptrail.functions.params import string_param
+from shoptrail.functions.times import shard_date
 from shoptrail.operators import profiling, staging
-from tests.builders import DAY, event, frame, instant, item, param, purchase, rows_of, shop_of
+from tests.builders import DAY, by_key, event, frame, instant, item, param, purchase, rows_of, shop_of
 
 
 def test_session_engaged_is_read_from_a_number_or_from_digits(spark):
@@ -38,6 +39,14 @@ def test_the_window_goes_by_valid_shard_names_and_not_by_timestamps(spark):
     assert rows_of(staged, "event_ts") == [instant(0), instant(0)]
 
 
+def test_only_eight_digits_that_form_a_date_name_a_shard(spark):
+    valid = {"20200229": date(2020, 2, 29), "00010101": date(1, 1, 1), "99991231": date(9999, 12, 31)}
+    spoiled = ("20201115"[:at] + sign + "20201115"[at + 1 :] for at in range(8) for sign in (*" \t-+T:.٣", ""))
+    expected = valid | dict.fromkeys(["20210229", "20201301", "20201100", "20201115 ", "", None, *spoiled])
+    names = frame(spark, "name STRING", [(name,) for name in expected])
+    assert by_key(names.withColumn("day", shard_date("name")), "name", "day") == expected
+
+
 def test_another_window_can_be_chosen(spark):
     raw = frame(spark, "web_events", [event(at=0), event(at=400 * DAY)])
     staged = staging.stg_events(raw, DateWindow.parse("2021-12-01", "2021-12-31"))
