@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import gathered_by, salted_join
 from shoptrail.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
 
     # For one seed, this hash maps different 64-bit numbers to different ranks.
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    placed = ranked.withColumn("higher", F.greatest("rank_a", "rank_b")).hint("rebalance", "higher")
+    placed = gathered_by(ranked.withColumn("higher", F.greatest("rank_a", "rank_b")), "higher")
     return placed.sortWithinPartitions("higher").mapInArrow(merge, "node long, root long")
 
 

@@ -69,6 +69,13 @@ class HotKeys:
         return dealt.join(copied, [*self.columns, "_salt"], how).drop("_salt", "_pieces")
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring rows with equal values together, but let several tasks share a value that is too large for one."""
+    # Without adaptive execution, Spark would ignore the hint.
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", column) if adaptive else rows.repartition(column)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, as an inner, left, semi or anti join.
 

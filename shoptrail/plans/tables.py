@@ -56,9 +56,8 @@ class ShopTables:
         return self
 
     def keep_shared(self, *more: str) -> "ShopTables":
-        """`keep` the tables that most reports build on, and any `more` that derive straight from staging."""
-        self.keep("session_summaries", "governed_orders", *more)
-        return self.keep("fct_sessions", "mart_customer_summary")
+        """`keep` the tables that most reports build on, and any `more` that do not build on the sessions."""
+        return self.keep("governed_orders").keep("fct_sessions", "mart_customer_summary", *more)
 
     def _has(self, name: str) -> bool:
         """Whether a table is in use already, so that others do well to share it."""
@@ -103,7 +102,7 @@ class ShopTables:
     @cached_property
     def slim_sessions(self) -> DataFrame:
         """The session fact for reports by channel and device, which spares them reading browsers and places."""
-        if self._has("fct_sessions") or self._has("session_summaries"):
+        if self._has("fct_sessions"):
             return self.fct_sessions
         summaries = sessions.summarize_sessions(self.stg_events, first_touch=sessions.ORIGIN_AND_DEVICE)
         return sessions.fct_sessions(summaries, self.governed_orders)
@@ -119,7 +118,7 @@ class ShopTables:
 
     @cached_property
     def mart_weekly_executive(self) -> DataFrame:
-        return performance.mart_weekly_executive(self.fct_sessions)
+        return performance.mart_weekly_executive(self.slim_sessions)
 
     @cached_property
     def mart_product_performance(self) -> DataFrame:
@@ -160,7 +159,7 @@ class ShopTables:
 
     @cached_property
     def user_type_performance(self) -> DataFrame:
-        return performance.user_type_performance(self.fct_sessions)
+        return performance.user_type_performance(self.slim_sessions)
 
     @cached_property
     def top_products(self) -> DataFrame:

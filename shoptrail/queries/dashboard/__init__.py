@@ -20,7 +20,7 @@ def kpi_cards(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_W
 def dashboard_series(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The points of the five charts, from their CSV snapshots."""
     root, tables = scratch.new_folder(spark, "snapshots"), shop(spark, data_dir, window)
-    tables.keep("session_summaries", "governed_orders")
+    tables.keep("governed_orders").keep("slim_sessions")
     publish.export_extracts(tables.named(dashboard.CHARTED_SNAPSHOTS), root)
     return publish.published_series(spark, root)
 

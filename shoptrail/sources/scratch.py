@@ -59,12 +59,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a stored table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a stored table, in their own session or in `spark`.
 
     This cuts the lineage, and later readers get column pruning and a true size for join planning.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import shard_date
 from shoptrail.operators.frames import stacked
+from shoptrail.operators.skew import gathered_by
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files
 from shoptrail.sources.inputs import EVENT_SCHEMA, leaves_cores_idle
@@ -23,13 +24,13 @@ def write_shards(export: DataFrame, path: str) -> None:
 
     Exports come roughly in time order, so each task meets only a few days and a large one needs no shuffle.
     """
-    arranged = export.hint("rebalance", "event_date") if leaves_cores_idle(export) else export
+    arranged = gathered_by(export, "event_date") if leaves_cores_idle(export) else export
     arranged.write.partitionBy("event_date").parquet(path)
 
 
 def append_to_shards(events: DataFrame, path: str) -> None:
     """Add scattered events, gathered by day. A day that is too large for one task is written by several."""
-    events.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path, mode="append")
+    gathered_by(events, "event_date").write.partitionBy("event_date").parquet(path, mode="append")
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:

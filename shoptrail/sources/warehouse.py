@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.skew import gathered_by
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files, scratch
 
+# Up to this size, a swap's time goes into opening files, so all cores share the folders. Adaptive execution
+# would leave them to a single task.
+SMALL_SWAP_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -96,10 +101,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with its columns in the order in which they were written."""
-        recorded = files.read_json(self.spark, self._schema_file(name))
-        if recorded is None:
-            raise MissingTable(f"there is no complete table at {self.path(name)}")
-        return self._scan(name, StructType.fromJson(recorded))
+        return self._scan(name, self._schema(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored.
@@ -148,30 +150,29 @@ class Warehouse:
         Parquet cannot swap folders atomically, and `rows` may derive from the very partitions that they
         replace. So they are first stored beside the table, from where `recover` can repeat the swap.
         """
-        rows.write.parquet(f"{self.path(name)}/_pending/rows", mode="overwrite")
-        files.write_json(self.spark, self._pending_file(name), sorted(map(str, partitions)))
+        written, column = Observation(), self.layouts[name].partition_by
+        measures = F.count("*").alias("rows"), F.collect_set(F.col(column).cast("string")).alias("filled")
+        rows.observe(written, *measures).write.parquet(f"{self.path(name)}/_pending/rows", mode="overwrite")
+        emptied = set(map(str, partitions)) - set(written.get["filled"])
+        files.write_json(self.spark, self._pending_file(name), {"rows": written.get["rows"], "emptied": list(emptied)})
         self.recover(name)
 
     def recover(self, name: str) -> None:
         """Finish the swap of partitions that is pending, if any. Writers call this before they read."""
-        partitions = files.read_json(self.spark, self._pending_file(name))
-        if not partitions:
+        pending = files.read_json(self.spark, self._pending_file(name))
+        if pending is None:
             return
         path, column = self.path(name), self.layouts[name].partition_by
-        rows = self.spark.read.parquet(f"{path}/_pending/rows")
-        writer = self._writer(name, self._arranged(name, rows))
-        writer.save(path, mode="overwrite", partitionOverwriteMode="dynamic")
-        filled = {str(value) for value in distinct_values(rows, column)}
-        for emptied in set(partitions) - filled:
+        rows = self.spark.read.schema(self._schema(name)).parquet(f"{path}/_pending/rows")
+        if pending["rows"] <= SMALL_SWAP_ROWS:
+            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, column)
+        else:
+            arranged = gathered_by(rows, column)
+        self._writer(name, arranged).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for emptied in pending["emptied"]:
             self._write_partition(name, rows.limit(0), emptied)
         self._refresh_catalog(name)
-        files.write_json(self.spark, self._pending_file(name), [])
-
-    def touched_partitions(self, name: str, changes: DataFrame, key: str) -> list[date]:
-        """The partitions that hold an old version of a changed row, or are to hold a new one."""
-        column = self.layouts[name].partition_by
-        superseded = self.read(name).join(changes, key, "left_semi")
-        return distinct_values(superseded.select(column).union(changes.select(column)), column)
+        files.write_json(self.spark, self._pending_file(name), None)
 
     def upsert(self, name: str, changes: DataFrame, key: str) -> None:
         """Insert or replace rows by a unique, non-null key, rewriting only the partitions concerned.
@@ -183,10 +184,17 @@ class Warehouse:
             self.replace(name, changes)
             return
         self.recover(name)
-        partitions = self.touched_partitions(name, changes, key)
-        if partitions:
-            stored = self.read(name).where(F.col(self.layouts[name].partition_by).isin(partitions))
-            self.replace_partitions(name, with_changes(stored, changes, key), partitions)
+        stored, column = self.read(name), self.layouts[name].partition_by
+        touched = touched_partitions(stored, changes, key, column)
+        if touched:
+            restated = with_changes(stored.where(F.col(column).isin(touched)), changes, key)
+            self.replace_partitions(name, restated, touched)
+
+    def _schema(self, name: str) -> StructType:
+        recorded = files.read_json(self.spark, self._schema_file(name))
+        if recorded is None:
+            raise MissingTable(f"there is no complete table at {self.path(name)}")
+        return StructType.fromJson(recorded).toNullable()
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
@@ -197,10 +205,7 @@ class Warehouse:
 
     def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
         layout = self.layouts.get(name)
-        if layout is None or layout.already_grouped:
-            return rows
-        # Unlike a repartition, a rebalance splits a date that is too large for one task.
-        return rows.hint("rebalance", layout.partition_by)
+        return rows if layout is None or layout.already_grouped else gathered_by(rows, layout.partition_by)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         layout = self.layouts.get(name)
@@ -223,7 +228,13 @@ class Warehouse:
         return f"{self.path(name)}/_schema.json"
 
     def _pending_file(self, name: str) -> str:
-        return f"{self.path(name)}/_pending/partitions.json"
+        return f"{self.path(name)}/_pending/swap.json"
+
+
+def touched_partitions(stored: DataFrame, changes: DataFrame, key: str, partition: str) -> list[date]:
+    """The partitions that hold an old version of a changed row, or are to hold a new one."""
+    superseded = stored.join(changes, key, "left_semi")
+    return distinct_values(superseded.select(partition).union(changes.select(partition)), partition)
 
 
 def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.times import month_start, utc_date
 from shoptrail.operators import carts, funnels, monitoring, orders, sessions, staging
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.warehouse import Layout, Warehouse, with_changes
+from shoptrail.sources.warehouse import Layout, Warehouse, touched_partitions, with_changes
 from shoptrail.streaming.runner import StreamTarget
 
 EVENTS = "live_events"
@@ -127,12 +127,12 @@ def _restate_abandoned_carts(warehouse: Warehouse, changes: DataFrame) -> None:
         warehouse.replace(ABANDONED_CARTS, abandoned(changes))
         return
     warehouse.recover(_CART_ACTIVITY)
-    touched = warehouse.touched_partitions(_CART_ACTIVITY, changes, "activity_key")
+    stored = warehouse.read(_CART_ACTIVITY)
+    touched = touched_partitions(stored, changes, "activity_key", "utc_day")
     days = {day - timedelta(days=back) for day in touched for back in (0, 1)}
     nearby = {day + timedelta(days=ahead) for day in days for ahead in (0, 1)}
-    stored = warehouse.read(_CART_ACTIVITY).where(F.col("utc_day").isin(nearby))
-    restated = abandoned(with_changes(stored, changes, "activity_key")).where(F.col("utc_day").isin(days))
-    warehouse.replace_partitions(ABANDONED_CARTS, restated, days)
+    current = with_changes(stored.where(F.col("utc_day").isin(nearby)), changes, "activity_key")
+    warehouse.replace_partitions(ABANDONED_CARTS, abandoned(current).where(F.col("utc_day").isin(days)), days)
 
 
 def list_abandoned_carts(raw: DataFrame, target: StreamTarget) -> StreamingQuery:

@@ -57,7 +57,8 @@ class StreamTarget:
         """
 
         def process(changes: DataFrame, _batch_id: int) -> None:
-            with scratch.scope(changes.sparkSession):
-                apply(scratch.materialize(changes))
+            # The stream's own session has adaptive execution switched off, so the work continues in ours.
+            with scratch.scope(self.warehouse.spark):
+                apply(scratch.materialize(changes, self.warehouse.spark))
 
         return self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(process))
