@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.models.propensity import PropensityModel, decision_examples
 from shoptrail.operators.quality import GateFailed, publish_gate
 from shoptrail.plans import build, publish, refresh
 from shoptrail.plans.report import render, report
@@ -57,14 +58,16 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the twelve warehouse tables, audit them and report the findings."""
     tables = ShopTables(_input(spark, args.events, "web_events"), args.window)
-    layouts = PRODUCTION_LAYOUTS if args.partitioned else {}
-    build.build_warehouse(tables, _warehouse(spark, args).with_layouts(layouts))
+    warehouse = _warehouse(spark, args).with_layouts(PRODUCTION_LAYOUTS if args.partitioned else {})
+    report("tables", build.build_warehouse(tables, warehouse))
+    build.report_findings(tables, warehouse)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Release a built warehouse as CSV extracts with a manifest, if it passes all checks."""
-    tables = build.load_warehouse(_warehouse(spark, args))
-    print(publish.publish(tables, args.destination, audit_table=f"{args.namespace}.{build.AUDIT}"))
+    warehouse = _warehouse(spark, args)
+    tables = build.load_warehouse(warehouse)
+    print(publish.publish(tables, args.destination, audit_table=warehouse.address(build.AUDIT)))
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +114,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     LIVE_JOBS[args.table](raw, StreamTarget(_warehouse(spark, args), args.window, args.interval)).awaitTermination()
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score sessions with the model that the query purchase_propensity stored."""
+    model = PropensityModel.load(spark, args.model)
+    examples = decision_examples(ShopTables(_input(spark, args.events, "web_events"), args.window).stg_events)
+    model.score(examples).select("session_key", "purchase_probability").write.parquet(args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = all_queries()[args.name]
@@ -167,6 +177,10 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--interval", help='such as "1 minute"; without it, read what has arrived and stop')
     streaming.add_argument("--max-files-per-batch", type=int)
 
+    scoring = command("score", _score, events, dates)
+    scoring.add_argument("--model", required=True, help="the propensity_model.json in that query's --location")
+    scoring.add_argument("--output", required=True, help="a new folder for the scores as Parquet")
+
     queries = all_queries()
     querying = command("query", _query, dates)
     querying.formatter_class = argparse.RawDescriptionHelpFormatter

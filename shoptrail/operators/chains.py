@@ -5,6 +5,7 @@ followed by success, as `successes`. `moves` has, per `state` and `next_state`,
 remaining visits ended in failure. As every observed walk ends, the solution is unique.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import count
 
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import HotKeys, salted_join
 from shoptrail.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A chain up to this size is solved directly, as a matrix of at most 50 MB. A larger one is iterated on Spark.
 MAX_DIRECT_STATES = 2500
 TOLERANCE = 1e-10
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_PASS = 8
 
 
 def solve_chain(visits: np.ndarray, successes: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -63,19 +66,43 @@ def _solve_directly(states: pa.Table, moves: DataFrame) -> DataFrame:
 
 
 def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Squeeze each chance between those of having succeeded and of not having failed, until they meet."""
+    """Follow the walks from all states a few steps at a time, keeping the shares that have `won` and `lost`.
+
+    Walks soon forget where they began. From then on, those still under way end in the same proportion from
+    every state, so there is no need to follow them to the end.
+    """
     numbered = materialize(states.withColumn("id", F.monotonically_increasing_id()))
     steps = _skip_forced_steps(_as_steps(numbered, moves))
     ends = steps.where("target IS NULL").select("id", "won", "lost")
     onward = steps.where("target IS NOT NULL").select("id", "target", "share")
-    popular, settled = HotKeys.of(onward, ["target"]), materialize(ends)
-    while not settled.where(f"1 - won - lost > {TOLERANCE}").isEmpty():
-        for _ in range(_STEPS_PER_CHECKPOINT):
+    popular, settled = HotKeys.of(onward, ["target"]), ends
+    for passes in count(1):
+        before = settled.selectExpr("id", "won AS won_before", "lost AS lost_before")
+        for _ in range(_STEPS_PER_PASS):
             ahead = popular.join(onward, settled.withColumnRenamed("id", "target"))
-            via_moves = ahead.selectExpr("id", "share * won AS won", "share * lost AS lost")
-            settled = _added_up(ends.unionByName(via_moves), ["id"])
-        settled = materialize(settled)
-    return numbered.join(settled, "id").selectExpr("state", "won / (won + lost) AS probability")
+            settled = _added_up(ends.union(ahead.selectExpr("id", "share * won", "share * lost")), ["id"])
+        settled = materialize(settled.join(before, "id"))
+        winning_share, error = _outlook(settled, passes)
+        logger.info("the chances are known to within %.1e", error)
+        if error <= TOLERANCE:
+            break
+    chance = F.least(F.col("won") + winning_share * F.expr("1 - won - lost"), F.lit(1.0))
+    probability = F.when(chance > TOLERANCE, chance).otherwise(F.col("won"))
+    return numbered.join(settled, "id").select("state", probability.alias("probability"))
+
+
+def _outlook(settled: DataFrame, passes: int) -> tuple[float, float]:
+    """The share of wins among the walks that the last pass ended, and the error of assuming it for the rest.
+
+    That error is at most the largest departure of a state from the share, times the passes that a walk can
+    be expected to last.
+    """
+    wins, endings = F.expr("won - won_before"), F.expr("(won - won_before) + (lost - lost_before)")
+    share, decided = settled.agg(F.try_divide(F.sum(wins), F.sum(endings)), F.expr("min(won + lost)")).first()
+    if share is None or decided == 0:
+        return 0.0, 1 - decided
+    departure = settled.agg(F.max(F.abs(wins - share * endings))).first()[0]
+    return share, departure * (passes + 1) / decided
 
 
 def _added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,13 +75,18 @@ def store_tables(tables: ShopTables, warehouse: Warehouse, names: Sequence[str]
             tables.keep("governed_orders")
 
 
-def build_warehouse(tables: ShopTables, warehouse: Warehouse) -> None:
-    """Profile the source, replace all twelve tables and, if the audit passes the gate, report the findings.
+def build_warehouse(tables: ShopTables, warehouse: Warehouse) -> DataFrame:
+    """Profile the source and replace all twelve tables. Returns their `warehouse_summary`."""
+    report_all({profile.__name__: profile(tables.raw, tables.window) for profile in SOURCE_PROFILES})
+    store_tables(tables, warehouse)
+    return warehouse_summary(warehouse)
+
+
+def report_findings(tables: ShopTables, warehouse: Warehouse) -> None:
+    """Report the audit and the findings of a build, if it passes the gate.
 
     A failed gate raises `GateFailed` and rolls nothing back, so that the tables can be inspected.
     """
-    report_all({profile.__name__: profile(tables.raw, tables.window) for profile in SOURCE_PROFILES})
-    store_tables(tables, warehouse)
     audit = publish_gate(tables.dq_results, see=warehouse.address(AUDIT))
     report_all({"audit": audit, **tables.named(FINDINGS)})
 

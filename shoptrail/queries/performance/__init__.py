@@ -64,7 +64,10 @@ def weekly_conversion_alerts(spark: SparkSession, data_dir: str, window: DateWin
     return performance.weekly_conversion_alerts(shop(spark, data_dir, window).slim_sessions)
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def approx_distinct_users(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Daily, weekly and four-week active users per channel, estimated from stored daily sketches alone."""
     sketches = audience.daily_user_sketches(shop(spark, data_dir, window).slim_sessions)
-    return audience.approx_distinct_users(Warehouse.temporary(spark).replace("daily_user_sketches", sketches))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    return audience.approx_distinct_users(warehouse.replace("daily_user_sketches", sketches))

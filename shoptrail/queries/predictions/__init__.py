@@ -9,16 +9,20 @@ from shoptrail.operators.customers import rfm_measures
 from shoptrail.plans.report import report
 from shoptrail.queries.inputs import shop
 from shoptrail.sources import scratch
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 logger = logging.getLogger(__name__)
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn from a session's first minute whether it will purchase, and score the window's last month."""
     examples = scratch.materialize(propensity.decision_examples(shop(spark, data_dir, window).stg_events))
     training, holdout = propensity.split_examples(examples, holdout_start=window.end.replace(day=1))
-    model, path = propensity.PropensityModel.fit(training), f"{scratch.new_folder(spark, 'model')}/propensity.json"
+    model = propensity.PropensityModel.fit(training)
+    path = f"{(warehouse or Warehouse.temporary(spark)).location}/propensity_model.json"
     model.save(spark, path)
     logger.info("stored the propensity model in %s", path)
     scored = model.score(holdout).select("session_key", "has_purchase", "purchase_probability")

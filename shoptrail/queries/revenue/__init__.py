@@ -16,9 +16,12 @@ def order_item_reconciliation(spark: SparkSession, data_dir: str, window: DateWi
     return revenue.order_item_reconciliation(tables.governed_orders, products.purchase_lines(tables.stg_item_events))
 
 
-def net_revenue_after_refunds(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def net_revenue_after_refunds(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each order's refunds and net revenue. Refunds that match no order are stored and reported."""
-    tables, warehouse = shop(spark, data_dir, window).keep("governed_orders", "refunds"), Warehouse.temporary(spark)
+    tables = shop(spark, data_dir, window).keep("governed_orders", "refunds")
+    warehouse = warehouse or Warehouse.temporary(spark)
     strays = warehouse.replace("unmatched_refunds", revenue.unmatched_refunds(tables.governed_orders, tables.refunds))
     totals = strays.selectExpr("sum(refund_count) AS refund_count", "sum(refunded_usd) AS refunded_usd")
     report(f"refunds without an order, listed in {warehouse.address('unmatched_refunds')}", totals)

@@ -20,12 +20,13 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build all twelve tables, and return their sizes with the gate's verdict, whichever it is."""
-    warehouse = warehouse or Warehouse.temporary(spark, in_catalog=True)
+    tables, warehouse = shop(spark, data_dir, window), warehouse or Warehouse.temporary(spark, in_catalog=True)
+    summary = build.build_warehouse(tables, warehouse)
     try:
-        build.build_warehouse(shop(spark, data_dir, window), warehouse)
+        build.report_findings(tables, warehouse)
     except GateFailed as blocked:
         logger.error("%s", blocked)
-    return build.warehouse_summary(warehouse)
+    return summary
 
 
 def materialize_partitioned_tables(

@@ -1,6 +1,7 @@
 """The Markov models against brute force: the moves from SQL, and their matrix raised to a high power."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ def chances_of_ending_in(goal, moves, visits):
     for state, next_state, count in moves:
         if next_state in states:
             step[states[state], states[next_state]] = count / visits[state]
-    return dict(zip(visits, np.linalg.matrix_power(step, 2**16)[:, -1]))
+    return dict(zip(visits, np.linalg.matrix_power(step, 2**20)[:, -1]))
 
 
 def assert_page_values(pages, data_dir):
@@ -51,6 +52,7 @@ def test_page_values_of_a_site_too_large_for_one_matrix(spark, tmp_path):
         3: ["/", "/", "/cart", None],
         4: ["/cart", "/", "/a"],
         5: ["/"],
+        6: ["/", *Random(0).choices(["/trap/1", "/trap/2", "/trap/3", "/trap/4"], k=2000), None],
     }
     events = [
         event(at=at, session=session, params={"page_location": page}) if page else purchase("T", at=at, session=session)

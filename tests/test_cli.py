@@ -81,6 +81,14 @@ def test_a_query_runs_on_the_chosen_window_and_replaces_its_table(spark, tmp_pat
         assert spark.table("kept.stg_events").count() == events
 
 
+def test_a_stored_model_scores_other_events_later(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, web_events=[event(), event(at=70 * DAY, session=2)])
+    assert run("query", "purchase_propensity", data=data_dir, location=tmp_path / "models") == 0
+    model, events = tmp_path / "models" / "propensity_model.json", input_path(data_dir, "web_events")
+    assert run("score", model=model, events=events, start="2021-01-01", output=tmp_path / "scores") == 0
+    assert rows_of(pq.read_table(tmp_path / "scores")) == [("u1.2", 0.0)]
+
+
 def test_missing_inputs_are_refused_in_one_line(spark, tmp_path, caplog):
     assert run("build", events=tmp_path / "absent", namespace="unused") == 1
     assert run("verify", destination=tmp_path) == 1
