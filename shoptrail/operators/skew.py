@@ -31,7 +31,8 @@ SLICES_PER_PIECE = 4
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 50_000
 
-MAX_LOOKUP_BYTES = 64 * 2**20
+BROADCAST_BYTES_SETTING = "spark.shoptrail.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys.of(rows, keys).join(rows, lookup, how)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = MAX_LOOKUP_BYTES
-) -> DataFrame:
-    """An inner join on keys with few values: by broadcast if `lookup` measures small enough, else salted."""
-    size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-    return rows.join(F.broadcast(lookup), list(keys)) if size <= max_bytes else salted_join(rows, lookup, keys)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, measured as uncompressed JSON, is small enough to copy to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0] <= limit
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without shuffling `rows` if `lookup` fits a broadcast, and otherwise as a `salted_join`."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 @dataclass(frozen=True)

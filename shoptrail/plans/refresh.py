@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators import orders, performance, quality, sessions
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.build import DELIVERY_LOG, withdraw_records
 from shoptrail.plans.parallel import run_each
 from shoptrail.plans.tables import ShopTables
@@ -130,7 +130,7 @@ def _delivered(late: DataFrame, since: int | None, before: int | None) -> DataFr
 
 def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored `rows` whose `key`, which may be hot on either side, occurs in `wanted`."""
-    return salted_join(rows, wanted.select(key).distinct(), [key], "left_semi").selectExpr(*rows.columns)
+    return lookup_join(rows, wanted.select(key).distinct(), [key], "left_semi").selectExpr(*rows.columns)
 
 
 def _apply(warehouse: Warehouse, late: DataFrame, delivery: Delivery) -> None:
@@ -156,8 +156,8 @@ class _Change:
         self.is_new = F.col("delivery") == delivery
         # A late purchase can move an order or its revenue between sessions that got no late event.
         order_sessions = self._order_versions(order_parts.where(self.is_new)).select("session_key")
-        affected = session_parts.where(self.is_new).select("session_key").union(order_sessions).distinct()
-        self.affected_parts = materialize(session_parts.join(affected, "session_key", "left_semi"))
+        affected = session_parts.where(self.is_new).select("session_key").union(order_sessions)
+        self.affected_parts = materialize(_among(session_parts, affected, "session_key"))
 
     def _order_versions(self, some_parts: DataFrame) -> DataFrame:
         return self.order_parts.join(some_parts.select("order_key"), "order_key", "left_semi")
@@ -185,11 +185,13 @@ def _refresh_orders(warehouse: Warehouse, change: _Change) -> None:
     # One late order renumbers its user's later ones, so whole users are restated.
     candidates = materialize(change.orders_sharing("user_pseudo_id"))
     owned = _among(candidates, change.affected_parts, "user_pseudo_id")
-    owner_parts = change.session_parts.join(candidates.select("session_key").distinct(), "session_key")
+    owner_parts = _among(change.session_parts, candidates, "session_key")
     owners = sessions.describe_sessions(sessions.merge_session_summaries(owner_parts))
     restated = orders.fct_orders(orders.sequence_orders(owned), owners)
     warehouse.recover(ORDERS)
-    warehouse.upsert(ORDERS, materialize(restated.subtract(warehouse.read(ORDERS))), "order_key")
+    stored = warehouse.read(ORDERS).join(candidates.select("order_key"), "order_key", "left_semi")
+    changed = with_change_kind(restated, stored, "order_key").where("change_kind != 'unchanged'")
+    warehouse.upsert(ORDERS, materialize(changed.drop("change_kind")), "order_key")
 
 
 def _restate_daily_mart(warehouse: Warehouse, change: _Change) -> None:

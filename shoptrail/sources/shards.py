@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import shard_date
 from shoptrail.operators.frames import stacked
-from shoptrail.operators.skew import gathered_by
+from shoptrail.operators.skew import fits_broadcast, gathered_by
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files
 from shoptrail.sources.inputs import EVENT_SCHEMA, leaves_cores_idle
@@ -76,10 +76,13 @@ def merge_late_events(late: DataFrame, path: str) -> DataFrame:
     themselves say what is missing, so a repeated or restarted merge inserts nothing twice.
     """
     identity = F.struct(*EVENT_IDENTITY).alias("identity")
-    known = shards_for(late, path).select(identity).distinct()
+    known, delivered = shards_for(late, path).select(identity), late.select(identity)
+    if fits_broadcast(delivered):
+        # Stored events that were not delivered again then stay out of the shuffle.
+        known = known.join(F.broadcast(delivered), "identity", "left_semi")
     event = F.struct(*StructType.fromDDL(EVENT_SCHEMA).names)
     first_deliveries = late.groupBy(identity).agg(F.min_by(event, "delivered_at").alias("event"))
-    unseen = materialize(first_deliveries.join(known, "identity", "left_anti").select("event.*"))
+    unseen = materialize(first_deliveries.join(known.distinct(), "identity", "left_anti").select("event.*"))
     append_to_shards(unseen, path)
     counts = rows_per_day(delivered_rows=late, inserted_rows=unseen)
     return counts.selectExpr("event_date", "inserted_rows", "delivered_rows - inserted_rows AS skipped_rows")

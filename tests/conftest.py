@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.operators.skew import TASK_ROWS_SETTING
+from shoptrail.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from shoptrail.session import build_session
 from shoptrail.sources.inputs import INPUT_SCHEMAS
 from tests.builders import write_inputs
@@ -34,9 +34,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def skewed_spark(spark: SparkSession) -> SparkSession:
-    """A session in which a few dozen rows make a key hot, so that small inputs take the paths for skew."""
+    """A session with tiny limits for keys and broadcasts, so that small inputs take the paths for large ones."""
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, 24)
+    session.conf.set(BROADCAST_BYTES_SETTING, 100)
     return session
 
 

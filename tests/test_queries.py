@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -42,5 +43,6 @@ def test_query_equals_its_sql(request, results, name, dataset):
     assert_same_rows(results[name, dataset].result().drop_columns(omitted), expected)
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_documentation_describes_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

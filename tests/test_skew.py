@@ -68,10 +68,12 @@ def test_a_salted_join_equals_the_plain_join(skewed_spark, how):
     assert_same_rows(skew.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("max_bytes", [0, 1000], ids=["salted", "broadcast"])
-def test_a_lookup_of_any_size_joins_alike(skewed_spark, max_bytes):
-    rows, lookup = frame(skewed_spark, SCHEMA, lopsided_rows(300)), frame(skewed_spark, "key STRING", [("hot",)] * 2)
-    assert_same_rows(skew.lookup_join(rows, lookup, ["key"], max_bytes), rows.join(lookup, "key"))
+@pytest.mark.parametrize(("copies", "fits"), [(2, True), (20, False)])
+def test_a_lookup_is_only_broadcast_if_it_fits(skewed_spark, copies, fits):
+    rows = frame(skewed_spark, SCHEMA, lopsided_rows(300))
+    lookup = frame(skewed_spark, "key STRING", [("hot",)] * copies)
+    assert skew.fits_broadcast(lookup) == fits
+    assert_same_rows(skew.lookup_join(rows, lookup, ["key"]), rows.join(lookup, "key"))
 
 
 def test_a_full_join_cannot_be_salted(spark):

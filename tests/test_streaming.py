@@ -30,7 +30,10 @@ class LiveTable:
     def __init__(self, spark, folder, table):
         self.table, self.folder, self.numbers = table, folder / table, count()
         (self.folder / "arrivals").mkdir(parents=True)
-        self.warehouse = Warehouse(spark, location=str(self.folder / "tables"))
+        session = spark.newSession()
+        # Every partition opens a state store of its own on each start.
+        session.conf.set("spark.sql.shuffle.partitions", 2)
+        self.warehouse = Warehouse(session, location=str(self.folder / "tables"))
 
     def catch_up(self):
         raw = read_event_stream(self.warehouse.spark, str(self.folder / "arrivals"))
