@@ -24,7 +24,7 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
 class ShopTables:
-    """The reporting tables of one set of raw events, each a lazy DataFrame that is planned on first use.
+    """The reporting tables of one set of raw events, each a DataFrame that is derived on first use.
 
     After `store`, `load` or `keep`, tables that are first used later read the saved copy instead of
     deriving it again. Assigning to an attribute likewise replaces that table for all that build on it.

@@ -31,11 +31,12 @@ def measure_files(spark: SparkSession, root: str) -> DataFrame:
     """Count and hash, on the executors, each CSV file in the extract folders directly under `root`."""
     path = F.substring_index("_metadata.file_path", "/", -2).alias("path")
     contents = spark.read.format("binaryFile").load(root, **_DATA_FILES)
-    records = csv_reader(spark).options(**_DATA_FILES).csv(root, "first_field STRING")
+    # The extracts differ in their columns, so each header is read as a record and then subtracted.
+    records = csv_reader(spark).options(**_DATA_FILES).csv(root, "first_field STRING", header=False)
     return (
         contents.select(path, F.sha2("content", 256).alias("sha256"))
         .join(records.select(path).groupBy("path").count(), "path", "left")
-        .selectExpr("path", "substring_index(path, '/', 1) AS extract", "zeroifnull(count) AS row_count", "sha256")
+        .selectExpr("path", "substring_index(path, '/', 1) AS extract", "zeroifnull(count - 1) AS row_count", "sha256")
     )
 
 

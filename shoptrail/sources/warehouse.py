@@ -104,11 +104,15 @@ class Warehouse:
         return self._scan(name, self._schema(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as stored.
+        """Replace the whole table with rows that do not derive from it, and return it as stored.
 
         The table only counts as complete once as many rows can be read back as were written.
         """
         files.require_replaceable(self.spark, self.path(name))
+        if self.exists(name):
+            if rows.sameSemantics(self.read(name)):
+                raise ValueError(f"{self.address(name)} cannot be replaced by itself; derive it again from its source")
+            files.write_json(self.spark, self._schema_file(name), None)
         written = Observation()
         counted = self._arranged(name, rows).observe(written, F.count("*").alias("rows"))
         writer = self._writer(name, counted).mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,7 +1,7 @@
 """Scans, joins and medians give the plain result whether or not they split hot keys."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -55,6 +55,16 @@ def test_running_aggregates(session, descending):
     assert by_key(scanned, "id", "total", "previous") == expected
 
 
+def test_no_task_scans_a_large_share_of_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set(skew.TASK_ROWS_SETTING, 500)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(6000).selectExpr("'hot' AS key", "0 AS at")
+    scanned = skew.with_preceding(rows, ["key"], ["at"], sums={"before": F.lit(1)})
+    tasks = by_key(scanned.withColumn("task", F.spark_partition_id()), "before", "task")
+    assert max(Counter(tasks.values()).values()) < 6000 / 3
+
+
 def test_identical_rows_are_still_numbered_without_gaps(session):
     copies = frame(session, SCHEMA, [(1, "hot", 1, 1)] * 200)
     numbered = skew.with_preceding(copies, ["key"], ["at"], sums={"before": F.lit(1)})

@@ -68,6 +68,13 @@ def test_a_table_whose_replacement_failed_cannot_be_read(spark, warehouse):
         warehouse.read("visits")
 
 
+def test_a_table_is_not_wiped_out_by_storing_it_again(spark, warehouse):
+    stored = warehouse.replace("visits", visits(spark, a=MON))
+    with pytest.raises(ValueError, match="by itself"):
+        warehouse.replace("visits", stored)
+    assert_visits(warehouse, a=MON)
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "visits").mkdir()
     (tmp_path / "visits" / "notes.txt").write_text("keep")
