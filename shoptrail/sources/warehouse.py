@@ -14,9 +14,9 @@ from shoptrail.operators.skew import gathered_by
 from shoptrail.session import limit_listing_tasks
 from shoptrail.sources import files, scratch
 
-# Up to this size, a swap's time goes into opening files, so all cores share the folders. Adaptive execution
+# Up to this size, a write's time goes into opening files, so all cores share the folders. Adaptive execution
 # would leave them to a single task.
-SMALL_SWAP_ROWS = 200_000
+SMALL_WRITE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,11 @@ class Warehouse:
         """The table as it is now, with its columns in the order in which they were written."""
         return self._scan(name, self._schema(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Replace the whole table with rows that do not derive from it, and return it as stored.
 
-        The table only counts as complete once as many rows can be read back as were written.
+        The table only counts as complete once as many rows can be read back as were written. A `row_count`
+        that is known beforehand only helps to share out the writing.
         """
         files.require_replaceable(self.spark, self.path(name))
         if self.exists(name):
@@ -114,7 +115,7 @@ class Warehouse:
                 raise ValueError(f"{self.address(name)} cannot be replaced by itself; derive it again from its source")
             files.write_json(self.spark, self._schema_file(name), None)
         written = Observation()
-        counted = self._arranged(name, rows).observe(written, F.count("*").alias("rows"))
+        counted = self._arranged(name, rows, row_count).observe(written, F.count("*").alias("rows"))
         writer = self._writer(name, counted).mode("overwrite").option("partitionOverwriteMode", "static")
         if self.namespace:
             writer.saveAsTable(self._catalog_name(name), path=self.path(name))
@@ -166,13 +167,9 @@ class Warehouse:
         pending = files.read_json(self.spark, self._pending_file(name))
         if pending is None:
             return
-        path, column = self.path(name), self.layouts[name].partition_by
-        rows = self.spark.read.schema(self._schema(name)).parquet(f"{path}/_pending/rows")
-        if pending["rows"] <= SMALL_SWAP_ROWS:
-            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, column)
-        else:
-            arranged = gathered_by(rows, column)
-        self._writer(name, arranged).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+        rows = self.spark.read.schema(self._schema(name)).parquet(f"{self.path(name)}/_pending/rows")
+        writer = self._writer(name, self._arranged(name, rows, pending["rows"]))
+        writer.save(self.path(name), mode="overwrite", partitionOverwriteMode="dynamic")
         for emptied in pending["emptied"]:
             self._write_partition(name, rows.limit(0), emptied)
         self._refresh_catalog(name)
@@ -185,7 +182,7 @@ class Warehouse:
         `changes` is read more than once, so it should be stored or cached.
         """
         if not self.exists(name):
-            self.replace(name, changes)
+            self.replace(name, changes, changes.count())
             return
         self.recover(name)
         stored, column = self.read(name), self.layouts[name].partition_by
@@ -207,9 +204,13 @@ class Warehouse:
         column = self.layouts[name].partition_by
         rows.drop(column).write.parquet(f"{self.path(name)}/{column}={partition}", mode="overwrite")
 
-    def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
+    def _arranged(self, name: str, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         layout = self.layouts.get(name)
-        return rows if layout is None or layout.already_grouped else gathered_by(rows, layout.partition_by)
+        if layout is None or layout.already_grouped:
+            return rows
+        if row_count is not None and row_count <= SMALL_WRITE_ROWS:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, layout.partition_by)
+        return gathered_by(rows, layout.partition_by)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         layout = self.layouts.get(name)
