@@ -1,5 +1,6 @@
 """Connected components of a graph, whatever the length of its chains or the degree of its hubs."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,53 +8,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import gathered_by, salted_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import gathered_by, salted_join, task_rows
+from shoptrail.sources.archive import ship_library
+from shoptrail.sources.scratch import materialize, stored_result
 
 
-def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    """Merge the edges of each Arrow batch into trees, and give each node's `root` in every batch it is in.
+def tree_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node on the edges `a`-`b` and the lowest node connected to it, as indices into `a` followed by `b`."""
+    _, first, position = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    a, b = np.split(position, 2)
+    root = np.arange(len(first))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return first, first[root]
+
+
+def _merge_nearby(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Merge the edges of each bounded run into trees, and give each node's `root` in every run it is in.
 
     Nodes are ranked at random, and the lowest of a tree is its root. Edges are sorted by their higher end,
-    so the edges of a node mostly share a batch and a constant share of the nodes is no root anywhere.
+    so the edges of a node mostly share a run and a constant share of the nodes is no root anywhere.
     """
+    run_rows = task_rows(edges.sparkSession)
+
+    def trees(run: list[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches(run)
+        ends, (nodes, roots) = np.concatenate([batch["a"], batch["b"]]), tree_roots(batch["rank_a"], batch["rank_b"])
+        return pa.record_batch({"node": ends[nodes], "root": ends[roots]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run: list[pa.RecordBatch] = []
         for batch in batches:
-            ends = np.concatenate([batch["a"], batch["b"]])
-            ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
-            _, first, position = np.unique(ranks, return_index=True, return_inverse=True)
-            a, b = np.split(position, 2)
-            root = np.arange(len(first))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"node": ends[first], "root": ends[first][root]})
+            run.append(batch)
+            if sum(map(len, run)) >= run_rows:
+                yield trees(run)
+                run = []
+        if run:
+            yield trees(run)
 
     # For one seed, this hash maps different 64-bit numbers to different ranks.
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    placed = gathered_by(ranked.withColumn("higher", F.greatest("rank_a", "rank_b")), "higher")
+    placed = gathered_by(ranked.withColumn("higher", F.greatest("rank_a", "rank_b")), "higher").coalesce(tasks)
     return placed.sortWithinPartitions("higher").mapInArrow(merge, "node long, root long")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` on the edges `a`-`b`, which are 64-bit ids, the id of one node of its `component`.
-
-    Each pass merges nearby nodes into roots and continues with the graph between those roots, which is a
-    constant factor smaller. So the number of passes is logarithmic, and they get cheaper as they go.
-    """
+def _contracted_labels(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
-    edges = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
-    while not levels or not edges.isEmpty():
-        memberships = materialize(_merge_nearby(edges, seed=len(levels)))
+    edges = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    while (tasks := math.ceil(edges.count() / task_rows(edges.sparkSession))) > 1:
+        memberships = materialize(_merge_nearby(edges, tasks, seed=len(levels)))
         parents = materialize(memberships.groupBy("node").agg(F.min("root").alias("parent")))
         levels.append(parents)
         # A node with several roots joins them.
         edges = salted_join(memberships, parents, ["node"]).where("root != parent")
         edges = materialize(edges.selectExpr("parent AS a", "root AS b").distinct())
-    labels = levels.pop().withColumnRenamed("parent", "component")
+    labels = _merge_nearby(edges, 1, seed=len(levels)).withColumnRenamed("root", "component")
     for parents in reversed(levels):
-        above = salted_join(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = materialize(above.selectExpr("node", "coalesce(component, parent) AS component"))
+        above = salted_join(parents, materialize(labels).withColumnRenamed("node", "parent"), ["parent"], "left")
+        labels = above.selectExpr("node", "coalesce(component, parent) AS component")
     return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` on the edges `a`-`b`, which are 64-bit ids, the id of one node of its `component`.
+
+    Each pass merges nearby nodes into roots and continues with the graph between those roots, which is a
+    constant factor smaller, until one run holds it. So the passes are logarithmic in number and get cheaper.
+    """
+    ship_library(edges.sparkSession)
+    return stored_result(edges.sparkSession, lambda: _contracted_labels(edges))

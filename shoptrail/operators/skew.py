@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
@@ -35,6 +35,11 @@ BROADCAST_BYTES_SETTING = "spark.shoptrail.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows that belong together one task should process."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized keys of a table: into how many `pieces` each is cut, by the hash of its `columns`."""
@@ -44,9 +49,9 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-        fraction = min(SAMPLES_PER_TASK / task_rows, 1.0)
-        per_task = fraction * task_rows
+        limit = task_rows(rows.sparkSession)
+        fraction = min(SAMPLES_PER_TASK / limit, 1.0)
+        per_task = fraction * limit
         sampled = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns)).count()
         hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         return cls(columns, {key_hash: min(math.ceil(seen / per_task), MAX_PIECES) for key_hash, seen in hottest})

@@ -53,15 +53,19 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, because {name} there is not part of a table or extract")
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """What `write_json` stored, or None if the file is absent or its writer was stopped halfway."""
     file_system, location = resolve(spark, path)

@@ -6,7 +6,7 @@ Every scratch folder has a fresh name and is created here. Only such folders are
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,16 +32,27 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty scratch folder and return its path."""
+def _made_folder(spark: SparkSession, label: str) -> str:
     path = f"{_shared_root(spark)}/shoptrail-{label}-{uuid.uuid4().hex}"
+    files.make_folder(spark, path)
+    return path
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty scratch folder that stays until the application exits, and return its path."""
+    path = _made_folder(spark, label)
     file_system, location = files.resolve(spark, path)
-    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty scratch folder for the current `scope`, and return its path."""
     scoped = _scoped_folders.get()
     if scoped is None:
-        file_system.deleteOnExit(location)
-    else:
-        scoped.append(path)
+        return lasting_folder(spark, label)
+    path = _made_folder(spark, label)
+    scoped.append(path)
     return path
 
 
@@ -59,14 +70,23 @@ def scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a stored table, in their own session or in `spark`.
 
     This cuts the lineage, and later readers get column pruning and a true size for join planning.
     """
     spark = spark or rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns as `materialize` does, then remove the scratch tables that it made on the way."""
+    path = f"{new_folder(spark, 'table')}/rows"
+    with scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
