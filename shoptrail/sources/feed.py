@@ -36,18 +36,19 @@ class FeedStore:
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add to each line its nested `event` and its `status`: accepted, or the first reason against it."""
-    # Spark stops reading after the first JSON value and would overlook text behind it. So the payload is
-    # parsed as the start of a list, and is only sound if the next element is the marker placed after it.
-    marker = F.xxhash64("payload")
-    wrapped = F.concat(F.lit('{"events":['), "payload", F.lit(',{"event_timestamp":'), marker, F.lit("}]}"))
+    # Spark stops reading after the first JSON value and would overlook text behind it. So the payload is parsed
+    # in a list between two markers. It cannot close the list and open another, as it cannot quote its own digest.
+    digest = F.sha2("payload", 256)
+    wrapped = F.format_string('{"events":[{"event_name":"%1$s"},%2$s,{"event_name":"%1$s"}]}', digest, "payload")
     parsed = lines.withColumn(
         "parsed", F.from_json(wrapped, f"events ARRAY<STRUCT<{EVENT_SCHEMA}>>, corrupt STRING", _STRICT_JSON)
     )
-    event = F.get("parsed.events", 0)
+    before, event, after = (F.get("parsed.events", position) for position in range(3))
     well_formed = (
         F.isnull("parsed.corrupt")
         & event.isNotNull()
-        & F.get("parsed.events", 1)["event_timestamp"].eqNullSafe(marker)
+        & before["event_name"].eqNullSafe(digest)
+        & after["event_name"].eqNullSafe(digest)
     )
     status = (
         F.when(~well_formed, "malformed")

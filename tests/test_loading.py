@@ -90,6 +90,14 @@ def test_feed_lines_are_judged_as_a_strict_json_reader_would(spark, data_dir):
     assert_same_rows(accepted, expected.select(accepted.columns))
 
 
+def test_a_line_cannot_escape_the_wrapper_that_it_is_parsed_in(spark):
+    # These lines are crafted for the test.
+    sound = '{"event_date":"20201101","event_timestamp":1,"event_name":"a%s"}'
+    payloads = ['{}],"events":[' + sound, '{}],"events":[{},' + sound, sound + '],"x":[{}', f"{sound},{sound}", sound]
+    lines = frame(spark, "event_feed", [(number, "feed.json", payload) for number, payload in enumerate(payloads)])
+    assert rows_of(feed.parse_feed(lines).orderBy("line_id"), "status") == ["malformed"] * 4 + ["accepted"]
+
+
 def test_a_restarted_or_repeated_load_stores_no_line_twice(spark, tmp_path):
     # The second half of the last line is cut off for the test.
     payloads = (json.dumps(event()), json.dumps(event()), '{"event_name": "pa')
