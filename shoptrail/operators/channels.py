@@ -8,6 +8,9 @@ from operator import eq, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import lookup_join
+from shoptrail.sources.scratch import materialize
+
 OTHER = "Other"
 
 MATCHERS: Mapping[str, Callable[[Column, Column], Column]] = {
@@ -23,9 +26,6 @@ FIRST_TOUCH_FIELDS = {
     "campaign": "acquisition_campaign",
 }
 
-# A rule table up to this size becomes one expression. A larger one is joined.
-MAX_INLINE_RULES = 100
-
 
 @dataclass(frozen=True)
 class ChannelRule:
@@ -52,18 +52,6 @@ STANDARD_RULES = (
 )
 
 
-def _with_first_match(
-    rows: DataFrame, name: str, outcomes: Sequence[tuple[ChannelRule, Column]], fields: Mapping[str, str]
-) -> DataFrame:
-    """Add the column `name` with the outcome of the first rule that matches, or null."""
-    lowered = {f"_{rule.field}": F.lower(fields[rule.field]) for rule, _ in outcomes}
-    winner = F.when(F.lit(False), None)
-    for rule, outcome in outcomes:
-        value, matches = F.col(f"_{rule.field}"), MATCHERS[rule.kind]
-        winner = winner.when(reduce(or_, (matches(value, F.lit(text.lower())) for text in rule.texts)), outcome)
-    return rows.withColumns(lowered).withColumn(name, winner).drop(*lowered)
-
-
 def classify_channel(
     rows: DataFrame,
     rules: Sequence[ChannelRule] = STANDARD_RULES,
@@ -71,42 +59,35 @@ def classify_channel(
     name: str = "acquisition_channel",
 ) -> DataFrame:
     """Add each row's channel as the column `name`. `fields` says which columns the rules test."""
-    matched = _with_first_match(rows, name, [(rule, F.lit(rule.channel)) for rule in rules], fields)
-    return matched.withColumn(name, F.coalesce(name, F.lit(OTHER)))
+    lowered = {f"_{rule.field}": F.lower(fields[rule.field]) for rule in rules}
+    winner = F.when(F.lit(False), None)
+    for rule in rules:
+        value, matches = F.col(f"_{rule.field}"), MATCHERS[rule.kind]
+        winner = winner.when(reduce(or_, (matches(value, F.lower(F.lit(text))) for text in rule.texts)), rule.channel)
+    return rows.withColumns(lowered).withColumn(name, winner.otherwise(OTHER)).drop(*lowered)
 
 
-def classify_channel_by_rules(
-    sessions: DataFrame, rule_table: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
-) -> DataFrame:
-    """Per session, the id and channel of the winning row of an analyst's rule table.
+def classify_channel_by_rules(sessions: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Per session, the id and channel of the winning row of an analyst's rule table, of any size.
 
     The lowest priority wins, then the lowest id. A rule without text, or with an unknown field or kind,
-    matches nothing.
+    matches nothing. Rules are matched once per distinct origin, and the winners are joined back.
     """
     usable = rule_table.where(
         F.col("match_field").isin(*FIRST_TOUCH_FIELDS)
         & F.col("match_kind").isin(*MATCHERS)
         & F.col("match_text").isNotNull()
     )
-    rules = usable.orderBy("rule_priority", "rule_id").take(max_inline_rules + 1)
-    if 0 < len(rules) <= max_inline_rules:
-        outcomes = [
-            (
-                ChannelRule(rule.channel, rule.match_field, rule.match_kind, (rule.match_text,)),
-                F.named_struct(*map(F.lit, ("rule_id", rule.rule_id, "channel", rule.channel))),
-            )
-            for rule in rules
-        ]
-        matched = _with_first_match(sessions, "winner", outcomes, FIRST_TOUCH_FIELDS)
-    else:
-        matched = _join_rules(sessions, usable)
-    return matched.selectExpr(
-        "session_key", "bigint(winner.rule_id) AS rule_id", f"coalesce(winner.channel, '{OTHER}') AS channel"
+    origin = F.struct(*(F.lower(column).alias(field) for field, column in FIRST_TOUCH_FIELDS.items()))
+    sessions = materialize(sessions.select("session_key", origin.alias("origin")))
+    winners = materialize(_winning_rules(sessions.select("origin").distinct(), usable))
+    return lookup_join(sessions, winners, ["origin"], "left").selectExpr(
+        "session_key", "winner.rule_id", f"coalesce(winner.channel, '{OTHER}') AS channel"
     )
 
 
-def _join_rules(sessions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Find each session's `winner` in a rule table of any size.
+def _winning_rules(origins: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `winner` for each `origin` that a rule matches.
 
     Each value is cut into the pieces that a rule could equal, so that matching becomes an equi-join.
     """
@@ -115,9 +96,7 @@ def _join_rules(sessions: DataFrame, rules: DataFrame) -> DataFrame:
         F.min(F.struct("rule_priority", "rule_id", "channel")).alias("rule")
     )
     lengths = texts.groupBy(*shape).agg(F.collect_set(F.length("piece")).alias("lengths"))
-    values = sessions.select(
-        "session_key", *(F.lower(column).alias(field) for field, column in FIRST_TOUCH_FIELDS.items())
-    ).unpivot("session_key", list(FIRST_TOUCH_FIELDS), "match_field", "value")
+    values = origins.select("origin", "origin.*").unpivot("origin", list(FIRST_TOUCH_FIELDS), "match_field", "value")
     pieces = """
         CASE match_kind
             WHEN 'equals' THEN array(value)
@@ -126,10 +105,7 @@ def _join_rules(sessions: DataFrame, rules: DataFrame) -> DataFrame:
                 transform(sequence(1, greatest(length(value) - n + 1, 1)), start -> substr(value, start, n))))
         END"""
     # `lengths` has at most nine rows, one per field and kind.
-    return (
-        values.join(F.broadcast(lengths), "match_field", "left")
-        .select("session_key", *shape, F.explode_outer(F.array_distinct(F.expr(pieces))).alias("piece"))
-        .join(texts, [*shape, "piece"], "left")
-        .groupBy("session_key")
-        .agg(F.min("rule").alias("winner"))
+    candidates = values.join(F.broadcast(lengths), "match_field").select(
+        "origin", *shape, F.explode(F.array_distinct(F.expr(pieces))).alias("piece")
     )
+    return lookup_join(candidates, texts, [*shape, "piece"]).groupBy("origin").agg(F.min("rule").alias("winner"))

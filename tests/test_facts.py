@@ -70,10 +70,19 @@ def test_callers_can_bring_their_own_channel_rules(spark):
 
 
 @pytest.mark.parametrize("data_dir", ["shop", "messy"], indirect=True)
-def test_a_rule_table_too_large_to_inline_gives_the_same_channels(spark, data_dir):
+def test_a_long_rule_table_gives_the_same_channels(spark, data_dir):
     touches = sessions.session_first_touch(shop(spark, data_dir).stg_events)
-    joined = channels.classify_channel_by_rules(touches, read_input(spark, data_dir, "channel_rules"), 2)
-    assert_same_rows(joined, run_sql(statement("classify_channel_by_rules"), data_dir))
+    unused = frame(spark, "channel_rules", [(-at, 0, "source", "contains", f"no {at}", "None") for at in range(1, 300)])
+    classified = channels.classify_channel_by_rules(touches, read_input(spark, data_dir, "channel_rules").union(unused))
+    assert_same_rows(classified, run_sql(statement("classify_channel_by_rules"), data_dir))
+
+
+def test_a_rule_matches_its_own_text_in_letters_that_unicode_versions_case_differently(spark):
+    touches = sessions.session_first_touch(shop_of(spark, event(traffic_source={"source": "\u1c89É"})).stg_events)
+    table = frame(spark, "channel_rules", [(1, 1, "source", "equals", "\u1c89é", "Rare")])
+    assert rows_of(channels.classify_channel_by_rules(touches, table), "channel") == ["Rare"]
+    listed = [ChannelRule("Rare", "source", "equals", ("\u1c89é",))]
+    assert rows_of(channels.classify_channel(touches, listed), "acquisition_channel") == ["Rare"]
 
 
 def test_a_repeated_order_keeps_its_first_time_and_its_largest_amounts(spark):
