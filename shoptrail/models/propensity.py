@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import SECOND
 from shoptrail.operators.sessions import SESSION, describe_sessions, summarize_sessions
-from shoptrail.operators.skew import with_preceding
+from shoptrail.operators.skew import lookup_join, with_preceding
 from shoptrail.sources import files
 from shoptrail.sources.scratch import materialize
 
@@ -74,40 +75,43 @@ def split_examples(examples: DataFrame, holdout_start: date) -> tuple[DataFrame,
     return examples.where(~is_held_out), examples.where(is_held_out)
 
 
-def _features(trait_values: Sequence[Sequence[str]]) -> list[Column]:
+def _measures() -> dict[str, Column]:
     # n / (n + 1) levels off, so a robot's enormous counts carry no more weight than a regular's.
-    history = (F.expr(f"{name} / ({name} + 1)") for name in _HISTORY)
-    traits = (F.equal_null(trait, F.lit(value)).cast("double") for trait, value in trait_values)
-    return [*map(F.col, _OPENING), *history, *traits]
+    return {name: F.col(name) for name in _OPENING} | {name: F.expr(f"{name} / ({name} + 1)") for name in _HISTORY}
+
+
+def _trait_value(trait: str) -> Column:
+    return F.concat_ws("=", F.lit(trait), trait)
 
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A logistic regression on the opening, the history and the most common pairs of trait and value.
+    """A logistic regression on the opening, the history and every value of a trait that training has seen.
 
     `base_rate` is the share of training examples that purchased. If they all had one outcome, there are no
     weights and every score is that rate.
     """
 
     base_rate: float
-    trait_values: Sequence[Sequence[str]] = ()
+    trait_values: Sequence[str] = ()
     weights: Sequence[float] = ()
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, training: DataFrame, prior_strength: float = 4.0, max_trait_values: int = 30) -> "PropensityModel":
+    def fit(cls, training: DataFrame, prior_strength: float = 4.0) -> "PropensityModel":
         """Fit on `decision_examples`. The ridge penalty is fixed in total, so it fades as data grows.
 
-        Equal examples become one weighted row, so the optimiser's passes hardly grow with the data.
+        Equal examples become one weighted row, so the optimiser's passes hardly grow with the data. Trait values
+        are a sparse vector, and the penalty keeps the weights of rare ones small.
         """
         cases = materialize(training.groupBy("has_purchase", *_TRAITS, *_OPENING, *_HISTORY).count())
         size, base_rate = cases.selectExpr("sum(count)", "zeroifnull(sum(count * has_purchase) / sum(count))").first()
         if base_rate in (0, 1):
             return cls(base_rate)
-        values = cases.unpivot("count", list(_TRAITS), "trait", "value").groupBy("trait", "value")
-        common = values.agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "trait", "value")
-        trait_values = [[row.trait, row.value] for row in common.take(max_trait_values)]
-        vectors = cases.withColumn("features", array_to_vector(F.array(*_features(trait_values))))
+        cases = cases.withColumns(_measures() | {"traits": F.array(*map(_trait_value, _TRAITS))})
+        trait_values = sorted(value for (value,) in cases.select(F.explode("traits")).distinct().collect())
+        flagged = CountVectorizerModel.from_vocabulary(trait_values, "traits", "flags").transform(cases)
+        vectors = VectorAssembler(inputCols=[*_measures(), "flags"], outputCol="features").transform(flagged)
         regression = LogisticRegression(
             labelCol="has_purchase", weightCol="count", regParam=prior_strength / size, standardization=False, tol=1e-4
         ).fit(vectors)
@@ -127,8 +131,15 @@ class PropensityModel:
         """Add `purchase_probability` to `decision_examples`. Their outcome is not looked at."""
         if not self.weights:
             return examples.withColumn("purchase_probability", F.lit(self.base_rate))
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.trait_values), strict=True))
-        return examples.withColumn("purchase_probability", 1 / (1 + F.exp(-sum(terms, self.intercept))))
+        measures = _measures().values()
+        logit = sum((weight * measure for weight, measure in zip(self.weights, measures)), self.intercept)
+        weights = pa.table({"_value": self.trait_values, "_weight": self.weights[len(measures) :]})
+        weights = examples.sparkSession.createDataFrame(weights)
+        scored = examples.withColumn("_logit", logit)
+        for trait in _TRAITS:
+            scored = lookup_join(scored.withColumn("_value", _trait_value(trait)), weights, ["_value"], "left")
+            scored = scored.withColumn("_logit", F.expr("_logit + zeroifnull(_weight)")).drop("_value", "_weight")
+        return scored.withColumn("purchase_probability", F.expr("1 / (1 + exp(-_logit))")).drop("_logit")
 
 
 def holdout_quality(scored: DataFrame, baseline_rate: float) -> DataFrame:

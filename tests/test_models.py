@@ -83,6 +83,18 @@ def test_a_stored_model_scores_alike_and_its_quality_is_exact(spark, messy_dir,
     assert area == pytest.approx(roc_area(with_ties.toArrow().to_pandas()))
 
 
+def test_the_rarest_trait_value_moves_a_score_and_an_unseen_one_is_neutral(spark):
+    def visit(user, country):
+        return event(user=user, geo={"country": country})
+
+    common = [visit(f"u{number}", f"land {number % 50}") for number in range(200)]
+    others = visit("rare", "isle"), purchase("T1", at=HOUR, user="rare"), visit("new", "?")
+    examples = propensity.decision_examples(shop_of(spark, *common, *others).stg_events)
+    model = PropensityModel.fit(examples.where("country != '?'"))
+    scores = by_key(model.score(examples), "session_key", "purchase_probability")
+    assert scores["rare.1"] > 1.2 * scores["new.1"] and scores["new.1"] > scores["u0.1"]
+
+
 def test_training_without_a_purchase_gives_a_constant(spark):
     examples = propensity.decision_examples(shop_of(spark, event(), event("view_item", session=2)).stg_events)
     assert rows_of(PropensityModel.fit(examples).score(examples), "purchase_probability") == [0.0, 0.0]
