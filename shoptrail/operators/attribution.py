@@ -9,7 +9,7 @@ from shoptrail.functions.measures import total
 from shoptrail.functions.params import ParamSpec, string_param
 from shoptrail.functions.text import or_not_set, page_of
 from shoptrail.functions.times import HOUR, micros_between
-from shoptrail.operators.chains import MAX_DIRECT_STATES, solve_chain, success_probabilities
+from shoptrail.operators.chains import success_probabilities
 from shoptrail.operators.channels import classify_channel
 from shoptrail.operators.performance import session_kpis
 from shoptrail.operators.sessions import (
@@ -105,14 +105,26 @@ def markov_channel_attribution(visits: DataFrame) -> DataFrame:
     return visits.sparkSession.createDataFrame(pa.table(columns))
 
 
+def _conversion_chances(sessions: np.ndarray, conversions: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Each channel's chance to lead to a conversion. It is exactly 0 where none is reachable."""
+    hopeful = frontier = conversions > 0
+    while frontier.any():
+        frontier = moves[:, frontier].any(axis=1) & ~hopeful
+        hopeful = hopeful | frontier
+    chances = np.zeros(len(sessions))
+    balance = np.diag(sessions[hopeful]) - moves[np.ix_(hopeful, hopeful)]
+    chances[hopeful] = np.linalg.solve(balance, conversions[hopeful])
+    return chances.clip(0, 1)
+
+
 def _removal_effects(starts: np.ndarray, moves: np.ndarray, conversions: np.ndarray) -> np.ndarray:
     """Per channel, the share of conversions that is lost if every move into it ends the journey."""
     sessions = starts + moves.sum(axis=0)
-    chances = solve_chain(sessions, conversions, moves)
+    chances = _conversion_chances(sessions, conversions, moves)
     effects = np.zeros(len(sessions))
     for channel in np.flatnonzero(chances):
         others = np.arange(len(sessions)) != channel
-        remaining = (starts * others) @ solve_chain(sessions, conversions, moves * others)
+        remaining = (starts * others) @ _conversion_chances(sessions, conversions, moves * others)
         effects[channel] = 1 - remaining / (starts @ chances)
     return effects
 
@@ -156,7 +168,7 @@ def page_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def page_purchase_probability(events: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def page_purchase_probability(events: DataFrame) -> DataFrame:
     """Per page, the chance that a visit which moves on from it, as visits usually do, ends in a purchase."""
     observed = materialize(page_moves(events))
     # Each view is arrived at exactly once, and a move to the purchase is a success of the page before it.
@@ -169,6 +181,6 @@ def page_purchase_probability(events: DataFrame, max_direct_states: int = MAX_DI
         .where("state IS NOT NULL")
     )
     moves = observed.dropna().selectExpr("previous_page AS state", "page AS next_state", "moves")
-    return states.join(success_probabilities(states, moves, max_direct_states), "state").selectExpr(
+    return states.join(success_probabilities(states, moves), "state").selectExpr(
         "state AS page", "visits AS page_views", "probability AS purchase_probability"
     )

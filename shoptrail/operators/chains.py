@@ -3,162 +3,173 @@
 A chain is given as two tables. `states` has, per `state`, its number of `visits` and how many of them were
 followed by success, as `successes`. `moves` has, per `state` and `next_state`, the number of `moves`. All
 remaining visits ended in failure. As every observed walk ends, the solution is unique.
+
+The chances solve x = won + P x, which restarted GMRES does on Spark with one pass over the moves per step. A robot
+that circles in pages of its own costs it a few more steps, however long the robot stays. Inner products weigh
+states by their visits, which makes the system positive definite, so that every cycle makes progress.
 """
 
 import logging
-from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys, salted_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, stored_result
 
 logger = logging.getLogger(__name__)
 
-# A chain up to this size is solved directly, as a matrix of at most 50 MB. A larger one is iterated on Spark.
-MAX_DIRECT_STATES = 2500
-TOLERANCE = 1e-10
+# The root mean square, over all visits, by which the equations may be missed.
+TOLERANCE = 1e-14
 
-_STEPS_PER_PASS = 8
+# The most directions that are kept for each state before the solver starts again from what it has reached.
+RESTART_STEPS = 60
 
+_NEGLIGIBLE_SHARE = 1e-18
 
-def solve_chain(visits: np.ndarray, successes: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Each state's chance of success, from a matrix of move counts. It is exactly 0 where none is reachable."""
-    hopeful = frontier = successes > 0
-    while frontier.any():
-        frontier = moves[:, frontier].any(axis=1) & ~hopeful
-        hopeful = hopeful | frontier
-    chances = np.zeros(len(visits))
-    balance = np.diag(visits[hopeful]) - moves[np.ix_(hopeful, hopeful)]
-    chances[hopeful] = np.linalg.solve(balance, successes[hopeful])
-    return chances.clip(0, 1)
 
+def success_probabilities(states: DataFrame, moves: DataFrame, restart_steps: int = RESTART_STEPS) -> DataFrame:
+    """The `probability` of success from each `state`. It is exactly 0 where no moves lead to success."""
 
-def success_probabilities(
-    states: DataFrame, moves: DataFrame, max_direct_states: int = MAX_DIRECT_STATES
-) -> DataFrame:
-    """The `probability` of success from each `state`. Both tables are read more than once."""
-    head = states.limit(max_direct_states + 1).toArrow()
-    return _solve_directly(head, moves) if head.num_rows <= max_direct_states else _iterate(states, moves)
+    def solved() -> DataFrame:
+        nodes, edges = _numbered(states, moves)
+        shortcuts = _shortcuts(nodes, edges)
+        chances = _solve(*_between_junctions(nodes, edges, shortcuts), restart_steps)
+        ahead = salted_join(shortcuts, chances.withColumnRenamed("id", "target"), ["target"], "left")
+        chances = chances.union(ahead.selectExpr("id", "won + share * zeroifnull(chance)"))
+        return nodes.join(chances, "id").selectExpr("state", "least(greatest(chance, 0), 1) AS probability")
 
+    return stored_result(states.sparkSession, solved)
 
-def _solve_directly(states: pa.Table, moves: DataFrame) -> DataFrame:
-    spark, size = moves.sparkSession, states.num_rows
-    states = states.sort_by("state")
 
-    def numbered(state: str, number: str) -> DataFrame:
-        return F.broadcast(spark.createDataFrame(pa.table({state: states["state"], number: np.arange(size)})))
+def _numbered(states: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes with their `id`, `weight` and chance to have `won` next, and edges with the `share` going to a `target`.
 
-    cells = (
-        moves.join(numbered("state", "row"), "state")
-        .join(numbered("next_state", "column"), "next_state")
-        .select("row", "column", "moves")
-        .toArrow()
+    Staying in a state only delays the outcome, so those moves are left out.
+    """
+    stays = moves.where("state = next_state").select("state", F.col("moves").alias("stays"))
+    weighed = states.join(stays, "state", "left").withColumn("weight", F.expr("double(visits - zeroifnull(stays))"))
+    nodes = materialize(
+        weighed.selectExpr("state", "monotonically_increasing_id() AS id", "weight", "successes / weight AS won")
     )
-    matrix = np.zeros((size, size))
-    matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["moves"].to_numpy()
-    chances = solve_chain(states["visits"].to_numpy(), states["successes"].to_numpy(), matrix)
-    return spark.createDataFrame(pa.table({"state": states["state"], "probability": chances}))
+    targets = nodes.selectExpr("state AS next_state", "id AS target")
+    aimed = salted_join(moves.where("state != next_state"), targets, ["next_state"])
+    edges = HotKeys.of(moves, ["state"]).join(aimed, nodes).selectExpr("id", "target", "moves / weight AS share")
+    return nodes, materialize(edges)
 
 
-def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Follow the walks from all states a few steps at a time, keeping the shares that have `won` and `lost`.
+def _shortcuts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node with one way on: what is `won` along it, and the `share` that reaches the next junction, `target`.
 
-    Walks soon forget where they began. From then on, those still under way end in the same proportion from
-    every state, so there is no need to follow them to the end.
-    """
-    numbered = materialize(states.withColumn("id", F.monotonically_increasing_id()))
-    steps = _skip_forced_steps(_as_steps(numbered, moves))
-    ends = steps.where("target IS NULL").select("id", "won", "lost")
-    onward = steps.where("target IS NOT NULL").select("id", "target", "share")
-    popular, settled = HotKeys.of(onward, ["target"]), ends
-    for passes in count(1):
-        before = settled.selectExpr("id", "won AS won_before", "lost AS lost_before")
-        for _ in range(_STEPS_PER_PASS):
-            ahead = popular.join(onward, settled.withColumnRenamed("id", "target"))
-            settled = _added_up(ends.union(ahead.selectExpr("id", "share * won", "share * lost")), ["id"])
-        settled = materialize(settled.join(before, "id"))
-        winning_share, error = _outlook(settled, passes)
-        logger.info("the chances are known to within %.1e", error)
-        if error <= TOLERANCE:
-            break
-    chance = F.least(F.col("won") + winning_share * F.expr("1 - won - lost"), F.lit(1.0))
-    probability = F.when(chance > TOLERANCE, chance).otherwise(F.col("won"))
-    return numbered.join(settled, "id").select("state", probability.alias("probability"))
-
-
-def _outlook(settled: DataFrame, passes: int) -> tuple[float, float]:
-    """The share of wins among the walks that the last pass ended, and the error of assuming it for the rest.
-
-    That error is at most the largest departure of a state from the share, times the passes that a walk can
-    be expected to last.
+    A crawler's trail of a million pages would otherwise take a million steps. Each pass doubles the distance skipped.
     """
-    wins, endings = F.expr("won - won_before"), F.expr("(won - won_before) + (lost - lost_before)")
-    share, decided = settled.agg(F.try_divide(F.sum(wins), F.sum(endings)), F.expr("min(won + lost)")).first()
-    if share is None or decided == 0:
-        return 0.0, 1 - decided
-    departure = settled.agg(F.max(F.abs(wins - share * endings))).first()[0]
-    return share, departure * (passes + 1) / decided
-
-
-def _added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
-def _as_steps(numbered: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per state `id`, the `share` that moves to each `target`; and, with a null target, `won` and `lost`."""
-    targets = numbered.selectExpr("state AS next_state", "id AS target")
-    aimed = materialize(salted_join(moves, targets, ["next_state"]))
-    onward = salted_join(aimed, numbered, ["state"]).selectExpr(
-        "id", "target", "moves / visits AS share", "0D AS won", "0D AS lost"
-    )
-    ends = numbered.join(_added_up(moves.select("state", "moves"), ["state"]), "state", "left").selectExpr(
-        "id",
-        "bigint(NULL) AS target",
-        "0D AS share",
-        "successes / visits AS won",
-        "(visits - successes - zeroifnull(moves)) / visits AS lost",
+    ways = edges.groupBy("id").agg(F.count("*"), F.max("target"), F.max("share")).toDF("id", "ways", "target", "share")
+    forced = materialize(ways.where("ways = 1").join(nodes, "id").select("id", "won", "target", "share"))
+    while True:
+        beyond, skipped = forced.selectExpr("id AS target", "struct(won, target, share) AS beyond"), Observation()
+        doubled = (
+            salted_join(forced, beyond, ["target"], "left")
+            .observe(skipped, F.count("beyond").alias("nodes"))
+            .selectExpr(
+                "id",
+                "won + share * zeroifnull(beyond.won) AS won",
+                "nvl2(beyond, beyond.target, target) AS target",
+                "share * coalesce(beyond.share, 1) AS share",
+            )
+        )
+        # A trail that runs in a circle ends where it meets itself, or where hardly anyone is left on it.
+        ends = f"target <=> id OR share < {_NEGLIGIBLE_SHARE}"
+        forced = materialize(
+            doubled.selectExpr(
+                "id",
+                "if(target <=> id, won / (1 - share), won) AS won",
+                f"if({ends}, NULL, target) AS target",
+                f"if({ends}, 0, share) AS share",
+            )
+        )
+        if forced.isEmpty() or not skipped.get["nodes"]:
+            return forced
+
+
+def _between_junctions(nodes: DataFrame, edges: DataFrame, shortcuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chain without the nodes that have a shortcut. Edges to those nodes take it."""
+    leaving = salted_join(edges, shortcuts.select("id"), ["id"], "left_anti")
+    beyond = shortcuts.selectExpr("id AS target", "struct(won, target, share) AS beyond")
+    rerouted = materialize(
+        HotKeys.of(edges, ["target"])
+        .join(leaving, beyond, "left")
+        .selectExpr(
+            "id",
+            "share * zeroifnull(beyond.won) AS won",
+            "nvl2(beyond, beyond.target, target) AS target",
+            "share * coalesce(beyond.share, 1) AS share",
+        )
     )
-    return onward.unionByName(ends)
+    own = nodes.join(shortcuts, "id", "left_anti").select("id", "weight", "won")
+    junctions = own.union(rerouted.selectExpr("id", "0D", "won")).groupBy("id").sum("weight", "won").toDF(*own.columns)
+    return materialize(junctions), rerouted.where("target IS NOT NULL").drop("won")
 
 
-def _without_loops(steps: DataFrame) -> DataFrame:
-    """Staying in a state only delays the outcome, so drop those steps and scale up the others."""
-    leaving = materialize(steps.where("NOT id <=> target"))
-    totals = leaving.groupBy("id").agg(F.expr("sum(share + won + lost) AS total"))
-    scaled = (f"{name} / total AS {name}" for name in ("share", "won", "lost"))
-    return materialize(salted_join(leaving, totals, ["id"]).selectExpr("id", "target", *scaled))
+def _combination(coefficients: np.ndarray) -> Column:
+    """A weighted sum of each node's `basis` values."""
+    terms = F.zip_with("basis", F.lit(coefficients), lambda value, coefficient: value * coefficient)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def _skip_forced_steps(steps: DataFrame) -> DataFrame:
-    """Route steps past the states that have only one way on.
+class _Solver:
+    """GMRES with each node's share of the basis in its own row. Only inner products reach the driver.
 
-    A crawler's trail of a million pages would otherwise take a million iterations. Each pass skips a random
-    half of such states, so trails and cycles shrink geometrically.
+    A node that cannot reach success is exactly zero in every direction, and so in the result.
     """
-    for attempt in count():
-        steps = _without_loops(steps)
-        forced = materialize(
-            steps.groupBy(F.col("id").alias("target"))
-            .agg(
-                F.count("target").alias("ways_on"),
-                F.max("target").alias("beyond"),
-                *(F.sum(name).alias(f"then_{name}") for name in ("share", "won", "lost")),
-            )
-            .where("ways_on = 1")
-            .join(steps.select("target").distinct(), "target", "left_semi")
-        )
-        if forced.isEmpty():
-            return steps
-        skipped = forced.where(f"xxhash64(target, {attempt}) < xxhash64(beyond, {attempt})")
-        rerouted = salted_join(steps, skipped, ["target"], "left").selectExpr(
-            "id",
-            """stack(2, coalesce(beyond, target), share * coalesce(then_share, 1), won, lost,
-                        NULL, 0D, share * zeroifnull(then_won), share * zeroifnull(then_lost))
-               AS (target, share, won, lost)""",
-        )
-        steps = _added_up(rerouted, ["id", "target"])
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame) -> None:
+        self.edges, self.popular = edges, HotKeys.of(edges, ["target"])
+        self.goal = TOLERANCE * nodes.selectExpr("sqrt(zeroifnull(sum(weight)))").first()[0]
+        self.residual = np.inf if self.goal else 0.0
+
+    def _with_image(self, rows: DataFrame, vector: Column) -> DataFrame:
+        """Set `image` to the mean of a vector over the nodes that each node leads to."""
+        arriving = self.popular.join(self.edges, rows.select(F.col("id").alias("target"), vector.alias("value")))
+        images = arriving.groupBy("id").agg(F.expr("sum(share * value) AS image"))
+        return rows.drop("image").join(images, "id", "left").fillna(0, ["image"])
+
+    def _extended(self, rows: DataFrame, projection: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        """Add to the basis what `image` has beyond its `projection` on it, and take the image of that direction.
+
+        Also returns the inner products of the basis with the new direction, and with its image.
+        """
+        newest, products = len(projection), Observation()
+        rows = rows.withColumn("basis", F.array_append("basis", F.col("image") - _combination(projection)))
+        sums = (f"sum(weight * basis[{at}] * {by})" for by in (f"basis[{newest}]", "image") for at in range(newest + 1))
+        rows = self._with_image(rows, F.col("basis")[newest])
+        rows = materialize(rows.observe(products, F.expr(f"array({', '.join(sums)}) AS sums")))
+        return rows, np.reshape(products.get["sums"], (2, -1))
+
+    def cycle(self, nodes: DataFrame, steps: int) -> DataFrame:
+        """Improve each node's `chance` within so many directions, and note the `residual` that is left."""
+        rows = self._with_image(nodes, F.col("chance"))
+        rows = materialize(rows.withColumns({"image": F.expr("won + image - chance"), "basis": F.lit(np.empty(0))}))
+        gram, images, projection = np.zeros((steps + 1, steps + 1)), np.eye(steps + 1, k=-1), np.empty(0)
+        for size in range(1, steps + 2):
+            rows, (overlaps, image_overlaps) = self._extended(rows, projection)
+            gram[size - 1, :size] = gram[:size, size - 1] = overlaps
+            # The basis is orthogonal but not normalised, so the small problems are scaled by its lengths.
+            lengths = np.sqrt(gram.diagonal()[:size])
+            system = (np.eye(size, size - 1) - images[:size, : size - 1]) * lengths[:, None] / lengths[:-1]
+            rotation, triangle = np.linalg.qr(system, mode="complete")
+            self.residual = abs(lengths[0] * rotation[0, -1])
+            if self.residual <= self.goal:
+                break
+            projection = np.linalg.solve(gram[:size, :size] / np.outer(lengths, lengths), image_overlaps / lengths)
+            images[:size, size - 1] = projection = projection / lengths
+        logger.info("%d steps leave a residual of %.1e, where %.1e is wanted", size - 1, self.residual, self.goal)
+        amounts = np.linalg.solve(triangle[:-1], lengths[0] * rotation[0, :-1]) / lengths[:-1]
+        return rows.withColumn("chance", F.col("chance") + _combination(np.append(amounts, 0))).select(nodes.columns)
+
+
+def _solve(nodes: DataFrame, edges: DataFrame, restart_steps: int) -> DataFrame:
+    solver, nodes = _Solver(nodes, edges), nodes.withColumn("chance", F.col("won"))
+    while solver.residual > solver.goal:
+        nodes = stored_result(nodes.sparkSession, lambda start=nodes: solver.cycle(start, restart_steps))
+    return nodes.select("id", "chance")

@@ -1,15 +1,16 @@
 """The Markov models against brute force: the moves from SQL, and their matrix raised to a high power."""
 
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
 
 from shoptrail.operators import attribution, staging
+from shoptrail.operators.chains import success_probabilities
 from shoptrail.queries.attribution import markov_channel_attribution, page_purchase_probability
 from shoptrail.queries.catalog import statement
-from shoptrail.queries.inputs import shop
 from tests.builders import DAY, by_key, event, purchase, rows_of, shop_of, write_inputs
 from tests.compare import run_sql
 
@@ -45,23 +46,38 @@ def test_page_values(spark, data_dir):
     assert_page_values(page_purchase_probability(spark, data_dir), data_dir)
 
 
-def test_page_values_of_a_site_too_large_for_one_matrix(spark, tmp_path):
-    trails = {
-        1: [*(f"/crawl/{number}" for number in range(40)), "/", None],
-        2: ["/a", "/b"] * 15,
-        3: ["/", "/", "/cart", None],
-        4: ["/cart", "/", "/a"],
-        5: ["/"],
-        6: ["/", *Random(0).choices(["/trap/1", "/trap/2", "/trap/3", "/trap/4"], k=2000), None],
-    }
+def site(folder, *trails):
+    """One session for each list of pages. None stands for a purchase."""
     events = [
         event(at=at, session=session, params={"page_location": page}) if page else purchase("T", at=at, session=session)
-        for session, trail in trails.items()
+        for session, trail in enumerate(trails)
         for at, page in enumerate(trail)
     ]
-    data_dir = write_inputs(tmp_path, web_events=events)
-    pages = attribution.page_purchase_probability(shop(spark, data_dir).stg_events, max_direct_states=1)
-    assert_page_values(pages, data_dir)
+    return write_inputs(folder, web_events=events)
+
+
+def test_page_values_with_trails_circles_and_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attribution, "success_probabilities", partial(success_probabilities, restart_steps=8))
+    data_dir = site(
+        tmp_path,
+        [*(f"/crawl/{number}" for number in range(40)), "/", None],
+        ["/a", "/b"] * 15,
+        ["/x", "/y", "/z", "/x", "/y", None],
+        ["/", "/", "/cart", None],
+        ["/cart", "/", "/a"],
+        ["/"],
+        ["/", *Random(0).choices(["/trap/1", "/trap/2", "/trap/3", "/trap/4"], k=2000), None],
+        ["/help", "/", "/help", "/x"],
+    )
+    assert_page_values(page_purchase_probability(spark, data_dir), data_dir)
+
+
+def test_page_values_of_a_large_site_with_two_robots_of_which_one_buys(spark, tmp_path):
+    random, pages = Random(1), [f"/page/{number}" for number in range(2_600)]
+    robots = [random.choices([f"/robot/{robot}/{number}" for number in range(4)], k=5_000) for robot in range(2)]
+    visits = ([page, *random.choices(pages[:100], k=2), *[None] * (random.random() < 0.1)] for page in pages * 2)
+    data_dir = site(tmp_path, [pages[0], *robots[0], None], [pages[1], *robots[1]], *visits)
+    assert_page_values(page_purchase_probability(spark, data_dir), data_dir)
 
 
 def test_removal_effects(skewed_spark, data_dir):
