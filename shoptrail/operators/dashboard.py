@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import relative_change, session_rate
+from shoptrail.functions.measures import SESSION_RATES, relative_change, session_measure, session_rate, total
 from shoptrail.operators.performance import HEADLINE_KPIS, session_kpis
 from shoptrail.operators.products import USERS, shopping_rows
 from shoptrail.operators.skew import lookup_join
+from shoptrail.sources.scratch import materialize
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 DRILL_DIMENSIONS = ("week_start", "acquisition_channel", "device_category", "country", "user_type")
@@ -163,20 +164,33 @@ def kpi_cube(sessions: DataFrame, dimensions: Sequence[str] = DRILL_DIMENSIONS)
     )
 
 
-def _under_filters(
-    rows: DataFrame, date_column: str, lists: Mapping[str, str], filters: DataFrame, window: DateWindow
-) -> DataFrame:
-    """Each row once per saved filter that it passes. A null date or an empty list restricts nothing.
+class _SavedFilters:
+    """Saved filters as the bits of 64-bit words, so that a row is not copied for each filter that it passes."""
 
-    Filters are spread over their days, so rows meet them in an equi-join on the date.
-    """
-    filter_days = filters.withColumn(date_column, F.explode(window.calendar())).where(
-        f"({date_column} < start_date OR {date_column} > end_date) IS NOT TRUE"
-    )
-    passing = lookup_join(rows, filter_days.select("filter_id", date_column, *lists.values()), [date_column])
-    for column, values in lists.items():
-        passing = passing.where(f"{values} IS NULL OR size({values}) = 0 OR array_contains({values}, {column})")
-    return passing
+    def __init__(self, filters: DataFrame, window: DateWindow) -> None:
+        numbered = filters.coalesce(1).withColumn("number", F.monotonically_increasing_id().cast("int"))
+        self.bits = materialize(numbered.selectExpr("*", "number DIV 64 AS word", "shiftleft(1L, number % 64) AS bit"))
+        self.window = window
+
+    def applied(self, rows: DataFrame, date_column: str, lists: Mapping[str, str]) -> DataFrame:
+        """Add each `word` in which a row has `passed` filters. A null date or an empty list restricts nothing."""
+        days = self.bits.withColumn(date_column, F.explode(self.window.calendar())).where(
+            f"({date_column} < start_date OR {date_column} > end_date) IS NOT TRUE"
+        )
+        unrestricted = (F.expr(f"bit_or(if(size({values}) > 0, 0, bit)) AS any_{values}") for values in lists.values())
+        by_day = days.groupBy("word", date_column).agg(F.bit_or("bit").alias("passed"), *unrestricted)
+        rows = lookup_join(rows, by_day, [date_column])
+        for column, values in lists.items():
+            listed = self.bits.withColumn(column, F.explode(values)).groupBy("word", column)
+            rows = lookup_join(rows, listed.agg(F.bit_or("bit").alias("listed")), ["word", column], "left")
+            rows = rows.withColumn("passed", F.expr(f"passed & (any_{values} | zeroifnull(listed))")).drop("listed")
+        return rows.where("passed != 0")
+
+    def per_filter(self, totals: DataFrame) -> DataFrame:
+        """Each row of an aggregate once for each `filter_id` and `bit` that it has `passed`."""
+        set_bits = "filter(transform(sequence(0, 63), at -> shiftleft(1L, at)), bit -> (passed & bit) != 0)"
+        spread = totals.withColumn("bit", F.explode(F.expr(set_bits)))
+        return lookup_join(spread, self.bits.select("word", "bit", "filter_id"), ["word", "bit"])
 
 
 def filtered_kpis(sessions: DataFrame, filters: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -189,24 +203,72 @@ def filtered_kpis(sessions: DataFrame, filters: DataFrame, window: DateWindow =
         "checkout_completion_rate",
         "average_order_value_usd",
     )
-    passing = _under_filters(sessions, "session_date", _SESSION_FILTERS, filters, window)
-    kpis = session_kpis(passing, ["filter_id"], (*totals, *rates))
+    additive = list(dict.fromkeys(measure for rate in rates for measure in SESSION_RATES[rate]))
+    saved = _SavedFilters(filters, window)
+    passing = saved.applied(sessions, "session_date", _SESSION_FILTERS).withColumn("pattern", F.col("passed"))
+    # One grouping adds up the sessions that pass the same filters, and the other finds all that each user passes.
+    groupings = [("word", "pattern"), ("word", "user_pseudo_id")]
+    cells = passing.groupingSets(groupings, "word", "pattern", "user_pseudo_id").agg(
+        F.grouping("pattern").cast("long").alias("users"),
+        F.bit_or("passed").alias("passed"),
+        *map(session_measure, additive),
+    )
+    cells = cells.withColumns({name: F.expr(f"if(users = 0, {name}, 0)") for name in additive})
+    patterns = cells.groupBy("word", "passed").agg(*_sums("users", *additive))
+    kpis = saved.per_filter(patterns).groupBy("filter_id").agg(*_sums("users", *additive))
+    kpis = kpis.select("filter_id", *totals, *map(session_rate, rates))
     return filters.select("filter_id").join(kpis, "filter_id", "left").fillna(0, totals)
 
 
+def filtered_kpi_cards(sessions: DataFrame, filters: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The five cards under each saved filter: the filtered value, and its latest week against the one before.
+
+    Only weeks with passing sessions count, and only their days within the filter.
+    """
+    additive, saved = ("sessions", "purchase_sessions", "transactions", "revenue_usd"), _SavedFilters(filters, window)
+    passing = saved.applied(sessions, "session_date", _SESSION_FILTERS)
+    patterns = session_kpis(passing, ["word", "passed", "week_start"], additive)
+    weeks = saved.per_filter(patterns).groupBy("filter_id", "week_start").agg(*_sums(*additive))
+    weeks = weeks.withColumn("week", F.struct("week_start", *additive))
+    periods = filters.select("filter_id").join(weeks, "filter_id", "left").groupBy("filter_id").agg(
+        F.struct(*(total(name).alias(name) for name in additive)).alias("whole"),
+        F.sort_array(F.collect_list("week"), asc=False).alias("weeks"),
+    )
+    latest, previous = F.get("weeks", 0), F.get("weeks", 1)
+
+    def value(card: str, period: Column) -> Column:
+        if card in SESSION_RATES:
+            return F.try_divide(*(period[measure] for measure in SESSION_RATES[card]))
+        return period[card].cast("double")
+
+    cards = (
+        F.struct(
+            F.lit(card).alias("card"),
+            value(card, F.col("whole")).alias("card_value"),
+            latest.week_start.alias("week_start"),
+            previous.week_start.alias("previous_week_start"),
+            value(card, latest).alias("week_value"),
+            value(card, previous).alias("previous_week_value"),
+            relative_change(value(card, latest), value(card, previous)).alias("week_change"),
+        )
+        for card in _WEEKLY_CHANGES.values()
+    )
+    return periods.select("filter_id", F.inline(F.array(*cards)))
+
+
 def product_user_rates(
     governed_items: DataFrame, filters: DataFrame, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Per saved filter and product, its cart and purchasing users over its viewers, in any event order."""
-    lists = {"item_category": "item_categories"}
-    per_user = (
-        _under_filters(shopping_rows(governed_items), "event_date", lists, filters, window)
-        .groupBy("filter_id", "item_id", "user_pseudo_id")
-        .agg(*(F.bool_or(F.col("event_name") == event).alias(name) for event, name in USERS.items()))
-    )
-    products = per_user.groupBy("filter_id", "item_id").agg(
-        *(F.count_if(F.col(name) & F.isnotnull("user_pseudo_id")).alias(name) for name in USERS.values())
+    saved, kinds = _SavedFilters(filters, window), list(USERS.values())
+    passing = saved.applied(shopping_rows(governed_items), "event_date", {"item_category": "item_categories"})
+    per_user = passing.groupBy("word", "item_id", "user_pseudo_id").agg(
+        F.bit_or("passed").alias("passed"),
+        *(F.expr(f"bit_or(if(event_name = '{event}', passed, 0)) AS {name}") for event, name in USERS.items()),
     )
+    patterns = per_user.groupBy("word", "item_id", "passed", *kinds).agg(F.count("user_pseudo_id").alias("users"))
+    counts = (F.expr(f"sum(if(({name} & bit) != 0, users, 0)) AS {name}") for name in kinds)
+    products = saved.per_filter(patterns).groupBy("filter_id", "item_id").agg(*counts)
     return products.withColumns(
         {
             "view_to_cart_rate": F.try_divide("add_to_cart_users", "product_view_users"),
