@@ -13,13 +13,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models.propensity import PropensityModel, decision_examples
-from shoptrail.operators.quality import GateFailed, publish_gate
-from shoptrail.plans import build, publish, refresh
-from shoptrail.plans.report import render, report
+from shoptrail.operators.quality import GateFailed, publish_gate, rank_audit
+from shoptrail.plans import build, publish, refresh, stored
+from shoptrail.plans.report import pages, show
 from shoptrail.plans.tables import ShopTables
 from shoptrail.queries.catalog import all_queries
 from shoptrail.session import build_session
 from shoptrail.sources import feed, files, manifest, shards
+from shoptrail.sources.deliveries import ChangedDelivery
 from shoptrail.sources.extracts import ExtractError
 from shoptrail.sources.inputs import read_table
 from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, MissingTable, Warehouse, checked_name
@@ -34,6 +35,7 @@ _REFUSALS = (
     GateFailed,
     manifest.StaleManifest,
     refresh.RefreshMismatch,
+    ChangedDelivery,
     ExtractError,
     MissingTable,
     FileNotFoundError,
@@ -55,57 +57,87 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location)
 
 
+def _print(table: DataFrame) -> None:
+    for page in pages(table):
+        print(page, end="\n\n")
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the twelve warehouse tables, audit them and report the findings."""
     tables = ShopTables(_input(spark, args.events, "web_events"), args.window)
     warehouse = _warehouse(spark, args).with_layouts(PRODUCTION_LAYOUTS if args.partitioned else {})
-    report("tables", build.build_warehouse(tables, warehouse))
+    show("tables", build.build_warehouse(tables, warehouse))
     build.report_findings(tables, warehouse)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check the stored tables as they stand, and renew or withdraw their approval for publication."""
+    warehouse = _warehouse(spark, args)
+    results = stored.audit_warehouse(warehouse, _input(spark, args.events, "web_events"))
+    show("audit", rank_audit(results))
+    publish_gate(results, see=warehouse.address(build.AUDIT))
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild facts and marts, or report findings, from the stored tables alone."""
+    stored.run_from_warehouse(_warehouse(spark, args), args.results)
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Compare a build with a verified one row by row, and store the rows that differ."""
+    verified, results = (Warehouse(spark, location=folder) for folder in (args.verified, args.output))
+    _print(stored.compare_builds(verified, _warehouse(spark, args), results).orderBy("table_name"))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Release a built warehouse as CSV extracts with a manifest, if it passes all checks."""
-    warehouse = _warehouse(spark, args)
-    tables = build.load_warehouse(warehouse)
-    print(publish.publish(tables, args.destination, audit_table=warehouse.address(build.AUDIT)))
+    print(publish.publish(_warehouse(spark, args), args.destination))
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check the current release against its manifest, and its snapshots against each other."""
     root = publish.current_release(spark, args.destination)
     verified = publish.verify_release(spark, root)
-    report("extracts", verified)
+    show("extracts", verified)
     manifest.require_current(verified, root)
-    report("release checks", publish_gate(publish.reconcile_release(spark, root), see=root))
+    show("release checks", publish_gate(publish.reconcile_release(spark, root), see=root))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's cards and chart series from the current release."""
     root = publish.current_release(spark, args.destination)
-    print(render(publish.published_cards(spark, root)), render(publish.published_series(spark, root)), sep="\n\n")
+    _print(publish.published_cards(spark, root))
+    _print(publish.published_series(spark, root))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load JSON event lines into the daily shards, and quarantine the unusable ones."""
     store = feed.ingest_feed(_input(spark, args.feed, "event_feed"), args.shards, args.quarantine)
-    report("lines in quarantine", store.quarantined.groupBy("status").count())
+    show("lines in quarantine", store.quarantined.groupBy("status").count())
 
 
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
     """Insert the late events that the daily shards lack."""
     merged = shards.merge_late_events(_input(spark, args.late, "late_events"), args.shards)
-    report("late events", merged.orderBy("event_date"))
+    show("late events", merged.orderBy("event_date"))
 
 
 def _start_refresh(spark: SparkSession, args: Namespace) -> None:
-    """Store the facts and the daily mart in a form that late events can update."""
+    """Store the warehouse tables in a form that late events can update."""
     tables = ShopTables(_input(spark, args.events, "web_events"), args.window)
-    refresh.start_refreshable(tables, _warehouse(spark, args))
+    names = refresh.CORE_TABLES if args.core_only else build.WAREHOUSE_TABLES
+    refresh.start_refreshable(tables, _warehouse(spark, args), names)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Update the facts and the daily mart from the late events delivered since the last run."""
-    refresh.apply_deliveries(_warehouse(spark, args), _input(spark, args.late, "late_events"), args.delivered_before)
+    """Update the stored tables from the late events that no run has applied."""
+    refresh.apply_deliveries(_warehouse(spark, args), _existing(spark, args.late), args.delivered_before)
+
+
+def _refresh_and_release(spark: SparkSession, args: Namespace) -> None:
+    """Refresh all tables, audit them, and release new extracts if they pass."""
+    raw, late = _input(spark, args.events, "web_events"), _existing(spark, args.late)
+    print(refresh.refresh_and_release(_warehouse(spark, args), raw, late, args.destination, args.delivered_before))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +154,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables, or on a warehouse that was built from it."""
     query = all_queries()[args.name]
     offered = {"window": args.window, "warehouse": _warehouse(spark, args) if args.namespace or args.location else None}
     options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
@@ -130,7 +162,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        print(render(result))
+        _print(result)
 
 
 def _instant(text: str) -> datetime:
@@ -160,6 +192,11 @@ def _parser() -> ArgumentParser:
 
     building = command("build", _build, events, target, dates)
     building.add_argument("--partitioned", action="store_true", help="store the six large tables by date")
+    command("audit", _audit, events, target)
+    command("run", _run, target).add_argument("results", nargs="+", choices=stored.INPUTS, metavar="result")
+    comparing = command("compare", _compare, target)
+    comparing.add_argument("--verified", required=True, help="folder of the tables to compare with")
+    comparing.add_argument("--output", required=True, help="folder for the table of differing rows")
     command("publish", _publish, target, release)
     command("verify", _verify, release)
     command("dashboard", _dashboard, release)
@@ -168,9 +205,13 @@ def _parser() -> ArgumentParser:
     ingesting.add_argument("--feed", required=True, help="Parquet with line_id, file_name and payload")
     ingesting.add_argument("--quarantine", required=True, help="folder for the rejected lines")
     command("merge-late", _merge_late, late, store)
-    command("start-refresh", _start_refresh, events, target, dates)
-    refreshing = command("refresh", _refresh, late, target)
-    refreshing.add_argument("--delivered-before", type=_instant, help="ISO time, in UTC unless it has an offset")
+    starting = command("start-refresh", _start_refresh, events, target, dates)
+    starting.add_argument("--core-only", action="store_true", help="keep just the two facts and the daily mart")
+    for refreshing in (
+        command("refresh", _refresh, late, target),
+        command("refresh-and-release", _refresh_and_release, events, late, target, release),
+    ):
+        refreshing.add_argument("--delivered-before", type=_instant, help="ISO time, in UTC unless it has an offset")
 
     streaming = command("stream", _stream, events, target, dates)
     streaming.add_argument("table", choices=LIVE_JOBS)
@@ -186,10 +227,10 @@ def _parser() -> ArgumentParser:
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{name:34} {query.__doc__}" for name, query in sorted(queries.items()))
     querying.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
-    querying.add_argument("--data", required=True, help="folder with web_events.parquet and the other inputs")
+    querying.add_argument("--data", default=".", help="folder with web_events.parquet and the other inputs")
     querying.add_argument("--output", help="a new folder for the result as Parquet, instead of showing it")
-    querying.add_argument("--namespace", help="where a query that stores a table keeps it")
-    querying.add_argument("--location", help="folder of that table; with neither option, it is temporary")
+    querying.add_argument("--namespace", help="a warehouse to read if it is built, and to store results in")
+    querying.add_argument("--location", help="folder of that warehouse; with neither option, it is temporary")
     return parser
 
 

@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stored state is laid out by these numbers, so a change needs a new warehouse.
+_SESSION_BUCKETS = 128
+_USER_BUCKETS = 16
+
 
 def session_key() -> Column:
     """Session ids are only unique per browser, so the key includes the user."""
@@ -14,6 +18,20 @@ def session_id_of_key() -> Column:
     return F.expr("bigint(substring_index(session_key, '.', -1))")
 
 
+def session_bucket() -> Column:
+    """The folder for a session's state.
+
+    An id is usually the session's start in epoch seconds, so the sessions of a day share a folder and late events
+    concern few of them. Other ids only lose that saving.
+    """
+    return F.pmod(F.floor(session_id_of_key() / 86_400), F.lit(_SESSION_BUCKETS)).cast("int")
+
+
+def user_bucket() -> Column:
+    """The folder for the state of a user's orders."""
+    return F.pmod(F.hash("user_pseudo_id"), F.lit(_USER_BUCKETS))
+
+
 def transaction_order_key() -> Column:
     """Users can share a transaction id, so the key includes the user."""
     return F.expr("concat(user_pseudo_id, '|tx|', transaction_id)")

@@ -1,10 +1,16 @@
-"""Active users over rolling periods. Daily user counts cannot be added up, but their sketches can."""
+"""Audiences: how many users are active over rolling periods, and what to show each when they return.
+
+Daily user counts cannot be added up, but their sketches can.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import if_set, squeeze_space
+from shoptrail.operators.skew import with_preceding
+
 ALL_CHANNELS = "All"
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -40,3 +46,27 @@ def approx_distinct_users(sketches: DataFrame, window_days: Sequence[int] = (1,
 
     periods = days.withColumn("periods", F.array(*map(period, window_days)))
     return periods.select("session_date", "acquisition_channel", F.inline("periods"))
+
+
+def remarketing_audiences(governed_items: DataFrame) -> DataFrame:
+    """Per user and tidied product name, the first audience that applies, with its time and rank by recency.
+
+    A product is in the saved cart until it is removed or bought, then one to buy again, and else recently viewed.
+    """
+    actions = ("view_item", "add_to_cart", "remove_from_cart", "purchase")
+    latest = (
+        governed_items.where(F.col("event_name").isin(*actions) & F.isnotnull("user_pseudo_id"))
+        .groupBy("user_pseudo_id", squeeze_space("item_name").alias("item_name"))
+        .agg(*(F.expr(f"max(if(event_name = '{action}', event_ts, NULL)) AS {action}") for action in actions))
+        .where(if_set("item_name").isNotNull())
+    )
+    choice = """CASE
+        WHEN add_to_cart IS NOT NULL AND (greatest(remove_from_cart, purchase) >= add_to_cart) IS NOT TRUE
+            THEN struct('saved_cart' AS audience, add_to_cart AS last_ts)
+        WHEN purchase IS NOT NULL THEN struct('buy_again' AS audience, purchase AS last_ts)
+        WHEN view_item IS NOT NULL THEN struct('recently_viewed' AS audience, view_item AS last_ts)
+    END"""
+    members = latest.withColumn("choice", F.expr(choice)).where("choice IS NOT NULL")
+    members = members.selectExpr("user_pseudo_id", "item_name", "choice.*", "-unix_micros(choice.last_ts) AS age")
+    ranked = with_preceding(members, ["user_pseudo_id", "audience"], ["age", "item_name"], sums={"newer": F.lit(1)})
+    return ranked.withColumn("recency_rank", F.col("newer") + 1).drop("age", "newer")

@@ -1,22 +1,22 @@
 """Ordered funnels: a stage is reached by the earliest matching event at or after the previous stage.
 
 Each matching event becomes a mark, a pair of time and stage index. Walking a key's marks in order gives its
-path. A robot's session is too long to gather in one place, so marks are first gathered per minute, then per
-day, and each group is cut down to the few marks that some path through it could use. No list grows with the
-number of events in a session, and the whole funnel needs one scan and no join.
+path. A robot's session is too long to gather in one place, so marks are first gathered per tenth of a second, then
+per quarter of an hour, and each group is cut down to the few marks that some path through it could use. So every
+list is bounded by the distinct times that it can hold, and the whole funnel needs one scan and no join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, MINUTE, SECOND, micros_between
-from shoptrail.operators.skew import lookup_join, lower_median
+from shoptrail.functions.times import MINUTE, SECOND, micros_between
+from shoptrail.operators.skew import lower_median
 from shoptrail.operators.staging import in_sessions
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import empty_table, materialize
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,14 @@ PURCHASE_FUNNEL = (
     Stage("purchase", "Purchase", "purchase"),
 )
 
+# The spans of time, in microseconds, over which marks are gathered in turn. Each divides the next.
+_SPANS = (SECOND // 10, 15 * MINUTE)
+
+# So many funnel definitions are followed in one pass over the events.
+FUNNELS_PER_PASS = 256
+
+_NO_MARKS = "CAST(array() AS ARRAY<STRUCT<at BIGINT, stage INT>>)"
+
 # Shorter lists of marks are not worth cutting down.
 _SHORT_LIST = 16
 
@@ -49,14 +57,19 @@ def _walk(marks: str, first_stage: str) -> str:
     Marks at one time sort by stage, so equal timestamps count as being in order.
     """
     return f"""
-        aggregate(sort_array({marks}), CAST(array() AS ARRAY<STRUCT<at BIGINT, stage INT>>),
+        aggregate(sort_array({marks}), {_NO_MARKS},
                   (path, mark) -> if(mark.stage = {first_stage} + size(path), array_append(path, mark), path))"""
 
 
-def _usable_marks() -> Column:
-    """The `marks` that some path can use, whichever stage it is waiting for: n(n + 1) / 2 at most."""
-    walks = f"transform(array_distinct(marks.stage), awaited -> {_walk('marks', 'awaited')})"
-    return F.expr(f"if(size(marks) <= {_SHORT_LIST}, marks, array_distinct(flatten({walks})))")
+def _follow(route: str) -> str:
+    """SQL for the `marks` that a path uses if it wants the stages of the array `route`, in any order and repeated."""
+    in_turn = "mark.stage = wanted AND (size(path) = 0 OR mark.at >= try_element_at(path, -1).at)"
+    step = f"(path, wanted) -> array_append(path, array_min(filter(marks, mark -> {in_turn})))"
+    return f"array_compact(aggregate({route}, {_NO_MARKS}, {step}))"
+
+
+# The paths through a list of marks, one for each stage that may be awaited. They use n(n + 1) / 2 marks at most.
+_ALL_WALKS = f"transform(array_distinct(marks.stage), awaited -> {_walk('marks', 'awaited')})"
 
 
 def stage_events(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
@@ -69,21 +82,21 @@ def stage_events(events: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     return events.where(F.col("event_name").isin(names)).withColumn("stage", F.explode(served))
 
 
-def minute_marks(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and `minute`, the `marks` that can be part of a path. This also works on a stream."""
-    at = F.unix_micros("event_ts")
-    gathered = staged.groupBy(*keys, F.floor(at / MINUTE).alias("minute")).agg(
-        F.collect_set(F.struct(at.alias("at"), "stage")).alias("marks")
-    )
-    return gathered.withColumn("marks", _usable_marks())
+def gathered_marks(staged: DataFrame, keys: Sequence[str], walks: str = _ALL_WALKS) -> DataFrame:
+    """Per key of `stage_events`, the `marks` that one of the `walks` through their span of time can use."""
+    at, usable = F.unix_micros("event_ts"), f"if(size(marks) <= {_SHORT_LIST}, marks, array_distinct(flatten({walks})))"
+    spans = [F.floor(at / span).alias(f"span_{span}") for span in reversed(_SPANS)]
+    groups = staged.groupBy(*keys, *spans).agg(F.collect_set(F.struct(at.alias("at"), "stage")).alias("marks"))
+    for _ in _SPANS:
+        wider = groups.withColumn("marks", F.expr(usable)).groupBy(groups.columns[:-2])
+        groups = wider.agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    return groups
 
 
-def stage_times(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key of `minute_marks`, the array `times` of epoch microseconds at which it reaches each stage."""
-    gather = F.flatten(F.collect_list("marks")).alias("marks")
-    days = minutes.groupBy(*keys, F.floor(F.col("minute") / (DAY // MINUTE))).agg(gather)
-    whole = days.withColumn("marks", _usable_marks()).groupBy(*keys).agg(gather)
-    return whole.where("array_contains(marks.stage, 0)").selectExpr(*keys, f"{_walk('marks', '0')}.at AS times")
+def trace(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key that enters the funnel, the array `times` of epoch microseconds at which it reaches each stage."""
+    entered = gathered_marks(staged, keys).where("array_contains(marks.stage, 0)")
+    return entered.selectExpr(*keys, f"{_walk('marks', '0')}.at AS times")
 
 
 def time_columns(stages: Sequence[Stage]) -> list[Column]:
@@ -91,14 +104,10 @@ def time_columns(stages: Sequence[Stage]) -> list[Column]:
     return [F.timestamp_micros(F.get("times", at)).alias(stage.time_column) for at, stage in enumerate(stages)]
 
 
-def _trace(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stage_times(minute_marks(staged, keys), keys)
-
-
 def funnel_paths(events: DataFrame, stages: Sequence[Stage] = PURCHASE_FUNNEL) -> DataFrame:
     """Per session that enters the funnel, the time at which it reaches each stage."""
     staged = stage_events(in_sessions(events), stages)
-    return _trace(staged, ["session_key"]).select("session_key", *time_columns(stages))
+    return trace(staged, ["session_key"]).select("session_key", *time_columns(stages))
 
 
 def _with_steps(counts: DataFrame, previous: Column) -> DataFrame:
@@ -128,15 +137,33 @@ def ordered_funnel(events: DataFrame, stages: Sequence[Stage] = PURCHASE_FUNNEL)
     )
 
 
+def _funnel_ends(events: DataFrame, funnels: Mapping[str, Sequence[str | None]]) -> DataFrame:
+    """Per funnel and last `stage` reached, the sessions that `ended_here`.
+
+    A mark stands for an event name, so each event is gathered once, however many funnels and stages it serves.
+    """
+    names = sorted({name for stages in funnels.values() for name in stages} - {None})
+    routes = [tuple(-1 if name is None else names.index(name) for name in stages) for stages in funnels.values()]
+
+    def along(routes: Iterable[Sequence[int]], result: str) -> str:
+        listed = ", ".join(f"array({', '.join(map(str, route))})" for route in routes)
+        return f"transform(array({listed}), route -> {result})"
+
+    remainders = sorted({route[done:] for route in routes for done in range(len(route))})
+    staged = stage_events(in_sessions(events), [Stage(name, name, name) for name in names])
+    sessions = gathered_marks(staged, ["session_key"], along(remainders, _follow("route")))
+    last_stages = along(routes, f"size({_follow('route')}) - 1")
+    ends = sessions.selectExpr(f"posexplode({last_stages}) AS (funnel, stage)").groupBy("funnel", "stage").count()
+    return ends.select(F.get(F.lit(list(funnels)), "funnel"), "stage", "count")
+
+
 def custom_funnels(events: DataFrame, specs: DataFrame) -> DataFrame:
-    """Stage counts and step losses of every funnel in `specs`, all in one pass over the events."""
+    """Stage counts and step losses of every funnel in `specs`, with hundreds of funnels to a pass over the events."""
     stages = specs.select("funnel_name", F.posexplode("stages").alias("stage", "event_name"))
-    staged = lookup_join(in_sessions(events).select("session_key", "event_ts", "event_name"), stages, ["event_name"])
-    ended = (
-        _trace(staged, ["funnel_name", "session_key"])
-        .groupBy("funnel_name", (F.size("times") - 1).alias("stage"))
-        .agg(F.count("*").alias("ended_here"))
-    )
+    definitions = specs.where("size(stages) > 0").select("funnel_name", "stages").toLocalIterator()
+    ended = empty_table(specs.sparkSession, "funnel_name STRING, stage INT, ended_here BIGINT")
+    while funnels := dict(islice(definitions, FUNNELS_PER_PASS)):
+        ended = ended.union(_funnel_ends(events, funnels))
     in_order = Window.partitionBy("funnel_name").orderBy("stage")
     from_here = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     counts = stages.join(ended, ["funnel_name", "stage"], "left").withColumn(
@@ -158,7 +185,7 @@ def cross_session_funnel(events: DataFrame, stages: Sequence[Stage] = PURCHASE_F
     scopes = F.expr("explode(array_distinct(array(NULL, session_key)))")
     staged = stage_events(events.where("user_pseudo_id IS NOT NULL"), stages).withColumn("scope", scopes)
     users = (
-        _trace(staged, ["user_pseudo_id", "scope"])
+        trace(staged, ["user_pseudo_id", "scope"])
         .groupBy("user_pseudo_id")
         .agg(
             F.expr("max(if(scope IS NULL, times, NULL)) AS times"),

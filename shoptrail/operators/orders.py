@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import order_key, order_key_source
@@ -12,17 +12,20 @@ from shoptrail.operators.staging import in_sessions
 
 _AMOUNTS = ("order_revenue_usd", "item_quantity", "unique_items")
 
+SEQUENCE_COLUMNS = ("order_number_observed", "previous_order_date", "days_since_previous_order")
 SESSION_ATTRIBUTES = ("acquisition_channel", *FIRST_TOUCH, "user_type")
 
 
-def merge_orders(versions: DataFrame) -> DataFrame:
-    """One row per `order_key`: the context of its earliest version, and the largest of each amount.
+def merge_orders(versions: DataFrame, **more: Column) -> DataFrame:
+    """One row per `order_key`: the context of its earliest version, the largest of each amount, and `more` aggregates.
 
     The result can be merged again, so orders from separate deliveries combine in the same way.
     """
     earliest = F.min(F.struct("order_ts", "user_pseudo_id", "session_key", "order_date", "transaction_id"))
     merged = versions.groupBy("order_key").agg(
-        earliest.alias("earliest"), *(F.max(amount).alias(amount) for amount in _AMOUNTS)
+        earliest.alias("earliest"),
+        *(F.max(amount).alias(amount) for amount in _AMOUNTS),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     return merged.selectExpr("*", "earliest.*").select(
         "order_key",
@@ -33,11 +36,12 @@ def merge_orders(versions: DataFrame) -> DataFrame:
         "user_pseudo_id",
         "session_key",
         *_AMOUNTS,
+        *more,
     )
 
 
-def govern_orders(events: DataFrame) -> DataFrame:
-    """Merge the staged purchases that have a session into one row per order."""
+def govern_orders(events: DataFrame, **more: Column) -> DataFrame:
+    """Merge the staged purchases that have a session into one row per order, as `merge_orders` does."""
     purchases = in_sessions(events.where("event_name = 'purchase'"))
     versions = purchases.withColumn("order_key", order_key()).withColumnsRenamed(
         {
@@ -47,7 +51,7 @@ def govern_orders(events: DataFrame) -> DataFrame:
             "total_item_quantity": "item_quantity",
         }
     )
-    return merge_orders(versions)
+    return merge_orders(versions, **more)
 
 
 def sequence_orders(governed: DataFrame) -> DataFrame:

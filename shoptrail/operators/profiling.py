@@ -1,4 +1,7 @@
-"""Profiles of the raw export, to be read before trusting anything that is built on it."""
+"""Profiles of the export, to be read before trusting anything that is built on it.
+
+Staging keeps every event of the window, so all but the profile of the parameters take the staged events.
+"""
 
 from collections.abc import Sequence
 
@@ -7,18 +10,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import order_key
 from shoptrail.functions.measures import total
-from shoptrail.functions.params import int_param
-from shoptrail.functions.times import shard_date
 from shoptrail.operators.funnels import PURCHASE_FUNNEL, Stage
-from shoptrail.operators.staging import stg_events
-from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
-_DIMENSIONS = {
-    "acquisition_source": "traffic_source.source",
-    "acquisition_medium": "traffic_source.medium",
-    "device_category": "device.category",
-    "country": "geo.country",
-}
+_DIMENSIONS = ("acquisition_source", "acquisition_medium", "device_category", "country")
 
 
 def stage_event_counts(stages: Sequence[Stage] = PURCHASE_FUNNEL) -> list[Column]:
@@ -27,39 +21,33 @@ def stage_event_counts(stages: Sequence[Stage] = PURCHASE_FUNNEL) -> list[Column
     return [F.count_if(F.col("event_name") == name).alias(f"{name}_events") for name in names]
 
 
-def profile_coverage(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_coverage(events: DataFrame) -> DataFrame:
     """One row with the dates covered and the exact numbers of events, users and sessions."""
     # Each distinct count makes Spark copy its input, so the events are first reduced to visits.
-    visits = (
-        raw.where(window.contains_shard())
-        .groupBy("event_date", "user_pseudo_id", int_param("ga_session_id").alias("session_id"))
-        .agg(F.count("*").alias("events"))
-    )
-    return visits.withColumn("day", shard_date("event_date")).agg(
-        F.min("day").alias("min_event_date"),
-        F.max("day").alias("max_event_date"),
-        F.count_distinct("day").alias("day_count"),
+    visits = events.groupBy("event_date", "user_pseudo_id", "ga_session_id").agg(F.count("*").alias("events"))
+    return visits.agg(
+        F.min("event_date").alias("min_event_date"),
+        F.max("event_date").alias("max_event_date"),
+        F.count_distinct("event_date").alias("day_count"),
         total("events").alias("event_count"),
         F.count_distinct("user_pseudo_id").alias("pseudonymous_users"),
-        F.count_distinct("user_pseudo_id", "session_id").alias("sessions_with_id"),
+        F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions_with_id"),
     )
 
 
-def profile_event_taxonomy(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_event_taxonomy(events: DataFrame) -> DataFrame:
     """Events and distinct users per event name, most frequent first."""
     return (
-        raw.where(window.contains_shard())
-        .groupBy("event_name")
+        events.groupBy("event_name")
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_pseudo_id").alias("users"))
         .orderBy(F.desc("event_count"), "event_name")
     )
 
 
-def profile_parameters(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_parameters(raw: DataFrame) -> DataFrame:
     """Per parameter key, how often it occurs and on how many kinds of event, most frequent first."""
     return (
-        raw.where(window.contains_shard())
-        .select("event_name", F.explode("event_params.key").alias("parameter_name"))
+        raw.select("event_name", F.explode("event_params.key").alias("parameter_name"))
         .groupBy("parameter_name")
         .agg(
             F.count("*").alias("parameter_occurrences"),
@@ -69,26 +57,23 @@ def profile_parameters(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> D
     )
 
 
-def profile_completeness(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_completeness(events: DataFrame) -> DataFrame:
     """One row that counts the events without a user, session, origin, device or country."""
-    return raw.where(window.contains_shard()).agg(
+    return events.agg(
         F.count("*").alias("event_count"),
         F.count_if(F.isnull("user_pseudo_id")).alias("events_missing_user_pseudo_id"),
-        F.count_if(F.isnull(int_param("ga_session_id"))).alias("events_missing_ga_session_id"),
-        *(
-            F.count_if(F.coalesce(field, F.lit("")) == "").alias(f"events_missing_{name}")
-            for name, field in _DIMENSIONS.items()
-        ),
+        F.count_if(F.isnull("ga_session_id")).alias("events_missing_ga_session_id"),
+        *(F.count_if(F.coalesce(name, F.lit("")) == "").alias(f"events_missing_{name}") for name in _DIMENSIONS),
     )
 
 
-def profile_purchases(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_purchases(events: DataFrame) -> DataFrame:
     """One row on purchase tracking: unusable ids, duplicates, and missing or negative revenue.
 
     Purchases without a session count here, unlike in the order fact. Those that have no order key at all
     count as duplicates.
     """
-    purchases = stg_events(raw, window).where("event_name = 'purchase'").withColumn("order_key", order_key())
+    purchases = events.where("event_name = 'purchase'").withColumn("order_key", order_key())
     return purchases.selectExpr(
         "count(*) AS purchase_event_count",
         "count(*) - count(transaction_id) AS purchases_without_usable_transaction_id",
@@ -102,16 +87,14 @@ def profile_purchases(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> Da
     )
 
 
-def profile_daily_funnel(raw: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def profile_daily_funnel(events: DataFrame) -> DataFrame:
     """The number of each funnel event on every day that has events."""
-    daily = raw.where(window.contains_shard()).groupBy("event_date").agg(*stage_event_counts())
-    return daily.withColumn("event_date", shard_date("event_date")).orderBy("event_date")
+    return events.groupBy("event_date").agg(*stage_event_counts()).orderBy("event_date")
 
 
-SOURCE_PROFILES = (
+EVENT_PROFILES = (
     profile_coverage,
     profile_event_taxonomy,
-    profile_parameters,
     profile_completeness,
     profile_purchases,
     profile_daily_funnel,

@@ -121,14 +121,14 @@ DAILY_MART_CHECKS = (
 )
 
 
-def blocking_checks(window: DateWindow = DEFAULT_WINDOW) -> tuple[Check, ...]:
-    """The checks that must pass. Their table `source_events` is the raw events of the window."""
+def blocking_checks(window: DateWindow = DEFAULT_WINDOW, late_rows: int = 0) -> tuple[Check, ...]:
+    """The checks that must pass. The window's raw events are the table `source_events` and so many `late_rows`."""
     return (
         Check(
             "source_to_stage_event_count",
-            "Staging has exactly as many events as the export has in the window.",
+            "Staging has exactly as many events as the source has in the window.",
             Measure("stg_events", "count(*)"),
-            against=Measure("source_events", "count(*)"),
+            against=Measure("source_events", f"count(*) + {late_rows}"),
         ),
         Check(
             "session_primary_key_unique",
@@ -167,8 +167,8 @@ def blocking_checks(window: DateWindow = DEFAULT_WINDOW) -> tuple[Check, ...]:
     )
 
 
-def standard_checks(window: DateWindow = DEFAULT_WINDOW) -> tuple[Check, ...]:
-    return (*blocking_checks(window), *WARNING_CHECKS)
+def standard_checks(window: DateWindow = DEFAULT_WINDOW, late_rows: int = 0) -> tuple[Check, ...]:
+    return (*blocking_checks(window, late_rows), *WARNING_CHECKS)
 
 
 def tables_of(checks: Sequence[Check]) -> list[str]:

@@ -1,11 +1,11 @@
 """Set tracked revenue against its own line items, refunds, the order ledger and ad spend."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.keys import transaction_order_key
-from shoptrail.functions.measures import total
-from shoptrail.functions.times import month_start, utc_date
+from shoptrail.functions.measures import relative_change, total
+from shoptrail.functions.times import month_start, utc_date, week_start
 from shoptrail.operators.channels import classify_channel
 from shoptrail.operators.quality import ONE_CENT
 from shoptrail.operators.skew import salted_join
@@ -155,6 +155,37 @@ def reconcile_order_ledger(
     return paired.select("order_key", "order_id", *amounts, outcome.alias("outcome"))
 
 
+def revenue_repairs(orders: DataFrame, sessions: DataFrame, booked: DataFrame) -> DataFrame:
+    """The orders tracked without revenue, with their session's week and the `repair_usd` from the ledger, if any.
+
+    That is the largest positive amount among their `current_ledger_orders` that are not cancelled.
+    """
+    lacking = materialize(orders.where("zeroifnull(order_revenue_usd) = 0"))
+    weeks = sessions.where("has_purchase = 1").select("session_key", week_start("session_date").alias("week_start"))
+    amounts = (
+        booked.where("order_status != 'cancelled' AND ledger_amount_usd > 0")
+        .groupBy(transaction_order_key().alias("order_key"), *_TRANSACTION)
+        .agg(F.max("ledger_amount_usd").alias("repair_usd"))
+    )
+    repaired = salted_join(lacking, weeks, ["session_key"]).join(amounts, ["order_key", *_TRANSACTION], "left")
+    return repaired.select("order_key", "week_start", "repair_usd")
+
+
+def restate_weekly_revenue(weekly: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Each week's tracked revenue beside that with its `revenue_repairs`, to tell a decline from broken tracking."""
+    totals = repairs.groupBy("week_start").agg(
+        F.count("*").alias("orders_without_revenue"),
+        F.count("repair_usd").alias("repaired_orders"),
+        F.sum("repair_usd").alias("recovered_usd"),
+    )
+    tracked = weekly.select("week_start", "revenue_usd", "revenue_week_over_week_change")
+    restated = F.col("revenue_usd") + F.col("recovered_usd")
+    # The window sees one row per week.
+    change = relative_change(restated, F.lag(restated).over(Window.orderBy("week_start")))
+    weeks = tracked.join(totals, "week_start", "left").fillna(0, totals.columns[1:])
+    return weeks.withColumns({"restated_revenue_usd": restated, "restated_week_over_week_change": change})
+
+
 def channel_spend_return(orders: DataFrame, ad_spend: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per month and channel, revenue per dollar spent and spend per new purchaser, from sequenced orders.
 

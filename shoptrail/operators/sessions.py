@@ -95,9 +95,10 @@ def _unpack(summaries: DataFrame) -> DataFrame:
     return summaries.withColumns({"engagement_time_seconds": F.col("engagement_time_msec") / 1000} | first_touch)
 
 
-def session_rollup(events: DataFrame) -> DataFrame:
-    """Per session: timing, engagement, which funnel events occurred, and how often."""
-    return _unpack(summarize_sessions(events)).selectExpr(*ROLLUP_COLUMNS)
+def session_rollup(events: DataFrame, **more: Column) -> DataFrame:
+    """Per session: timing, engagement, which funnel events occurred and how often, and any `more` aggregates."""
+    summaries = summarize_sessions(events, *(aggregate.alias(name) for name, aggregate in more.items()))
+    return _unpack(summaries).selectExpr(*ROLLUP_COLUMNS, *more)
 
 
 def session_first_touch(events: DataFrame, fields: Sequence[str] = FIRST_TOUCH) -> DataFrame:

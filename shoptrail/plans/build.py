@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.frames import stacked
-from shoptrail.operators.profiling import SOURCE_PROFILES
+from shoptrail.operators.profiling import EVENT_PROFILES, profile_parameters
 from shoptrail.operators.quality import publish_gate
-from shoptrail.plans.report import report_all
+from shoptrail.plans.report import report
 from shoptrail.plans.tables import ShopTables
 from shoptrail.sources import files
-from shoptrail.sources.inputs import EVENT_SCHEMA
-from shoptrail.sources.scratch import empty_table
-from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, MissingTable, Warehouse
+from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, Warehouse
 from shoptrail.window import DateWindow
 
 logger = logging.getLogger(__name__)
@@ -54,52 +52,63 @@ def _window_file(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/_window.json"
 
 
-def withdraw_records(warehouse: Warehouse) -> None:
-    """Empty the audit and the delivery log, so that neither vouches for tables that are about to be replaced."""
-    for name in filter(warehouse.exists, (AUDIT, DELIVERY_LOG)):
-        warehouse.truncate(name)
+def built_window(warehouse: Warehouse) -> DateWindow | None:
+    """The dates that all of the warehouse's tables cover, or None if it was not built for one window."""
+    recorded = files.read_json(warehouse.spark, _window_file(warehouse))
+    return recorded and DateWindow.parse(*recorded)
 
 
-def store_tables(tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
+def withdraw_audit(warehouse: Warehouse) -> None:
+    """Empty the audit, so that it does not vouch for tables that are about to change."""
+    if warehouse.exists(AUDIT):
+        warehouse.truncate(AUDIT)
+
+
+def withdraw_records(warehouse: Warehouse, window: DateWindow) -> None:
+    """Take back what no longer holds once a table is derived anew from the export, for this window."""
+    withdraw_audit(warehouse)
+    if warehouse.exists(DELIVERY_LOG):
+        warehouse.truncate(DELIVERY_LOG)
+    if built_window(warehouse) not in (None, window):
+        files.write_json(warehouse.spark, _window_file(warehouse), None)
+
+
+def store_tables(
+    tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = WAREHOUSE_TABLES, shared: Sequence[str] = ()
+) -> None:
     """Replace the named warehouse tables step by step, stopping at the first error.
 
-    Every table is replaced whole, so a rerun after a stop at any point gives the same warehouse.
+    Every table is replaced whole, so a rerun after a stop at any point gives the same warehouse. Tables of an
+    earlier build stop counting at once. `shared` names steps after staging that the caller needs again.
     """
-    withdraw_records(warehouse)
+    withdraw_records(warehouse, tables.window)
+    for name in WAREHOUSE_TABLES:
+        warehouse.withdraw(name)
     files.write_json(tables.spark, _window_file(warehouse), [str(tables.window.start), str(tables.window.end)])
     for step in (STAGING, *MODEL_STEPS):
         wanted = [name for name in step if name in names]
         tables.store(warehouse, *wanted)
         logger.info("stored in %s: %s", warehouse.location, ", ".join(wanted))
         if step is STAGING:
-            tables.keep("governed_orders")
+            tables.keep("governed_orders", *shared)
 
 
 def build_warehouse(tables: ShopTables, warehouse: Warehouse) -> DataFrame:
-    """Profile the source and replace all twelve tables. Returns their `warehouse_summary`."""
-    report_all({profile.__name__: profile(tables.raw, tables.window) for profile in SOURCE_PROFILES})
+    """Replace all twelve tables and report the source profiles. Returns the `warehouse_summary`."""
     store_tables(tables, warehouse)
+    # Staging keeps every event, so only the parameters have to be profiled on the export itself.
+    profiles = {profile.__name__: profile(tables.stg_events) for profile in EVENT_PROFILES}
+    report(warehouse, profiles | {profile_parameters.__name__: profile_parameters(tables.source_events)})
     return warehouse_summary(warehouse)
 
 
-def report_findings(tables: ShopTables, warehouse: Warehouse) -> None:
-    """Report the audit and the findings of a build, if it passes the gate.
+def report_findings(tables: ShopTables, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Report and return the audit and the findings of a build, if it passes the gate.
 
     A failed gate raises `GateFailed` and rolls nothing back, so that the tables can be inspected.
     """
     audit = publish_gate(tables.dq_results, see=warehouse.address(AUDIT))
-    report_all({"audit": audit, **tables.named(FINDINGS)})
-
-
-def load_warehouse(warehouse: Warehouse) -> ShopTables:
-    """The tables of a finished build, from which every finding derives without the raw events."""
-    window = files.read_json(warehouse.spark, _window_file(warehouse))
-    if window is None:
-        raise MissingTable(f"no warehouse has been built at {warehouse.location}")
-    tables = ShopTables(empty_table(warehouse.spark, EVENT_SCHEMA), DateWindow.parse(*window))
-    tables.load(warehouse, *WAREHOUSE_TABLES)
-    tables.governed_orders = tables.fct_orders
-    return tables
+    return report(warehouse, {"audit": audit, **tables.named(FINDINGS)})
 
 
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,8 @@
 """Publish the warehouse as CSV extracts: gate, export, manifest, reconcile, and only then release."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from shoptrail.operators import dashboard
 from shoptrail.operators.frames import stacked
 from shoptrail.operators.quality import publish_gate, tables_of
 from shoptrail.operators.reconciliation import RELEASE_CHECKS, reconcile_snapshots
+from shoptrail.plans.build import AUDIT, WAREHOUSE_TABLES
 from shoptrail.plans.parallel import run_each
-from shoptrail.plans.tables import ShopTables
+from shoptrail.plans.stored import load_warehouse
 from shoptrail.sources import extracts, files, manifest
 from shoptrail.sources.scratch import empty_table, materialize
+from shoptrail.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +69,18 @@ REQUIRED_COLUMNS = {
 # The last file of a release to be written. A folder without it is unfinished or was refused.
 _RELEASED = "_released.json"
 
-_REVENUE_COLUMNS = ("revenue_usd", "session_revenue_usd", "item_revenue_usd", "observed_revenue_usd")
+_REVENUE_COLUMNS = (
+    "revenue_usd",
+    "session_revenue_usd",
+    "order_revenue_usd",
+    "item_revenue_usd",
+    "observed_revenue_usd",
+)
+
+
+def revenue_column(result: DataFrame) -> str | None:
+    """The column in which a table or finding has its revenue."""
+    return next((column for column in _REVENUE_COLUMNS if column in result.columns), None)
 
 
 def export_extracts(results: Mapping[str, DataFrame], root: str) -> None:
@@ -81,8 +95,7 @@ def describe_extracts(results: Mapping[str, DataFrame], root: str) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         written = extracts.read_extract(spark, f"{root}/{name}", results[name].schema, allow_empty=True)
-        revenue = next((column for column in _REVENUE_COLUMNS if column in written.columns), None)
-        return extracts.inspect_extract(written, EXTRACTS[name], revenue).select(
+        return extracts.inspect_extract(written, EXTRACTS[name], revenue_column(written)).select(
             "row_count",
             F.lit(len(written.columns)).cast("long").alias("column_count"),
             F.col("amount").alias("revenue_usd"),
@@ -108,18 +121,16 @@ def verify_release(spark: SparkSession, root: str) -> DataFrame:
     return materialize(manifest.verify_manifest(actual, recorded))
 
 
-def publish(
-    tables: ShopTables, destination: str, names: Iterable[str] = tuple(EXTRACTS), audit_table: str = "dq_results"
-) -> str:
-    """Release the named extracts, which must include those in `RECONCILED`, and return the release's folder.
+def publish(warehouse: Warehouse, destination: str) -> str:
+    """Release all sixteen extracts of a stored warehouse, and return the release's folder.
 
     Each release gets a new folder, and `current_release` only moves to it once the audit has passed the gate
     and the written snapshots agree. Otherwise `GateFailed` is raised and earlier releases stay as they are.
     """
-    spark = tables.spark
-    publish_gate(tables.dq_results, see=audit_table)
+    spark, tables = warehouse.spark, load_warehouse(warehouse)
+    publish_gate(tables.dq_results, see=warehouse.address(AUDIT))
     root = f"{destination}/release-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    export_extracts(tables.named(names), root)
+    export_extracts(tables.named(EXTRACTS), root)
     manifest.write_manifest(spark, root, tables.window)
     publish_gate(reconcile_release(spark, root), see=f"the snapshots in {root}")
     files.write_json(spark, f"{root}/{_RELEASED}", {"released_at": datetime.now(UTC).isoformat()})
@@ -135,6 +146,29 @@ def current_release(spark: SparkSession, destination: str) -> str:
     return f"{destination}/{released[-1].split('/')[-2]}"
 
 
+def stored_and_released(warehouse: Warehouse, destination: str) -> DataFrame:
+    """The rows and revenue of each result right now, as a table and in the current release. Null means absent."""
+    spark, tables = warehouse.spark, load_warehouse(warehouse)
+    sides = {"stored": tables.named(WAREHOUSE_TABLES), "released": {}}
+    with suppress(extracts.MissingExtract):
+        root, expected = current_release(spark, destination), tables.named(EXTRACTS)
+        sides["released"] = run_each(
+            spark, lambda name: extracts.read_extract(spark, f"{root}/{name}", expected[name].schema, True), EXTRACTS
+        )
+    measured = spark.range(1).select(F.explode(F.lit([*WAREHOUSE_TABLES, *EXTRACTS])).alias("result_name"))
+    measured = measured.selectExpr("string(NULL) AS side", "result_name", "0L AS rows", "double(NULL) AS revenue_usd")
+    for side, results in sides.items():
+        for name, result in results.items():
+            revenue = f"sum(double({revenue_column(result) or 'NULL'}))"
+            measured = measured.union(result.selectExpr(f"'{side}'", f"'{name}'", "count(*)", revenue))
+    columns = (
+        f"sum({measure}) FILTER (WHERE side = '{side}') AS {side}_{measure}"
+        for measure in ("rows", "revenue_usd")
+        for side in sides
+    )
+    return materialize(measured.groupBy("result_name").agg(*map(F.expr, columns)))
+
+
 def published_cards(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's cards, from a scorecard snapshot that must have its columns and a row."""
     return dashboard.kpi_cards(read_snapshot(spark, root, "mart_executive_scorecard"))

@@ -1,218 +1,252 @@
-"""Bring the stored facts and the daily mart up to date from late events, without rebuilding them.
+"""Bring stored tables up to date from late events, with the result of a rebuild but without its cost.
 
-Beside the facts, the warehouse keeps what each delivery contributed to every session and order. These parts
-can be merged, so a refresh never reads old events: it merges the parts of the sessions and orders that the
-new delivery touches, and rewrites only the dates that they lie on. The result equals a full rebuild.
+Beside the tables, the warehouse keeps the mergeable state of every session and order, in folders that follow from
+the key. A run reads the folders of the delivered keys, and rewrites only those and the dates that they lie on.
 
-Each delivery is logged before and after it is applied, and every step can be repeated. So a run that was
-stopped is finished by the next one, and no event counts twice.
+A run first works out all its changes and stores them with a plan. Only then does it touch a table, and every step
+from there can be repeated. So a stopped run has either done nothing, or is finished by the next one.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import orders, performance, quality, sessions
+from shoptrail.functions.keys import session_bucket, user_bucket
+from shoptrail.functions.measures import total
+from shoptrail.operators import orders, performance, products, sessions
+from shoptrail.operators.changes import with_change_kind
+from shoptrail.operators.frames import stacked
+from shoptrail.operators.quality import ONE_CENT
 from shoptrail.operators.skew import lookup_join
-from shoptrail.plans.build import DELIVERY_LOG, withdraw_records
+from shoptrail.plans import build, publish, stored
+from shoptrail.plans.build import DELIVERY_LOG, STAGING, WAREHOUSE_TABLES
 from shoptrail.plans.parallel import run_each
 from shoptrail.plans.tables import ShopTables
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources import deliveries, files
+from shoptrail.sources.scratch import materialize, scope
 from shoptrail.sources.warehouse import PRODUCTION_LAYOUTS, Layout, MissingTable, Warehouse, distinct_values
-from shoptrail.window import DateWindow
 
 logger = logging.getLogger(__name__)
 
-SESSIONS, ORDERS, DAILY_MART = REFRESHABLE = ("fct_sessions", "fct_orders", "mart_daily_performance")
-SESSION_PARTS, ORDER_PARTS = "session_parts", "order_parts"
+SESSIONS, ORDERS, DAILY_MART = CORE_TABLES = ("fct_sessions", "fct_orders", "mart_daily_performance")
+ITEMS, PRODUCT_MART = "stg_item_events", "mart_product_performance"
+SESSION_STATE, ORDER_STATE = "session_state", "order_state"
+
+_KEYS = {SESSION_STATE: "session_key", SESSIONS: "session_key", ORDER_STATE: "order_key", ORDERS: "order_key"}
 
 _LAYOUTS = {
-    **{name: PRODUCTION_LAYOUTS[name] for name in REFRESHABLE},
-    SESSION_PARTS: Layout("delivery", already_grouped=True),
-    ORDER_PARTS: Layout("delivery", already_grouped=True),
+    **PRODUCTION_LAYOUTS,
+    SESSION_STATE: Layout("bucket"),
+    ORDER_STATE: Layout("bucket"),
+    DELIVERY_LOG: Layout("delivery", already_grouped=True),
 }
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 class RefreshMismatch(RuntimeError):
-    """The restated daily mart does not add up to the facts."""
+    """The restated daily mart does not add up to the facts and the delivered events."""
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The late rows delivered from `since` up to but excluding `before`, both in epoch microseconds.
+class _Plan:
+    """A `delivery` for some `tables`: the `partitions` of each that change, and the `balance` that must result."""
 
-    Delivery 0 is the export itself and has no bounds. Delivery 1 has no lower one.
-    """
-
-    number: int
-    since: int | None
-    before: int | None
-    window: DateWindow
-
-
-def _log(warehouse: Warehouse, delivery: Delivery, state: str) -> None:
-    entry = warehouse.spark.range(0, 1, numPartitions=1).select(
-        F.lit(delivery.number).alias("delivery"),
-        F.timestamp_micros(F.lit(delivery.since).cast("long")).alias("delivered_since"),
-        F.timestamp_micros(F.lit(delivery.before).cast("long")).alias("delivered_before"),
-        F.lit(delivery.window.start).alias("window_start"),
-        F.lit(delivery.window.end).alias("window_end"),
-        F.lit(state).alias("state"),
-        F.current_timestamp().alias("logged_at"),
-    )
-    warehouse.append(DELIVERY_LOG, entry)
-    logger.info("delivery %d %s in %s", delivery.number, state, warehouse.location)
+    delivery: int
+    tables: Sequence[str]
+    partitions: Mapping[str, Sequence[str]]
+    balance: Mapping[str, float]
 
 
-def _last_delivery(warehouse: Warehouse) -> tuple[Delivery, bool]:
-    """The latest delivery in the log, and whether it has been applied in full."""
-    entries = warehouse.read(DELIVERY_LOG).selectExpr(
-        "*", "unix_micros(delivered_since) AS since", "unix_micros(delivered_before) AS before"
-    )
-    last = entries.orderBy(F.desc("delivery"), F.col("state") != "applied").first()
-    if last is None:
-        raise MissingTable(f"{warehouse.location} is not set up for refreshes")
-    window = DateWindow(last.window_start, last.window_end)
-    return Delivery(last.delivery, last.since, last.before, window), last.state == "applied"
+def _pending(warehouse: Warehouse, name: str = "plan.json") -> str:
+    return f"{warehouse.location}/_refresh/{name}"
 
 
-def _parts(tables: ShopTables, delivery: Delivery) -> dict[str, DataFrame]:
-    contributions = {SESSION_PARTS: tables.session_summaries, ORDER_PARTS: tables.governed_orders}
-    return {name: rows.withColumn("delivery", F.lit(delivery.number)) for name, rows in contributions.items()}
+def _numbered(entries: DataFrame, delivery: int) -> DataFrame:
+    return entries.withColumns({"delivery": F.lit(delivery), "logged_at": F.current_timestamp()})
 
 
-def start_refreshable(tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = REFRESHABLE) -> None:
-    """Store the named tables by date, with all that `apply_deliveries` needs to keep them up to date."""
-    if DAILY_MART in names and SESSIONS not in names:
-        raise ValueError(f"{DAILY_MART} is restated from {SESSIONS}, so both must be refreshed")
+def start_refreshable(tables: ShopTables, warehouse: Warehouse, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
+    """Store all twelve tables, the `CORE_TABLES` or just facts, with the state that keeps them up to date."""
+    if not (set(names) <= {SESSIONS, ORDERS} or set(names) in ({*CORE_TABLES}, {*WAREHOUSE_TABLES})):
+        raise ValueError(f"a refresh keeps facts alone, both facts and {DAILY_MART}, or all tables")
     warehouse = warehouse.with_layouts(_LAYOUTS)
-    withdraw_records(warehouse)
-    export = Delivery(0, None, None, tables.window)
-    parts = _parts(tables, export)
-    stored = run_each(tables.spark, lambda name: warehouse.replace(name, parts[name]).drop("delivery"), parts)
-    facts = ShopTables(tables.raw, tables.window)
-    facts.session_summaries, facts.governed_orders = stored[SESSION_PARTS], stored[ORDER_PARTS]
-    facts.store(warehouse, *names)
-    _log(warehouse, export, "applied")
-
-
-def apply_deliveries(warehouse: Warehouse, late: DataFrame, delivered_before: datetime | None = None) -> None:
-    """Apply the rows of `late` that were delivered since the last run, up to an optional cut-off.
-
-    `late` may hold earlier deliveries too: whatever precedes the last run's cut-off counts as applied. Each
-    of the three tables is refreshed if the warehouse has it.
-    """
+    build.store_tables(tables, warehouse, names, shared=["session_summaries"])
+    files.write_json(tables.spark, _pending(warehouse), None)
+    state = {
+        SESSION_STATE: tables.session_summaries.withColumn("bucket", session_bucket()),
+        ORDER_STATE: tables.fct_orders.withColumn("bucket", user_bucket()),
+    }
+    run_each(tables.spark, lambda name: warehouse.replace(name, state[name]), state)
+    warehouse.replace(DELIVERY_LOG, _numbered(deliveries.named_entry(tables.spark, None, 0), 0))
+
+
+def _resumed(warehouse: Warehouse) -> Warehouse:
+    """The warehouse with its layouts, after finishing a run that was stopped."""
+    if not warehouse.exists(DELIVERY_LOG) or warehouse.read(DELIVERY_LOG).isEmpty():
+        raise MissingTable(f"{warehouse.location} is not set up for refreshes")
     warehouse = warehouse.with_layouts(_LAYOUTS)
-    last, finished = _last_delivery(warehouse)
-    if not finished:
-        _apply(warehouse, late, last)
-    cutoff = None if delivered_before is None else (delivered_before - _EPOCH) // timedelta(microseconds=1)
-    newest = _delivered(late, last.before, cutoff).agg(F.max(F.unix_micros("delivered_at"))).first()[0]
-    if newest is not None:
-        delivery = Delivery(last.number + 1, last.before, newest + 1, last.window)
-        _log(warehouse, delivery, "started")
-        _apply(warehouse, late, delivery)
-
+    if unfinished := files.read_json(warehouse.spark, _pending(warehouse)):
+        _carry_out(warehouse, _Plan(**unfinished))
+    return warehouse
 
-def _delivered(late: DataFrame, since: int | None, before: int | None) -> DataFrame:
-    if since is not None:
-        late = late.where(F.col("delivered_at") >= F.timestamp_micros(F.lit(since)))
-    if before is not None:
-        late = late.where(F.col("delivered_at") < F.timestamp_micros(F.lit(before)))
-    return late
 
+def apply_deliveries(warehouse: Warehouse, late_path: str, delivered_before: datetime | None = None) -> None:
+    """Apply the rows of the Parquet files at `late_path` that no run has applied, up to an optional cut-off."""
+    with scope(warehouse.spark):
+        warehouse, window = _resumed(warehouse), build.built_window(warehouse)
+        late, entries = deliveries.unapplied_rows(warehouse.read(DELIVERY_LOG), late_path, window, delivered_before)
+        if not entries.isEmpty():
+            _carry_out(warehouse, _prepare(warehouse, ShopTables(late, window), entries))
 
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored `rows` whose `key`, which may be hot on either side, occurs in `wanted`."""
-    return lookup_join(rows, wanted.select(key).distinct(), [key], "left_semi").selectExpr(*rows.columns)
 
-
-def _apply(warehouse: Warehouse, late: DataFrame, delivery: Delivery) -> None:
-    spark = warehouse.spark
-    new = _parts(ShopTables(_delivered(late, delivery.since, delivery.before), delivery.window), delivery)
-    parts = run_each(spark, lambda name: warehouse.load_partition(name, new[name], delivery.number), new)
-    change = _Change(parts[SESSION_PARTS], parts[ORDER_PARTS], delivery.number)
-    refreshers = {SESSIONS: _refresh_sessions, ORDERS: _refresh_orders}
-    run_each(spark, lambda name: refreshers[name](warehouse, change), filter(warehouse.exists, refreshers))
-    if warehouse.exists(DAILY_MART):
-        _restate_daily_mart(warehouse, change)
-    _log(warehouse, delivery, "applied")
+def apply_delivery(warehouse: Warehouse, name: str, late: DataFrame) -> None:
+    """Apply raw events from any other source, unless a delivery of this name has been applied before."""
+    with scope(warehouse.spark):
+        warehouse, tables = _resumed(warehouse), ShopTables(late, build.built_window(warehouse))
+        if warehouse.read(DELIVERY_LOG).where(F.col("source") == name).isEmpty():
+            entry = deliveries.named_entry(warehouse.spark, name, tables.source_events.count())
+            _carry_out(warehouse, _prepare(warehouse, tables, entry))
 
 
-class _Change:
-    """What one delivery affects, found from the stored parts of all deliveries.
+def refresh_and_release(
+    warehouse: Warehouse, raw: DataFrame, late_path: str, destination: str, delivered_before: datetime | None = None
+) -> str:
+    """Apply the deliveries, audit the tables against the export `raw`, and publish them. Returns the release.
 
-    A session or order has at most one part per delivery, so joins on their keys are never skewed.
+    `GateFailed` leaves the refreshed tables and their audit in place, and the earlier release current.
     """
+    apply_deliveries(warehouse, late_path, delivered_before)
+    stored.audit_warehouse(warehouse, raw)
+    return publish.publish(warehouse, destination)
+
+
+def _state_of(warehouse: Warehouse, name: str, wanted: DataFrame, bucket: Column) -> DataFrame:
+    """The stored state for the keys in the one column of `wanted`, from their buckets alone."""
+    nearby = warehouse.read(name, distinct_values(wanted, bucket)).drop("bucket")
+    return materialize(lookup_join(nearby, wanted.distinct(), wanted.columns, "left_semi").select(*nearby.columns))
+
+
+def _restated_facts(warehouse: Warehouse, late: ShopTables) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The new rows of the facts and of their state, and the stored rows of each fact that they replace."""
+    new_sessions, new_orders = late.session_summaries, late.governed_orders
+    # One late order renumbers its user's later ones, so all orders of the delivered users are looked at.
+    old_orders = _state_of(warehouse, ORDER_STATE, new_sessions.select("user_pseudo_id"), user_bucket())
+    governed = orders.merge_orders(new_orders.union(old_orders.select(*new_orders.columns)))
+
+    # A late purchase can take an order from a session that got no late event, or raise its revenue there.
+    former_owners = old_orders.join(new_orders, "order_key", "left_semi").select("session_key")
+    affected = former_owners.union(new_sessions.select("session_key"))
+    old_sessions = _state_of(warehouse, SESSION_STATE, affected, session_bucket())
+    summaries = materialize(sessions.merge_session_summaries(old_sessions.unionByName(new_sessions)))
+
+    # Any other session has not changed, so its stored orders tell its attributes.
+    owner = ["session_key", "has_purchase", *orders.SESSION_ATTRIBUTES]
+    known_owners = old_orders.withColumn("has_purchase", F.lit(1)).select(owner).distinct()
+    owners = known_owners.join(summaries, "session_key", "left_anti")
+    owners = owners.union(sessions.describe_sessions(summaries).select(owner))
+    compared = with_change_kind(orders.fct_orders(orders.sequence_orders(governed), owners), old_orders, "order_key")
+    changed = materialize(compared.where("change_kind != 'unchanged'").drop("change_kind"))
+    restated = {
+        SESSION_STATE: summaries.withColumn("bucket", session_bucket()),
+        SESSIONS: sessions.fct_sessions(summaries, governed),
+        ORDER_STATE: changed.withColumn("bucket", user_bucket()),
+        ORDERS: changed,
+    }
+    return restated, {SESSIONS: old_sessions, ORDERS: old_orders.join(changed, "order_key", "left_semi")}
+
+
+def _product_dates(warehouse: Warehouse, late_items: DataFrame) -> DataFrame:
+    """The dates of the late item events, and those of the stored purchase lines that they repeat."""
+    old, new = (
+        products.purchase_lines(items).select(F.struct("order_key", "item_offset").alias("line"), "event_date")
+        for items in (warehouse.read(ITEMS), late_items)
+    )
+    return old.join(new, "line", "left_semi").select("event_date").union(late_items.select("event_date"))
+
 
-    def __init__(self, session_parts: DataFrame, order_parts: DataFrame, delivery: int) -> None:
-        self.session_parts, self.order_parts = session_parts, order_parts
-        self.is_new = F.col("delivery") == delivery
-        # A late purchase can move an order or its revenue between sessions that got no late event.
-        order_sessions = self._order_versions(order_parts.where(self.is_new)).select("session_key")
-        affected = session_parts.where(self.is_new).select("session_key").union(order_sessions)
-        self.affected_parts = materialize(_among(session_parts, affected, "session_key"))
-
-    def _order_versions(self, some_parts: DataFrame) -> DataFrame:
-        return self.order_parts.join(some_parts.select("order_key"), "order_key", "left_semi")
-
-    def orders_sharing(self, key: str) -> DataFrame:
-        """The current state of every order that has, or ever had, the `key` of an affected session."""
-        return orders.merge_orders(self._order_versions(_among(self.order_parts, self.affected_parts, key)))
-
-    def session_dates(self) -> list:
-        """The dates on which affected sessions lay before the delivery, and those on which they lie now."""
-        earlier = F.when(~self.is_new, F.col("session_date"))
-        spans = self.affected_parts.groupBy("session_key").agg(
-            F.array_compact(F.array(F.min(earlier), F.min("session_date"))).alias("dates")
-        )
-        return distinct_values(spans, F.explode("dates"))
-
-
-def _refresh_sessions(warehouse: Warehouse, change: _Change) -> None:
-    summaries = sessions.merge_session_summaries(change.affected_parts)
-    restated = sessions.fct_sessions(summaries, change.orders_sharing("session_key"))
-    warehouse.upsert(SESSIONS, materialize(restated), "session_key")
-
-
-def _refresh_orders(warehouse: Warehouse, change: _Change) -> None:
-    # One late order renumbers its user's later ones, so whole users are restated.
-    candidates = materialize(change.orders_sharing("user_pseudo_id"))
-    owned = _among(candidates, change.affected_parts, "user_pseudo_id")
-    owner_parts = _among(change.session_parts, candidates, "session_key")
-    owners = sessions.describe_sessions(sessions.merge_session_summaries(owner_parts))
-    restated = orders.fct_orders(orders.sequence_orders(owned), owners)
-    warehouse.recover(ORDERS)
-    stored = warehouse.read(ORDERS).join(candidates.select("order_key"), "order_key", "left_semi")
-    changed = with_change_kind(restated, stored, "order_key").where("change_kind != 'unchanged'")
-    warehouse.upsert(ORDERS, materialize(changed.drop("change_kind")), "order_key")
-
-
-def _restate_daily_mart(warehouse: Warehouse, change: _Change) -> None:
-    dates, all_sessions = change.session_dates(), warehouse.read(SESSIONS)
-    restated = performance.mart_daily_performance(all_sessions.where(F.col("session_date").isin(dates)))
-    warehouse.replace_partitions(DAILY_MART, restated, dates)
-    all_orders = warehouse.read(ORDERS) if warehouse.exists(ORDERS) else orders.merge_orders(change.order_parts)
-    tables = {DAILY_MART: warehouse.read(DAILY_MART), SESSIONS: all_sessions, ORDERS: all_orders}
-    failed = quality.run_checks(tables, quality.DAILY_MART_CHECKS).where("status = 'FAIL'").collect()
-    if failed and not all_sessions.isEmpty():
-        raise RefreshMismatch(f"after the refresh, these checks fail: {[row.check_name for row in failed]}")
-
-
-def with_change_kind(current: DataFrame, earlier: DataFrame, key: str, tolerance: float = 0) -> DataFrame:
-    """Mark each row as inserted, updated or unchanged since `earlier`. Doubles may differ by `tolerance`."""
-    same = (
-        f"({name} <=> earlier.{name} OR abs({name} - earlier.{name}) <= {tolerance}D)"
-        if data_type == "double"
-        else f"{name} <=> earlier.{name}"
-        for name, data_type in current.dtypes
+def _balance(warehouse: Warehouse, partitions: Mapping[str, Sequence[str]]) -> dict[str, float]:
+    """On the dates that change: the daily mart's events, and its sessions, orders and revenue less the facts'."""
+    terms = (
+        warehouse.read(DAILY_MART, partitions[SESSIONS])
+        .select("events", "sessions", "transactions", "revenue_usd")
+        .union(warehouse.read(SESSIONS, partitions[SESSIONS]).selectExpr("0", "-1", "0", "0"))
+        .union(warehouse.read(ORDERS, partitions[ORDERS]).selectExpr("0", "0", "-1", "-order_revenue_usd"))
     )
-    kind = F.when(F.isnull("earlier"), "inserted").when(F.expr(" AND ".join(same)), "unchanged")
-    compared = current.join(earlier.select(key, F.struct("*").alias("earlier")), key, "left")
-    return compared.withColumn("change_kind", kind.otherwise("updated")).drop("earlier")
+    return terms.agg(*(total(name).alias(name) for name in terms.columns)).first().asDict()
+
+
+def _prepare(warehouse: Warehouse, late: ShopTables, entries: DataFrame) -> _Plan:
+    """Store what the late rows change, and then the plan. No table is touched."""
+    spark, tables = warehouse.spark, list(filter(warehouse.exists, (*WAREHOUSE_TABLES, SESSION_STATE, ORDER_STATE)))
+    delivery = warehouse.read(DELIVERY_LOG).agg(F.max("delivery")).first()[0] + 1
+    late.keep(*(name for name in STAGING if name in tables)).keep("session_summaries", "governed_orders")
+    restated, replaced = _restated_facts(warehouse, late)
+    rows = restated | late.named(STAGING) | {DELIVERY_LOG: _numbered(entries, delivery)}
+
+    def put(name: str) -> None:
+        if name in STAGING:
+            warehouse.write_like(name, rows[name], _pending(warehouse, name))
+        else:
+            rows[name].write.parquet(_pending(warehouse, name), mode="overwrite")
+
+    run_each(spark, put, [name for name in rows if name in (*tables, DELIVERY_LOG)])
+    places = {name: table.select(_LAYOUTS[name].partition_by) for name, table in restated.items()}
+    places |= {name: places[name].union(table.select(places[name].columns)) for name, table in replaced.items()}
+    if PRODUCT_MART in tables and not late.stg_item_events.isEmpty():
+        places[PRODUCT_MART] = _product_dates(warehouse, late.stg_item_events)
+    named = {name: table.select(table[0].cast("string")) for name, table in places.items()}
+    partitions = {name: [] for name in (*restated, PRODUCT_MART)}
+    for name, partition in stacked("table", named).distinct().collect():
+        partitions[name].append(partition)
+
+    balance = _balance(warehouse, partitions) if DAILY_MART in tables else {}
+    if balance:
+        balance["events"] += late.session_summaries.agg(total("event_count")).first()[0]
+    plan = _Plan(delivery, tables, partitions, balance)
+    files.write_json(spark, _pending(warehouse), asdict(plan))
+    return plan
+
+
+def _carry_out(warehouse: Warehouse, plan: _Plan) -> None:
+    spark = warehouse.spark
+
+    def update(name: str) -> None:
+        if name in STAGING:
+            warehouse.adopt(name, _pending(warehouse, name))
+        else:
+            warehouse.upsert(name, spark.read.parquet(_pending(warehouse, name)), _KEYS[name], plan.partitions[name])
+
+    def restate(name: str) -> None:
+        warehouse.recover(name)
+        if name == DAILY_MART:
+            _restate_daily_mart(warehouse, plan)
+        elif plan.partitions[PRODUCT_MART]:
+            _restate_product_mart(warehouse, plan.partitions[PRODUCT_MART])
+
+    build.withdraw_audit(warehouse)
+    run_each(spark, update, [name for name in plan.tables if name in (*STAGING, *_KEYS)])
+    run_each(spark, restate, [name for name in plan.tables if name in (DAILY_MART, PRODUCT_MART)])
+    # The other marts count distinct users or follow customers over all dates, so they come from the whole facts.
+    stored.run_from_warehouse(warehouse, [name for name in plan.tables if name in stored.INPUTS.keys() - _LAYOUTS])
+    warehouse.load_partition(DELIVERY_LOG, spark.read.parquet(_pending(warehouse, DELIVERY_LOG)), plan.delivery)
+    files.write_json(spark, _pending(warehouse), None)
+    logger.info("delivery %d applied to %s", plan.delivery, warehouse.location)
+
+
+def _restate_daily_mart(warehouse: Warehouse, plan: _Plan) -> None:
+    dates = plan.partitions[SESSIONS]
+    warehouse.replace_partitions(DAILY_MART, performance.mart_daily_performance(warehouse.read(SESSIONS, dates)), dates)
+    balance = _balance(warehouse, plan.partitions)
+    if wrong := [name for name, expected in plan.balance.items() if abs(balance[name] - expected) > ONE_CENT]:
+        raise RefreshMismatch(f"after delivery {plan.delivery}, {DAILY_MART} does not add up in {', '.join(wrong)}")
+
+
+def _restate_product_mart(warehouse: Warehouse, dates: Sequence[str]) -> None:
+    # A purchase line can be repeated on any date, so purchases are read from all. They are clustered apart.
+    shopping = warehouse.read(ITEMS, dates).where("event_name != 'purchase'")
+    governed = products.govern_item_purchases(shopping.union(warehouse.read(ITEMS).where("event_name = 'purchase'")))
+    restated = products.mart_product_performance(governed.where(F.col("event_date").cast("string").isin(dates)))
+    warehouse.replace_partitions(PRODUCT_MART, restated, dates)

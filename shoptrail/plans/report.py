@@ -1,33 +1,46 @@
-"""Show small results in the job's log."""
+"""Reports: results that a job stores beside its tables and shows in its log."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from shoptrail.plans.parallel import run_each
+from shoptrail.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MAX_SHOWN_ROWS = 500
+PAGE_ROWS = 500
 
 
-def render(table: DataFrame) -> str:
-    """A table as text. Only this display is ever shortened, and it says so when it is."""
-    rows = table.take(MAX_SHOWN_ROWS + 1)
-    if not rows:
-        return "(no rows)"
-    text = pd.DataFrame(rows[:MAX_SHOWN_ROWS], columns=table.columns, dtype=object).to_string(index=False)
-    return text if len(rows) <= MAX_SHOWN_ROWS else f"{text}\n(more rows are not shown)"
+def pages(table: DataFrame) -> Iterator[str]:
+    """A whole table as text, page by page. Only one partition is fetched at a time."""
+    rows = table.toLocalIterator()
+    page = list(islice(rows, PAGE_ROWS))
+    if not page:
+        yield "(no rows)"
+    while page:
+        yield pd.DataFrame(page, columns=table.columns, dtype=object).to_string(index=False)
+        page = list(islice(rows, PAGE_ROWS))
 
 
-def report(title: str, table: DataFrame) -> None:
-    logger.info("%s\n%s", title, render(table))
+def show(title: str, table: DataFrame) -> None:
+    """Log a table, unless nobody would see it."""
+    for page in pages(table) if logger.isEnabledFor(logging.INFO) else ():
+        logger.info("%s\n%s", title, page)
 
 
-def report_all(tables: Mapping[str, DataFrame]) -> None:
-    """Compute several tables side by side, then show them in order."""
-    spark = next(iter(tables.values())).sparkSession
-    for title, text in run_each(spark, lambda name: render(tables[name]), tables).items():
-        logger.info("%s\n%s", title, text)
+def reports_of(warehouse: Warehouse) -> Warehouse:
+    """Where the reports about a warehouse are stored, each as a table of its name."""
+    return Warehouse(warehouse.spark, location=f"{warehouse.location}/reports")
+
+
+def report(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store several reports in full and side by side, log them with their place, and return them as stored."""
+    folder = reports_of(warehouse)
+    stored = run_each(warehouse.spark, lambda name: folder.replace(name, tables[name]), tables)
+    for name, table in stored.items():
+        show(f"{name}, stored in {folder.address(name)}", table)
+    return stored

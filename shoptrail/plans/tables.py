@@ -34,6 +34,7 @@ class ShopTables:
         self.spark = raw.sparkSession
         self.raw = raw
         self.window = window
+        self._saved: set[str] = set()
 
     def named(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in names}
@@ -41,24 +42,30 @@ class ShopTables:
     def store(self, warehouse: Warehouse, *names: str) -> "ShopTables":
         """Replace the named tables in the warehouse, all at once. They should not depend on each other."""
         planned = self.named(names)
-        vars(self).update(run_each(self.spark, lambda name: warehouse.replace(name, planned[name]), names))
-        return self
+        return self._save(run_each(self.spark, lambda name: warehouse.replace(name, planned[name]), names))
 
     def load(self, warehouse: Warehouse, *names: str) -> "ShopTables":
-        """Take the named tables from the warehouse as they stand."""
-        vars(self).update({name: warehouse.read(name) for name in names})
-        return self
+        """Take the named tables from the warehouse as they stand. The order fact also stands for its earlier steps."""
+        loaded = run_each(self.spark, warehouse.read, names)
+        if "fct_orders" in loaded:
+            loaded["sequenced_orders"] = loaded["fct_orders"].drop(*orders.SESSION_ATTRIBUTES)
+            loaded["governed_orders"] = loaded["sequenced_orders"].drop(*orders.SEQUENCE_COLUMNS)
+        return self._save(loaded)
 
     def keep(self, *names: str) -> "ShopTables":
-        """Compute the named tables once, in the scratch folder, because several results need them."""
-        planned = self.named(names)
-        vars(self).update(run_each(self.spark, lambda name: materialize(planned[name]), names))
-        return self
+        """Compute the named tables once, in the scratch folder, unless they are saved already."""
+        planned = self.named(name for name in names if name not in self._saved)
+        return self._save(run_each(self.spark, lambda name: materialize(planned[name]), planned))
 
     def keep_shared(self, *more: str) -> "ShopTables":
         """`keep` the tables that most reports build on, and any `more` that do not build on the sessions."""
         return self.keep("governed_orders").keep("fct_sessions", "mart_customer_summary", *more)
 
+    def _save(self, saved: dict[str, DataFrame]) -> "ShopTables":
+        vars(self).update(saved)
+        self._saved.update(saved)
+        return self
+
     def _has(self, name: str) -> bool:
         """Whether a table is in use already, so that others do well to share it."""
         return name in vars(self)

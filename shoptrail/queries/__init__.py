@@ -1,8 +1,8 @@
 """Ready-to-run queries, grouped by topic.
 
 Each is a function of a session and a data folder that holds the input tables, and returns a DataFrame. Most
-take a date window too, and those that replace a table or model take the warehouse. Whatever else a query
-stores goes to the scratch folder; to keep it, call the jobs in `shoptrail.plans` or use the command line.
+take a date window and a warehouse too. If that was built for the window, they read its tables instead of the raw
+events. What they store goes there, or else to the scratch folder.
 
 Beside a query, a `.sql` file of its name states the same result in plain DuckDB SQL. The tests compare them.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import attribution, staging
 from shoptrail.plans.tables import ShopTables
 from shoptrail.queries.inputs import shop
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
@@ -23,12 +24,16 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str, window: DateW
     return attribution.markov_channel_attribution(_visits(shop(spark, data_dir, window)))
 
 
-def landing_page_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def landing_page_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How well each landing page engages and converts the traffic of each channel."""
-    tables = shop(spark, data_dir, window)
+    tables = shop(spark, data_dir, window, warehouse)
     return attribution.landing_page_performance(tables.stg_events, tables.governed_orders)
 
 
-def page_purchase_probability(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def page_purchase_probability(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The chance that a visit which moves on from each page ends in a purchase."""
-    return attribution.page_purchase_probability(shop(spark, data_dir, window).stg_events)
+    return attribution.page_purchase_probability(shop(spark, data_dir, window, warehouse).stg_events)

@@ -12,21 +12,21 @@ def mart_conversion_comparisons(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the standard conversion comparisons, with their differences, ratios and 95% intervals."""
-    return stored(shop(spark, data_dir, window), "mart_conversion_comparisons", warehouse)
+    return stored("mart_conversion_comparisons", spark, data_dir, window, warehouse)
 
 
 def clustered_conversion_comparisons(
-    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The comparisons with intervals that allow for several sessions of one user."""
-    return comparisons.clustered_conversion_comparisons(shop(spark, data_dir, window).slim_sessions)
+    return comparisons.clustered_conversion_comparisons(shop(spark, data_dir, window, warehouse).slim_sessions)
 
 
 def bootstrap_conversion_intervals(
-    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The comparisons with intervals from 1,000 resamples of whole users."""
-    return comparisons.bootstrap_conversion_intervals(shop(spark, data_dir, window).slim_sessions)
+    return comparisons.bootstrap_conversion_intervals(shop(spark, data_dir, window, warehouse).slim_sessions)
 
 
 def experiment_readout(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

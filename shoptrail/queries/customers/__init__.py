@@ -13,34 +13,42 @@ def mart_customer_summary(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each purchaser's first, second and last purchase, revenue and segment."""
-    return stored(shop(spark, data_dir, window), "mart_customer_summary", warehouse)
+    return stored("mart_customer_summary", spark, data_dir, window, warehouse)
 
 
 def mart_purchase_cohorts(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store retention, orders and revenue by month of first purchase and months since."""
-    return stored(shop(spark, data_dir, window), "mart_purchase_cohorts", warehouse)
+    return stored("mart_purchase_cohorts", spark, data_dir, window, warehouse)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One-time, repeat and loyal purchasers by orders, revenue and time to a second purchase."""
-    return shop(spark, data_dir, window).customer_segments
+    return shop(spark, data_dir, window, warehouse).customer_segments
 
 
-def repeat_purchase_curve(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def repeat_purchase_curve(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How many purchasers order again within each number of days, allowing for the end of the window."""
-    return customers.repeat_purchase_curve(shop(spark, data_dir, window).mart_customer_summary, window.end)
+    return customers.repeat_purchase_curve(shop(spark, data_dir, window, warehouse).mart_customer_summary, window.end)
 
 
-def approx_customer_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def approx_customer_quantiles(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Approximate percentiles of revenue and of time to a second purchase, per segment and overall."""
-    return customers.approx_customer_quantiles(shop(spark, data_dir, window).mart_customer_summary)
+    return customers.approx_customer_quantiles(shop(spark, data_dir, window, warehouse).mart_customer_summary)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def rfm_scores(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each purchaser's scores from 1 to 5 for recency, frequency and revenue, as of the day after the window."""
-    return customers.rfm_scores(shop(spark, data_dir, window).mart_customer_summary, window.day_after)
+    return customers.rfm_scores(shop(spark, data_dir, window, warehouse).mart_customer_summary, window.day_after)
 
 
 def stitch_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +56,9 @@ def stitch_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.stitch_identities(read_input(spark, data_dir, "sign_ins"))
 
 
-def stitched_customer_segments(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def stitched_customer_segments(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The repeat segments recounted per customer, which shows the repeat buying that browser ids hide."""
-    orders = shop(spark, data_dir, window).governed_orders
+    orders = shop(spark, data_dir, window, warehouse).governed_orders
     return identity.stitched_customer_segments(orders, stitch_identities(spark, data_dir))

@@ -7,53 +7,78 @@ from shoptrail.plans import publish
 from shoptrail.queries.inputs import shop
 from shoptrail.sources import scratch
 from shoptrail.sources.inputs import read_input
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def kpi_cards(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def kpi_cards(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue, sessions, conversion and order value, from the scorecard's CSV snapshot."""
-    root, tables = scratch.new_folder(spark, "snapshots"), shop(spark, data_dir, window).keep("governed_orders")
-    publish.export_extracts(tables.named(["mart_executive_scorecard"]), root)
+    root, tables = scratch.new_folder(spark, "snapshots"), shop(spark, data_dir, window, warehouse)
+    publish.export_extracts(tables.keep("governed_orders").named(["mart_executive_scorecard"]), root)
     return publish.published_cards(spark, root)
 
 
-def dashboard_series(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def dashboard_series(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The points of the five charts, from their CSV snapshots."""
-    root, tables = scratch.new_folder(spark, "snapshots"), shop(spark, data_dir, window)
+    root, tables = scratch.new_folder(spark, "snapshots"), shop(spark, data_dir, window, warehouse)
     tables.keep("governed_orders").keep("slim_sessions")
     publish.export_extracts(tables.named(dashboard.CHARTED_SNAPSHOTS), root)
     return publish.published_series(spark, root)
 
 
-def filtered_kpis(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def filtered_kpis(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """KPIs with exact distinct users under each saved filter."""
     filters = read_input(spark, data_dir, "dashboard_filters")
-    return dashboard.filtered_kpis(shop(spark, data_dir, window).fct_sessions, filters, window)
+    return dashboard.filtered_kpis(shop(spark, data_dir, window, warehouse).fct_sessions, filters, window)
 
 
-def product_user_rates(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def filtered_kpi_cards(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The five cards under each saved filter, with the latest week's change against the week before."""
+    filters = read_input(spark, data_dir, "dashboard_filters")
+    return dashboard.filtered_kpi_cards(shop(spark, data_dir, window, warehouse).fct_sessions, filters, window)
+
+
+def product_user_rates(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each product's cart and purchasing users relative to its viewers, under each saved filter."""
     filters = read_input(spark, data_dir, "dashboard_filters")
-    return dashboard.product_user_rates(shop(spark, data_dir, window).governed_items, filters, window)
+    return dashboard.product_user_rates(shop(spark, data_dir, window, warehouse).governed_items, filters, window)
 
 
-def kpi_weekly_change(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def kpi_weekly_change(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The relative change of the five headline KPIs from week to week."""
-    return dashboard.kpi_weekly_change(shop(spark, data_dir, window).mart_weekly_executive)
+    return dashboard.kpi_weekly_change(shop(spark, data_dir, window, warehouse).mart_weekly_executive)
 
 
-def daily_trend(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_trend(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Daily revenue and conversion with their seven-day levels."""
-    sessions = shop(spark, data_dir, window).fct_sessions
+    sessions = shop(spark, data_dir, window, warehouse).fct_sessions
     return dashboard.daily_trend(performance.session_kpis(sessions, ["session_date"], dashboard.TREND_MEASURES))
 
 
-def segment_shares(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def segment_shares(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each segment's share of sessions or purchasers, of orders and of revenue."""
-    tables = shop(spark, data_dir, window).keep("governed_orders")
+    tables = shop(spark, data_dir, window, warehouse).keep("governed_orders")
     return dashboard.segment_shares(tables.slim_sessions, tables.mart_customer_summary)
 
 
-def kpi_cube(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def kpi_cube(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """KPIs with exact distinct users for every drill-down by week, channel, device, country and user type."""
-    return dashboard.kpi_cube(shop(spark, data_dir, window).fct_sessions)
+    return dashboard.kpi_cube(shop(spark, data_dir, window, warehouse).fct_sessions)

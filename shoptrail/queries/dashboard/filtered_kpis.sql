@@ -10,10 +10,5 @@ SELECT
     avg(has_purchase) FILTER (has_begin_checkout = 1) AS checkout_completion_rate,
     revenue_usd / nullif(transactions, 0) AS average_order_value_usd
 FROM dashboard_filters
-LEFT JOIN $fct_sessions
-    ON session_date BETWEEN ifnull(start_date, session_date) AND ifnull(end_date, session_date)
-    AND (ifnull(len(channels), 0) = 0 OR list_contains(channels, acquisition_channel))
-    AND (ifnull(len(devices), 0) = 0 OR list_contains(devices, device_category))
-    AND (ifnull(len(countries), 0) = 0 OR list_contains(countries, country))
-    AND (ifnull(len(user_types), 0) = 0 OR list_contains(user_types, user_type))
+LEFT JOIN $filtered_sessions USING (filter_id)
 GROUP BY filter_id

@@ -13,59 +13,75 @@ def fct_sessions(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the session fact: timing, funnel flags, orders, first touch, user type and channel."""
-    return stored(shop(spark, data_dir, window), "fct_sessions", warehouse)
+    return stored("fct_sessions", spark, data_dir, window, warehouse)
 
 
 def fct_orders(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the order fact: deduplicated orders, numbered per user, with their session's attributes."""
-    return stored(shop(spark, data_dir, window), "fct_orders", warehouse)
+    return stored("fct_orders", spark, data_dir, window, warehouse)
 
 
-def session_rollup(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def session_rollup(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each session's timing, engagement, funnel flags and event counts."""
-    return sessions.session_rollup(shop(spark, data_dir, window).stg_events)
+    return sessions.session_rollup(shop(spark, data_dir, window, warehouse).stg_events)
 
 
-def session_first_touch(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def session_first_touch(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each session's origin, device and place, from its earliest event."""
-    return sessions.session_first_touch(shop(spark, data_dir, window).stg_events)
+    return sessions.session_first_touch(shop(spark, data_dir, window, warehouse).stg_events)
 
 
-def session_order_totals(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def session_order_totals(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Whether each session saw a purchase, beside the orders and revenue that it owns."""
-    facts = shop(spark, data_dir, window).fct_sessions
+    facts = shop(spark, data_dir, window, warehouse).fct_sessions
     return facts.select("session_key", "has_purchase", "transaction_count", "session_revenue_usd")
 
 
-def classify_user_type(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def classify_user_type(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Whether each session is a browser's first, a later one, or unnumbered."""
-    typed = sessions.classify_user_type(session_rollup(spark, data_dir, window))
+    typed = sessions.classify_user_type(session_rollup(spark, data_dir, window, warehouse))
     return typed.select("session_key", "session_number", "user_type")
 
 
-def _origins(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
-    return sessions.session_first_touch(shop(spark, data_dir, window).stg_events, sessions.ORIGIN_AND_DEVICE)
+def _origins(spark: SparkSession, data_dir: str, window: DateWindow, warehouse: Warehouse | None) -> DataFrame:
+    return sessions.session_first_touch(shop(spark, data_dir, window, warehouse).stg_events, sessions.ORIGIN_AND_DEVICE)
 
 
-def classify_channel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def classify_channel(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each session's standard acquisition channel, with the source and medium that decide it."""
-    classified = channels.classify_channel(_origins(spark, data_dir, window))
+    classified = channels.classify_channel(_origins(spark, data_dir, window, warehouse))
     return classified.select("session_key", "acquisition_source", "acquisition_medium", "acquisition_channel")
 
 
-def classify_channel_by_rules(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def classify_channel_by_rules(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each session's channel under the analyst's own rule table, with the rule that won."""
     rules = read_input(spark, data_dir, "channel_rules")
-    return channels.classify_channel_by_rules(_origins(spark, data_dir, window), rules)
+    return channels.classify_channel_by_rules(_origins(spark, data_dir, window, warehouse), rules)
 
 
-def govern_orders(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def govern_orders(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Repeated and conflicting purchase events, merged into one order each."""
-    return shop(spark, data_dir, window).governed_orders
+    return shop(spark, data_dir, window, warehouse).governed_orders
 
 
-def sequence_orders(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def sequence_orders(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Merged orders with their number per user and the days since the previous one."""
-    return shop(spark, data_dir, window).sequenced_orders
+    return shop(spark, data_dir, window, warehouse).sequenced_orders

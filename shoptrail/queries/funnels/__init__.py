@@ -5,37 +5,50 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import carts, funnels
 from shoptrail.queries.inputs import shop
 from shoptrail.sources.inputs import read_input
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def ordered_funnel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def ordered_funnel(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How many sessions get from a product view through cart and checkout to a purchase, in that order."""
-    return shop(spark, data_dir, window).ordered_funnel
+    return shop(spark, data_dir, window, warehouse).ordered_funnel
 
 
-def funnel_paths(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def funnel_paths(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The times at which each session reaches the four stages in order."""
-    return funnels.funnel_paths(shop(spark, data_dir, window).stg_events)
+    return funnels.funnel_paths(shop(spark, data_dir, window, warehouse).stg_events)
 
 
-def custom_funnels(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def custom_funnels(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The analysts' own ordered funnels, of any length."""
     specs = read_input(spark, data_dir, "funnel_specs")
-    return funnels.custom_funnels(shop(spark, data_dir, window).stg_events, specs)
+    return funnels.custom_funnels(shop(spark, data_dir, window, warehouse).stg_events, specs)
 
 
-def funnel_by_segment(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def funnel_by_segment(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The weakest funnel step and the median time to purchase, per channel and device."""
-    tables = shop(spark, data_dir, window)
+    tables = shop(spark, data_dir, window, warehouse)
     return funnels.funnel_by_segment(funnels.funnel_paths(tables.stg_events), tables.slim_sessions)
 
 
-def cross_session_funnel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def cross_session_funnel(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each user's way through the funnel across sessions, beside their best single session."""
-    return funnels.cross_session_funnel(shop(spark, data_dir, window).stg_events)
+    return funnels.cross_session_funnel(shop(spark, data_dir, window, warehouse).stg_events)
 
 
-def cart_recovery(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def cart_recovery(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """For each abandoned cart, the user's next order if it came within seven days."""
-    tables = shop(spark, data_dir, window)
+    tables = shop(spark, data_dir, window, warehouse)
     return carts.cart_recovery(tables.session_summaries, tables.governed_orders)

@@ -1,16 +1,28 @@
-"""The reporting tables of a data folder."""
+"""The reporting tables of a data folder, or of a warehouse that was built from it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans.build import withdraw_records
+from shoptrail.plans.build import STAGING, WAREHOUSE_TABLES, built_window, store_tables, withdraw_records
+from shoptrail.plans.parallel import run_each
+from shoptrail.plans.stored import as_laid_out, load_warehouse, run_from_warehouse
 from shoptrail.plans.tables import ShopTables
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def shop(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> ShopTables:
-    """The tables that derive from the event export."""
+def _is_built(warehouse: Warehouse | None, window: DateWindow) -> bool:
+    return warehouse is not None and built_window(warehouse) == window and all(map(warehouse.exists, STAGING))
+
+
+def shop(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> ShopTables:
+    """The tables as stored, if the warehouse was built for this window, and otherwise derived from the export."""
+    if _is_built(warehouse, window):
+        return load_warehouse(warehouse, list(filter(warehouse.exists, WAREHOUSE_TABLES)))
     return ShopTables(read_input(spark, data_dir, "web_events"), window)
 
 
@@ -20,8 +32,29 @@ def shop_with_late(spark: SparkSession, data_dir: str, window: DateWindow = DEFA
     return ShopTables(read_input(spark, data_dir, "web_events").unionByName(late), window)
 
 
-def stored(tables: ShopTables, name: str, warehouse: Warehouse | None) -> DataFrame:
-    """Replace one table in the warehouse, or in a temporary one, and return it as read back."""
-    warehouse = warehouse or Warehouse.temporary(tables.spark)
-    withdraw_records(warehouse)
-    return warehouse.replace(name, getattr(tables, name))
+def both_builds(spark: SparkSession, data_dir: str, window: DateWindow) -> dict[str, Warehouse]:
+    """Two complete temporary warehouses: that of the `export`, and that of the export `with_late` events."""
+    sources = {"export": shop(spark, data_dir, window), "with_late": shop_with_late(spark, data_dir, window)}
+    builds = {name: Warehouse.temporary(spark) for name in sources}
+    run_each(spark, lambda name: store_tables(sources[name], builds[name]), builds)
+    return builds
+
+
+def stored(
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow,
+    warehouse: Warehouse | None,
+    shared: Sequence[str] = (),
+) -> DataFrame:
+    """Replace one table in the warehouse, or in a temporary one, and return it as read back.
+
+    It derives from the stored tables where `shop` would take those, and else from the export, with `shared` steps kept.
+    """
+    if name not in STAGING and _is_built(warehouse, window):
+        return run_from_warehouse(warehouse, [name])[name]
+    tables = shop(spark, data_dir, window)
+    warehouse = as_laid_out(warehouse) if warehouse else Warehouse.temporary(spark)
+    withdraw_records(warehouse, window)
+    return warehouse.replace(name, getattr(tables.keep(*shared), name))

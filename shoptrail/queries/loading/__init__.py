@@ -1,18 +1,24 @@
 """Loading further events: the JSON feed, late deliveries, and incremental refreshes."""
 
+import logging
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import staging
-from shoptrail.plans import refresh
+from shoptrail.operators.changes import DOUBLE_TOLERANCE, with_change_kind
+from shoptrail.operators.quality import GateFailed
+from shoptrail.plans import publish, refresh
 from shoptrail.queries.inputs import shop
 from shoptrail.sources import feed, scratch, shards
-from shoptrail.sources.inputs import read_input
+from shoptrail.sources.inputs import input_path, read_input
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
+logger = logging.getLogger(__name__)
+
 # Late events are applied in two runs: one at the turn of the year, and one for all the rest.
 REFRESH_CUTOFFS = (datetime(2021, 1, 1, tzinfo=UTC), None)
 
@@ -54,7 +60,7 @@ def _refreshable(spark: SparkSession, data_dir: str, window: DateWindow, *names:
 
 def _refreshed(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     for cutoff in REFRESH_CUTOFFS:
-        refresh.apply_deliveries(warehouse, read_input(warehouse.spark, data_dir, "late_events"), cutoff)
+        refresh.apply_deliveries(warehouse, input_path(data_dir, "late_events"), cutoff)
     return warehouse.read(name)
 
 
@@ -63,17 +69,40 @@ def refresh_fct_sessions(spark: SparkSession, data_dir: str, window: DateWindow
     warehouse = _refreshable(spark, data_dir, window, refresh.SESSIONS)
     before = scratch.materialize(warehouse.read(refresh.SESSIONS))
     after = _refreshed(warehouse, data_dir, refresh.SESSIONS)
-    return refresh.with_change_kind(after, before, "session_key", tolerance=1e-6)
+    return with_change_kind(after, before, "session_key", DOUBLE_TOLERANCE)
 
 
 def refresh_fct_orders(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Store the order fact, upsert it from the late events, and mark how each order changed."""
     warehouse = _refreshable(spark, data_dir, window, refresh.ORDERS)
     before = scratch.materialize(warehouse.read(refresh.ORDERS))
-    return refresh.with_change_kind(_refreshed(warehouse, data_dir, refresh.ORDERS), before, "order_key")
+    return with_change_kind(_refreshed(warehouse, data_dir, refresh.ORDERS), before, "order_key")
 
 
 def refresh_daily_mart(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Store the daily mart, and restate only the dates that the late events affect."""
-    warehouse = _refreshable(spark, data_dir, window, refresh.SESSIONS, refresh.DAILY_MART)
+    warehouse = _refreshable(spark, data_dir, window, *refresh.CORE_TABLES)
     return _refreshed(warehouse, data_dir, refresh.DAILY_MART)
+
+
+def refresh_and_release(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, destination: str | None = None
+) -> DataFrame:
+    """Build all tables and refresh them twice. After each run, release them if they pass, and measure both."""
+    tables, warehouse, runs = shop(spark, data_dir, window), Warehouse.temporary(spark), []
+    late_path, destination = input_path(data_dir, "late_events"), destination or scratch.new_folder(spark, "published")
+    for number in range(len(REFRESH_CUTOFFS) + 1):
+        try:
+            if number:
+                refresh.refresh_and_release(warehouse, tables.raw, late_path, destination, REFRESH_CUTOFFS[number - 1])
+            else:
+                refresh.start_refreshable(tables, warehouse)
+                publish.publish(warehouse, destination)
+            released = True
+        except GateFailed as blocked:
+            logger.error("run %d: %s", number, blocked)
+            released = False
+        measured = publish.stored_and_released(warehouse, destination)
+        name, *measures = measured.columns
+        runs.append(measured.selectExpr(f"{number}L AS run_number", name, f"{released} AS run_released", *measures))
+    return reduce(DataFrame.union, runs)

@@ -12,62 +12,76 @@ def mart_daily_performance(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store every KPI per day, origin, device, country and user type."""
-    return stored(shop(spark, data_dir, window), "mart_daily_performance", warehouse)
+    return stored("mart_daily_performance", spark, data_dir, window, warehouse)
 
 
-def weekly_rollup(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def weekly_rollup(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Traffic, funnel and revenue totals per Monday week."""
-    return performance.weekly_rollup(shop(spark, data_dir, window).fct_sessions)
+    return performance.weekly_rollup(shop(spark, data_dir, window, warehouse).fct_sessions)
 
 
 def mart_weekly_executive(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the weekly totals with week-over-week changes and a four-week average of revenue."""
-    return stored(shop(spark, data_dir, window), "mart_weekly_executive", warehouse)
+    return stored("mart_weekly_executive", spark, data_dir, window, warehouse)
 
 
 def mart_executive_scorecard(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store one row of headline totals and rates for the whole window."""
-    return stored(shop(spark, data_dir, window).keep("governed_orders"), "mart_executive_scorecard", warehouse)
+    return stored("mart_executive_scorecard", spark, data_dir, window, warehouse, shared=["governed_orders"])
 
 
-def channel_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def channel_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Acquisition channels ranked by revenue, with conversion and order value."""
-    return shop(spark, data_dir, window).channel_performance
+    return shop(spark, data_dir, window, warehouse).channel_performance
 
 
-def device_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def device_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Device categories by traffic, cart activity, conversion and revenue."""
-    return shop(spark, data_dir, window).device_performance
+    return shop(spark, data_dir, window, warehouse).device_performance
 
 
-def user_type_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def user_type_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """New against returning sessions by traffic, conversion and order value."""
-    return shop(spark, data_dir, window).user_type_performance
+    return shop(spark, data_dir, window, warehouse).user_type_performance
 
 
-def weekly_trend(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def weekly_trend(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Weekly revenue and conversion, with the share of orders without revenue as a warning sign."""
-    return shop(spark, data_dir, window).keep("governed_orders").weekly_trend
+    return shop(spark, data_dir, window, warehouse).keep("governed_orders").weekly_trend
 
 
-def traffic_up_conversion_down(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def traffic_up_conversion_down(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The weeks in which a channel and device gained sessions but lost conversion."""
-    return performance.traffic_up_conversion_down(shop(spark, data_dir, window).slim_sessions)
+    return performance.traffic_up_conversion_down(shop(spark, data_dir, window, warehouse).slim_sessions)
 
 
-def weekly_conversion_alerts(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def weekly_conversion_alerts(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Which weekly changes in a channel's conversion are large enough to follow up."""
-    return performance.weekly_conversion_alerts(shop(spark, data_dir, window).slim_sessions)
+    return performance.weekly_conversion_alerts(shop(spark, data_dir, window, warehouse).slim_sessions)
 
 
 def approx_distinct_users(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Daily, weekly and four-week active users per channel, estimated from stored daily sketches alone."""
-    sketches = audience.daily_user_sketches(shop(spark, data_dir, window).slim_sessions)
+    sketches = audience.daily_user_sketches(shop(spark, data_dir, window, warehouse).slim_sessions)
     warehouse = warehouse or Warehouse.temporary(spark)
     return audience.approx_distinct_users(warehouse.replace("daily_user_sketches", sketches))

@@ -19,27 +19,33 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Learn from a session's first minute whether it will purchase, and score the window's last month."""
-    examples = scratch.materialize(propensity.decision_examples(shop(spark, data_dir, window).stg_events))
+    events, warehouse = shop(spark, data_dir, window, warehouse).stg_events, warehouse or Warehouse.temporary(spark)
+    examples = scratch.materialize(propensity.decision_examples(events))
     training, holdout = propensity.split_examples(examples, holdout_start=window.end.replace(day=1))
     model = propensity.PropensityModel.fit(training)
-    path = f"{(warehouse or Warehouse.temporary(spark)).location}/propensity_model.json"
+    path = f"{warehouse.location}/propensity_model.json"
     model.save(spark, path)
     logger.info("stored the propensity model in %s", path)
-    scored = model.score(holdout).select("session_key", "has_purchase", "purchase_probability")
-    report("holdout quality", propensity.holdout_quality(scored, model.base_rate))
+    scored = scratch.materialize(model.score(holdout).select("session_key", "has_purchase", "purchase_probability"))
+    report(warehouse, {"propensity_holdout_quality": propensity.holdout_quality(scored, model.base_rate)})
     return scored
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def rfm_clusters(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Purchasers in four clusters of similar recency, frequency and revenue."""
-    customers = shop(spark, data_dir, window).mart_customer_summary
+    customers = shop(spark, data_dir, window, warehouse).mart_customer_summary
     clustered = clusters.rfm_clusters(rfm_measures(customers, window.day_after))
-    report("clusters", clusters.cluster_profiles(clustered))
+    report(warehouse or Warehouse.temporary(spark), {"rfm_cluster_profiles": clusters.cluster_profiles(clustered)})
     return clustered
 
 
-def daily_forecast(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_forecast(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each channel's sessions and revenue in the window's last two weeks, forecast from the days before."""
-    forecasts = scratch.materialize(forecast.daily_forecast(shop(spark, data_dir, window).slim_sessions, window))
-    report("mean absolute errors on the holdout", forecast.forecast_errors(forecasts))
+    sessions = shop(spark, data_dir, window, warehouse).slim_sessions
+    forecasts = scratch.materialize(forecast.daily_forecast(sessions, window))
+    report(warehouse or Warehouse.temporary(spark), {"forecast_holdout_errors": forecast.forecast_errors(forecasts)})
     return forecasts.drop("baseline_sessions", "baseline_revenue_usd")

@@ -2,34 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import products
+from shoptrail.operators import audience, products
 from shoptrail.queries.inputs import shop, stored
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def govern_item_purchases(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def govern_item_purchases(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Item events, with repeated purchase lines merged by order and list position."""
-    return shop(spark, data_dir, window).governed_items
+    return shop(spark, data_dir, window, warehouse).governed_items
 
 
 def mart_product_performance(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each product's daily views, carts and purchases, with units, revenue and rates."""
-    return stored(shop(spark, data_dir, window), "mart_product_performance", warehouse)
+    return stored("mart_product_performance", spark, data_dir, window, warehouse)
 
 
-def top_products(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The 25 products with the highest revenue, each with its latest category."""
-    return shop(spark, data_dir, window).top_products
+    return shop(spark, data_dir, window, warehouse).top_products
 
 
-def category_performance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def category_performance(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Interest, cart activity and sales per subcategory, per category and overall."""
-    return products.category_performance(shop(spark, data_dir, window).governed_items)
+    return products.category_performance(shop(spark, data_dir, window, warehouse).governed_items)
 
 
-def item_identifier_continuity(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def item_identifier_continuity(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Whether each product is bought under the same item ids that it is viewed under."""
-    return products.item_identifier_continuity(shop(spark, data_dir, window).governed_items)
+    return products.item_identifier_continuity(shop(spark, data_dir, window, warehouse).governed_items)
+
+
+def remarketing_audiences(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store each user's saved cart, products to buy again and recently viewed products, latest first."""
+    feed = audience.remarketing_audiences(shop(spark, data_dir, window, warehouse).governed_items)
+    return (warehouse or Warehouse.temporary(spark)).replace("remarketing_audiences", feed)

@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import profiling
-from shoptrail.sources.inputs import read_input
+from shoptrail.queries.inputs import shop
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
 def profile_coverage(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """The dates covered, and the numbers of events, users and sessions."""
-    return profiling.profile_coverage(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_coverage(shop(spark, data_dir, window).stg_events)
 
 
 def profile_event_taxonomy(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Events and distinct users per event name."""
-    return profiling.profile_event_taxonomy(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_event_taxonomy(shop(spark, data_dir, window).stg_events)
 
 
 def profile_parameters(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Which event parameters occur, how often, and on how many kinds of event."""
-    return profiling.profile_parameters(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_parameters(shop(spark, data_dir, window).source_events)
 
 
 def profile_completeness(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """How many events lack a user, session, origin, device or country."""
-    return profiling.profile_completeness(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_completeness(shop(spark, data_dir, window).stg_events)
 
 
 def profile_purchases(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """How many purchase events have no usable id, are duplicates, or lack sound revenue."""
-    return profiling.profile_purchases(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_purchases(shop(spark, data_dir, window).stg_events)
 
 
 def profile_daily_funnel(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily counts of the four funnel events, which expose gaps in tracking."""
-    return profiling.profile_daily_funnel(read_input(spark, data_dir, "web_events"), window)
+    return profiling.profile_daily_funnel(shop(spark, data_dir, window).stg_events)

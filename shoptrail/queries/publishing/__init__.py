@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import quality
 from shoptrail.operators.frames import stacked
 from shoptrail.plans import build, publish
-from shoptrail.plans.parallel import run_each
-from shoptrail.queries.inputs import shop, shop_with_late
+from shoptrail.queries.inputs import both_builds, shop
 from shoptrail.sources import extracts, manifest, scratch
-from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 logger = logging.getLogger(__name__)
@@ -21,22 +19,17 @@ MERCHANDISING_COLUMNS = """
     view_to_cart_rate DOUBLE"""
 
 
-def publish_gate(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Audit the export, and then the export with its late events. Each is released only if it passes."""
-    builds = {"export": shop(spark, data_dir, window), "with_late": shop_with_late(spark, data_dir, window)}
-
-    def audit(name: str) -> str:
-        warehouse = Warehouse.temporary(spark)
-        builds[name].keep_shared().store(warehouse, build.AUDIT)
-        return warehouse.address(build.AUDIT)
-
-    destination = scratch.new_folder(spark, "published")
-    for name, audit_table in run_each(spark, audit, builds).items():
+def publish_gate(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, destination: str | None = None
+) -> DataFrame:
+    """Build and audit the export, and then the export with its late events. Each is released only if it passes."""
+    builds, destination = both_builds(spark, data_dir, window), destination or scratch.new_folder(spark, "published")
+    for name, warehouse in builds.items():
         try:
-            publish.publish(builds[name], destination, publish.RECONCILED, audit_table)
+            publish.publish(warehouse, destination)
         except quality.GateFailed as blocked:
             logger.error("build %s: %s", name, blocked)
-    return stacked("build_name", {name: quality.rank_audit(tables.dq_results) for name, tables in builds.items()})
+    return stacked("build_name", {name: quality.rank_audit(built.read(build.AUDIT)) for name, built in builds.items()})
 
 
 def export_extracts(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import monitoring, quality
-from shoptrail.queries.inputs import shop, stored
+from shoptrail.plans.build import store_tables
+from shoptrail.plans.stored import AUDITED_TABLES, audit_warehouse
+from shoptrail.queries.inputs import shop
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
@@ -12,8 +14,15 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 def dq_results(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the audit: ten blocking checks and five warnings over the warehouse tables."""
-    return stored(shop(spark, data_dir, window).keep("session_summaries", "governed_orders"), "dq_results", warehouse)
+    """Store the audit of the warehouse's tables as they stand. A warehouse that has none is built first."""
+    tables = shop(spark, data_dir, window)
+    if warehouse is None:
+        warehouse = Warehouse.temporary(spark)
+        store_tables(tables, warehouse, AUDITED_TABLES)
+    elif not any(map(warehouse.exists, AUDITED_TABLES)):
+        store_tables(tables, warehouse)
+        return tables.dq_results
+    return audit_warehouse(warehouse, tables.raw, window)
 
 
 def dq_warning_checks(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

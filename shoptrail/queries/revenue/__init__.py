@@ -10,9 +10,11 @@ from shoptrail.sources.warehouse import Warehouse
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 
-def order_item_reconciliation(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def order_item_reconciliation(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each order's revenue and quantity against the totals of its lines."""
-    tables = shop(spark, data_dir, window)
+    tables = shop(spark, data_dir, window, warehouse)
     return revenue.order_item_reconciliation(tables.governed_orders, products.purchase_lines(tables.stg_item_events))
 
 
@@ -20,28 +22,45 @@ def net_revenue_after_refunds(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each order's refunds and net revenue. Refunds that match no order are stored and reported."""
-    tables = shop(spark, data_dir, window).keep("governed_orders", "refunds")
+    tables = shop(spark, data_dir, window, warehouse).keep("governed_orders", "refunds")
     warehouse = warehouse or Warehouse.temporary(spark)
     strays = warehouse.replace("unmatched_refunds", revenue.unmatched_refunds(tables.governed_orders, tables.refunds))
     totals = strays.selectExpr("sum(refund_count) AS refund_count", "sum(refunded_usd) AS refunded_usd")
-    report(f"refunds without an order, listed in {warehouse.address('unmatched_refunds')}", totals)
+    report(warehouse, {"unmatched_refund_totals": totals})
     return revenue.net_revenue_after_refunds(tables.governed_orders, tables.refunds)
 
 
-def refund_coverage(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def refund_coverage(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How much of the tracked refunds can be set against an order, to be read before trusting net revenue."""
-    tables = shop(spark, data_dir, window).keep("refunds")
+    tables = shop(spark, data_dir, window, warehouse).keep("refunds")
     return revenue.refund_coverage(tables.governed_orders, tables.refunds)
 
 
-def reconcile_order_ledger(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def reconcile_order_ledger(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tracked orders and refunds against the current state of the order-management system."""
-    tables, ledger = shop(spark, data_dir, window), read_input(spark, data_dir, "order_ledger")
+    tables, ledger = shop(spark, data_dir, window, warehouse), read_input(spark, data_dir, "order_ledger")
     return revenue.reconcile_order_ledger(tables.governed_orders, tables.refunds, ledger, window)
 
 
-def channel_spend_return(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def restate_weekly_revenue(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Weekly revenue after the ledger has repaired the orders tracked without any. Those orders are stored."""
+    tables = shop(spark, data_dir, window, warehouse).keep("governed_orders").keep("slim_sessions")
+    booked = revenue.current_ledger_orders(read_input(spark, data_dir, "order_ledger"), window)
+    repairs = revenue.revenue_repairs(tables.governed_orders, tables.slim_sessions, booked)
+    repairs = (warehouse or Warehouse.temporary(spark)).replace("revenue_repairs", repairs)
+    return revenue.restate_weekly_revenue(tables.mart_weekly_executive, repairs)
+
+
+def channel_spend_return(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Monthly return on ad spend and cost per new purchaser, by channel."""
-    tables = shop(spark, data_dir, window)
+    tables = shop(spark, data_dir, window, warehouse)
     placed = orders.fct_orders(tables.sequenced_orders, tables.slim_sessions, ["acquisition_channel"])
     return revenue.channel_spend_return(placed, read_input(spark, data_dir, "ad_spend"), window)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import staging
 from shoptrail.operators.quality import GateFailed
 from shoptrail.plans import build
-from shoptrail.queries.inputs import shop, stored
+from shoptrail.plans.stored import compare_builds as compare_stored
+from shoptrail.queries.inputs import both_builds, shop, stored
 from shoptrail.sources import scratch, shards
 from shoptrail.sources.inputs import read_input
 from shoptrail.sources.warehouse import Warehouse
@@ -29,6 +30,13 @@ def build_warehouse(
     return summary
 
 
+def compare_builds(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Count, per table, the rows that late events add, remove or change in a build, and store those rows."""
+    return compare_stored(*both_builds(spark, data_dir, window).values(), warehouse or Warehouse.temporary(spark))
+
+
 def materialize_partitioned_tables(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -48,14 +56,14 @@ def stg_events(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store one flat, typed row per event."""
-    return stored(shop(spark, data_dir, window), "stg_events", warehouse)
+    return stored("stg_events", spark, data_dir, window, warehouse)
 
 
 def stg_item_events(
     spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store one row per event and position in its item list."""
-    return stored(shop(spark, data_dir, window), "stg_item_events", warehouse)
+    return stored("stg_item_events", spark, data_dir, window, warehouse)
 
 
 def extract_params(spark: SparkSession, data_dir: str) -> DataFrame:

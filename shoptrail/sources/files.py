@@ -44,6 +44,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path on its file system."""
+    (file_system, location), (_, destination) = resolve(spark, path), resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's own output, so that a mistyped target loses no files."""
     file_system, location = resolve(spark, path)

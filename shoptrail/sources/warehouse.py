@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +18,11 @@ from shoptrail.sources import files, scratch
 # would leave them to a single task.
 SMALL_WRITE_ROWS = 200_000
 
+# A partition is compacted once it holds the files of more appends than this.
+MAX_APPENDS = 16
+
+Partition = date | int | str
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -99,9 +104,24 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return files.read_json(self.spark, self._schema_file(name)) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now, with its columns in the order in which they were written."""
-        return self._scan(name, self._schema(name))
+    def require(self, names: Iterable[str]) -> None:
+        """Raise `MissingTable`, naming every one of these tables that is absent."""
+        if missing := sorted(name for name in names if not self.exists(name)):
+            raise MissingTable(f"{self.namespace or self.location} has no complete {', '.join(missing)}")
+
+    def is_partitioned(self, name: str) -> bool:
+        return bool(self._partition_folders(name))
+
+    def read(self, name: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table as it is now, or just some partitions, with its columns in the order they were written in."""
+        schema = self._schema(name)
+        if partitions is None:
+            return self._scan(name, schema)
+        wanted = set(map(str, partitions))
+        folders = [folder for partition, folder in self._partition_folders(name).items() if partition in wanted]
+        if not folders:
+            return scratch.empty_table(self.spark, schema)
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path(name)).select(*schema.names)
 
     def replace(self, name: str, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Replace the whole table with rows that do not derive from it, and return it as stored.
@@ -113,7 +133,7 @@ class Warehouse:
         if self.exists(name):
             if rows.sameSemantics(self.read(name)):
                 raise ValueError(f"{self.address(name)} cannot be replaced by itself; derive it again from its source")
-            files.write_json(self.spark, self._schema_file(name), None)
+            self.withdraw(name)
         written = Observation()
         counted = self._arranged(name, rows, row_count).observe(written, F.count("*").alias("rows"))
         writer = self._writer(name, counted).mode("overwrite").option("partitionOverwriteMode", "static")
@@ -132,6 +152,21 @@ class Warehouse:
         """Record a table's schema, which makes whatever is in its folder readable."""
         files.write_json(self.spark, self._schema_file(name), schema.jsonValue())
 
+    def withdraw(self, name: str) -> None:
+        """Stop counting a table as complete. Its files stay until it is replaced."""
+        if self.exists(name):
+            files.write_json(self.spark, self._schema_file(name), None)
+
+    def register(self, name: str) -> None:
+        """Put a declared, partitioned table that another writer fills into the catalog."""
+        if self.namespace:
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {self._catalog_name(name)} ({self._schema(name).toDDL()}) USING parquet
+                    PARTITIONED BY ({self.layouts[name].partition_by}) LOCATION {{location}}""",
+                location=self.path(name),
+            )
+            self.spark.catalog.refreshTable(self._catalog_name(name))
+
     def truncate(self, name: str) -> None:
         self.replace(name, scratch.empty_table(self.spark, self.read(name).schema))
 
@@ -143,13 +178,34 @@ class Warehouse:
         self._writer(name, self._arranged(name, rows)).save(self.path(name), mode="append")
         self._refresh_catalog(name)
 
-    def load_partition(self, name: str, rows: DataFrame, partition: date | int) -> DataFrame:
-        """Overwrite one partition with rows that do not derive from the table, and return the table."""
+    def compact(self, name: str, partitions: Iterable[Partition]) -> None:
+        """Rewrite those of the partitions that many appends have cut up, keeping one copy of each row."""
+
+        def appends(folder: str) -> int:
+            paths = files.matching(self.spark, f"{folder}/part-*")
+            return len({re.search(r"part-\d+-([^/]{36})[^/]*$", path)[1] for path in paths})
+
+        folders = self._partition_folders(name)
+        crowded = [at for at in map(str, partitions) if at in folders and appends(folders[at]) > MAX_APPENDS]
+        if crowded:
+            self.replace_partitions(name, self.read(name, crowded).distinct(), crowded)
+
+    def write_like(self, name: str, rows: DataFrame, folder: str) -> None:
+        """Replace a folder with rows in the layout of a partitioned table, ready to `adopt`."""
+        self._writer(name, self._arranged(name, rows)).save(folder, mode="overwrite", partitionOverwriteMode="static")
+
+    def adopt(self, name: str, folder: str) -> None:
+        """Append by moving the files of `write_like` into the table. A repeat moves only those that are left."""
+        for path in files.matching(self.spark, f"{folder}/*=*/part-*"):
+            files.move(self.spark, path, "/".join([self.path(name), *path.split("/")[-2:]]))
+        self._refresh_catalog(name)
+
+    def load_partition(self, name: str, rows: DataFrame, partition: Partition) -> None:
+        """Overwrite one partition with rows that do not derive from the table."""
         self._write_partition(name, rows, partition)
         self._refresh_catalog(name)
-        return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[date]) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make `rows` the whole content of the given partitions, and leave all others untouched.
 
         Parquet cannot swap folders atomically, and `rows` may derive from the very partitions that they
@@ -174,22 +230,45 @@ class Warehouse:
             self._write_partition(name, rows.limit(0), emptied)
         self._refresh_catalog(name)
         files.write_json(self.spark, self._pending_file(name), None)
+        scratch.empty_table(self.spark, rows.schema).write.parquet(f"{self.path(name)}/_pending/rows", mode="overwrite")
 
-    def upsert(self, name: str, changes: DataFrame, key: str) -> None:
-        """Insert or replace rows by a unique, non-null key, rewriting only the partitions concerned.
+    def upsert(self, name: str, changes: DataFrame, key: str, partitions: Collection[Partition] | None = None) -> None:
+        """Insert or replace rows by a unique, non-null key, rewriting only the `partitions` concerned.
 
-        A row whose date has changed leaves its old partition. Applying the same changes twice is harmless.
-        `changes` is read more than once, so it should be stored or cached.
+        Those hold an old version of a changed row, or are to hold a new one. Unless the caller knows them, all stored
+        keys are scanned. Applying the same changes twice is harmless. `changes` is read more than once.
         """
         if not self.exists(name):
             self.replace(name, changes, changes.count())
             return
         self.recover(name)
-        stored, column = self.read(name), self.layouts[name].partition_by
-        touched = touched_partitions(stored, changes, key, column)
-        if touched:
-            restated = with_changes(stored.where(F.col(column).isin(touched)), changes, key)
-            self.replace_partitions(name, restated, touched)
+        if partitions is None:
+            column, superseded = self.layouts[name].partition_by, self.read(name).join(changes, key, "left_semi")
+            partitions = distinct_values(superseded.select(column).union(changes.select(column)), column)
+        if partitions:
+            self.replace_partitions(name, with_changes(self.read(name, partitions), changes, key), partitions)
+
+    def locate(self, name: str, changes: DataFrame, key: str, places: str) -> set[Partition]:
+        """The partitions for an `upsert`, given each row's array of the `places` that it may lie in, likeliest first.
+
+        A row is sought in its own and its likeliest partition first, so a very long session rarely opens the rest.
+        """
+        column = self.layouts[name].partition_by
+        touched = set(distinct_values(changes, column))
+        if not self.exists(name):
+            return touched
+        self.recover(name)
+        sought = changes.select(key, F.array_union(F.array(column), places).alias("places")).where("size(places) > 1")
+        for searched in (F.slice("places", 1, 2), "places"):
+            if not (partitions := distinct_values(sought, F.explode(searched))):
+                break
+            stored = self.read(name, partitions)
+            touched.update(distinct_values(stored.join(sought, key, "left_semi"), column))
+            sought = sought.where("size(places) > 2").join(stored, key, "left_anti")
+        return touched
+
+    def _partition_folders(self, name: str) -> dict[str, str]:
+        return {folder.rpartition("=")[2]: folder for folder in files.matching(self.spark, f"{self.path(name)}/*=*")}
 
     def _schema(self, name: str) -> StructType:
         recorded = files.read_json(self.spark, self._schema_file(name))
@@ -200,7 +279,7 @@ class Warehouse:
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
-    def _write_partition(self, name: str, rows: DataFrame, partition: date | int | str) -> None:
+    def _write_partition(self, name: str, rows: DataFrame, partition: Partition) -> None:
         column = self.layouts[name].partition_by
         rows.drop(column).write.parquet(f"{self.path(name)}/{column}={partition}", mode="overwrite")
 
@@ -236,12 +315,6 @@ class Warehouse:
         return f"{self.path(name)}/_pending/swap.json"
 
 
-def touched_partitions(stored: DataFrame, changes: DataFrame, key: str, partition: str) -> list[date]:
-    """The partitions that hold an old version of a changed row, or are to hold a new one."""
-    superseded = stored.join(changes, key, "left_semi")
-    return distinct_values(superseded.select(partition).union(changes.select(partition)), partition)
-
-
 def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows that an upsert of `changes` leaves."""
     return stored.join(changes, key, "left_anti").unionByName(changes)

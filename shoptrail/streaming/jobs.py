@@ -1,20 +1,23 @@
 """Live versions of the batch tables, built from the same operators and equal to them once all is read.
 
 No job sets a watermark: an event corrects its session, order or hour however late it comes. State is one
-small row per key, and events are combined before the shuffle, so a huge session is no burden.
+small row per key, and events are combined before the shuffle, so a huge session is no burden. The state
+also knows on which days a key's row can lie, so a batch reads and rewrites only the days that it concerns.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.keys import session_bucket
 from shoptrail.functions.times import month_start, utc_date
 from shoptrail.operators import carts, funnels, monitoring, orders, sessions, staging
+from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.warehouse import Layout, Warehouse, touched_partitions, with_changes
+from shoptrail.sources.warehouse import Layout, Warehouse, distinct_values, with_changes
 from shoptrail.streaming.runner import StreamTarget
 
 EVENTS = "live_events"
@@ -31,42 +34,52 @@ _CART_ACTIVITY = "live_cart_activity"
 FOLDER_COLUMNS = ("utc_day", "utc_month")
 
 LIVE_LAYOUTS = {
+    EVENTS: Layout("event_date"),
     SESSIONS: Layout("session_date"),
     ORDERS: Layout("order_date"),
     HOURLY_FUNNEL: Layout("utc_month"),
     FUNNEL_PATHS: Layout("utc_day"),
+    _FUNNEL_MARKS: Layout("bucket"),
     ABANDONED_CARTS: Layout("utc_day"),
     _CART_ACTIVITY: Layout("utc_day", ("kind",)),
 }
 
 
 def _upsert(target: StreamTarget, name: str, aggregate: DataFrame, key: str) -> StreamingQuery:
+    """Keep a table equal to an aggregate, whose further column `places` lists where each row may have lain."""
     warehouse = target.warehouse.with_layouts(LIVE_LAYOUTS)
-    return target.on_changes(name, aggregate, lambda changes: warehouse.upsert(name, changes, key))
+
+    def apply(changes: DataFrame) -> None:
+        warehouse.upsert(name, changes.drop("places"), key, warehouse.locate(name, changes, key, "places"))
+
+    return target.on_changes(name, aggregate, apply)
 
 
 def stage_events(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append flat events by date. The file sink's own log makes each visible exactly once."""
-    events = staging.stg_events(raw, target.window)
-    target.warehouse.declare(EVENTS, events.schema)
-    writer = events.writeStream.format("parquet").partitionBy("event_date")
-    return target.start(EVENTS, writer.option("path", target.warehouse.path(EVENTS)))
+    warehouse, events = target.warehouse.with_layouts(LIVE_LAYOUTS), staging.stg_events(raw, target.window)
+    warehouse.declare(EVENTS, events.schema)
+    warehouse.register(EVENTS)
+    writer = events.writeStream.format("parquet").partitionBy(LIVE_LAYOUTS[EVENTS].partition_by)
+    return target.start(EVENTS, writer.option("path", warehouse.path(EVENTS)))
 
 
 def count_hourly_funnel(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the hourly counts of funnel events, for all dates."""
     hours = monitoring.hourly_funnel(raw).withColumn("utc_month", month_start(utc_date("hour_start")))
-    return _upsert(target, HOURLY_FUNNEL, hours, "hour_start")
+    return _upsert(target, HOURLY_FUNNEL, hours.withColumn("places", F.array("utc_month")), "hour_start")
 
 
 def roll_up_sessions(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep one row per session with its timing, engagement and funnel flags."""
-    return _upsert(target, SESSIONS, sessions.session_rollup(staging.stg_events(raw, target.window)), "session_key")
+    events, days = staging.stg_events(raw, target.window), F.sequence(F.min("event_date"), F.max("event_date"))
+    return _upsert(target, SESSIONS, sessions.session_rollup(events, places=days), "session_key")
 
 
 def govern_orders(raw: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep one row per order, merging each repeat of a purchase into it."""
-    return _upsert(target, ORDERS, orders.govern_orders(staging.stg_events(raw, target.window)), "order_key")
+    events, days = staging.stg_events(raw, target.window), F.sequence(F.min("order_date"), F.max("order_date"))
+    return _upsert(target, ORDERS, orders.govern_orders(events, places=days), "order_key")
 
 
 def track_funnel_paths(
@@ -74,21 +87,31 @@ def track_funnel_paths(
 ) -> StreamingQuery:
     """Keep each session's path through the ordered funnel.
 
-    A late view can bring any earlier arrival into the path, so the state remembers all funnel events, per
-    session and minute. The usable marks of each changed minute go to a table, from which the changed sessions
-    are traced again. Marks are facts: one that is stored twice, or is no longer needed, does no harm.
+    A late view can bring any earlier arrival into the path, so funnel events are kept as marks, in folders that
+    follow from their session. A batch traces its sessions again from those folders. A stage's time can only become
+    earlier, so later marks of a stage that is reached are not kept. A mark that is stored twice does no harm.
     """
     warehouse, key = target.warehouse.with_layouts(LIVE_LAYOUTS), ["session_key"]
 
-    def retrace(minutes: DataFrame) -> None:
-        warehouse.append(_FUNNEL_MARKS, minutes)
-        history = warehouse.read(_FUNNEL_MARKS).join(minutes.select(*key).distinct(), key)
-        paths = funnels.stage_times(history, key).select(*key, *funnels.time_columns(stages))
-        dated = paths.withColumn("utc_day", utc_date(stages[0].time_column))
-        warehouse.upsert(FUNNEL_PATHS, materialize(dated), "session_key")
-
-    events = staging.in_sessions(staging.stg_events(raw, target.window))
-    return target.on_changes(FUNNEL_PATHS, funnels.minute_marks(funnels.stage_events(events, stages), key), retrace)
+    def retrace(arrived: DataFrame) -> None:
+        if not warehouse.exists(_FUNNEL_MARKS):
+            warehouse.declare(_FUNNEL_MARKS, arrived.schema)
+        warehouse.recover(_FUNNEL_MARKS)
+        buckets = distinct_values(arrived, "bucket")
+        known = lookup_join(warehouse.read(_FUNNEL_MARKS, buckets), arrived.select(key).distinct(), key, "left_semi")
+        traced = materialize(funnels.trace(known.unionByName(arrived), key))
+        paths = traced.select(*key, *funnels.time_columns(stages))
+        paths = paths.withColumn("utc_day", utc_date(stages[0].time_column))
+        days = paths.select("utc_day").union(known.where("stage = 0").select(utc_date("event_ts")))
+        # The paths go first: if the batch is repeated, the stored marks still show on which days they lay.
+        warehouse.upsert(FUNNEL_PATHS, paths, "session_key", distinct_values(days, "utc_day"))
+        is_useful = "(unix_micros(event_ts) > get(times, stage)) IS NOT TRUE"
+        warehouse.append(_FUNNEL_MARKS, lookup_join(arrived, traced, key, "left").where(is_useful).drop("times"))
+        warehouse.compact(_FUNNEL_MARKS, buckets)
+
+    marks = funnels.stage_events(staging.in_sessions(staging.stg_events(raw, target.window)), stages)
+    marks = marks.select(*key, "event_ts", "stage", session_bucket().alias("bucket"))
+    return target.on_changes(FUNNEL_PATHS, marks, retrace)
 
 
 def _cart_activity(events: DataFrame) -> DataFrame:
@@ -100,15 +123,16 @@ def _cart_activity(events: DataFrame) -> DataFrame:
                         user_pseudo_id,
                     'clock', '', NULL) AS (kind, subject, user_pseudo_id)""",
     )
+    days = F.sequence(utc_date(F.max("event_ts")), utc_date(F.min("event_ts")))
     return (
         entries.where("subject IS NOT NULL")
         .groupBy("kind", "subject", "user_pseudo_id")
-        .agg(F.max("event_ts").alias("latest_ts"), F.count("*").alias("events"))
+        .agg(F.max("event_ts").alias("latest_ts"), F.count("*").alias("events"), days.alias("places"))
         .withColumns({"activity_key": F.concat_ws(":", "kind", "subject"), "utc_day": utc_date("latest_ts")})
     )
 
 
-def _restate_abandoned_carts(warehouse: Warehouse, changes: DataFrame) -> None:
+def _restate_abandoned_carts(warehouse: Warehouse, changes: DataFrame, touched: set[date]) -> None:
     """Decide again on the carts of the days that a batch touches.
 
     A purchase or a move of the clock bears only on carts of the hour before it, which can begin on the
@@ -126,12 +150,10 @@ def _restate_abandoned_carts(warehouse: Warehouse, changes: DataFrame) -> None:
     if not warehouse.exists(_CART_ACTIVITY):
         warehouse.replace(ABANDONED_CARTS, abandoned(changes))
         return
-    warehouse.recover(_CART_ACTIVITY)
-    stored = warehouse.read(_CART_ACTIVITY)
-    touched = touched_partitions(stored, changes, "activity_key", "utc_day")
     days = {day - timedelta(days=back) for day in touched for back in (0, 1)}
     nearby = {day + timedelta(days=ahead) for day in days for ahead in (0, 1)}
-    current = with_changes(stored.where(F.col("utc_day").isin(nearby)), changes, "activity_key")
+    current = with_changes(warehouse.read(_CART_ACTIVITY, nearby), changes, "activity_key")
+    warehouse.recover(ABANDONED_CARTS)
     warehouse.replace_partitions(ABANDONED_CARTS, abandoned(current).where(F.col("utc_day").isin(days)), days)
 
 
@@ -140,9 +162,10 @@ def list_abandoned_carts(raw: DataFrame, target: StreamTarget) -> StreamingQuery
     warehouse = target.warehouse.with_layouts(LIVE_LAYOUTS)
 
     def apply(changes: DataFrame) -> None:
+        touched, changes = warehouse.locate(_CART_ACTIVITY, changes, "activity_key", "places"), changes.drop("places")
         # The list goes first: if the batch is repeated, the stored activity still shows where carts were.
-        _restate_abandoned_carts(warehouse, changes)
-        warehouse.upsert(_CART_ACTIVITY, changes, "activity_key")
+        _restate_abandoned_carts(warehouse, changes, touched)
+        warehouse.upsert(_CART_ACTIVITY, changes, "activity_key", touched)
 
     return target.on_changes(ABANDONED_CARTS, _cart_activity(staging.stg_events(raw, target.window)), apply)
 

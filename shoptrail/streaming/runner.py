@@ -50,8 +50,8 @@ class StreamTarget:
             checkpointLocation=f"{self.warehouse.location}/_checkpoints/{name}",
         )
 
-    def on_changes(self, name: str, aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Call `apply` with the rows of a streaming aggregate that each batch changes.
+    def on_changes(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Call `apply` with the streaming rows that each batch adds or changes.
 
         Spark repeats a batch that was interrupted, with the same rows, so `apply` must be safe to repeat.
         """
@@ -61,4 +61,4 @@ class StreamTarget:
             with scratch.scope(self.warehouse.spark):
                 apply(scratch.materialize(changes, self.warehouse.spark))
 
-        return self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(process))
+        return self.start(name, rows.writeStream.outputMode("update").foreachBatch(process))

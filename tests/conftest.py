@@ -41,15 +41,21 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir() -> str:
     """Enough data to measure the accuracy of estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

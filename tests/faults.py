@@ -1,7 +1,8 @@
-"""Stop a job at a chosen step, as a lost machine would."""
+"""Stop a job at a chosen step, as a lost machine would, or keep it from reading some files."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -23,3 +24,16 @@ def stopping_at(owner: object, step: str, when: Callable[..., bool]) -> Iterator
 
     with patch.object(owner, step, guarded), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Fill some files with made-up content for the length of the block, which fails any job that opens them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents, "there is no file to spoil"
+    for path in contents:
+        path.write_text("not Parquet")
+    yield
+    for path, content in contents.items():
+        assert path.exists(), f"{path} was rewritten"
+        path.write_bytes(content)

@@ -61,6 +61,8 @@ def test_feed_and_late_events_reach_a_live_table_through_the_shards(spark, tmp_p
     assert run("merge-late", late=input_path(data_dir, "late_events"), shards=store) == 0
     assert run("stream", "live_orders", events=store, namespace="live") == 0
     assert sorted(rows_of(spark.table("live.live_orders"), "transaction_id")) == ["T1", "T2"]
+    assert run("stream", "live_events", events=store, namespace="live") == 0
+    assert sorted(rows_of(spark.table("live.live_events"), "transaction_id")) == ["T1", "T2"]
 
 
 def test_a_refresh_stops_at_its_cut_off(spark, tmp_path):
@@ -70,6 +72,9 @@ def test_a_refresh_stops_at_its_cut_off(spark, tmp_path):
     deliveries = input_path(data_dir, "late_events")
     assert run("refresh", late=deliveries, namespace="fresh", delivered_before="2020-11-04") == 0
     assert rows_of(spark.table("fresh.mart_daily_performance"), "revenue_usd") == [20.0]
+    assert run("run", "mart_weekly_executive", "top_products", namespace="fresh") == 0
+    assert run("audit", events=input_path(data_dir, "web_events"), namespace="fresh") == 0
+    assert spark.table("fresh.stg_events").count() == spark.table("fresh.delivery_log").count() == 2
 
 
 def test_a_query_runs_on_the_chosen_window_and_replaces_its_table(spark, tmp_path):

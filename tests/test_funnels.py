@@ -49,12 +49,43 @@ def test_crowded_minutes_and_days_lose_no_usable_event(spark, names):
 
 
 def test_a_busy_minute_is_cut_down_to_a_few_marks(spark):
-    robot = [(NAMES[step % 4], step / 100) for step in range(3000)]
-    minutes = funnels.minute_marks(funnels.stage_events(staged(spark, [robot]), PURCHASE_FUNNEL), ["session_key"])
-    (marks,) = rows_of(minutes, "marks")
+    robot = [(NAMES[step % 4], step / 1000) for step in range(30_000)]
+    gathered = funnels.gathered_marks(funnels.stage_events(staged(spark, [robot]), PURCHASE_FUNNEL), ["session_key"])
+    (marks,) = rows_of(gathered, "marks")
     assert len(marks) <= 4 + 3 + 2 + 1
 
 
+def test_one_event_can_serve_several_stages_of_a_custom_funnel(spark):
+    specs = [("twice", ["a", "a", "b"]), ("back", ["b", "a"]), ("gap", ["a", None, "b"]), ("none", []), ("null", None)]
+    events = staged(spark, [[("a", 0), ("b", 1)], [("b", 5), ("a", 5)], [("a", 0)], [("A", 0)]])
+    assert sorted(rows_of(funnels.custom_funnels(events, frame(spark, "funnel_specs", specs)))) == [
+        ("back", 1, "b", 2, None, None),
+        ("back", 2, "a", 1, 1, 0.5),
+        ("gap", 1, "a", 3, None, None),
+        ("gap", 2, None, 0, 3, 0.0),
+        ("gap", 3, "b", 0, 0, None),
+        ("twice", 1, "a", 3, None, None),
+        ("twice", 2, "a", 3, 0, 1.0),
+        ("twice", 3, "b", 2, 1, 2 / 3),
+    ]
+
+
+def test_custom_funnels_lose_no_event_of_a_crowded_session_in_any_pass(spark, monkeypatch):
+    monkeypatch.setattr(funnels, "FUNNELS_PER_PASS", 4)
+    random = Random(2)
+    specs = {f"funnel {number}": random.choices(NAMES, k=8) for number in range(6)}
+    sessions = [
+        [(name, random.randrange(100) * unit) for name in random.choices(NAMES, random.sample((1, 2, 40, 40), 4), k=90)]
+        for unit in (0.001, 1, MINUTE) * 20
+    ]
+    expected = {}
+    for name, route in specs.items():
+        paths = [brute_force_path(events, [Stage(step, step, step) for step in route]) for events in sessions]
+        expected |= {(name, stage): sum(map(bool, times)) for stage, times in enumerate(zip(*paths), 1)}
+    counts = funnels.custom_funnels(staged(spark, sessions), frame(spark, "funnel_specs", specs.items()))
+    assert {row[:2]: row[3] for row in rows_of(counts)} == expected
+
+
 def test_step_losses(spark):
     sessions = [
         [("add_to_cart", 0), ("view_item", 1), ("add_to_cart", 2)],

@@ -4,6 +4,7 @@ from random import Random
 
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.identity import stitch_identities
+from shoptrail.operators.skew import TASK_ROWS_SETTING
 from tests.builders import by_key, frame, instant
 
 
@@ -22,6 +23,7 @@ def test_long_chains_and_hubs_that_span_many_batches(spark):
     edges = [*chain, *hub, *scattered, *scattered[:9], (5000, 5000), (2**63 - 1, -(2**63))]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    session.conf.set(TASK_ROWS_SETTING, 50)
     labelled, found = connected_components(frame(session, "a LONG, b LONG", edges)), defaultdict(set)
     for node, label in by_key(labelled, "node", "component").items():
         found[label].add(node)

@@ -6,8 +6,10 @@ from io import StringIO
 
 import pytest
 
+from shoptrail.plans import build
 from shoptrail.queries.catalog import all_queries
 from shoptrail.queries.inputs import shop
+from shoptrail.sources.warehouse import Warehouse
 
 
 def plan_of(table) -> str:
@@ -76,3 +78,24 @@ def test_filters_reach_the_scan_without_repeating_the_parameter_lookup(cluster,
     (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "EqualTo(event_name,purchase)" in pushed and "In(event_date" in pushed
     assert not any("event_params" in condition for condition in re.findall("Condition : .*", plan))
+
+
+@pytest.mark.parametrize(
+    ("query", "event_scans", "fan_out"),
+    [("custom_funnels", 1, "funnel"), ("product_user_rates", 2, "filter_id"), ("filtered_kpis", 2, "filter_id")],
+)
+def test_no_shuffle_by_session_or_user_has_a_copy_per_definition(cluster, shop_dir, query, event_scans, fan_out):
+    plan = plan_of(all_queries()[query](cluster, shop_dir))
+    assert len(re.findall("Location: .*web_events", plan)) == event_scans
+    large = re.findall(r"hashpartitioning\(.*(?:session_key|user_pseudo_id).*", plan)
+    assert large and not any(fan_out in keys for keys in large)
+
+
+def test_a_build_profiles_only_the_parameters_on_the_raw_export(cluster, empty_dir, monkeypatch):
+    reported = {}
+    monkeypatch.setattr(build, "report", lambda _, tables: reported.update(tables))
+    monkeypatch.setattr(build, "MODEL_STEPS", ())
+    monkeypatch.setattr(build, "warehouse_summary", lambda _: None)
+    build.build_warehouse(shop(cluster, empty_dir), Warehouse.temporary(cluster))
+    on_raw = [name for name, profile in reported.items() if any("web_events" in at for at in profile.inputFiles())]
+    assert len(reported) == 6 and on_raw == ["profile_parameters"]

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import lru_cache
 from pathlib import Path
 
 import pytest
 
 from shoptrail.queries.catalog import all_queries, statement, statement_files
+from tests.builders import rows_of
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -19,28 +21,56 @@ PARTLY_STATED = {
 
 STATED = {name: (name, []) for name in QUERIES if name in statement_files()} | PARTLY_STATED
 
+# The data folder and the session of each case.
+DATASETS = {
+    "shop": ("shop_dir", "spark"),
+    "messy": ("messy_dir", "spark"),
+    "skewed": ("messy_dir", "skewed_spark"),
+    "empty": ("empty_dir", "spark"),
+}
+
+# The column by which a query lists its rows, and whether the largest come first.
+LISTED_BY = {
+    "channel_performance": ("revenue_usd", True),
+    "device_performance": ("sessions", True),
+    "customer_segments": ("observed_revenue_usd", True),
+    "profile_event_taxonomy": ("event_count", True),
+    "profile_parameters": ("parameter_occurrences", True),
+    "profile_daily_funnel": ("event_date", False),
+}
+
 
 @pytest.fixture(scope="module")
-def results(request, spark, skewed_spark) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, running ahead in a pool because one small query leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
-    folders = {case["dataset"]: request.getfixturevalue(f"{case['dataset']}_dir") for case in cases}
+    fixtures = {name: request.getfixturevalue(name) for case in cases for name in DATASETS[case["dataset"]]}
 
     def run(name, dataset):
-        return QUERIES[name](skewed_spark if dataset == "messy" else spark, folders[dataset]).toArrow()
+        folder, session = map(fixtures.get, DATASETS[dataset])
+        return QUERIES[name](session, folder).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["shop", "messy", "empty"])
+@lru_cache(maxsize=1)
+def stated_rows(name, folder):
+    return run_sql(statement(name), folder)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(request, results, name, dataset):
     stated_by, omitted = STATED[name]
-    expected = run_sql(statement(stated_by), request.getfixturevalue(f"{dataset}_dir"))
+    expected = stated_rows(stated_by, request.getfixturevalue(DATASETS[dataset][0]))
     assert expected.num_rows or dataset == "empty", "the comparison would prove nothing"
-    assert_same_rows(results[name, dataset].result().drop_columns(omitted), expected)
+    result = results[name, dataset].result()
+    assert_same_rows(result.drop_columns(omitted), expected)
+    if name in LISTED_BY:
+        column, descending = LISTED_BY[name]
+        assert rows_of(result, column) == sorted(rows_of(result, column), reverse=descending)
 
 
 def test_the_documentation_describes_every_query():

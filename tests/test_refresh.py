@@ -1,29 +1,48 @@
 from datetime import date
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.plans import refresh
-from shoptrail.queries.catalog import expand
+from shoptrail.plans import build, publish, refresh
+from shoptrail.queries.catalog import expand, statement_files
 from shoptrail.queries.facts import fct_sessions
 from shoptrail.queries.inputs import shop
-from shoptrail.sources.inputs import read_input
+from shoptrail.queries.loading import refresh_and_release
+from shoptrail.sources import files
+from shoptrail.sources.deliveries import ChangedDelivery
+from shoptrail.sources.extracts import read_extract
+from shoptrail.sources.inputs import INPUT_SCHEMAS, input_path
 from shoptrail.sources.warehouse import MissingTable, Warehouse
-from tests.builders import DAY, data_files, delivered, event, frame, instant, purchase, rows_of, write_inputs
+from tests.builders import (
+    DAY,
+    arrow_table,
+    data_files,
+    delivered,
+    event,
+    frame,
+    instant,
+    item,
+    purchase,
+    rows_of,
+    write_inputs,
+)
 from tests.compare import assert_same_rows, run_sql
-from tests.faults import stopping_at
+from tests.faults import stopping_at, unreadable
+from tests.releasable_shop import RELEASABLE
 
-QUIET_DAY = date(2020, 11, 22)
+QUIET_DAY, QUIET_BUCKET = date(2020, 11, 22), 77
 
 EXPORT = [
-    purchase("T1", 10.0, at=5 * DAY, session=2),
+    purchase("T1", 10.0, at=5 * DAY, session=2, items=[item(item_revenue_in_usd=10.0)]),
     purchase("T2", 20.0, at=8 * DAY, session=3),
     event(at=10 * DAY, user="u2"),
-    purchase("T1", at=20 * DAY, user="quiet"),
+    purchase("T1", at=20 * DAY, user="quiet", session=QUIET_BUCKET * DAY),
 ]
 
 LATE = [
     # Takes an order from a session that gets no late event, raises it, and changes the gap to the next order.
-    delivered(purchase("T1", 15.0, at=DAY, session=1), 30 * DAY),
+    delivered(purchase("T1", 15.0, at=DAY, session=1, items=[item(item_revenue_in_usd=15.0)]), 30 * DAY),
     # Moves a session to another date and channel, which leaves its old date empty.
     delivered(event(at=9 * DAY, user="u2", traffic_source={"medium": "cpc"}), 40 * DAY),
     delivered(EXPORT[1], 40 * DAY),
@@ -31,46 +50,97 @@ LATE = [
 ]
 
 
-def assert_equals_a_rebuild(warehouse, data_dir):
-    for name in refresh.REFRESHABLE:
-        assert_same_rows(warehouse.read(name), run_sql(expand(f"FROM ${name}_with_late"), data_dir))
+def rebuilt(name, data_dir):
+    return run_sql(expand(f"FROM ${name}_with_late"), data_dir)
 
 
-@pytest.fixture
-def data_dir(spark, tmp_path):
-    return write_inputs(tmp_path, web_events=EXPORT, late_events=LATE)
+def assert_equals_a_rebuild(warehouse, data_dir, names=refresh.CORE_TABLES):
+    for name in names:
+        assert_same_rows(warehouse.read(name), rebuilt(name, data_dir))
+
+
+def started(spark, data_dir, names=refresh.CORE_TABLES):
+    warehouse = Warehouse.temporary(spark)
+    refresh.start_refreshable(shop(spark, data_dir), warehouse, names)
+    return warehouse
+
+
+def deliver(path, rows):
+    pq.write_table(arrow_table(INPUT_SCHEMAS["late_events"], rows), path)
 
 
 @pytest.fixture
-def warehouse(spark, data_dir):
-    started = Warehouse.temporary(spark)
-    refresh.start_refreshable(shop(spark, data_dir), started)
-    return started
+def data_dir(spark, tmp_path):
+    return write_inputs(tmp_path, web_events=EXPORT + RELEASABLE, late_events=LATE)
 
 
-def test_runs_rewrite_only_affected_dates_and_a_repeat_changes_nothing(spark, warehouse, data_dir):
-    late = read_input(spark, data_dir, "late_events")
-    quiet = {path for path in data_files(warehouse.location) if str(QUIET_DAY) in path.parent.name}
-    refresh.apply_deliveries(warehouse, late, instant(40 * DAY))
-    refresh.apply_deliveries(warehouse, late)
+def test_runs_read_only_affected_folders_and_a_repeat_changes_nothing(spark, data_dir):
+    warehouse, late = started(spark, data_dir), input_path(data_dir, "late_events")
+    folders = f"={QUIET_DAY}", f"={QUIET_BUCKET}"
+    quiet = {path for path in data_files(warehouse.location) if path.parent.name.endswith(folders)}
+    with unreadable(quiet):
+        refresh.apply_deliveries(warehouse, late, instant(40 * DAY))
+        refresh.apply_deliveries(warehouse, late)
     refreshed = data_files(warehouse.location)
     refresh.apply_deliveries(warehouse, late)
     assert data_files(warehouse.location) == refreshed
-    assert len(quiet) == len(refresh.REFRESHABLE) and quiet <= refreshed
-    assert sorted(rows_of(warehouse.read(refresh.DELIVERY_LOG).where("state = 'applied'"), "delivery")) == [0, 1, 2]
-    assert_equals_a_rebuild(warehouse, data_dir)
-
-
-def test_a_run_that_is_stopped_again_and_again_counts_nothing_twice(spark, warehouse, data_dir):
-    late = read_input(spark, data_dir, "late_events")
-    for table in (refresh.ORDERS, refresh.DAILY_MART):
-        with stopping_at(Warehouse, "replace_partitions", lambda _, name, *rest, table=table: name == table):
-            refresh.apply_deliveries(warehouse, late)
-    refresh.apply_deliveries(warehouse, late)
+    assert len(quiet) == len(refresh.CORE_TABLES) + 1 and quiet <= refreshed
+    assert sorted(rows_of(warehouse.read(build.DELIVERY_LOG), "delivery", "window_rows")) == [(0, 0), (1, 1), (2, 2)]
     assert_equals_a_rebuild(warehouse, data_dir)
 
+    deliver(late, LATE[1:])
+    with pytest.raises(ChangedDelivery, match="late_events.parquet has changed"):
+        refresh.apply_deliveries(warehouse, late)
 
-def test_a_warehouse_must_be_set_up_again_after_a_table_was_rebuilt(spark, warehouse, data_dir):
     fct_sessions(spark, data_dir, warehouse=warehouse)
     with pytest.raises(MissingTable, match="not set up for refreshes"):
-        refresh.apply_deliveries(warehouse, frame(spark, "late_events", LATE))
+        refresh.apply_deliveries(warehouse, late)
+
+
+def test_files_in_any_order_with_equal_delivery_times_a_repeat_and_a_restart(spark, messy_dir, tmp_path):
+    warehouse, random, shares = started(spark, messy_dir), Random(0), ([], [], [])
+    for row in pq.read_table(input_path(messy_dir, "late_events")).to_pylist():
+        random.choice(shares).append(delivered(row, random.choice((50, 60)) * DAY))
+    deliver(tmp_path / "second.parquet", shares[1])
+    with stopping_at(Warehouse, "replace_partitions", lambda _, name, *rest: name == refresh.DAILY_MART):
+        refresh.apply_deliveries(warehouse, str(tmp_path / "second.parquet"))
+    for name, rows in zip(("first", "second", "third"), shares):
+        deliver(tmp_path / f"{name}.parquet", rows)
+    refresh.apply_deliveries(warehouse, str(tmp_path))
+    assert_equals_a_rebuild(warehouse, messy_dir)
+
+
+def test_named_deliveries_that_are_stopped_again_and_again_count_once_and_reach_a_release(spark, data_dir, tmp_path):
+    warehouse, late = started(spark, data_dir, build.WAREHOUSE_TABLES), frame(spark, "late_events", LATE)
+    stops = (
+        (files, "move", lambda _, path, target: "stg_events/event_date=2020-11-10" in target),
+        (Warehouse, "replace_partitions", lambda _, name, *rest: name == refresh.ORDERS),
+        (Warehouse, "declare", lambda _, name, schema: name == "mart_customer_summary"),
+    )
+    for stop in stops:
+        with stopping_at(*stop):
+            refresh.apply_delivery(warehouse, "monday", late)
+    refresh.apply_delivery(warehouse, "monday", late)
+    assert_equals_a_rebuild(warehouse, data_dir, set(build.WAREHOUSE_TABLES) & set(statement_files()))
+
+    deliver(tmp_path / "none.parquet", [])
+    tables, destination = shop(spark, data_dir), str(tmp_path / "releases")
+    release = refresh.refresh_and_release(warehouse, tables.raw, str(tmp_path / "none.parquet"), destination)
+    for name in set(publish.EXTRACTS) & set(statement_files()):
+        expected = spark.createDataFrame(rebuilt(name, data_dir)).drop("session_start_ts", "session_end_ts")
+        assert_same_rows(read_extract(spark, f"{release}/{name}", expected.schema), expected)
+    assert set(rows_of(warehouse.read(build.DELIVERY_LOG), "source")) == {None, "monday"}
+
+
+def test_a_blocked_run_keeps_its_tables_and_the_earlier_release(spark, tmp_path):
+    late = [delivered(purchase("T1", -1.0), DAY), delivered(purchase("T1", 5.0), 70 * DAY)]
+    runs = refresh_and_release(spark, write_inputs(tmp_path, web_events=RELEASABLE, late_events=late))
+    measured = {(number, name): tuple(rest) for number, name, *rest in rows_of(runs)}
+    assert len(measured) == 3 * 19
+    assert [measured[number, "fct_sessions"] for number in range(3)] == [
+        (True, 2, 2, 20, 20),
+        (False, 3, 2, 19, 20),
+        (True, 3, 3, 25, 25),
+    ]
+    assert measured[2, "fct_orders"] == (True, 3, None, 25, None)
+    assert measured[2, "ordered_funnel"] == (True, None, 4, None, None)

@@ -73,4 +73,4 @@ def test_items_keep_their_position_and_default_to_one_unit(spark):
 
 def test_the_purchase_profile_counts_purchases_without_any_key_as_duplicates(spark):
     raw = frame(spark, "web_events", [purchase("T1"), purchase("T1", None), purchase(None, -1.0, session=None)])
-    assert rows_of(profiling.profile_purchases(raw)) == [(3, 1, 1, 1, 9.0, 1, 1, 2)]
+    assert rows_of(profiling.profile_purchases(staging.stg_events(raw))) == [(3, 1, 1, 1, 9.0, 1, 1, 2)]

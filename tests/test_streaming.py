@@ -11,8 +11,9 @@ from shoptrail.sources.inputs import EVENT_SCHEMA, input_path
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import jobs
 from shoptrail.streaming.runner import StreamTarget, read_event_stream
-from tests.builders import DAY, HOUR, MINUTE, arrow_table, by_key, event, instant, purchase, rows_of
+from tests.builders import DAY, HOUR, MINUTE, arrow_table, by_key, data_files, event, instant, purchase, rows_of
 from tests.compare import assert_same_rows, run_sql
+from tests.faults import unreadable
 
 STATED_BY = {
     jobs.EVENTS: "stream_stg_events",
@@ -90,3 +91,18 @@ def test_carts_fall_due_and_are_withdrawn_or_corrected_across_midnight(spark, tm
     assert listed_after(event(at=9 * DAY, user=None)) == {"buyer": 1, "browser": 1, "gone": 1}
     late = purchase("T1", at=left + HOUR, user="buyer", session=None), event("add_to_cart", 5 * DAY, user="browser")
     assert listed_after(*late) == {"browser": 2, "gone": 1}
+
+
+@pytest.mark.parametrize("table", [jobs.SESSIONS, jobs.ORDERS, jobs.FUNNEL_PATHS, jobs.ABANDONED_CARTS])
+def test_a_batch_does_not_read_the_history_of_other_days(spark, tmp_path, table):
+    def visit(day):
+        own = {"user": f"u{day}", "session": day * DAY}
+        browsing = [event("view_item", day * DAY, **own), event("add_to_cart", day * DAY + 1, **own)]
+        return [*browsing, purchase("T1", at=day * DAY, **own), event(at=day * DAY + 2 * HOUR, user="robot")]
+
+    live = LiveTable(spark, tmp_path, table)
+    live.receive(visit(0) + visit(10) + visit(20))
+    history = [path for path in data_files(live.warehouse.location) if path.parent.name.endswith(("11-12", "=10"))]
+    with unreadable(history):
+        result = live.receive(visit(21))
+    assert result.count() == 4 + (table == jobs.SESSIONS)

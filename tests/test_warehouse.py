@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import Layout, MissingTable, Warehouse
@@ -49,6 +50,23 @@ def test_an_upsert_moves_rows_and_leaves_other_dates_untouched(spark, warehouse)
     assert untouched and untouched <= data_files(warehouse.path("visits"))
 
 
+def test_a_row_is_located_in_the_least_likely_of_its_places(spark, warehouse):
+    warehouse.replace("visits", visits(spark, a=WED, b=TUE))
+    moved = visits(spark, a=MON).withColumn("places", F.lit([MON, TUE, WED]))
+    assert warehouse.locate("visits", moved, "key", "places") == {MON, WED}
+
+
+def test_only_partitions_with_many_appends_are_compacted_and_no_second_copy_stays(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.warehouse.MAX_APPENDS", 1)
+    warehouse.append("visits", visits(spark, a=MON, b=TUE))
+    warehouse.append("visits", visits(spark, a=MON, c=MON))
+    quiet = data_files(f"{warehouse.path('visits')}/day={TUE}")
+    warehouse.compact("visits", [MON, TUE, WED])
+    assert_visits(warehouse, a=MON, b=TUE, c=MON)
+    assert len(data_files(warehouse.path("visits")) - quiet) == 1
+    assert spark.read.parquet(f"{warehouse.path('visits')}/_pending/rows").isEmpty()
+
+
 def test_an_interrupted_swap_is_finished_by_the_next_writer(spark, warehouse):
     warehouse.replace("visits", visits(spark, a=TUE, b=TUE))
     with stopping_at(Warehouse, "recover", lambda *_: True):
