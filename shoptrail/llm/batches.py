@@ -12,7 +12,8 @@ from pyspark.sql.types import DataType
 
 from shoptrail.sources.archive import ship_library
 
-BATCH_BYTES = 8 * 2**20
+# Working on a batch of text takes some twenty times its size, and an executor runs several workers.
+BATCH_BYTES = 2 * 2**20
 
 _TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -21,7 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the Python workers and, unless the session says otherwise, keep their input batches small."""
     ship_library(spark)
     if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_BYTES_SETTING, BATCH_BYTES // 4)
+        spark.conf.set(_TRANSFER_BYTES_SETTING, BATCH_BYTES // 3)
 
 
 def _halved(batch: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
@@ -75,6 +76,8 @@ def with_computed(
         for batch in rebatched(batches, batch_bytes):
             results = zip(compute(*batch.flatten()), fields, strict=True)
             yield pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in results], fields=fields)
+        # The worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
     # The function is deterministic. Saying otherwise keeps Spark from calling it again for each use of a result.
     function, result = F.arrow_udf(computed, result_type).asNondeterministic(), spare_name("computed")

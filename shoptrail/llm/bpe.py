@@ -21,7 +21,7 @@ from shoptrail.llm.pieces import piece_edges
 from shoptrail.llm.texts import Texts
 
 # The most text that one index covers. A larger partition is indexed part by part, with the same result.
-INDEX_BYTES = 16 * 2**20
+INDEX_BYTES = 8 * 2**20
 
 _NONE = -1
 

@@ -151,5 +151,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         language STRING, language_score DOUBLE,
         language_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, language: STRING>>"""
     # The sweeps hold a few numbers for each word and language.
-    batch_bytes = 4 * BATCH_BYTES // max(len(model.languages), 4)
-    return with_computed(docs, schema, lambda texts: shared.value.label(texts), whole_text(text), batch_bytes=batch_bytes)
+    size = 8 * BATCH_BYTES // max(len(model.languages), 4)
+    return with_computed(docs, schema, lambda texts: shared.value.label(texts), whole_text(text), batch_bytes=size)

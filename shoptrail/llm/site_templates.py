@@ -52,7 +52,7 @@ def page_outlines(pages: DataFrame, url: str = "url", markup: str = "html") -> D
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
     others = F.struct(*(F.col(f"`{name}`") for name in pages.drop(markup).columns))
     hosted = pages.select(others.alias("page"), host.alias("host"), whole_text(markup).alias("markup"))
-    return with_computed(hosted, OUTLINE_SCHEMA, parse, "markup", batch_bytes=2**21).drop("markup")
+    return with_computed(hosted, OUTLINE_SCHEMA, parse, "markup").drop("markup")
 
 
 def find_templates(
@@ -67,7 +67,7 @@ def find_templates(
     articles = materialize(articles.drop("core_hash"))
     sizes = articles.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = articles.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
-    repeated = materialize(counts.toDF("host", "hash", "pages").where(F.col("pages") >= min(around.pages, within.pages)))
+    repeated = materialize(counts.toDF("host", "hash", "pages").where(f"pages >= {min(around.pages, within.pages)}"))
     recurring = lookup_join(repeated, sizes, ["host"]).where(around.is_met() | within.is_met())
     return recurring.groupBy("host").agg(
         F.collect_list(F.when(around.is_met(), F.col("hash"))).alias("around"),
