@@ -30,6 +30,11 @@ class Features:
         """For each of so many `slots`, the sum of the values of the words that have its feature."""
         return np.bincount(self.slots, values[self.words], slots)
 
+    def among(self, slots: np.ndarray) -> "Features":
+        """Only the features in these distinct slots, each with its index there as its new slot."""
+        indices = pc.index_in(self.slots, pa.array(slots)).fill_null(-1).to_numpy()
+        return Features(self.words[indices >= 0], indices[indices >= 0], self.size)
+
 
 @dataclass(frozen=True)
 class Spelling:

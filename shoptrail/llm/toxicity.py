@@ -4,15 +4,18 @@ A sentence offends with a logistic probability from the features of its words. A
 its sentences offends (noisy-or). No weight is negative, so harmless padding can never hide an insult.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import owners_of, record_lists, row_sums
-from shoptrail.llm.batches import whole_text, with_computed
+from shoptrail.llm.arrays import bounds_of, owners_of, record_lists, row_sums
+from shoptrail.llm.batches import BATCH_BYTES, rebatched, whole_text, with_computed
 from shoptrail.llm.features import Features, Spelling
 from shoptrail.llm.sampling import SampleBound, drawn, label_counts, training_texts
 from shoptrail.llm.texts import Texts
@@ -21,7 +24,8 @@ from shoptrail.operators.skew import lookup_join
 SAMPLE = SampleBound(documents=6_000, text_bytes=16 * 2**20)
 THRESHOLD = 0.5
 
-_SPELLING = Spelling(prefixes=(4, 5, 6, 7), suffixes=(5,), bits=22)
+# With hashes this wide, no harmless word shares a slot with an insult. The model lists the few slots that it uses.
+_SPELLING = Spelling(prefixes=(4, 5, 6, 7), suffixes=(5,), bits=63)
 
 # The characters that end a sentence, in Latin, East Asian, Arabic and Indic scripts.
 _SENTENCE_ENDS = "\n.!?…。！？؟।"
@@ -63,15 +67,16 @@ def _chance(hazards: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature `weights`, the `bias` of a sentence, and the `leak`: the log-odds of toxicity that no sentence shows."""
+    """The `weights` of some feature `slots`, a sentence's `bias`, and the log-odds `leak` of unexplained toxicity."""
 
+    slots: np.ndarray
     weights: np.ndarray
     bias: float
     leak: float
 
     def score(self, strings: pa.Array) -> list:
         sentences = _Sentences(strings)
-        evidence = sentences.features.scores(self.weights)[sentences.spellings]
+        evidence = sentences.features.among(self.slots).scores(self.weights)[sentences.spellings]
         hazards = _hazard(self.bias + row_sums(evidence, sentences.word_bounds))
         scores = _chance(row_sums(hazards, sentences.bounds) + _hazard(self.leak))
         owners, worst = owners_of(sentences.bounds), np.zeros(len(strings))
@@ -83,27 +88,50 @@ class ToxicityModel:
         return [scores, record_lists(texts, len(strings), start=start, end=end, score=_chance(hazards[located]))]
 
 
+def _batches(strings: pa.Array, toxic: np.ndarray) -> Iterator[tuple[_Sentences, np.ndarray]]:
+    for batch in rebatched([pa.StructArray.from_arrays([strings, toxic], ["text", "toxic"])], BATCH_BYTES):
+        yield _Sentences(batch.field("text")), np.asarray(batch.field("toxic"))
+
+
+def _telling_slots(strings: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The features that toxic documents use repeatedly, and at three times the rate of the others."""
+    slots = np.empty(0, np.int64)
+    for sentences, _ in _batches(strings.filter(toxic), toxic[toxic]):
+        slots = pc.unique(np.append(slots, sentences.features.slots)).to_numpy()
+    uses, words = np.zeros((2, len(slots))), np.zeros(2)
+    for sentences, labels in _batches(strings, toxic):
+        features, labels = sentences.features.among(slots), np.repeat(labels, np.diff(sentences.words.bounds))
+        for label in (0, 1):
+            counts = np.bincount(sentences.spellings[labels == label], minlength=features.size)
+            uses[label] += features.totals(counts, len(slots))
+            words[label] += counts.sum()
+    return slots[(uses[1] >= 2) & (uses[1] * words[0] >= 3 * uses[0] * words[1])]
+
+
+def _stacked(matrices: Sequence[Features], slot_offsets: Iterable[int]) -> Features:
+    rows, nothing = bounds_of([matrix.size for matrix in matrices]), np.empty(0, np.int64)
+    return Features(
+        np.concatenate([nothing, *(matrix.words + offset for matrix, offset in zip(matrices, rows))]),
+        np.concatenate([nothing, *(matrix.slots + offset for matrix, offset in zip(matrices, slot_offsets))]),
+        rows[-1],
+    )
+
+
 class _Likelihood:
-    """The weighted noisy-or loss of a sample, over the features that are clearly more common in toxic documents."""
+    """The weighted noisy-or loss of a sample, as a function of the weights of its telling `slots`."""
 
     def __init__(self, strings: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> None:
-        sentences = _Sentences(strings)
-        features, spellings = sentences.features, sentences.spellings
-        in_toxic = np.repeat(toxic, np.diff(sentences.words.bounds))
-        toxic_uses, clean_uses = (
-            features.totals(np.bincount(spellings[side], minlength=features.size), _SPELLING.slots).astype(np.float32)
-            for side in (in_toxic, ~in_toxic)
-        )
-        telling = (toxic_uses >= 2) & (toxic_uses * int((~in_toxic).sum()) >= clean_uses * int(3 * in_toxic.sum()))
-        kept = telling[features.slots]
-        self.slots, compact = np.unique(features.slots[kept], return_inverse=True)
-        self.features = Features(features.words[kept], compact, features.size)
-        uses = np.flatnonzero(np.isin(spellings, self.features.words))
-        # The words of the sentences are a sparse matrix of the same kind as the features of the words.
-        self.sentences = Features(
-            np.searchsorted(sentences.word_bounds, uses, "right") - 1, spellings[uses], sentences.bounds[-1]
-        )
-        self.bounds, self.toxic, self.importance = sentences.bounds, toxic, importance
+        self.slots, self.toxic, self.importance = _telling_slots(strings, toxic), toxic, importance
+        features, words, lengths = [], [], []
+        for sentences, _ in _batches(strings, toxic):
+            features.append(sentences.features.among(self.slots))
+            uses = np.flatnonzero(np.isin(sentences.spellings, features[-1].words))
+            # The words of the sentences are a sparse matrix of the same kind as the features of the words.
+            owners = np.searchsorted(sentences.word_bounds, uses, "right") - 1
+            words.append(Features(owners, sentences.spellings[uses], sentences.bounds[-1]))
+            lengths.extend(np.diff(sentences.bounds))
+        self.features, self.bounds = _stacked(features, repeat(0)), bounds_of(lengths)
+        self.sentences = _stacked(words, bounds_of([matrix.size for matrix in features]))
 
     def gradient(self, parameters: np.ndarray) -> np.ndarray:
         """The parameters are the bias, the leak and then the weights of `slots`."""
@@ -117,7 +145,7 @@ class _Likelihood:
 
 
 def _fit(strings: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Minimise the loss and an L1 penalty by projected Adam, with documents weighted to the true share of toxic ones."""
+    """Minimise the loss and an L1 penalty by projected Adam, with the sample weighted to the true `toxic_share`."""
     clean_importance = (1 - toxic_share) / toxic_share * (toxic.sum() + 1) / ((~toxic).sum() + 1)
     likelihood = _Likelihood(strings, toxic, np.where(toxic, 1, clean_importance))
     parameters = np.concatenate([[-6.0, -6.0], np.zeros(len(likelihood.slots))])
@@ -129,9 +157,8 @@ def _fit(strings: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityMo
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * direction
         np.maximum(parameters[2:], 0, out=parameters[2:])
-    weights = np.zeros(_SPELLING.slots, np.float32)
-    weights[likelihood.slots] = parameters[2:]
-    return ToxicityModel(weights, *parameters[:2].tolist())
+    used = parameters[2:] > 0
+    return ToxicityModel(likelihood.slots[used], parameters[2:][used], *parameters[:2].tolist())
 
 
 def fit_toxicity(
