@@ -168,7 +168,8 @@ class _Page:
             if len(element.parts) > 1:
                 # Loose text between child elements is a subtree of its own.
                 for at in element.own_blocks:
-                    self.elements.append(_Element("", _Role.PLAIN, at, at + 1, xxh64_hexdigest(self.blocks[at].encode())))
+                    digest = xxh64_hexdigest(self.blocks[at].encode())
+                    self.elements.append(_Element("", _Role.PLAIN, at, at + 1, digest))
             self.elements.append(element)
         return element.name
 

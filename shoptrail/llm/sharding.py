@@ -108,8 +108,8 @@ def _laid_in_slices(rows: DataFrame, group: Column, size: Column, order: Sequenc
 
     # The stored row numbers let a range end amid equal rows, and stay the same when a lost task is run again.
     turn = F.struct(F.struct(*order).alias("given"), F.monotonically_increasing_id().alias("number"))
-    size = F.greatest(size.cast("long"), F.lit(1))
-    keyed = materialize(rows.select(group.alias("key"), turn.alias("turn"), size.alias("size"), F.struct("*").alias("row")))
+    weight = F.greatest(size.cast("long"), F.lit(1)).alias("size")
+    keyed = materialize(rows.select(group.alias("key"), turn.alias("turn"), weight, F.struct("*").alias("row")))
     ordered = keyed.repartitionByRange("key", "turn").sortWithinPartitions("key", "turn").drop("turn")
     schema = StructType([*ordered.schema, StructField("rows", LongType()), StructField("end", LongType())])
     return ordered.mapInArrow(accumulate, schema).withColumn("slice", F.spark_partition_id())
@@ -129,7 +129,7 @@ def assign_shards(
     spark = rows.sparkSession
     sliced = stored_result(spark, lambda: _laid_in_slices(rows, group, size, order))
     # One row for each shuffle partition.
-    totals = sliced.groupBy("slice").agg(F.max("rows").alias("rows"), F.max("end").alias("end")).toArrow().sort_by("slice")
+    totals = sliced.groupBy("slice").max("rows", "end").toDF("slice", "rows", "end").toArrow().sort_by("slice")
     row_bounds, size_bounds = bounds_of(totals["rows"].to_numpy()), bounds_of(totals["end"].to_numpy())
     origins = pa.table({"slice": totals["slice"], "rows_before": row_bounds[:-1], "size_before": size_bounds[:-1]})
     laid = sliced.join(F.broadcast(spark.createDataFrame(origins)), "slice").selectExpr(
