@@ -110,9 +110,11 @@ def tile_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
 
 def _compare(lighter: np.ndarray, heavier: np.ndarray, radius: int) -> np.ndarray:
     """Two rows of edges that connect what the links between two tiles connect, with at most one per fingerprint."""
+    # NumPy counts the bits of a signed number's absolute value.
+    left, right = lighter.view(np.uint64), heavier.view(np.uint64)
     close = [
-        at * len(heavier) + np.flatnonzero(np.bitwise_count(lighter[at : at + _STRIP_ROWS, None] ^ heavier) <= radius)
-        for at in range(0, len(lighter), _STRIP_ROWS)
+        at * len(right) + np.flatnonzero(np.bitwise_count(left[at : at + _STRIP_ROWS, None] ^ right) <= radius)
+        for at in range(0, len(left), _STRIP_ROWS)
     ]
     rows, columns = np.divmod(np.concatenate(close), len(heavier))
     links = np.stack([lighter[rows], heavier[columns]])
@@ -127,8 +129,8 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            pairs = zip(*batch.columns)
-            edges = [_compare(left.values.to_numpy(), right.values.to_numpy(), settings.radius) for left, right in pairs]
+            tiles = ((tile.values.to_numpy() for tile in side) for side in batch.columns)
+            edges = [_compare(lighter, heavier, settings.radius) for lighter, heavier in zip(*tiles)]
             yield pa.record_batch(list(np.concatenate(edges, axis=1)), ["a", "b"])
 
     return tile_pairs(fingerprints, settings).mapInArrow(compare, "a BIGINT, b BIGINT")
