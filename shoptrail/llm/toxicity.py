@@ -77,7 +77,8 @@ class ToxicityModel:
     def score(self, strings: pa.Array) -> list:
         sentences = _Sentences(strings)
         evidence = sentences.features.among(self.slots).scores(self.weights)[sentences.spellings]
-        hazards = _hazard(self.bias + row_sums(evidence, sentences.word_bounds))
+        # A sentence without evidence adds nothing, or else sheer length would make a clean text toxic.
+        hazards = _hazard(self.bias + row_sums(evidence, sentences.word_bounds)) - _hazard(self.bias)
         scores = _chance(row_sums(hazards, sentences.bounds) + _hazard(self.leak))
         owners, worst = owners_of(sentences.bounds), np.zeros(len(strings))
         np.maximum.at(worst, owners, hazards)
