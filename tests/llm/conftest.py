@@ -28,7 +28,7 @@ def odd_corpus(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory):
-    return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
+    return write_corpus(tmp_path_factory.mktemp("empty_corpus"), clashing=True)
 
 
 @pytest.fixture(scope="session")
