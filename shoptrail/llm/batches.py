@@ -75,7 +75,8 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in rebatched(batches, batch_bytes):
             results = zip(compute(*batch.flatten()), fields, strict=True)
-            yield pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in results], fields=fields)
+            columns = [pa.array(values, field.type) for values, field in results]
+            yield from _halved(pa.StructArray.from_arrays(columns, fields=fields), BATCH_BYTES)
         # The worker outlives its task.
         pa.default_memory_pool().release_unused()
 

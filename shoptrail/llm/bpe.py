@@ -174,21 +174,24 @@ def encode(
     text: str = "text",
     *,
     match_added: bool = True,
+    with_bytes: bool = False,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add `token_ids`, the ids of the whole text. A null or empty text has none.
 
     An added token that is spelled out in a text, such as the end-of-text mark, becomes its id. With
     `match_added` off it is ordinary text, so that untrusted documents cannot inject control tokens.
+    `with_bytes` also adds `token_bytes`, the same ids as little-endian unsigned 32-bit integers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_computed(
-        docs,
-        "token_ids ARRAY<INT>",
-        lambda texts: [shared.value.encode(texts, match_added)],
-        whole_text(text),
-        batch_bytes=index_bytes,
-    )
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        id_lists = shared.value.encode(texts, match_added)
+        ids, bounds = flattened(id_lists)
+        return [id_lists, byte_rows(ids.astype("<u4"), bounds)] if with_bytes else [id_lists]
+
+    schema = "token_ids ARRAY<INT>" + ", token_bytes BINARY" * with_bytes
+    return with_computed(docs, schema, compute, whole_text(text), batch_bytes=index_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:

@@ -1,15 +1,12 @@
 """Each corpus operator applied to its whole table, as a function of a session and a data folder."""
 
-import hashlib
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import bpe, language, neighbours, packing, toxicity
-from shoptrail.llm.arrays import flattened
-from shoptrail.llm.batches import whole_text, with_computed
+from shoptrail.llm.batches import whole_text
 from shoptrail.llm.decontamination import find_contamination
 from shoptrail.llm.inputs import END_OF_TEXT, load_vocabulary, read_corpus_table
 from shoptrail.llm.secret_ledger import BlobLedger
@@ -33,16 +30,11 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _id_digests(id_lists: pa.Array) -> list[list[str]]:
-    ids, bounds = flattened(id_lists)
-    ids = ids.astype("<u4")
-    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(bounds, bounds[1:])]]
-
-
 def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Per document: its token count, the SHA-256 of its ids and of their decoding, and the `token_ids`."""
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return with_computed(decoded, "ids_sha256 STRING", _id_digests, "token_ids").select(
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, with_bytes=True)
+    digested = encoded.select("doc_id", "token_ids", F.sha2("token_bytes", 256).alias("ids_sha256"))
+    return bpe.decode(digested, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",
