@@ -104,5 +104,5 @@ def test_a_batch_does_not_read_the_history_of_other_days(spark, tmp_path, table)
     live.receive(visit(0) + visit(10) + visit(20))
     history = [path for path in data_files(live.warehouse.location) if path.parent.name.endswith(("11-12", "=10"))]
     with unreadable(history):
-        result = live.receive(visit(21))
-    assert result.count() == 4 + (table == jobs.SESSIONS)
+        live.receive(visit(21))
+    assert live.warehouse.read(table).count() == 4 + (table == jobs.SESSIONS)
