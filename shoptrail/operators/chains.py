@@ -118,7 +118,7 @@ def _combination(coefficients: np.ndarray) -> Column:
 
 
 class _Solver:
-    """GMRES with each node's share of the basis in its own row. Only inner products reach the driver.
+    """GMRES with each node's share of the basis in its own row. Only inner products are collected.
 
     A node that cannot reach success is exactly zero in every direction, and so in the result.
     """

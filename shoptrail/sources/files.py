@@ -13,7 +13,8 @@ _SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class at once saves a call into the JVM for each part of its package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
