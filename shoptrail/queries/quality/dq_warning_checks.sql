@@ -4,7 +4,7 @@ FROM (
         (SELECT count(*) FROM $stg_events WHERE session_key IS NULL) AS events_missing_session_id,
         (SELECT purchases_without_usable_transaction_id FROM $profile_purchases)
             AS purchase_events_missing_transaction_id,
-        (SELECT count(session_key) FROM $keyed_purchases) - (SELECT count(*) FROM $govern_orders)
+        (SELECT count(*) - count(DISTINCT order_key) FROM $keyed_purchases WHERE session_key IS NOT NULL)
             AS duplicate_purchase_event_rows,
         (SELECT count(*) FROM $govern_orders WHERE nullif(order_revenue_usd, 0) IS NULL)
             AS governed_orders_zero_revenue,
