@@ -31,9 +31,13 @@ _SPELLING = Spelling(prefixes=(4, 5, 6, 7), suffixes=(5,), bits=63)
 _SENTENCE_ENDS = "\n.!?…。！？؟।"
 _OTHER, _IN_WORD, _ENDS_SENTENCE = range(3)
 
-_STEPS = 300
+_STEPS = 200
 _LEARNING_RATE = 0.3
-_SPARSITY = 0.3
+_L1_PENALTY = 0.1
+_L2_PENALTY = 0.02
+
+# One insult is enough to explain a label. Hiding this share of the words at each step makes the model learn the rest.
+_DROPOUT = 0.2
 
 
 def _character_class(character: str) -> int:
@@ -134,25 +138,27 @@ class _Likelihood:
         self.features, self.bounds = _stacked(features, repeat(0)), bounds_of(lengths)
         self.sentences = _stacked(words, bounds_of([matrix.size for matrix in features]))
 
-    def gradient(self, parameters: np.ndarray) -> np.ndarray:
-        """The parameters are the bias, the leak and then the weights of `slots`."""
+    def gradient(self, parameters: np.ndarray, shown: np.ndarray) -> np.ndarray:
+        """The parameters are the bias, the leak and then the weights of `slots`. Only `shown` spellings count."""
         bias, leak, weights = parameters[0], parameters[1], parameters[2:]
-        hazards = _hazard(bias + self.sentences.scores(self.features.scores(weights)))
+        hazards = _hazard(bias + self.sentences.scores(self.features.scores(weights) * shown))
         totals = row_sums(hazards, self.bounds) + _hazard(leak)
         by_document = self.importance * np.where(self.toxic, -np.exp(-totals) / _chance(totals), 1)
         by_sentence = np.repeat(by_document, np.diff(self.bounds)) * _chance(hazards)
-        by_slot = self.features.totals(self.sentences.totals(by_sentence, self.features.size), len(self.slots))
-        return np.concatenate([[by_sentence.sum(), by_document.sum() * _chance(_hazard(leak))], by_slot + _SPARSITY])
+        by_word = self.sentences.totals(by_sentence, self.features.size) * shown
+        by_slot = self.features.totals(by_word, len(self.slots)) + _L1_PENALTY + _L2_PENALTY * weights
+        return np.concatenate([[by_sentence.sum(), by_document.sum() * _chance(_hazard(leak))], by_slot])
 
 
 def _fit(strings: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Minimise the loss and an L1 penalty by projected Adam, with the sample weighted to the true `toxic_share`."""
+    """Minimise the penalised loss by projected Adam, with the sample weighted to the true `toxic_share`."""
     clean_importance = (1 - toxic_share) / toxic_share * (toxic.sum() + 1) / ((~toxic).sum() + 1)
     likelihood = _Likelihood(strings, toxic, np.where(toxic, 1, clean_importance))
     parameters = np.concatenate([[-6.0, -6.0], np.zeros(len(likelihood.slots))])
     momentum, energy = np.zeros((2, len(parameters)))
+    random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        gradient = likelihood.gradient(parameters)
+        gradient = likelihood.gradient(parameters, random.random(likelihood.features.size) >= _DROPOUT)
         momentum += 0.2 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
