@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
@@ -88,10 +89,18 @@ class _Element:
     stop: int = 0
     digest: str = ""
     has_headline: bool = False
+    attributes: str = ""
     prose: int = 0
     parts: list[str] = field(default_factory=list)
     own_blocks: list[int] = field(default_factory=list)
 
+    @property
+    def span(self) -> range:
+        return range(self.first, self.stop)
+
+    def covers(self, other: "_Element") -> bool:
+        return self.first <= other.first and other.stop <= self.stop
+
 
 class _Page:
     """The `blocks` of a page, which of them are `links` only, and the `elements` with text in the order they end."""
@@ -104,7 +113,7 @@ class _Page:
         self._text: list[str] = []
         self._in_link = self._has_plain_text = False
         self._start("body", "")
-        tokens = _MARKUP.split(markup.removeprefix("﻿"))
+        tokens = _MARKUP.split(markup.removeprefix("\ufeff"))
         self._read(tokens[0])
         for closing, name, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
             if name and (name := name.lower()) != "body":
@@ -142,7 +151,8 @@ class _Page:
                     self._close()
                 if name == "header" and self._open[-1].name == "body":
                     role = _Role.FURNITURE
-                self._open.append(_Element(name, role, len(self.blocks), has_headline=name == "h1"))
+                element = _Element(name, role, len(self.blocks), has_headline=name == "h1", attributes=attributes)
+                self._open.append(element)
                 self._open_names[name] += 1
 
     def _end(self, name: str) -> None:
@@ -163,8 +173,9 @@ class _Page:
             element.digest = xxh64_hexdigest("\n".join([element.name, *element.parts]).encode())
             parent.parts.append(element.digest)
             parent.has_headline |= element.has_headline or element.role is _Role.MAIN
-            prose = sum(len(self.blocks[at]) for at in element.own_blocks if not self.links[at])
-            (parent if element.name == "p" else element).prose += prose
+            if element.name not in _HEADINGS:
+                holder = parent if len(element.parts) == 1 else element
+                holder.prose += sum(len(self.blocks[at]) for at in element.own_blocks if not self.links[at])
             if len(element.parts) > 1:
                 # Loose text between child elements is a subtree of its own.
                 for at in element.own_blocks:
@@ -174,29 +185,44 @@ class _Page:
         return element.name
 
 
-def _core(page: _Page, furniture: bytearray) -> range:
-    """The blocks of the element that most likely is the article. What that rules out is marked as `furniture`."""
+_Size = Callable[[_Element], int]
+
+
+def _marked_article(visible: list[_Element], size: _Size) -> tuple[range, set[int]] | None:
+    marked = [element for element in visible if element.role is _Role.ARTICLE]
+    core = max(marked, key=lambda element: (element.has_headline, size(element)), default=None)
+    if core is None or not core.has_headline and 2 * size(core) < size(visible[-1]):
+        return None
+    # An article inside the article is a comment on it.
+    comments = (inner.span for inner in marked if size(inner) < size(core) and not inner.has_headline)
+    return core.span, set(core.span).difference(*comments)
+
+
+def _unmarked_article(visible: list[_Element], size: _Size, links: list[bool]) -> tuple[range, set[int]]:
+    """The element with the most paragraph text, others like it, and a sizeable container of it and its headline."""
+    region = next((element for element in reversed(visible) if element.role is _Role.MAIN), visible[-1])
+    inside = list(filter(region.covers, visible))
+    densest = max(inside, key=lambda element: element.prose)
+    alike = [at for at in inside if at is densest or at.attributes == densest.attributes != ""]
+    core = range(min(at.first for at in alike), max(at.stop for at in alike))
+    containers = (at for at in inside if at.has_headline and at.covers(densest) and 4 * size(at) >= size(region))
+    around = {at for element in (next(containers, region), *alike) for at in element.span if not links[at]}
+    return core, around.union(densest.span)
+
+
+def _article(page: _Page, furniture: bytearray) -> tuple[range, set[int]]:
+    """The blocks of the article's core, and all blocks that the structure of the page leaves to the article."""
     before = [0, *accumulate(0 if dropped else len(block) for block, dropped in zip(page.blocks, furniture))]
 
     def size(element: _Element) -> int:
         return before[element.stop] - before[element.first]
 
-    visible = [element for element in page.elements if size(element)]
-    for role in (_Role.ARTICLE, _Role.MAIN):
-        marked = [element for element in visible if element.role is role]
-        core = max(marked, key=lambda element: (element.has_headline, size(element)), default=None)
-        if core and (role is _Role.MAIN or core.has_headline or 2 * size(core) >= before[-1]):
-            wanted = {*range(core.first, core.stop), *(element.first for element in visible if element.name == "h1")}
-            # An article inside the article is a comment on it.
-            for inner in marked:
-                if role is _Role.ARTICLE and size(inner) < size(core) and not inner.has_headline:
-                    wanted.difference_update(range(inner.first, inner.stop))
-            furniture[:] = bytes(dropped or at not in wanted for at, dropped in enumerate(furniture))
-            return range(core.first, core.stop)
-    core = max(visible, key=lambda element: element.prose, default=None)
-    blocks = range(core.first, core.stop) if core else range(0)
-    furniture[:] = bytes(dropped or page.links[at] and at not in blocks for at, dropped in enumerate(furniture))
-    return blocks
+    visible = list(filter(size, page.elements))
+    if not visible:
+        return range(0), set()
+    core, wanted = _marked_article(visible, size) or _unmarked_article(visible, size, page.links)
+    headlines = (element.first for element in visible if element.name == "h1")
+    return core, {at for at in wanted.union(headlines) if not furniture[at]}
 
 
 def _as_long(digest: str) -> int:
@@ -206,18 +232,18 @@ def _as_long(digest: str) -> int:
 def outline(markup: str) -> tuple[list[str], list[tuple[int, int, int, bool]], list[int], int]:
     """The values of `OUTLINE_SCHEMA` for a page.
 
-    The core is the marked article or main element, or else the element with the most paragraph text. `furniture`
-    has the blocks that the page's own markup puts outside the article.
+    The core is the marked article, or else the element with the most paragraph text. `furniture` has the blocks
+    that the page's own markup puts outside the article.
     """
     page = _Page(markup)
     furniture = bytearray(len(page.blocks))
     for element in page.elements:
         if element.role is _Role.FURNITURE or element.role is _Role.SUSPECT and not element.has_headline:
             furniture[element.first : element.stop] = b"\1" * (element.stop - element.first)
-    core = _core(page, furniture)
+    core, kept = _article(page, furniture)
     subtrees = [
         (_as_long(at.digest), at.first, at.stop - 1, at.has_headline or at.first < core.stop and core.start < at.stop)
         for at in page.elements
     ]
-    core_hash = _as_long(xxh64_hexdigest("\n".join(page.blocks[at] for at in core if not furniture[at]).encode()))
-    return page.blocks, subtrees, [at for at, dropped in enumerate(furniture) if dropped], core_hash
+    core_hash = _as_long(xxh64_hexdigest("\n".join(page.blocks[at] for at in core if at in kept).encode()))
+    return page.blocks, subtrees, [at for at in range(len(page.blocks)) if at not in kept], core_hash

@@ -58,7 +58,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its site's template."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_template_blocks")
 

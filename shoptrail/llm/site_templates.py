@@ -90,8 +90,8 @@ def remove_templates(outlines: DataFrame, templates: DataFrame, use_markup: bool
         "n_template_blocks": F.size("template"),
     }
     result = spare_name("extracted")
-    extracted = matched.select("page.*", F.struct(*(value.alias(name) for name, value in added.items())).alias(result))
-    return extracted.withColumns({name: F.col(result)[name] for name in added}).drop(result)
+    extracted = matched.withColumn(result, F.struct(*(value.alias(name) for name, value in added.items())))
+    return extracted.select("page.*", result).withColumns({name: F.col(result)[name] for name in added}).drop(result)
 
 
 def extract_main_text(

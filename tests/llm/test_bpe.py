@@ -11,8 +11,8 @@ from shoptrail.llm.inputs import TOKENIZER_FILE, TOKENIZER_FOLDER_VARIABLE
 from tests.builders import by_key, frame, rows_of
 from tests.llm.corpus import prose, texts_frame
 
-FRAGMENTS = ["a", "aaa", "s", "ll", "re", "'", " ", "  ", "\n", "\xa0", "　", "\x1c", "\x85", "0", "²", "é", "́"]
-FRAGMENTS += ["!", "=", "😀", "\0", "<|endoftext|>", "<|", "endoftext|>"]
+FRAGMENTS = ["a", "aaa", "s", "ll", "re", "'", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85"]
+FRAGMENTS += ["0", "²", "é", "\u0301", "!", "=", "😀", "\0", "<|endoftext|>", "<|", "endoftext|>"]
 
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=20)
 

@@ -13,7 +13,8 @@ ROWS = "doc_id BIGINT, key BIGINT, size BIGINT"
 
 
 def assigned(spark, rows, shards):
-    return sharding.assign_shards(frame(spark, ROWS, rows), shards, F.col("key"), F.col("size"))
+    clashing = frame(spark, ROWS, rows).withColumns(dict.fromkeys(["end", "row", "rows", "shard", "slice"], F.lit("x")))
+    return sharding.assign_shards(clashing, shards, F.col("key"), F.col("size"))
 
 
 def loads_of(placed):

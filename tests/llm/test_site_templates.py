@@ -42,6 +42,8 @@ def unlabelled(number, *paragraphs):
         ("no<article><header><h1>Head</h1></header><p>yes<article>a longer comment</article></article>", "Head yes"),
         ("<main><h1>Head</h1><article><p><a href=x>a link</a></p></article><div>no</div></main>", "Head a link"),
         ("<div><a href=a>Home</a> | <a href=b>News</a></div><div><p>yes</p></div><div hidden>no</div>", "yes"),
+        ("<div class=a><h1>Head</h1><p>story</div><div class=b><p>no</div><div class=a>more", "Head story more"),
+        ("<p>a longer notice</p><main><div><h1>Head</h1><div><p>yes</div></div><div><p>no</div></main>", "Head yes"),
         ("<body class=has-sidebar><h2 id=social-life>yes</h2><div class=comment-list><p>no, not me</div>", "yes"),
     ],
 )
