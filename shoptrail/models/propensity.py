@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import SECOND
 from shoptrail.operators.sessions import SESSION, describe_sessions, summarize_sessions
-from shoptrail.operators.skew import lookup_join, with_preceding
+from shoptrail.operators.skew import fits_broadcast, lookup_join, with_preceding
 from shoptrail.sources import files
 from shoptrail.sources.scratch import materialize
 
@@ -135,9 +135,9 @@ class PropensityModel:
         logit = sum((weight * measure for weight, measure in zip(self.weights, measures)), self.intercept)
         weights = pa.table({"_value": self.trait_values, "_weight": self.weights[len(measures) :]})
         weights = examples.sparkSession.createDataFrame(weights)
-        scored = examples.withColumn("_logit", logit)
+        scored, fits = examples.withColumn("_logit", logit), fits_broadcast(weights)
         for trait in _TRAITS:
-            scored = lookup_join(scored.withColumn("_value", _trait_value(trait)), weights, ["_value"], "left")
+            scored = lookup_join(scored.withColumn("_value", _trait_value(trait)), weights, ["_value"], "left", fits)
             scored = scored.withColumn("_logit", F.expr("_logit + zeroifnull(_weight)")).drop("_value", "_weight")
         return scored.withColumn("purchase_probability", F.expr("1 / (1 + exp(-_logit))")).drop("_logit")
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import SESSION_RATES, relative_change, session_measure, session_rate, total
 from shoptrail.operators.performance import HEADLINE_KPIS, session_kpis
 from shoptrail.operators.products import USERS, shopping_rows
-from shoptrail.operators.skew import lookup_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import fits_broadcast, lookup_join
 from shoptrail.window import DEFAULT_WINDOW, DateWindow
 
 DRILL_DIMENSIONS = ("week_start", "acquisition_channel", "device_category", "country", "user_type")
@@ -168,9 +167,9 @@ class _SavedFilters:
     """Saved filters as the bits of 64-bit words, so that a row is not copied for each filter that it passes."""
 
     def __init__(self, filters: DataFrame, window: DateWindow) -> None:
-        numbered = filters.coalesce(1).withColumn("number", F.monotonically_increasing_id().cast("int"))
-        self.bits = materialize(numbered.selectExpr("*", "number DIV 64 AS word", "shiftleft(1L, number % 64) AS bit"))
-        self.window = window
+        numbered = filters.coalesce(1).withColumn("number", F.row_number().over(Window.orderBy("filter_id")) - 1)
+        self.bits = numbered.selectExpr("*", "number DIV 64 AS word", "shiftleft(1L, number % 64) AS bit")
+        self.window, self.fits = window, fits_broadcast(self.bits)
 
     def applied(self, rows: DataFrame, date_column: str, lists: Mapping[str, str]) -> DataFrame:
         """Add each `word` in which a row has `passed` filters. A null date or an empty list restricts nothing."""
@@ -181,8 +180,9 @@ class _SavedFilters:
         by_day = days.groupBy("word", date_column).agg(F.bit_or("bit").alias("passed"), *unrestricted)
         rows = lookup_join(rows, by_day, [date_column])
         for column, values in lists.items():
-            listed = self.bits.withColumn(column, F.explode(values)).groupBy("word", column)
-            rows = lookup_join(rows, listed.agg(F.bit_or("bit").alias("listed")), ["word", column], "left")
+            entries = self.bits.withColumn(column, F.explode(values))
+            listed = entries.groupBy("word", column).agg(F.bit_or("bit").alias("listed"))
+            rows = lookup_join(rows, listed, ["word", column], "left", self.fits)
             rows = rows.withColumn("passed", F.expr(f"passed & (any_{values} | zeroifnull(listed))")).drop("listed")
         return rows.where("passed != 0")
 
@@ -190,7 +190,7 @@ class _SavedFilters:
         """Each row of an aggregate once for each `filter_id` and `bit` that it has `passed`."""
         set_bits = "filter(transform(sequence(0, 63), at -> shiftleft(1L, at)), bit -> (passed & bit) != 0)"
         spread = totals.withColumn("bit", F.explode(F.expr(set_bits)))
-        return lookup_join(spread, self.bits.select("word", "bit", "filter_id"), ["word", "bit"])
+        return lookup_join(spread, self.bits.select("word", "bit", "filter_id"), ["word", "bit"], fits=self.fits)
 
 
 def filtered_kpis(sessions: DataFrame, filters: DataFrame, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -97,9 +97,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0] <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join without shuffling `rows` if `lookup` fits a broadcast, and otherwise as a `salted_join`."""
-    if fits_broadcast(lookup):
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", fits: bool | None = None
+) -> DataFrame:
+    """Join without shuffling `rows` if `lookup` fits a broadcast, and otherwise as a `salted_join`.
+
+    A caller that has measured the lookup already, or a table that bounds it, says whether it `fits`.
+    """
+    if fits_broadcast(lookup) if fits is None else fits:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
