@@ -127,8 +127,8 @@ def publish(warehouse: Warehouse, destination: str) -> str:
     Each release gets a new folder, and `current_release` only moves to it once the audit has passed the gate
     and the written snapshots agree. Otherwise `GateFailed` is raised and earlier releases stay as they are.
     """
+    publish_gate(warehouse.read(AUDIT), see=warehouse.address(AUDIT))
     spark, tables = warehouse.spark, load_warehouse(warehouse)
-    publish_gate(tables.dq_results, see=warehouse.address(AUDIT))
     root = f"{destination}/release-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     export_extracts(tables.named(EXTRACTS), root)
     manifest.write_manifest(spark, root, tables.window)
