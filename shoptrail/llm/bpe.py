@@ -15,13 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shoptrail.llm.arrays import bounds_of, byte_rows, flattened
+from shoptrail.llm.arrays import byte_rows, flattened
 from shoptrail.llm.batches import whole_text, with_computed
 from shoptrail.llm.pieces import piece_edges
 from shoptrail.llm.texts import Texts
 
 # The most text that one index covers. A larger partition is indexed part by part, with the same result.
-INDEX_BYTES = 8 * 2**20
+INDEX_BYTES = 4 * 2**20
 
 _NONE = -1
 
@@ -174,24 +174,19 @@ def encode(
     text: str = "text",
     *,
     match_added: bool = True,
-    with_bytes: bool = False,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add `token_ids`, the ids of the whole text. A null or empty text has none.
 
     An added token that is spelled out in a text, such as the end-of-text mark, becomes its id. With
     `match_added` off it is ordinary text, so that untrusted documents cannot inject control tokens.
-    `with_bytes` also adds `token_bytes`, the same ids as little-endian unsigned 32-bit integers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        id_lists = shared.value.encode(texts, match_added)
-        ids, bounds = flattened(id_lists)
-        return [id_lists, byte_rows(ids.astype("<u4"), bounds)] if with_bytes else [id_lists]
+        return [shared.value.encode(texts, match_added)]
 
-    schema = "token_ids ARRAY<INT>" + ", token_bytes BINARY" * with_bytes
-    return with_computed(docs, schema, compute, whole_text(text), batch_bytes=index_bytes)
+    return with_computed(docs, "token_ids ARRAY<INT>", compute, whole_text(text), batch_bytes=index_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -201,3 +196,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     return with_computed(encoded, "decoded_text STRING", lambda ids: [shared.value.decode(ids)], token_ids)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one Python worker, where chaining them would take two for each task.
+
+    Also adds `token_bytes`, the ids as little-endian unsigned 32-bit integers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        id_lists = shared.value.encode(texts)
+        ids, bounds = flattened(id_lists)
+        return [id_lists, byte_rows(ids.astype("<u4"), bounds), shared.value.decode(id_lists)]
+
+    schema = "token_ids ARRAY<INT>, token_bytes BINARY, decoded_text STRING"
+    return with_computed(docs, schema, compute, whole_text(text), batch_bytes=INDEX_BYTES)

@@ -32,12 +32,10 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Per document: its token count, the SHA-256 of its ids and of their decoding, and the `token_ids`."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, with_bytes=True)
-    digested = encoded.select("doc_id", "token_ids", F.sha2("token_bytes", 256).alias("ids_sha256"))
-    return bpe.decode(digested, vocabulary).select(
+    return bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "token_ids",
     )
