@@ -1,4 +1,4 @@
-"""Bring stored tables up to date from late events, with the result of a rebuild but without its cost.
+"""Bring stored tables up to date from late events, with the result of a rebuild but without the old raw events.
 
 Beside the tables, the warehouse keeps the mergeable state of every session and order, in folders that follow from
 the key. A run reads the folders of the delivered keys, and rewrites only those and the dates that they lie on.
