@@ -21,7 +21,7 @@ from shoptrail.llm.pieces import piece_edges
 from shoptrail.llm.texts import Texts
 
 # The most text that one index covers. A larger partition is indexed part by part, with the same result.
-INDEX_BYTES = 4 * 2**20
+INDEX_BYTES = 8 * 2**20
 
 _NONE = -1
 
@@ -211,4 +211,5 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
         return [id_lists, byte_rows(ids.astype("<u4"), bounds), shared.value.decode(id_lists)]
 
     schema = "token_ids ARRAY<INT>, token_bytes BINARY, decoded_text STRING"
-    return with_computed(docs, schema, compute, whole_text(text), batch_bytes=INDEX_BYTES)
+    # The worker holds three results instead of one, so it takes less text at a time.
+    return with_computed(docs, schema, compute, whole_text(text), batch_bytes=INDEX_BYTES // 2)
