@@ -2,6 +2,9 @@
 
 A sentence offends with a logistic probability from the features of its words. A document is toxic unless none of
 its sentences offends (noisy-or). No weight is negative, so harmless padding can never hide an insult.
+
+One insult is enough to explain a label, so the likelihood alone learns little about those that come with others.
+Each weight is therefore drawn towards a prior, from how much more often toxic documents have its feature.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -31,9 +34,16 @@ _SPELLING = Spelling(prefixes=(4, 5, 6, 7), suffixes=(5,), bits=63)
 _SENTENCE_ENDS = "\n.!?…。！？؟।"
 _OTHER, _IN_WORD, _ENDS_SENTENCE = range(3)
 
+# A feature is telling if toxic documents have it at this many times the rate of the others.
+_TELLING_RATIO = 3
+
+# A prior weight rests on a count less so many standard errors, as a rare word can be telling by chance.
+_STANDARD_ERRORS = 3
+
 _STEPS = 300
 _LEARNING_RATE = 0.3
 _SPARSITY = 0.3
+_PRIOR_STRENGTH = 0.5
 
 
 def _character_class(character: str) -> int:
@@ -55,6 +65,10 @@ class _Sentences:
         vocabulary, self.spellings = self.words.vocabulary()
         self.features = _SPELLING.features(vocabulary)
 
+    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and a spelling in it, once."""
+        return np.divmod(pc.unique(owners_of(self.words.bounds) << 32 | self.spellings).to_numpy(), 2**32)
+
 
 def _hazard(logits: np.ndarray | float) -> np.ndarray:
     """Minus the logarithm of the chance not to offend. Noisy-or adds these up."""
@@ -94,19 +108,24 @@ def _batches(strings: pa.Array, toxic: np.ndarray) -> Iterator[tuple[_Sentences,
         yield _Sentences(batch.field("text")), np.asarray(batch.field("toxic"))
 
 
-def _telling_slots(strings: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic documents use repeatedly, and at three times the rate of the others."""
+def _telling_slots(strings: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The telling features that occur repeatedly, and as their prior weights the log of their safe excess rate."""
     slots = np.empty(0, np.int64)
     for sentences, _ in _batches(strings.filter(toxic), toxic[toxic]):
         slots = pc.unique(np.append(slots, sentences.features.slots)).to_numpy()
-    uses, words = np.zeros((2, len(slots))), np.zeros(2)
+    uses, words = np.zeros((2, len(slots))), np.ones(2)
     for sentences, labels in _batches(strings, toxic):
-        features, labels = sentences.features.among(slots), np.repeat(labels, np.diff(sentences.words.bounds))
+        features, (owners, spellings) = sentences.features.among(slots), sentences.distinct_words()
         for label in (0, 1):
-            counts = np.bincount(sentences.spellings[labels == label], minlength=features.size)
+            counts = np.bincount(spellings[labels[owners] == label], minlength=features.size)
             uses[label] += features.totals(counts, len(slots))
             words[label] += counts.sum()
-    return slots[(uses[1] >= 2) & (uses[1] * words[0] >= 3 * uses[0] * words[1])]
+    per_clean_use = _TELLING_RATIO * words[1] / words[0]
+    telling = uses[1] >= np.maximum(per_clean_use * uses[0], 2)
+    clean_uses, toxic_uses = uses[:, telling]
+    # The square root of a Poisson count has a standard error of one half.
+    safe_uses = np.maximum(np.sqrt(toxic_uses) - _STANDARD_ERRORS / 2, 0) ** 2
+    return slots[telling], np.log(np.maximum(safe_uses / (per_clean_use * (clean_uses + 1)), 1))
 
 
 def _stacked(matrices: Sequence[Features], slot_offsets: Iterable[int]) -> Features:
@@ -119,10 +138,10 @@ def _stacked(matrices: Sequence[Features], slot_offsets: Iterable[int]) -> Featu
 
 
 class _Likelihood:
-    """The weighted noisy-or loss of a sample, as a function of the weights of its telling `slots`."""
+    """The weighted noisy-or loss of a sample, as a function of the weights of some feature `slots`."""
 
-    def __init__(self, strings: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> None:
-        self.slots, self.toxic, self.importance = _telling_slots(strings, toxic), toxic, importance
+    def __init__(self, strings: pa.Array, toxic: np.ndarray, importance: np.ndarray, slots: np.ndarray) -> None:
+        self.slots, self.toxic, self.importance = slots, toxic, importance
         features, words, lengths = [], [], []
         for sentences, _ in _batches(strings, toxic):
             features.append(sentences.features.among(self.slots))
@@ -142,24 +161,29 @@ class _Likelihood:
         by_document = self.importance * np.where(self.toxic, -np.exp(-totals) / _chance(totals), 1)
         by_sentence = np.repeat(by_document, np.diff(self.bounds)) * _chance(hazards)
         by_slot = self.features.totals(self.sentences.totals(by_sentence, self.features.size), len(self.slots))
-        return np.concatenate([[by_sentence.sum(), by_document.sum() * _chance(_hazard(leak))], by_slot + _SPARSITY])
+        return np.concatenate([[by_sentence.sum(), by_document.sum() * _chance(_hazard(leak))], by_slot])
 
 
 def _fit(strings: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Minimise the loss and an L1 penalty by projected Adam, with the sample weighted to the true `toxic_share`."""
+    """Minimise the penalised loss by projected Adam, with the sample weighted to the true `toxic_share`.
+
+    A weight pays for its squared distance from its prior, and also for its size where that prior is zero.
+    """
     clean_importance = (1 - toxic_share) / toxic_share * (toxic.sum() + 1) / ((~toxic).sum() + 1)
-    likelihood = _Likelihood(strings, toxic, np.where(toxic, 1, clean_importance))
-    parameters = np.concatenate([[-6.0, -6.0], np.zeros(len(likelihood.slots))])
+    slots, prior = _telling_slots(strings, toxic)
+    likelihood = _Likelihood(strings, toxic, np.where(toxic, 1, clean_importance), slots)
+    parameters = np.concatenate([[-6.0, -6.0], np.zeros(len(slots))])
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, _STEPS + 1):
         gradient = likelihood.gradient(parameters)
+        gradient[2:] += _PRIOR_STRENGTH * (parameters[2:] - prior) + _SPARSITY * (prior == 0)
         momentum += 0.2 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.95**step)) + 0.1)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * direction
         np.maximum(parameters[2:], 0, out=parameters[2:])
     used = parameters[2:] > 0
-    return ToxicityModel(likelihood.slots[used], parameters[2:][used], *parameters[:2].tolist())
+    return ToxicityModel(slots[used], parameters[2:][used], *parameters[:2].tolist())
 
 
 def fit_toxicity(

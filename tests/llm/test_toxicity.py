@@ -41,6 +41,15 @@ def test_clean_texts_of_any_length_are_left_alone(spark, model):
     assert results[0] == results[1] == results[2]
 
 
+def test_an_insult_that_was_only_seen_beside_another_is_found_alone(spark):
+    insults = [f"grxzw. {prose(at, 9)} {'vyqphk' * (at % 2)}" * (at % 5 == 0) for at in range(300)]
+    texts = [f"{prose(at)} {insult} {prose(at + 500)}" for at, insult in enumerate(insults)]
+    labels = frame(spark, LABELS, [(at, int(bool(insult))) for at, insult in enumerate(insults)])
+    fitted = fit_toxicity(texts_frame(spark, texts), labels)
+    (alone, _), (clean, _) = scored(spark, fitted, f"{prose(1_000)} vyqphk", prose(1_001, 200_000))
+    assert alone > 0.9 and clean < 0.1
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     untrained = fit_toxicity(texts_frame(spark, ["a"]), frame(spark, LABELS, []))
     assert scored(spark, untrained, "grxzw. " * 50_000)[0][0] < 0.5
