@@ -31,24 +31,19 @@ class GraphShape:
     relaxation: float = 1.2
 
 
-def _squared_distances(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """From each point to its row of nodes. Padding is infinitely far."""
-    rows, columns = np.nonzero(nodes != NO_NODE)
-    distances, step = np.full(nodes.shape, np.inf, vectors.dtype), 2**16 // vectors.shape[1] + 1
-    for at in range(0, len(rows), step):
-        part = rows[at : at + step], columns[at : at + step]
-        gaps = vectors.take(nodes[part], axis=0)
-        gaps -= points.take(part[0], axis=0)
-        distances[part] = np.minimum(np.einsum("ij,ij->i", gaps, gaps), np.finfo(gaps.dtype).max)
+def _squared_distances(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """From each point to the `wanted` cells of its row of nodes. The others are infinitely far."""
+    cells, step = np.flatnonzero(wanted), 2**16 // vectors.shape[1] + 1
+    rows, targets, squares = cells // nodes.shape[1], nodes.take(cells), np.empty(len(cells), vectors.dtype)
+    for at in range(0, len(cells), step):
+        gaps = vectors.take(targets[at : at + step], axis=0)
+        gaps -= points.take(rows[at : at + step], axis=0)
+        np.einsum("ij,ij->i", gaps, gaps, out=squares[at : at + step])
+    distances = np.full(nodes.shape, np.inf, vectors.dtype)
+    distances.put(cells, np.minimum(squares, np.finfo(squares.dtype).max))
     return distances
 
 
-def _nearest_first(count: int, distances: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """The `count` smallest distances of each row in order, and the same cells of the other matrices."""
-    cells = distances.argsort(axis=1)[:, :count] + distances.shape[1] * np.arange(len(distances))[:, None]
-    return [matrix.take(cells) for matrix in (distances, *others)]
-
-
 def _working_copy(vectors: np.ndarray) -> np.ndarray:
     """Single precision, which is faster, if it holds the vectors exactly and their squares with room to spare."""
     sizes = np.abs(vectors).max(axis=1)
@@ -78,34 +73,44 @@ class Graph:
         return graph
 
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search for a batch of points. Return each one's nearest nodes found, and the nodes that it expanded."""
-        rows = np.arange(len(points))
-        seen = np.zeros((len(points), len(self.vectors) + 1), bool)
-        seen[:, NO_NODE] = seen[:, self.entries] = True
-        nodes = np.tile(np.append(self.entries, [NO_NODE] * width).astype(np.int32), (len(points), 1))
-        distances, nodes = _nearest_first(width, _squared_distances(self.vectors, points, nodes), nodes)
-        waiting, expanded = nodes != NO_NODE, []
-        while len(rows := rows[waiting[rows].any(axis=1)]):
-            best = waiting[rows].argmax(axis=1)
-            waiting[rows, best] = False
+        """Beam search for a batch of points. Return each one's nearest nodes found, and the nodes that it expanded.
+
+        A place in a beam is one integer, so that a plain sort orders it: the leading bits of the distance, then the
+        node counted from 1, and last a bit that is set until the node has been expanded.
+        """
+        rows, stride = np.arange(len(points)), len(self.vectors) + 1
+        low_bits = (2 << stride.bit_length()) - 1
+        seen = np.zeros(len(points) * stride, bool)
+        seen[::stride] = True
+
+        def unseen_places(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            cells = nodes + (rows * stride + 1)[:, None]
+            fresh = ~seen.take(cells)
+            seen[cells[fresh]] = True
+            distances = _squared_distances(self.vectors, points[rows], nodes, fresh).astype(np.float64)
+            return distances.view(np.int64) & ~low_bits | (2 * nodes + 3) * fresh
+
+        def nodes_of(places: np.ndarray) -> np.ndarray:
+            return ((places & low_bits) >> 1).astype(np.int32) - 1
+
+        entries = np.tile(np.append(self.entries, [NO_NODE] * width), (len(points), 1))
+        beams, expanded = np.sort(unseen_places(rows, entries))[:, :width], []
+        while (waiting := (beams[rows] & 1).astype(bool)).any():
+            going = waiting.any(axis=1)
+            rows, best = rows[going], waiting[going].argmax(axis=1)
+            beams[rows, best] -= 1
             expanded.append(np.full(len(points), NO_NODE, np.int32))
-            expanded[-1][rows] = nodes[rows, best]
-            fresh = self.edges[nodes[rows, best]]
-            fresh[seen[rows[:, None], fresh]] = NO_NODE
-            seen[rows[:, None], fresh] = True
-            distances[rows], nodes[rows], waiting[rows] = _nearest_first(
-                width,
-                np.hstack([distances[rows], _squared_distances(self.vectors, points[rows], fresh)]),
-                np.hstack([nodes[rows], fresh]),
-                np.hstack([waiting[rows], fresh != NO_NODE]),
-            )
-        return nodes, np.column_stack(expanded)
+            expanded[-1][rows] = nearest = nodes_of(beams[rows, best])
+            beams[rows] = np.sort(np.hstack([beams[rows], unseen_places(rows, self.edges[nearest])]))[:, :width]
+        return nodes_of(beams), np.column_stack(expanded)
 
     def _prune(self, nodes: np.ndarray, proposals: np.ndarray, shape: GraphShape) -> None:
         """Replace the edges of the nodes: keep the nearest proposal, drop those that it covers, and repeat."""
         points, rows = self.vectors[nodes], np.arange(len(nodes))
         considered = min((proposals != NO_NODE).sum(axis=1).max(), shape.build_width + shape.degree)
-        lengths, proposals = _nearest_first(considered, _squared_distances(self.vectors, points, proposals), proposals)
+        lengths = _squared_distances(self.vectors, points, proposals, proposals != NO_NODE)
+        order = lengths.argsort(axis=1)[:, :considered]
+        lengths, proposals = np.take_along_axis(lengths, order, 1), np.take_along_axis(proposals, order, 1)
         alive = proposals != NO_NODE
         lengths[~alive] = 0
         offsets = self.vectors[proposals]
