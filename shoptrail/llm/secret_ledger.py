@@ -121,22 +121,24 @@ class BlobLedger:
     def redact(self, versions: DataFrame, paths: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """`record` the versions, and replace each run of overlapping secrets by the placeholder. Null stays null."""
         self.record(versions, paths, text)
-        blob, secrets = spare_name("blob"), spare_name("secrets")
+        blob, secrets, masked = map(spare_name, ("blob", "secrets", "masked"))
         found = self._with_secrets(versions.withColumn(blob, blob_id(text)), blob, secrets)
-        return found.withColumn(text, _masked(text, F.col(secrets))).drop(blob, secrets)
+        found = with_computed(found, f"{masked} STRING", _mask_texts, whole_text(text), secrets)
+        return found.withColumn(text, F.coalesce(masked, text)).drop(blob, secrets, masked)
 
 
-def _masked(text: str, secrets: Column) -> Column:
-    def progress(kept: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), done.cast("int").alias("done"))
+def _masked(text: str, secrets: Sequence[dict]) -> str:
+    parts, done = [], 0
+    for secret in secrets:
+        if secret["start"] >= done:
+            parts += text[done : secret["start"]], PLACEHOLDER
+        done = max(done, secret["end"])
+    return "".join(parts) + text[done:]
 
-    def mask(state: Column, secret: Column) -> Column:
-        before = F.substr(text, state.done + 1, secret.start - state.done)
-        kept = F.when(secret.start >= state.done, F.concat(state.kept, before, F.lit(PLACEHOLDER)))
-        return progress(kept.otherwise(state.kept), F.greatest(state.done, secret.end))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state.kept, F.substr(text, state.done + 1))
-
-    masked = F.aggregate(secrets, progress(F.lit(""), F.lit(0)), mask, finish)
-    return F.when(F.size(secrets) > 0, masked).otherwise(F.col(text))
+def _mask_texts(texts: pa.Array, secrets: pa.Array) -> list[list[str | None]]:
+    """Each text with placeholders, or null if it needs none. Spark's `substr` would read it again for each secret."""
+    masked: list[str | None] = [None] * len(texts)
+    for row in pc.indices_nonzero(secrets.value_lengths()).to_pylist():
+        masked[row] = _masked(texts[row].as_py(), secrets[row].as_py())
+    return [masked]
