@@ -1,5 +1,5 @@
 -- For each document, the words and benchmark items that it shares through windows of ten words.
-WITH docs AS (
+WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id,
         regexp_extract_all(
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -17,10 +17,13 @@ WITH docs AS (
     SELECT item_id, size,
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM items
+), runs AS (
+    -- One row per word: a list comprehension would copy all of a document's words for each of them.
+    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT doc, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM docs)
 ), places AS (
-    SELECT doc, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM (SELECT doc, words, unnest((SELECT list(DISTINCT size) FROM items)) AS size FROM docs)
+    SELECT doc, size, place, array_to_string(run[1:size], ' ') AS passage
+    FROM runs JOIN (SELECT DISTINCT size FROM items) ON size <= len(run)
 ), hit_words AS (
     SELECT doc, item_id, unnest(range(place, place + size)) AS word
     FROM places JOIN windows USING (size, passage)
