@@ -10,7 +10,7 @@ from shoptrail.llm.batches import whole_text
 from shoptrail.llm.decontamination import find_contamination
 from shoptrail.llm.inputs import END_OF_TEXT, load_vocabulary, read_corpus_table
 from shoptrail.llm.secret_ledger import BlobLedger
-from shoptrail.llm.secret_rules import BASE_RULES
+from shoptrail.llm.secret_rules import BASE_RULES, REPORT_RULES
 from shoptrail.llm.sharding import assign_shards
 from shoptrail.llm.simhash import near_duplicate_groups
 from shoptrail.llm.site_templates import extract_main_text
@@ -119,7 +119,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end)), ",")
 
-    ledger, base = BlobLedger(spark, ledger_dir or new_folder(spark, "ledger")), [rule.kind for rule in BASE_RULES]
+    ledger = BlobLedger(spark, ledger_dir or new_folder(spark, "ledger"), REPORT_RULES)
+    base = [rule.kind for rule in BASE_RULES]
     return ledger.scan(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +15,26 @@ class Rule:
     """A secret of some `kind` is the `group` of a match of `pattern`, if that has `min_length` characters or more.
 
     Matches are leftmost and do not overlap. The pattern must mean the same to RE2 and to Python in ASCII mode.
+    With `whole_match`, the group still decides whether a match counts, but the span is that of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
-        return f"{self.kind}@{hashlib.sha256(json.dumps(astuple(self)).encode()).hexdigest()[:12]}"
+        # An option that is off is left out, so that ledgers written without it stay valid.
+        definition = [value for value in astuple(self) if value is not False]
+        return f"{self.kind}@{hashlib.sha256(json.dumps(definition).encode()).hexdigest()[:12]}"
 
     def spans(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """Each secret's text, and its start and exclusive end in code points. RE2 rules out most texts quickly."""
         pattern = re.compile(self.pattern, re.ASCII)
         return [
-            (row, *match.span(self.group))
+            (row, *match.span(0 if self.whole_match else self.group))
             for row in np.flatnonzero(pc.match_substring_regex(texts, self.pattern)).tolist()
             for match in pattern.finditer(texts[row].as_py())
             if len(match[self.group] or "") >= self.min_length
@@ -54,3 +58,6 @@ FORMAT_RULES = (
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+
+# A report points at the whole assignment, from its name on. Masking hides only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in DEFAULT_RULES)

@@ -32,11 +32,11 @@ def components(fingerprints: Sequence[int], radius: int) -> list[set[int]]:
     return groups
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -124,7 +124,7 @@ def test_toxicity_scores(result, docs, data_dir, corpus):
 
 def test_secret_findings(result, docs):
     def expected(doc_id, text):
-        secrets = brute_force.base_secrets(text)
+        secrets = brute_force.base_secrets(text, whole_match=True)
         kinds, listed = Counter(kind for kind, *_ in secrets), ",".join("{}:{}:{}".format(*at) for at in secrets)
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed
 
