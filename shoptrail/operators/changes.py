@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import tasks_for
+
 # Sums of doubles that are added up in another order differ by less than this.
 DOUBLE_TOLERANCE = 1e-6
 
@@ -49,10 +51,17 @@ def differing_rows(
     return _described(pairs.where(F.isnull("old") | F.isnull("new") | ~_alike(new, tolerance)), F.lit(1))
 
 
-def surplus_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Like `differing_rows` for a table without a key, where a row is added or removed in some number of `copies`."""
-    signed = old.select(F.struct(*new.columns).alias("row"), F.lit(-1).alias("sign"))
-    balance = signed.union(new.select(F.struct("*"), F.lit(1))).groupBy("row").agg(F.sum("sign").alias("surplus"))
+def surplus_rows(old: DataFrame, new: DataFrame, together: Sequence[Column | str] = ()) -> DataFrame:
+    """Like `differing_rows` for a table without a key, where a row is added or removed in some number of `copies`.
+
+    Rows that agree in `together` go to one task, which makes the shuffle small if they resemble each other.
+    That only decides where a row is compared: it still cancels only a row that is equal in every column.
+    """
+    placed = F.xxhash64(*(together or new.columns)).alias("place"), F.struct(*new.columns).alias("row")
+    signed = old.select(*placed, F.lit(-1).alias("sign")).union(new.select(*placed, F.lit(1)))
+    # Rows rarely repeat within one version, so summing before the shuffle would hold whole files in memory for nothing.
+    dealt = signed.repartition(tasks_for(signed), "place")
+    balance = dealt.groupBy("place", "row").agg(F.sum("sign").alias("surplus"))
     pairs = balance.where("surplus != 0").selectExpr(
         "if(surplus < 0, row, NULL) AS old", "if(surplus > 0, row, NULL) AS new", "surplus"
     )

@@ -40,6 +40,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core and give each at most `task_rows`. It counts `rows`, so they should be stored."""
+    spark = rows.sparkSession
+    return max(math.ceil(rows.count() / task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized keys of a table: into how many `pieces` each is cut, by the hash of its `columns`."""

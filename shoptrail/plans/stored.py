@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import total
+from shoptrail.functions.times import MINUTE
 from shoptrail.operators import changes, quality
 from shoptrail.operators.frames import stacked
 from shoptrail.operators.performance import DAILY_DIMENSIONS
@@ -118,7 +119,9 @@ def compare_builds(old: Warehouse, new: Warehouse, results: Warehouse) -> DataFr
     for build in (old, new):
         build.require(WAREHOUSE_TABLES)
     sides = {name: [build.read(name).drop("tested_at") for build in (old, new)] for name in WAREHOUSE_TABLES}
-    differences = {name: changes.surplus_rows(*sides[name]) for name in STAGING}
+    # The events of a visit repeat most of their text. Cutting by time keeps a robot from filling one task.
+    visit = "user_pseudo_id", F.floor(F.unix_micros("event_ts") / (10 * MINUTE))
+    differences = {name: changes.surplus_rows(*sides[name], visit) for name in STAGING}
     differences |= {name: changes.differing_rows(*sides[name], key) for name, key in KEYS.items()}
     counted = results.replace(BUILD_CHANGES, stacked("table_name", differences)).drop("old_row", "new_row")
     for side, kind in enumerate(("old", "new")):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.cli import main
 from shoptrail.operators import changes, dashboard
 from shoptrail.operators.quality import GateFailed
+from shoptrail.operators.skew import task_rows
 from shoptrail.plans import build, publish, stored
 from shoptrail.plans.report import reports_of
 from shoptrail.queries import publishing, quality
@@ -127,3 +128,22 @@ def test_the_rows_that_differ_are_described_in_full(spark):
     ]
     copies = old.union(old.where("id IS NULL")).union(old.where("id IS NULL"))
     assert described(changes.surplus_rows(old, copies)) == [("added", 2, None, {"usd": 1})]
+
+
+def test_rows_without_a_key_are_compared_in_tasks_of_bounded_size(skewed_spark):
+    surplus = changes.surplus_rows(skewed_spark.range(0, 600, 1, 1), skewed_spark.range(500, 1200, 1, 1))
+    assert by_key(surplus.groupBy("change_kind").count(), "change_kind", "count") == {"removed": 500, "added": 600}
+    per_task = surplus.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(rows_of(per_task, "count")) <= 2 * task_rows(skewed_spark)
+
+
+@pytest.mark.parametrize("together", [(), ["user"]])
+def test_rows_that_meet_in_a_task_cancel_only_if_equal_in_every_column(spark, together):
+    schema = "user STRING, page STRING, referrer STRING, usd DOUBLE"
+    same = [(None, None, None, None), ("u", "a", "b", float("nan"))]
+    old = frame(spark, schema, [*same, ("u", "a", None, 1.0), ("u", "z", "z", 0.0)])
+    new = frame(spark, schema, [*same, ("u", None, "a", 1.0), ("u", "z", "z", -0.0)])
+    assert sorted(rows_of(changes.surplus_rows(old, new, together))) == [
+        ("added", 1, None, '{"user":"u","referrer":"a","usd":1.0}'),
+        ("removed", 1, '{"user":"u","page":"a","usd":1.0}', None),
+    ]
