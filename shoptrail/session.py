@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,3 +40,17 @@ def limit_listing_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+
+
+@contextmanager
+def finer_splits(spark: SparkSession, splits: int) -> Iterator[None]:
+    """Ask for at least so many tasks in the file scans that run inside the block. Row groups are never cut."""
+    before = spark.conf.get(_MIN_SPLITS, None)
+    spark.conf.set(_MIN_SPLITS, max(splits, int(before or 1)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_MIN_SPLITS)
+        else:
+            spark.conf.set(_MIN_SPLITS, before)

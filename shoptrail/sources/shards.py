@@ -1,14 +1,14 @@
 """The raw event store: nested events in one Parquet folder per `event_date`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.measures import total
 from shoptrail.functions.times import shard_date
 from shoptrail.operators.frames import stacked
-from shoptrail.operators.skew import fits_broadcast, gathered_by
-from shoptrail.session import limit_listing_tasks
+from shoptrail.operators.skew import fits_broadcast, gathered_by, task_rows, tasks_for
+from shoptrail.session import finer_splits, limit_listing_tasks
 from shoptrail.sources import files
 from shoptrail.sources.inputs import EVENT_SCHEMA, leaves_cores_idle
 from shoptrail.sources.scratch import materialize
@@ -18,14 +18,31 @@ from shoptrail.window import DEFAULT_WINDOW, DateWindow
 # Events have no id. Two deliveries hold the same event when they agree in these columns.
 EVENT_IDENTITY = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id")
 
+# Splits end at row groups and not at midnight, so their rows and files may exceed the ideal by this factor.
+SPLIT_SLACK = 3
+
+
+def _needs_shuffle(export: DataFrame, tasks: int) -> bool:
+    """Whether writing the rows where they are read would overfill a task, or scatter the days over many small files."""
+    parts = export.select("event_date", F.spark_partition_id().alias("task")).groupBy("task", "event_date").count()
+    loads = parts.withColumn("load", F.sum("count").over(Window.partitionBy("task")))
+    overfull = F.max("load") > SPLIT_SLACK * task_rows(export.sparkSession)
+    scattered = F.count("*") > SPLIT_SLACK * (tasks + F.count_distinct("event_date"))
+    return bool(loads.agg(overfull | scattered).first()[0])
+
 
 def write_shards(export: DataFrame, path: str) -> None:
-    """Lay an export out by day in a new folder.
+    """Lay an export out by day in a new folder. `export` is read more than once.
 
-    Exports come roughly in time order, so each task meets only a few days and a large one needs no shuffle.
+    A task sorts all its rows before it writes them, and unpacked they take over twenty times their stored size,
+    so the splits are sized by rows. Exports come roughly in time order and then need no shuffle. One that does not,
+    or whose row groups are too large, is dealt out in equal stretches of events, however large a day is.
     """
-    arranged = gathered_by(export, "event_date") if leaves_cores_idle(export) else export
-    arranged.write.partitionBy("event_date").parquet(path)
+    tasks, small = tasks_for(export), leaves_cores_idle(export)
+    with finer_splits(export.sparkSession, tasks):
+        if small or _needs_shuffle(export, tasks):
+            export = export.repartitionByRange(tasks, *EVENT_IDENTITY)
+        export.write.partitionBy("event_date").parquet(path)
 
 
 def append_to_shards(events: DataFrame, path: str) -> None:

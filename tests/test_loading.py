@@ -2,10 +2,14 @@
 
 import json
 from datetime import datetime
+from unittest import mock
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from shoptrail.operators import staging
+from shoptrail.operators.skew import TASK_ROWS_SETTING, task_rows
 from shoptrail.queries.loading import ingest_event_feed
 from shoptrail.sources import feed, files, shards
 from shoptrail.sources.inputs import EVENT_SCHEMA, read_input
@@ -20,6 +24,36 @@ def test_shards_hold_the_events_unchanged_whatever_their_date_text(spark, messy_
     assert sorted(map(repr, rows_of(shards.read_shards(spark, path)))) == sorted(map(repr, rows_of(raw)))
 
 
+def rows_per_writer(stored):
+    return rows_of(stored.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count(), "count")
+
+
+@pytest.mark.parametrize("other_splits", [0, 64])
+def test_no_task_writes_all_of_a_large_split_or_day(skewed_spark, tmp_path, other_splits):
+    busy = frame(skewed_spark, "web_events", [event(at=at) for at in range(480)]).coalesce(1)
+    quiet = frame(skewed_spark, "web_events", [event(at=DAY + at) for at in range(64)])
+    raw, path = busy.union(quiet.repartition(other_splits)) if other_splits else busy, str(tmp_path / "events")
+    shards.write_shards(raw, path)
+    stored = shards.read_shards(skewed_spark, path)
+    assert max(rows_per_writer(stored)) <= 2 * task_rows(skewed_spark)
+    assert sorted(map(repr, rows_of(stored))) == sorted(map(repr, rows_of(raw)))
+
+
+@pytest.mark.parametrize(("by_time", "shuffles"), [(True, 0), (False, 1)])
+def test_an_export_is_read_in_small_splits_and_shuffled_only_if_out_of_order(spark, tmp_path, by_time, shuffles):
+    session, export, path = spark.newSession(), str(tmp_path / "export"), str(tmp_path / "events")
+    session.conf.set(TASK_ROWS_SETTING, 24)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    events = [event(at=(at // 96 if by_time else at % 10) * DAY + at) for at in range(960)]
+    frame(session, "web_events", events).coalesce(1).write.option("maxRecordsPerFile", 24).parquet(export)
+    raw = session.read.parquet(export)
+    with mock.patch.object(raw, "repartitionByRange", wraps=raw.repartitionByRange) as shuffle:
+        shards.write_shards(raw, path)
+    written = rows_per_writer(shards.read_shards(session, path))
+    assert shuffle.call_count == shuffles and sum(written) == 960 and max(written) <= 48
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_shards_outside_the_window_are_not_opened(spark, tmp_path):
     path = tmp_path / "events"
     shards.write_shards(frame(spark, "web_events", [event(), event(event_date="20201131")]), str(path))
